@@ -1,0 +1,40 @@
+"""Loading good rows and setting bad ones aside in a single pass over the input."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tonnecast.sources.experiment import Experiment
+
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+
+
+def load_with_quarantine(
+    experiment: Experiment,
+    name: str,
+    rows: DataFrame,
+    is_good: Column,
+    good_columns: Sequence[str],
+    bad_columns: Sequence[str],
+    order: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the table ``name`` and return its accepted and its quarantined rows as stored.
+
+    They lie in its folders ``outcome=accepted`` and ``outcome=quarantine``, which change together,
+    and their numbers are reported under the same name. Each file is sorted by ``order``.
+    """
+    good = F.col("outcome") == ACCEPTED
+
+    def kept(column: str) -> Column:
+        if column in good_columns and column in bad_columns:
+            return F.col(column)
+        return F.when(good if column in good_columns else ~good, F.col(column)).alias(column)
+
+    judged = rows.withColumn("outcome", F.when(is_good, ACCEPTED).otherwise(QUARANTINE))
+    narrow = judged.select("outcome", *map(kept, dict.fromkeys([*good_columns, *bad_columns])))
+    counts = {"accepted": F.count_if(good), "rejected": F.count_if(~good)}
+    with experiment.measuring(name, narrow, **counts) as counted:
+        ordered = counted.sortWithinPartitions("outcome", *order)
+        stored = experiment.table(name, ["outcome"]).replace(ordered)
+    return stored.where(good).select(*good_columns), stored.where(~good).select(*bad_columns)
