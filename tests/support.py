@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import statistics
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -102,3 +103,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     expected_columns = [(name, str(kind)) for name, kind, *_ in answer.description]
     assert columns == expected_columns, f"found {columns}, expected {expected_columns}"
     assert_same_rows(result, answer.fetchall())
+
+
+def snapshot(folder: Path) -> dict[Path, int]:
+    """When each file below a folder, which must hold some, was last written."""
+    written = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert written, f"nothing in {folder}"
+    return written
+
+
+def error_against_last_value(forecast: dict[int, float], data_dir: str) -> float:
+    """The median relative error for February 2020, over that of repeating the latest value."""
+    series = target_series(data_dir)
+    sold = [product for product, tn in forecast.items() if tn is not None and series[product].get(202002, 0) > 0]
+    assert len(sold) >= 300
+
+    def median_error(guess) -> float:
+        return statistics.median(abs(guess(product) / series[product][202002] - 1) for product in sold)
+
+    return median_error(forecast.get) / median_error(lambda product: through(series[product])[-1])

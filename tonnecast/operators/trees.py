@@ -5,7 +5,6 @@ so that large and small products teach the same trees. The trees learn a correct
 level, which a handful of them can do.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import SEASON, SEED
-from tonnecast.session import materialize
+from tonnecast.operators.examples import latest_sold, mean_of, training_partitions, with_unit_and_level
+from tonnecast.session import cached, materialize
 
 # MLlib takes no nulls. This lies below any ordinary scaled value, so one split sets it apart.
 _ABSENT = -9.0
@@ -23,8 +23,6 @@ _ABSENT = -9.0
 # Corrections are learned within this many sizes, or one freak month would outweigh thousands.
 _LARGEST_CORRECTION = 1.0
 
-_EXAMPLES_PER_TASK = 1_000_000
-
 # None stands for a model that had no examples to learn from, and corrects nothing.
 Trees = GBTRegressionModel | None
 
@@ -38,14 +36,6 @@ class TreeSettings:
     seed: int = SEED
 
 
-def _mean(values: str) -> str:
-    return f"aggregate({values}, 0D, (total, x) -> total + x) / size({values})"
-
-
-def _latest(count: int) -> str:
-    return f"slice(sold, -least({count}, size(sold)), {count})"
-
-
 def _with_features(rows: DataFrame, step: int) -> DataFrame:
     """Add ``unit``, ``level`` and ``features`` to histories that end in the month ``anchor``."""
 
@@ -54,14 +44,14 @@ def _with_features(rows: DataFrame, step: int) -> DataFrame:
 
     def around(months: int) -> str:
         near = ", ".join(lag(months + shift) for shift in (-1, 0, 1) if months + shift >= 0)
-        return _mean(f"nullif(array_compact(array({near})), array())")
+        return mean_of(f"nullif(array_compact(array({near})), array())")
 
     a_year_before = -step % SEASON
     values = [
         *(lag(months) for months in (0, 1, 2, a_year_before, a_year_before + SEASON)),
-        f"{_mean(_latest(3))} / unit",
-        f"{_mean(_latest(SEASON))} / unit",
-        f"{_mean('sold')} / unit",
+        f"{mean_of(latest_sold(3))} / unit",
+        f"{mean_of(latest_sold(SEASON))} / unit",
+        f"{mean_of('sold')} / unit",
         around(a_year_before),
         around(a_year_before + SEASON),
     ]
@@ -72,14 +62,8 @@ def _with_features(rows: DataFrame, step: int) -> DataFrame:
         f"month(add_months(anchor, {step}))",
         f"least(size(history), {SEASON})",
     ]
-    size = _mean(f"transform({_latest(SEASON)}, x -> abs(x))")
     listed = ", ".join(f"coalesce(double({feature}), {_ABSENT}D)" for feature in features)
-    return (
-        rows.withColumn("sold", F.array_compact("history"))
-        .withColumn("unit", F.expr(f"coalesce(nullif({size}, 0), 1)"))
-        .withColumn("level", F.expr(f"{_mean(_latest(6))} / unit"))
-        .withColumn("features", array_to_vector(F.expr(f"array({listed})")))
-    )
+    return with_unit_and_level(rows).withColumn("features", array_to_vector(F.expr(f"array({listed})")))
 
 
 def fit_trees(series: DataFrame, step: int, settings: TreeSettings = TreeSettings()) -> Trees:
@@ -88,12 +72,9 @@ def fit_trees(series: DataFrame, step: int, settings: TreeSettings = TreeSetting
     count = series.agg(F.sum(F.size(later))).first()[0]
     if not count:
         return None
-    # MLlib samples each partition to place its split points. A seeded fit is repeatable only if
-    # the layout depends on nothing but the series themselves.
-    partitions = max(min(math.ceil(count / 30_000), 8), math.ceil(count / _EXAMPLES_PER_TASK))
     keys = series.drop("history").columns
     examples = (
-        series.repartition(partitions, *keys)
+        series.repartition(training_partitions(count), *keys)
         .sortWithinPartitions(*keys)
         .select("*", F.posexplode("history").alias("index", "target"))
         .where(f"target IS NOT NULL AND index >= {step}")
@@ -104,17 +85,15 @@ def fit_trees(series: DataFrame, step: int, settings: TreeSettings = TreeSetting
         )
     )
     label = f"greatest(least(target / unit - level, {_LARGEST_CORRECTION}), -{_LARGEST_CORRECTION})"
-    training = _with_features(examples, step).selectExpr("features", f"{label} AS label").persist()
-    try:
-        return GBTRegressor(
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            stepSize=settings.learning_rate,
-            minInstancesPerNode=settings.smallest_leaf,
-            seed=settings.seed,
-        ).fit(training)
-    finally:
-        training.unpersist()
+    regressor = GBTRegressor(
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=settings.learning_rate,
+        minInstancesPerNode=settings.smallest_leaf,
+        seed=settings.seed,
+    )
+    with cached(_with_features(examples, step).selectExpr("features", f"{label} AS label")) as training:
+        return regressor.fit(training)
 
 
 def _predict(rows: DataFrame, model: Trees, step: int) -> DataFrame:

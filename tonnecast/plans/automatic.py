@@ -18,7 +18,7 @@ from tonnecast.defaults import (
 from tonnecast.functions.periods import month_start
 from tonnecast.operators import automatic
 from tonnecast.operators.automatic import CANDIDATES, AutoSettings, Candidates, Ensemble, TreeKeeper
-from tonnecast.operators.panel import add_noise, calendar_histories
+from tonnecast.operators.panel import add_noise
 from tonnecast.operators.per_series import by_step, smoothing_forecasts, theta_forecasts
 from tonnecast.operators.trees import TreeSettings
 from tonnecast.plans import inputs
@@ -27,11 +27,6 @@ from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.model_store import AS_TREES, ModelStore
 
 
-def target_calendars(spark: SparkSession, data_dir: str, origin: int) -> DataFrame:
-    """The stored calendar history of every target series."""
-    return materialize(calendar_histories(inputs.target_panel(spark, data_dir, last=origin), [origin]))
-
-
 def _tree_keeper(
     experiment: Experiment, data_dir: str, settings: AutoSettings, sigma: float = 0.0
 ) -> TreeKeeper:
@@ -57,7 +52,7 @@ def forecast_exponential_smoothing(
     spark: SparkSession, data_dir: str, origin: int = ORIGIN, horizon: int = HORIZON
 ) -> DataFrame:
     """The coming months by the exponential smoothing model that suits each target best."""
-    fitted = smoothing_forecasts(target_calendars(spark, data_dir, origin), horizon)
+    fitted = smoothing_forecasts(inputs.target_calendars(spark, data_dir, origin), horizon)
     return by_step(fitted).select("product_id", "period", "tn", "trend", "season")
 
 
@@ -65,7 +60,7 @@ def forecast_theta(
     spark: SparkSession, data_dir: str, origin: int = ORIGIN, horizon: int = HORIZON
 ) -> DataFrame:
     """The coming months by the dynamic optimized theta method, fitted to each target."""
-    fitted = theta_forecasts(target_calendars(spark, data_dir, origin), horizon)
+    fitted = theta_forecasts(inputs.target_calendars(spark, data_dir, origin), horizon)
     return by_step(fitted).select("product_id", "period", "tn")
 
 
@@ -73,7 +68,7 @@ def _tree_candidates(
     experiment: Experiment, data_dir: str, origin: int, horizon: int, seed: int
 ) -> Candidates:
     settings = AutoSettings(origin, horizon, tree_settings=TreeSettings(seed=seed))
-    series = target_calendars(experiment.spark, data_dir, origin)
+    series = inputs.target_calendars(experiment.spark, data_dir, origin)
     return Candidates(series, [origin], settings, _tree_keeper(experiment, data_dir, settings))
 
 

@@ -1,5 +1,7 @@
 """The exploratory report: totals, trends and market shares."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +83,10 @@ def panel_head(spark: SparkSession, data_dir: str, count: int = 13) -> DataFrame
     return first_rows(inputs.product_panel(spark, data_dir), ["product_id", "period"], count)
 
 
-def customer_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's monthly tonnes, to follow how each account develops."""
-    return monthly_sums(inputs.sales(spark, data_dir), ["customer_id"]).drop("n_rows")
+def customer_series(spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """The monthly tonnes of every customer, or of chosen ones, to follow how accounts develop."""
+    series = monthly_sums(inputs.sales(spark, data_dir), ["customer_id"]).drop("n_rows")
+    return series if ids is None else series.where(series.customer_id.isin(list(ids)))
 
 
 def active_customers(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import ORIGIN
-from tonnecast.operators.panel import dated, flag_members, monthly_sums, restrict_to
+from tonnecast.operators.panel import calendar_histories, dated, flag_members, monthly_sums, restrict_to
+from tonnecast.session import materialize
 from tonnecast.sources import files
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import read_table, table_path
@@ -43,6 +44,11 @@ def target_panel(
     return restrict_to(product_panel(spark, data_dir, first, last), targets(spark, data_dir))
 
 
+def target_calendars(spark: SparkSession, data_dir: str, origin: int) -> DataFrame:
+    """The stored calendar history of every target series through ``origin``."""
+    return materialize(calendar_histories(target_panel(spark, data_dir, last=origin), [origin]))
+
+
 @contextmanager
 def audited(experiment: Experiment, panel: DataFrame, wanted: DataFrame) -> Iterator[DataFrame]:
     """Restrict a panel to the wanted products, and report its rows before and after."""

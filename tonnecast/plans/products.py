@@ -33,10 +33,13 @@ def find_products(
     return stack("matched_by", {"category": by_category, "id": by_id})
 
 
-def labelled_product_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's monthly tonnes, titled with its catalog entry where it has one."""
+def labelled_product_series(
+    spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None
+) -> DataFrame:
+    """The monthly tonnes of every product, or of chosen ones, titled with its catalog entry."""
     labels = catalog.product_labels(_catalog(spark, data_dir))
-    return inputs.product_panel(spark, data_dir).join(labels, "product_id", "left")
+    series = inputs.product_panel(spark, data_dir).join(labels, "product_id", "left")
+    return series if ids is None else series.where(series.product_id.isin(list(ids)))
 
 
 def basket_member_series(spark: SparkSession, data_dir: str) -> DataFrame:

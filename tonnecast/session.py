@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -67,6 +68,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``frame`` for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few computed figures, such as a model's weights, as a DataFrame that needs no tasks."""
     schema = StructType.fromDDL(ddl)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tonnecast.session import cached
 from tonnecast.sources.experiment import Experiment
 
 
@@ -22,13 +23,10 @@ def process_stream(
     """
 
     def handle_cached(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             # Counting runs every partition, as the state store requires, whatever is done next.
             if batch.count():
                 handle(batch, number)
-        finally:
-            batch.unpersist()
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     (

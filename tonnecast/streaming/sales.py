@@ -16,6 +16,7 @@ from tonnecast.operators.naive import BASELINES, naive_forecasts
 from tonnecast.operators.panel import dated, monthly_sums, restrict_to
 from tonnecast.plans import inputs
 from tonnecast.plans.submissions import TARGET_MONTH
+from tonnecast.session import cached
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import read_table, stream_table
 from tonnecast.streaming.batches import process_stream
@@ -72,11 +73,8 @@ def stream_naive_forecasts(
 
     def refresh(panel: DataFrame, changes: DataFrame) -> None:
         affected = restrict_to(panel, restrict_to(targets, changes))
-        forecasts = _latest_forecasts(affected, horizon).persist()
-        try:
+        with cached(_latest_forecasts(affected, horizon)) as forecasts:
             table.upsert(forecasts, ["product_id"])
-        finally:
-            forecasts.unpersist()
 
     sales = dated(stream_table(spark, data_dir, "sell_in", files_per_batch))
     panel = _maintain_panel(experiment, "live_forecasts_panel", sales, poll_seconds, refresh)
