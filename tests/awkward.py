@@ -65,6 +65,7 @@ def _catalog() -> list[tuple]:
         (5, "Casa", "Aseo", "Sopas", "\\N", 1, "\uffee"),
         (5, "Casa", "Aseo", "Sopas", "\\N", 1, "\U0001f336"),
         (6, "Casa", "Aseo", "Sopas ", "#1", -5, "back\\slash"),
+        (7, "\ufeffCasa", '""', "Mayonesa", "cr\r\nlf\0", 1, "ends in\r"),
         (12, "Casa", "Aseo", None, "Marca", 1, "x" * 9000),
     ]
 

@@ -120,6 +120,15 @@ def test_no_candidate_starts_after_the_time_limit(spark, awkward_data, tmp_path)
     assert Experiment(spark, tmp_path).read_report("auto_mae_validation")["weights"] == {"seasonal_naive": 1}
 
 
+def test_a_network_can_be_a_candidate_on_noisy_series(spark, awkward_data, tmp_path):
+    options = {"candidates": ["attention"], "windows": 1, "noisy": True}
+    forecast = automatic.auto_forecast_job(spark, awkward_data, tmp_path, **options).collect()
+    assert sorted(product for product, tn in forecast if math.isfinite(tn)) == products_with_history(awkward_data)
+    report = Experiment(spark, tmp_path).read_report("auto_rmse_noisy_0.25_validation")
+    assert list(report["weights"]) == ["seasonal_naive", "attention"]
+    assert report["error"] <= report["model_errors"]["attention"] < report["model_errors"]["seasonal_naive"]
+
+
 def test_a_single_month_of_history_is_enough(spark, tmp_path):
     data = write_tables(tmp_path, sell_in=[sale(201912, 1, 4.0)], forecast_targets=[(1,)])
     rows = automatic.auto_forecast_quantiles(spark, data).collect()

@@ -78,11 +78,10 @@ def test_history_files_are_bound_by_their_own_headers_across_splits(spark, confi
 def test_loading_sales_again_doubles_nothing_and_files_are_ordered(spark, sample_data, tmp_path):
     ingestion.load_sales_table(spark, sample_data, tmp_path)
     stored = ingestion.load_sales_table(spark, sample_data, tmp_path)
-    table = Experiment(spark, tmp_path).table("sales", ["outcome"])
-    set_aside = table.read().where("outcome = 'quarantine'").count()
+    set_aside = Experiment(spark, tmp_path).table("sales_quarantine").read().count()
     assert set_aside and stored.count() + set_aside == read_table(spark, sample_data, "sell_in").count()
 
-    for path in snapshot(tmp_path / "sales" / "outcome=accepted"):
+    for path in snapshot(tmp_path / "sales"):
         if path.suffix == ".parquet":
             rows = pq.ParquetFile(path).read(["product_id", "period", "customer_id"])
             order = [(name, "ascending") for name in rows.column_names]

@@ -13,6 +13,7 @@ from tests.support import (
     through,
     write_tables,
 )
+from tonnecast.functions.periods import first_day
 from tonnecast.models.arima import auto_arima
 from tonnecast.operators import per_series
 from tonnecast.plans import arima
@@ -135,6 +136,17 @@ def test_arima_beats_the_latest_value_on_held_out_sales(spark, sample_data, job)
     assert error_against_last_value(forecast, sample_data) < 1
 
 
+def test_the_backtest_repeats_the_job_from_each_cutoff(spark, awkward_data):
+    series = target_series(awkward_data)
+    expected = [
+        (first_day(cutoff), product, model, tn, series[product].get(cutoff + 2))
+        for cutoff in (201908, 201910)
+        for product, n_obs, model, tn in arima.arima_two_pass_job(spark, awkward_data, origin=cutoff).collect()
+        if n_obs
+    ]
+    assert_same_rows(arima.backtest_arima(spark, awkward_data), expected)
+
+
 def test_the_ideal_world_is_scored_over_all_finite_truth(spark, awkward_data, tmp_path):
     scored = arima.ideal_world_job(spark, awkward_data, tmp_path).drop("tn_real")
     unresolved = [(product, n_obs, None, 0.02) for product, n_obs in ((2, 8), (3, 0), (4, 0), (5, 0))]

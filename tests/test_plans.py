@@ -36,7 +36,7 @@ def final_plan(result) -> str:
         products.launch_shape_by_category,
         features.calendar_lag_matrix,
         features.noisy_panel,
-        baselines.forecast_customer_products,
+        baselines.forecast_seasonal_naive,
         validation.backtest_baselines,
         validation.baseline_leaderboard,
         submissions.score_submissions,

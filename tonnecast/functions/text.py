@@ -20,9 +20,11 @@ MONTH = r"\A[1-9][0-9]{3}(0[1-9]|1[0-2])\z"
 DETECTED_TYPES = ("bigint", "double", "string")
 
 
-def strip_marks(line: Column | str) -> Column:
+def strip_marks(column: str) -> Column:
     """A line without its leading byte-order mark and trailing carriage return."""
-    return F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")
+    line = F.col(column)
+    marked = line.startswith("\ufeff") | line.endswith("\r")
+    return F.when(marked, F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")).otherwise(line)
 
 
 def likeliest_separator(header: Column, separators: Sequence[str] = SEPARATORS) -> Column:

@@ -5,14 +5,15 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.defaults import HORIZON, ORIGIN, QUANTILE_LEVELS, TIME_LIMIT_SECONDS, VALIDATION_WINDOWS
+from tonnecast.defaults import HORIZON, ORIGIN, QUANTILE_LEVELS, SEED, TIME_LIMIT_SECONDS, VALIDATION_WINDOWS
 from tonnecast.functions.periods import first_day, validation_cutoffs
 from tonnecast.functions.tonnes import finite_or_null
-from tonnecast.operators import quantiles, trees
+from tonnecast.operators import networks, quantiles, trees
 from tonnecast.operators.ensemble import METRICS, Blend, best_blend, same_names
 from tonnecast.operators.naive import naive_forecasts
 from tonnecast.operators.panel import at_cutoffs, calendar_histories
@@ -26,9 +27,18 @@ log = logging.getLogger(__name__)
 # The first candidate needs no fitting. It always takes part, and stands in where another fails.
 FALLBACK = "seasonal_naive"
 CANDIDATES = (FALLBACK, "smoothing", "theta", "direct_trees", "recursive_trees")
+KNOWN_CANDIDATES = (*CANDIDATES, *networks.KINDS)
 
-# Given a cut-off, a step and the way to train that model, return the model: a hook for saving it.
-TreeKeeper = Callable[[int, int, Callable[[], trees.Trees]], trees.Trees]
+# Families run side by side, and the candidates of a family one after the other.
+_FAMILIES = (("smoothing", "theta"), ("direct_trees", "recursive_trees"), networks.KINDS)
+
+# Given a shared model's name, its cut-off and the way to train it, return the model. A job can
+# save it on the way, or load it instead.
+ModelKeeper = Callable[[str, int, Callable[[], Any]], Any]
+
+
+def train_anew(name: str, cutoff: int, train: Callable[[], Any]):
+    return train()
 
 
 @dataclass(frozen=True)
@@ -40,60 +50,53 @@ class AutoSettings:
     candidates: Sequence[str] = CANDIDATES
     # No candidate starts after this many seconds.
     time_limit: float = TIME_LIMIT_SECONDS
+    seed: int = SEED
     tree_settings: trees.TreeSettings = trees.TreeSettings()
 
     def __post_init__(self):
         if self.metric not in METRICS:
             raise ValueError(f"unknown metric {self.metric!r}; choose from {METRICS}")
-        if not set(self.candidates) <= set(CANDIDATES):
-            raise ValueError(f"unknown candidates in {self.candidates}; choose from {CANDIDATES}")
+        if not set(self.candidates) <= set(KNOWN_CANDIDATES):
+            raise ValueError(f"unknown candidates in {self.candidates}; choose from {KNOWN_CANDIDATES}")
 
 
 class Candidates:
     """The fitted models. Each lists a ``forecast`` for every stored calendar history and cut-off."""
 
     def __init__(
-        self,
-        series: DataFrame,
-        cutoffs: Sequence[int],
-        settings: AutoSettings,
-        keep: TreeKeeper = lambda cutoff, step, train: train(),
+        self, series: DataFrame, cutoffs: Sequence[int], settings: AutoSettings, keep: ModelKeeper = train_anew
     ):
         self._series = series
-        self._by_cutoff = {cutoff: series.where(F.col("cutoff") == first_day(cutoff)) for cutoff in cutoffs}
+        self._cutoffs = cutoffs
         self._settings = settings
         self._keep = keep
-        self._trees = {}
-
-    def smoothing(self) -> DataFrame:
-        return smoothing_forecasts(self._series, self._settings.horizon)
-
-    def theta(self) -> DataFrame:
-        return theta_forecasts(self._series, self._settings.horizon)
-
-    def direct_trees(self) -> DataFrame:
-        return self._tree_forecasts(range(1, self._settings.horizon + 1), trees.direct_forecasts)
-
-    def recursive_trees(self) -> DataFrame:
-        horizon = self._settings.horizon
-        return self._tree_forecasts([1], lambda rows, one: trees.recursive_forecasts(rows, *one, horizon))
-
-    def _tree_forecasts(self, steps: Sequence[int], forecast: Callable) -> DataFrame:
-        """Shared trees are fitted once per cut-off and step; both tree candidates use the first step's."""
-
-        def fit(cutoff: int, step: int) -> trees.Trees:
-            train = partial(trees.fit_trees, self._by_cutoff[cutoff], step, self._settings.tree_settings)
-            return self._keep(cutoff, step, train)
-
-        wanted = [(cutoff, step) for cutoff in self._by_cutoff for step in steps]
-        missing = [key for key in wanted if key not in self._trees]
-        fitted = side_by_side(self._series.sparkSession, [partial(fit, *key) for key in missing])
-        self._trees |= dict(zip(missing, fitted))
-        parts = (
-            forecast(rows, [self._trees[cutoff, step] for step in steps])
-            for cutoff, rows in self._by_cutoff.items()
-        )
-        return reduce(DataFrame.unionByName, parts)
+        self._fitted_trees = {}
+
+    def forecasts(self, name: str) -> DataFrame:
+        if name == "smoothing":
+            return smoothing_forecasts(self._series, self._settings.horizon)
+        if name == "theta":
+            return theta_forecasts(self._series, self._settings.horizon)
+        # A model that all series share is fitted once per cut-off, so that it cannot learn ahead.
+        fits = [partial(self._shared_forecasts, name, cutoff) for cutoff in self._cutoffs]
+        return reduce(DataFrame.unionByName, side_by_side(self._series.sparkSession, fits))
+
+    def _shared_forecasts(self, name: str, cutoff: int) -> DataFrame:
+        series, horizon = self._series.where(F.col("cutoff") == first_day(cutoff)), self._settings.horizon
+        if name == "direct_trees":
+            fits = [partial(self._trees, series, cutoff, step) for step in range(1, horizon + 1)]
+            return trees.direct_forecasts(series, side_by_side(series.sparkSession, fits))
+        if name == "recursive_trees":
+            return trees.recursive_forecasts(series, self._trees(series, cutoff, 1), horizon)
+        train = partial(networks.fit_network, series, name, horizon, self._settings.seed)
+        return networks.mean_forecasts(series, self._keep(name, cutoff, train))
+
+    def _trees(self, series: DataFrame, cutoff: int, step: int) -> trees.Trees:
+        """Both tree candidates use the first step's model, which is fitted only once."""
+        if (cutoff, step) not in self._fitted_trees:
+            train = partial(trees.fit_trees, series, step, self._settings.seed, self._settings.tree_settings)
+            self._fitted_trees[cutoff, step] = self._keep(f"trees_step_{step}", cutoff, train)
+        return self._fitted_trees[cutoff, step]
 
 
 @dataclass(frozen=True)
@@ -137,7 +140,7 @@ class Ensemble:
 
 
 def candidate_forecasts(
-    panel: DataFrame, settings: AutoSettings, from_origin: bool = True, **hooks: TreeKeeper
+    panel: DataFrame, settings: AutoSettings, from_origin: bool = True, keep: ModelKeeper = train_anew
 ) -> DataFrame:
     """Let each candidate forecast a stored panel from every validation cut-off, and from the origin.
 
@@ -148,7 +151,7 @@ def candidate_forecasts(
     cutoffs = validation_cutoffs(settings.origin, settings.horizon, settings.windows)
     cutoffs += [settings.origin] * from_origin
     panel = panel.where(F.col("period") <= first_day(settings.origin))
-    candidates = Candidates(materialize(calendar_histories(panel, cutoffs)), cutoffs, settings, **hooks)
+    candidates = Candidates(materialize(calendar_histories(panel, cutoffs)), cutoffs, settings, keep)
 
     table = naive_forecasts(at_cutoffs(panel, cutoffs), range(1, settings.horizon + 1)).selectExpr(
         "product_id",
@@ -159,21 +162,24 @@ def candidate_forecasts(
         "actual",
         f"tn_seasonal AS {FALLBACK}",
     )
-    keys = ["product_id", "cutoff"]
-    for name in dict.fromkeys(settings.candidates):
-        if name == FALLBACK:
-            continue
-        if time.monotonic() >= deadline:
-            log.warning("out of time: leaving out the candidate %s", name)
-            continue
-        fitted = materialize(getattr(candidates, name)().select(*keys, "forecast"))
+    keys, fitted = ["product_id", "cutoff"], {}
+
+    def run(family: Sequence[str]) -> None:
+        for name in (name for name in family if name in settings.candidates):
+            if time.monotonic() < deadline:
+                fitted[name] = materialize(candidates.forecasts(name).select(*keys, "forecast"))
+            else:
+                log.warning("out of time: leaving out the candidate %s", name)
+
+    side_by_side(panel.sparkSession, [partial(run, family) for family in _FAMILIES])
+    for name in sorted(fitted, key=KNOWN_CANDIDATES.index):
         value = F.coalesce(finite_or_null(F.get("forecast", F.col("step") - 1)), FALLBACK)
-        table = table.join(fitted, keys, "left").withColumn(name, value).drop("forecast")
+        table = table.join(fitted[name], keys, "left").withColumn(name, value).drop("forecast")
     return table
 
 
 def blended(forecasts: DataFrame, metric: str) -> Ensemble:
     """Weigh the candidates in a stored result of :func:`candidate_forecasts` by validation error."""
-    present = [name for name in CANDIDATES if name in forecasts.columns]
+    present = [name for name in KNOWN_CANDIDATES if name in forecasts.columns]
     cases = forecasts.where(F.isnotnull("actual"))
     return Ensemble(forecasts, best_blend(cases, same_names(present), metric))

@@ -21,6 +21,11 @@ def categories(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.isnotnull("cat3")).select("product_id", "cat3").distinct()
 
 
+def by_category(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Repeat a product's few rows under each of its categories, of which it may have any number."""
+    return salted_join(categories(catalog), rows, ["product_id"], "cat3")
+
+
 def in_categories(catalog: DataFrame, names: Sequence[str]) -> DataFrame:
     """The catalog rows whose category is exactly one of ``names``."""
     return catalog.where(F.col("cat3").isin(list(names)))
@@ -54,7 +59,7 @@ def basket_totals(panel: DataFrame, baskets: DataFrame) -> DataFrame:
 
 def seasonality(panel: DataFrame, catalog: DataFrame, sell_out_lag: int = SELL_OUT_LAG) -> DataFrame:
     """Per category and calendar month: mean tonnes, seasonal index, peak flag and consumer month."""
-    monthly = panel.join(categories(catalog), "product_id").groupBy("cat3", "period")
+    monthly = by_category(panel, catalog).groupBy("cat3", "period")
     profile = (
         monthly.agg(exact_sum("tn").alias("tn"))
         .groupBy("cat3", F.month("period").alias("calendar_month"))
@@ -77,18 +82,17 @@ def estimated_buyers(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     Sales are reduced to HyperLogLog sketches before they are shuffled or joined, and the coarser
     spans merge the monthly sketches, so the sales are read once.
     """
-    sketches = (
+    by_product = (
         sales.where(is_finite("tn") & F.isnotnull("customer_id"))
         .groupBy("product_id", "period")
         .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
-        .join(categories(catalog), "product_id")
-        .groupBy("cat3", "period")
-        .agg(F.hll_union_agg("buyers").alias("buyers"))
     )
+    monthly = by_category(by_product, catalog).groupBy("cat3", "period")
     month, year = date_to_month("period").cast("string"), F.year("period").cast("string")
     spans = F.array(month, year, F.lit("all"))
     return (
-        sketches.withColumn("span", F.explode(spans))
+        monthly.agg(F.hll_union_agg("buyers").alias("buyers"))
+        .withColumn("span", F.explode(spans))
         .groupBy("cat3", "span")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("n_customers"))
     )

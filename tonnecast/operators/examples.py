@@ -11,8 +11,8 @@ _LEVEL_MONTHS = 6
 
 
 def mean_of(values: str) -> str:
-    """SQL for the mean of an array without nulls."""
-    return f"aggregate({values}, 0D, (total, x) -> total + x) / size({values})"
+    """SQL for the mean of an array without nulls; null if it is empty."""
+    return f"try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))"
 
 
 def latest_sold(count: int) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tonnecast.functions.periods import months_apart
 from tonnecast.functions.tonnes import exact_sum
-from tonnecast.operators.catalog import categories
+from tonnecast.operators.catalog import by_category, categories
 from tonnecast.operators.joins import lookup_join
 from tonnecast.session import materialize
 
@@ -48,7 +48,7 @@ def launch_shapes(panel: DataFrame, catalog: DataFrame, months: int = 12) -> Dat
         (F.col("age") < months) & (months_apart("span.latest", "launch_period") >= months - 1)
     )
     shapes = (
-        young.join(categories(catalog), "product_id")
+        by_category(young, catalog)
         .groupBy("cat3", "age")
         .agg(exact_sum("tn").alias("tn"), F.count("*").alias("n_selling"))
         .groupBy("cat3")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tonnecast.defaults import HORIZON, QUANTILE_LEVELS, SEASON, SEED
 from tonnecast.models import networks
-from tonnecast.operators.examples import training_partitions, with_unit_and_level
-from tonnecast.session import send_code_with_tasks
+from tonnecast.operators.examples import mean_of, training_partitions, with_unit_and_level
+from tonnecast.session import cached, send_code_with_tasks
 
 KINDS = tuple(networks.ENCODERS)
 WINDOW = 2 * SEASON
@@ -130,8 +130,13 @@ def train(windows: DataFrame, network: Network, passes: int = 4, rate: float = 0
     return network
 
 
-def predict(windows: DataFrame, network: Network) -> DataFrame:
-    """A row per window and ``step``, with its ``period`` and its quantiles as ``deviations``."""
+def fit_network(series: DataFrame, kind: str, horizon: int = HORIZON, seed: int = SEED) -> Network:
+    """Train a new network on the stored calendar histories of one cut-off."""
+    with cached(training_windows(series, horizon, seed)) as windows:
+        return train(windows, Network.untrained(kind, horizon, seed))
+
+
+def _with_steps(windows: DataFrame, network: Network) -> DataFrame:
     send_code_with_tasks()
     schema = windows.withColumn("steps", F.lit(None).cast("array<array<double>>")).drop("window").schema
 
@@ -140,9 +145,20 @@ def predict(windows: DataFrame, network: Network) -> DataFrame:
             steps = networks.quantiles(network.kind, network.weights, _inputs(chunk))
             yield chunk.drop_columns("window").append_column("steps", pa.array(steps.tolist()))
 
-    predicted = windows.mapInArrow(forward, schema)
+    return windows.mapInArrow(forward, schema)
+
+
+def mean_forecasts(series: DataFrame, network: Network) -> DataFrame:
+    """List in ``forecast`` the mean of each step's quantiles, in tonnes."""
+    means = F.expr(f"transform(steps, deviations -> (level + {mean_of('deviations')}) * unit)")
+    return _with_steps(latest_windows(series), network).withColumn("forecast", means)
+
+
+def predict(windows: DataFrame, network: Network) -> DataFrame:
+    """A row per window and ``step``, with its ``period`` and its quantiles as ``deviations``."""
     return (
-        predicted.select("*", F.posexplode("steps").alias("step", "deviations"))
+        _with_steps(windows, network)
+        .select("*", F.posexplode("steps").alias("step", "deviations"))
         .drop("steps")
         .withColumn("step", F.col("step") + 1)
         .withColumn("period", F.add_months("anchor", "step"))

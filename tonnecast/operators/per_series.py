@@ -20,7 +20,8 @@ from tonnecast.functions.tonnes import clip_non_negative
 from tonnecast.models.arima import MAX_ORDERS, auto_arima
 from tonnecast.models.smoothing import auto_smoothing
 from tonnecast.models.theta import dynamic_theta
-from tonnecast.session import send_code_with_tasks
+from tonnecast.operators.joins import stack
+from tonnecast.session import materialize, send_code_with_tasks
 
 # Fits cost time per series, not per byte, so tasks are sized by count: about a minute each.
 SERIES_PER_TASK = 25_000
@@ -113,6 +114,13 @@ def arima_forecasts(
     return fitted.withColumn("tn", clip_non_negative(F.get("forecast", horizon - 1))).drop("forecast")
 
 
+def arima_cascade(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """A ``seasonal`` ARIMA where one can be fitted and a ``plain`` one elsewhere, named in ``model``."""
+    seasonal = materialize(arima_forecasts(series, True, horizon).where("status = 'ok'"))
+    rest = series.join(seasonal, series.drop("history").columns, "left_anti")
+    return stack("model", {"seasonal": seasonal, "plain": arima_forecasts(rest, False, horizon)})
+
+
 def smoothing_forecasts(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Select an exponential smoothing model per calendar series; ``forecast`` lists its steps."""
     model = partial(auto_smoothing, horizon=horizon)

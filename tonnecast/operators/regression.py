@@ -11,14 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnecast.defaults import HORIZON, SEASON
-from tonnecast.functions.periods import months_apart
-from tonnecast.functions.tonnes import exact_mean
+from tonnecast.defaults import HORIZON, LAGS, SEASON
 from tonnecast.models.student import critical_t, two_sided_p
-from tonnecast.operators.lags import LABEL, lag_names, with_lags
+from tonnecast.operators.examples import mean_of
+from tonnecast.operators.lags import LABEL, lag_names
 from tonnecast.operators.panel import at_cutoffs
 from tonnecast.operators.ranking import squared_steps
 from tonnecast.session import materialize, send_code_with_tasks, small_table
@@ -50,29 +49,31 @@ def regression_rows(panel: DataFrame, cutoffs: Sequence[int], horizon: int = HOR
     which ``predicts`` if it lies in the cut-off month and has all lags. Each row also carries the
     product's twelve-month mean, ``tn_mean``, and its ``actual`` value ``horizon`` months on.
     """
-    keys = ["product_id", "cutoff"]
-    series = Window.partitionBy(*keys)
-    offset, tn = F.col("offset"), F.col("tn")
-    seen = (
-        at_cutoffs(panel, cutoffs)
-        .withColumn("offset", months_apart("period", "cutoff"))
-        .withColumns(
-            {
-                "actual": F.max(F.when(offset == horizon, tn)).over(series),
-                "tn_mean": exact_mean(F.when(offset.between(1 - SEASON, 0), tn), series),
-                "latest": offset == F.max(F.when(offset <= 0, offset)).over(series),
-            }
-        )
-        .where(offset <= 0)
+    in_order = F.sort_array(F.collect_list(F.struct("period", "tn"))).alias("months")
+    year_before = f"add_months(cutoff, -{SEASON})"
+    products = at_cutoffs(panel.groupBy("product_id").agg(in_order), cutoffs).selectExpr(
+        "product_id",
+        "cutoff",
+        "filter(months, m -> m.period <= cutoff).tn AS seen",
+        f"filter(months, m -> m.period > {year_before} AND m.period <= cutoff).tn AS recent",
+        f"get(filter(months, m -> m.period = add_months(cutoff, {horizon})).tn, 0) AS actual",
+        f"int(array_position(months.period, {year_before})) - 1 AS anchor",
+        "array_contains(months.period, cutoff) AS current",
     )
-    has_lags = F.isnotnull(FEATURES[-1])
-    rows = with_lags(seen, horizon, keys=keys).withColumns(
-        {
-            "trains": (offset == -SEASON) & has_lags & F.isnotnull(LABEL),
-            "predicts": (offset == 0) & has_lags,
-        }
+    # Picking two positions from each series costs far less than lagging all its rows in a window.
+    rows = products.withColumn("at", F.expr("explode(array_distinct(array(anchor, size(seen) - 1)))"))
+    flattened = rows.selectExpr(
+        "product_id",
+        "cutoff",
+        "actual",
+        f"{mean_of('recent')} AS tn_mean",
+        f"at = anchor AND at >= {LAGS - 1} AND at + {horizon} < size(seen) AS trains",
+        "at = size(seen) - 1 AND at >= 0 AS latest",
+        f"at = size(seen) - 1 AND at >= {LAGS - 1} AND current AS predicts",
+        f"get(seen, at + {horizon}) AS {LABEL}",
+        *[f"get(seen, at - {lag}) AS {name}" for lag, name in enumerate(FEATURES)],
     )
-    return materialize(rows.where("trains OR latest").drop("offset", "period", "tn"))
+    return materialize(flattened.where("trains OR latest"))
 
 
 def _solve(triangle: np.ndarray, n_train: int) -> LinearFit:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonnecast.functions.tonnes import clip_non_negative, exact_sum, finite_or_null
-from tonnecast.operators.catalog import categories
+from tonnecast.operators.catalog import by_category
 from tonnecast.operators.joins import repeat_for_each
 
 # The columns that together name a forecast run.
@@ -70,8 +70,7 @@ def run_scores(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
 
 def category_scores(forecasts: DataFrame, actuals: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each run's forecast, actual and error rate per category, over the targets it forecasts."""
-    categorized = actuals.join(categories(catalog), "product_id")
-    scored = forecasts.where(F.isnotnull("tn")).join(categorized, "product_id")
+    scored = by_category(forecasts.where(F.isnotnull("tn")).join(actuals, "product_id"), catalog)
     return scored.groupBy(*RUN, "cat3").agg(
         F.count("*").alias("n_scored"),
         F.sum("tn").alias("forecast_tn"),

@@ -11,9 +11,8 @@ from tonnecast.operators.ranking import rank_largest_first
 
 
 def totals_by(sales: DataFrame, keys: Sequence) -> DataFrame:
-    """Finite tonnes per key, to five decimals. Rows without a key form one group."""
-    total = F.round(exact_sum("tn"), DECIMALS).alias("tn")
-    return sales.where(is_finite("tn")).groupBy(*keys).agg(total)
+    """Finite tonnes per key. Rows without a key form one group."""
+    return sales.where(is_finite("tn")).groupBy(*keys).agg(exact_sum("tn").alias("tn"))
 
 
 def yearly_totals(monthly: DataFrame) -> DataFrame:
@@ -27,6 +26,11 @@ def with_share(totals: DataFrame) -> DataFrame:
     return totals.withColumn("tn_pct", percent("tn", totals.agg(exact_sum("tn")).scalar()))
 
 
+def _rounded(totals: DataFrame) -> DataFrame:
+    """Totals are ranked, and tie, at five decimals."""
+    return totals.withColumn("tn", F.round("tn", DECIMALS))
+
+
 def _shares(ranked: DataFrame, key: str) -> DataFrame:
     return ranked.select(
         F.col("position").cast("bigint"),
@@ -39,11 +43,12 @@ def _shares(ranked: DataFrame, key: str) -> DataFrame:
 
 def pareto(totals: DataFrame, key: str) -> DataFrame:
     """Rank all totals, largest first, with share and running share. Ties share a running share."""
-    return _shares(rank_largest_first(totals, key), key)
+    return _shares(rank_largest_first(_rounded(totals), key), key)
 
 
 def pareto_end(totals: DataFrame, key: str, count: int, largest: bool) -> DataFrame:
     """The first or last ``count`` rows of :func:`pareto`, found without ranking the rest."""
+    totals = _rounded(totals)
     order = [F.desc("tn"), F.asc_nulls_last(key)] if largest else ["tn", F.desc_nulls_first(key)]
     # Distinct totals carry the weight of tied rows that miss the cut.
     levels = totals.groupBy("tn").agg(exact_sum("tn").alias("mass")).orderBy(order[0]).limit(count)
@@ -63,7 +68,7 @@ def pareto_end(totals: DataFrame, key: str, count: int, largest: bool) -> DataFr
 
 def concentration(totals: DataFrame, key: str, by: Sequence[str], tail: int) -> DataFrame:
     """Per group: its size and tonnes, how few members make half, and the ``tail`` smallest's share."""
-    ranked = rank_largest_first(totals, key, by)
+    ranked = rank_largest_first(_rounded(totals), key, by)
     half_reached = F.round(F.col("running_tn") * 2 - F.col("total_tn"), DECIMALS) >= 0
     in_tail = F.col("position") > F.col("n_ranked") - tail
     summary = ranked.groupBy(*by).agg(

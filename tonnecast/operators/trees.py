@@ -33,7 +33,6 @@ class TreeSettings:
     depth: int = 4
     learning_rate: float = 0.3
     smallest_leaf: int = 30
-    seed: int = SEED
 
 
 def _with_features(rows: DataFrame, step: int) -> DataFrame:
@@ -44,7 +43,7 @@ def _with_features(rows: DataFrame, step: int) -> DataFrame:
 
     def around(months: int) -> str:
         near = ", ".join(lag(months + shift) for shift in (-1, 0, 1) if months + shift >= 0)
-        return mean_of(f"nullif(array_compact(array({near})), array())")
+        return mean_of(f"array_compact(array({near}))")
 
     a_year_before = -step % SEASON
     values = [
@@ -66,7 +65,9 @@ def _with_features(rows: DataFrame, step: int) -> DataFrame:
     return with_unit_and_level(rows).withColumn("features", array_to_vector(F.expr(f"array({listed})")))
 
 
-def fit_trees(series: DataFrame, step: int, settings: TreeSettings = TreeSettings()) -> Trees:
+def fit_trees(
+    series: DataFrame, step: int, seed: int = SEED, settings: TreeSettings = TreeSettings()
+) -> Trees:
     """Learn to look ``step`` months ahead from the stored calendar histories of one cut-off."""
     later = F.array_compact(F.slice("history", step + 1, F.size("history")))
     count = series.agg(F.sum(F.size(later))).first()[0]
@@ -90,7 +91,7 @@ def fit_trees(series: DataFrame, step: int, settings: TreeSettings = TreeSetting
         maxDepth=settings.depth,
         stepSize=settings.learning_rate,
         minInstancesPerNode=settings.smallest_leaf,
-        seed=settings.seed,
+        seed=seed,
     )
     with cached(_with_features(examples, step).selectExpr("features", f"{label} AS label")) as training:
         return regressor.fit(training)

@@ -1,16 +1,18 @@
 """An automatic ARIMA for every series, in passes that save their progress."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnecast.defaults import HORIZON, IDEAL_NOISE_SIGMA, NOISE_SIGMA, ORIGIN, SEED
+from tonnecast.defaults import HORIZON, IDEAL_NOISE_SIGMA, NOISE_SIGMA, ORIGIN, SEED, VALIDATION_WINDOWS
+from tonnecast.functions.periods import validation_cutoffs
 from tonnecast.functions.tonnes import exact_sum, finite_or_null, is_finite
 from tonnecast.models.autoregression import first_order_forecast
 from tonnecast.operators.joins import stack
-from tonnecast.operators.panel import add_noise, dated, histories, restrict_to
-from tonnecast.operators.per_series import apply_to_each, arima_forecasts
+from tonnecast.operators.panel import add_noise, at_cutoffs, histories, restrict_to
+from tonnecast.operators.per_series import apply_to_each, arima_cascade, arima_forecasts
 from tonnecast.operators.scoring import total_error_rate
 from tonnecast.plans import inputs
 from tonnecast.session import materialize
@@ -30,28 +32,29 @@ def _with_n_obs(products: DataFrame, series: DataFrame) -> DataFrame:
     return products.join(lengths, "product_id", "left").fillna(0, "n_obs")
 
 
-def _checkpoint(experiment: Experiment, name: str) -> ForecastCheckpoint:
-    return ForecastCheckpoint(experiment.spark, experiment.path(f"{name}_checkpoint"))
+@dataclass(frozen=True)
+class _Run:
+    """A named forecast within an experiment. Runs for other months never share its checkpoint."""
 
+    experiment: Experiment
+    name: str
+    origin: int
+    horizon: int
 
-def _run_passes(
-    experiment: Experiment,
-    name: str,
-    series: DataFrame,
-    targets: DataFrame,
-    passes: Sequence[str],
-    horizon: int,
-    restart: bool,
-) -> DataFrame:
-    """Let each pass fit the targets that are still pending, saving the checkpoint after it.
+    @property
+    def checkpoint(self) -> ForecastCheckpoint:
+        path = self.experiment.path("checkpoints", f"{self.name}_{self.origin}_plus_{self.horizon}")
+        return ForecastCheckpoint(self.experiment.spark, path)
+
+
+def _run_passes(run: _Run, series: DataFrame, work: DataFrame, passes: Sequence[str]) -> DataFrame:
+    """Let each pass fit what is still pending in a work list, saving the checkpoint after it.
 
     A series that fails keeps its error message in the checkpoint and stays pending.
     """
-    checkpoint = _checkpoint(experiment, name)
-    work = checkpoint.work_list(targets, restart)
     for model in passes:
         pending = restrict_to(series, work.where("pending"))
-        fitted = arima_forecasts(pending, model == "seasonal", horizon).selectExpr(
+        fitted = arima_forecasts(pending, model == "seasonal", run.horizon).selectExpr(
             "product_id", "status", "tn AS new_tn", "error AS new_error"
         )
         merged = work.join(fitted, "product_id", "left").selectExpr(
@@ -66,8 +69,8 @@ def _run_passes(
             "failed": F.count_if(F.col("status") == "failed"),
             "unresolved": F.count_if(F.isnull("tn")),
         }
-        with experiment.measuring(f"{name}_{model}_pass", merged, **figures) as counted:
-            work = checkpoint.save(counted)
+        with run.experiment.measuring(f"{run.name}_{model}_pass", merged, **figures) as counted:
+            work = run.checkpoint.save(counted)
     return work
 
 
@@ -87,12 +90,12 @@ def arima_two_pass_job(
     With ``resume``, what a stopped run with the same parameters left in ``output`` is kept.
     """
     experiment, sigma = Experiment(spark, output), sigma if noisy else 0.0
-    name = inputs.variant_name("arima", sigma)
+    run = _Run(experiment, inputs.variant_name("arima", sigma), origin, horizon)
     with inputs.audited_target_panel(experiment, data_dir, origin) as panel:
         series = materialize(histories(add_noise(panel, sigma, seed)))
-    targets = inputs.targets(spark, data_dir)
-    done = _run_passes(experiment, name, series, targets, BOTH_PASSES, horizon, restart=not resume)
-    experiment.write_forecast(done, name)
+    work = run.checkpoint.work_list(inputs.targets(spark, data_dir), restart=not resume)
+    done = _run_passes(run, series, work, BOTH_PASSES)
+    experiment.write_forecast(done, run.name)
     return _with_n_obs(done, series).select("product_id", "n_obs", "model", "tn")
 
 
@@ -104,15 +107,12 @@ def arima_resume_job(
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Finish the run that left the saved forecasts, fitting only what is pending; write ``arima.csv``."""
-    experiment = Experiment(spark, output)
-    checkpoint = _checkpoint(experiment, "arima")
-    checkpoint.adopt(read_table(spark, data_dir, "forecast_checkpoint"))
-    targets = inputs.targets(spark, data_dir)
-    pending = checkpoint.work_list(targets).where("pending")
-    panel = restrict_to(inputs.product_panel(spark, data_dir, last=origin), pending)
-    series = materialize(histories(panel))
-    done = _run_passes(experiment, "arima", series, targets, BOTH_PASSES, horizon, restart=False)
-    experiment.write_forecast(done, "arima")
+    run = _Run(Experiment(spark, output), "arima", origin, horizon)
+    run.checkpoint.adopt(read_table(spark, data_dir, "forecast_checkpoint"))
+    work = run.checkpoint.work_list(inputs.targets(spark, data_dir))
+    panel = restrict_to(inputs.product_panel(spark, data_dir, last=origin), work.where("pending"))
+    done = _run_passes(run, materialize(histories(panel)), work, BOTH_PASSES)
+    run.experiment.write_forecast(done, run.name)
     source = F.when(F.col("pending"), "unresolved").when(F.col("model") == IMPORTED, "saved")
     return done.select("product_id", source.otherwise("computed").alias("source"), "tn")
 
@@ -135,6 +135,21 @@ def forecast_plain_arima(
     return fitted.select("product_id", "n_obs", "arima_order", "tn")
 
 
+def backtest_arima(
+    spark: SparkSession,
+    data_dir: str,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    windows: int = VALIDATION_WINDOWS,
+) -> DataFrame:
+    """Refit both passes at earlier cut-offs, and set the forecasts beside what was then sold."""
+    panel = materialize(inputs.target_panel(spark, data_dir, last=origin))
+    replayed, keys = at_cutoffs(panel, validation_cutoffs(origin, horizon, windows)), ["cutoff", "product_id"]
+    series = materialize(histories(replayed.where("period <= cutoff"), keys))
+    sold = replayed.where(F.col("period") == F.add_months("cutoff", horizon)).withColumnRenamed("tn", "actual")
+    return arima_cascade(series, horizon).join(sold, keys, "left").select(*keys, "model", "tn", "actual")
+
+
 def apply_per_series(spark: SparkSession, data_dir: str, origin: int = ORIGIN) -> DataFrame:
     """A first-order autoregression per target, with each series' own success or failure."""
     fitted = apply_to_each(_target_histories(spark, data_dir, origin), first_order_forecast)
@@ -142,7 +157,9 @@ def apply_per_series(spark: SparkSession, data_dir: str, origin: int = ORIGIN) -
 
 
 def _ideal_panel(spark: SparkSession, data_dir: str, origin: int) -> DataFrame:
-    return dated(read_table(spark, data_dir, "ideal_history"), last=origin).where(is_finite("tn"))
+    """The prepared series have one row per month already, and their months serve only to order them."""
+    history = read_table(spark, data_dir, "ideal_history").withColumnRenamed("periodo", "period")
+    return history.where((F.col("period") <= origin) & is_finite("tn"))
 
 
 def ideal_world_job(
@@ -157,8 +174,9 @@ def ideal_world_job(
     truth = read_table(spark, data_dir, "ideal_truth")
     with inputs.audited(experiment, _ideal_panel(spark, data_dir, origin), truth) as panel:
         series = materialize(histories(panel))
-    products = truth.select("product_id")
-    done = _run_passes(experiment, "ideal", series, products, ["seasonal"], horizon, restart=True)
+    run = _Run(experiment, "ideal", origin, horizon)
+    work = run.checkpoint.work_list(truth.select("product_id"), restart=True)
+    done = _run_passes(run, series, work, ["seasonal"])
     scored = _with_n_obs(truth, series).join(done.select("product_id", "tn"), "product_id")
     real = finite_or_null("tn_real")
     score = scored.agg(

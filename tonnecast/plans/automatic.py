@@ -16,33 +16,36 @@ from tonnecast.defaults import (
     VALIDATION_WINDOWS,
 )
 from tonnecast.functions.periods import month_start
-from tonnecast.operators import automatic
-from tonnecast.operators.automatic import CANDIDATES, AutoSettings, Candidates, Ensemble, TreeKeeper
+from tonnecast.operators import automatic, networks
+from tonnecast.operators.automatic import CANDIDATES, AutoSettings, Candidates, Ensemble, ModelKeeper
 from tonnecast.operators.panel import add_noise
 from tonnecast.operators.per_series import by_step, smoothing_forecasts, theta_forecasts
-from tonnecast.operators.trees import TreeSettings
 from tonnecast.plans import inputs
 from tonnecast.session import materialize
 from tonnecast.sources.experiment import Experiment
-from tonnecast.sources.model_store import AS_TREES, ModelStore
+from tonnecast.sources.model_store import AS_NETWORK, AS_TREES, ModelStore
 
 
-def _tree_keeper(
+def _model_keeper(
     experiment: Experiment, data_dir: str, settings: AutoSettings, sigma: float = 0.0
-) -> TreeKeeper:
-    """Save the trees that forecast from the origin, and reuse them while nothing has changed."""
-    parameters = {
+) -> ModelKeeper:
+    """Save the shared models that forecast from the origin, and reuse them while nothing has changed."""
+    common = {
         "origin": settings.origin,
+        "seed": settings.seed,
         "sigma": sigma,
-        "trees": asdict(settings.tree_settings),
         "inputs": inputs.fingerprints(experiment.spark, data_dir, "sell_in", "forecast_targets"),
     }
 
-    def keep(cutoff: int, step: int, train):
+    def keep(name: str, cutoff: int, train):
         if cutoff != settings.origin:
             return train()
-        folder = experiment.path("models", inputs.variant_name(f"trees_step_{step}", sigma))
-        model, _ = ModelStore(experiment.spark, folder, AS_TREES).reuse_or_train(parameters, train)
+        if name in networks.KINDS:
+            model_format, own = AS_NETWORK, {"horizon": settings.horizon}
+        else:
+            model_format, own = AS_TREES, asdict(settings.tree_settings)
+        folder = experiment.path("models", inputs.variant_name(name, sigma))
+        model, _ = ModelStore(experiment.spark, folder, model_format).reuse_or_train(common | own, train)
         return model
 
     return keep
@@ -64,12 +67,10 @@ def forecast_theta(
     return by_step(fitted).select("product_id", "period", "tn")
 
 
-def _tree_candidates(
-    experiment: Experiment, data_dir: str, origin: int, horizon: int, seed: int
-) -> Candidates:
-    settings = AutoSettings(origin, horizon, tree_settings=TreeSettings(seed=seed))
-    series = inputs.target_calendars(experiment.spark, data_dir, origin)
-    return Candidates(series, [origin], settings, _tree_keeper(experiment, data_dir, settings))
+def _alone(name: str, experiment: Experiment, data_dir: str, settings: AutoSettings) -> DataFrame:
+    series = inputs.target_calendars(experiment.spark, data_dir, settings.origin)
+    candidates = Candidates(series, [settings.origin], settings, _model_keeper(experiment, data_dir, settings))
+    return by_step(candidates.forecasts(name)).select("product_id", "period", "tn")
 
 
 def forecast_direct_trees(
@@ -81,8 +82,8 @@ def forecast_direct_trees(
     seed: int = SEED,
 ) -> DataFrame:
     """Each coming month by boosted trees of its own, shared by all targets and saved."""
-    candidates = _tree_candidates(Experiment(spark, output), data_dir, origin, horizon, seed)
-    return by_step(candidates.direct_trees()).select("product_id", "period", "tn")
+    settings = AutoSettings(origin, horizon, seed=seed)
+    return _alone("direct_trees", Experiment(spark, output), data_dir, settings)
 
 
 def forecast_recursive_trees(
@@ -94,8 +95,8 @@ def forecast_recursive_trees(
     seed: int = SEED,
 ) -> DataFrame:
     """The coming months by one saved next-month model that is fed its own predictions."""
-    candidates = _tree_candidates(Experiment(spark, output), data_dir, origin, horizon, seed)
-    return by_step(candidates.recursive_trees()).select("product_id", "period", "tn")
+    settings = AutoSettings(origin, horizon, seed=seed)
+    return _alone("recursive_trees", Experiment(spark, output), data_dir, settings)
 
 
 def _run_name(settings: AutoSettings, sigma: float = 0.0) -> str:
@@ -112,9 +113,9 @@ def _ensemble(
     """Validate and blend, storing all candidates' forecasts, scores, weights and the parameters."""
     name = _run_name(settings, sigma)
     with inputs.audited_target_panel(experiment, data_dir, settings.origin) as panel:
-        panel = materialize(add_noise(panel, sigma, settings.tree_settings.seed))
-    keep = _tree_keeper(experiment, data_dir, settings, sigma)
-    forecasts = automatic.candidate_forecasts(panel, settings, from_origin, keep=keep)
+        panel = materialize(add_noise(panel, sigma, settings.seed))
+    keep = _model_keeper(experiment, data_dir, settings, sigma)
+    forecasts = automatic.candidate_forecasts(panel, settings, from_origin, keep)
     ensemble = automatic.blended(experiment.table(f"{name}_candidates").replace(forecasts), settings.metric)
     experiment.report(f"{name}_validation", **vars(ensemble.blend))
     store = ModelStore(experiment.spark, experiment.path("models", name))
@@ -138,7 +139,7 @@ def auto_forecast_job(
 ) -> DataFrame:
     """Write ``auto_<metric>.csv``: the validated blend's forecast for the last month of the horizon."""
     experiment, sigma = Experiment(spark, output), sigma if noisy else 0.0
-    settings = AutoSettings(origin, horizon, windows, metric, candidates, time_limit, TreeSettings(seed=seed))
+    settings = AutoSettings(origin, horizon, windows, metric, candidates, time_limit, seed)
     forecast = _ensemble(experiment, data_dir, settings, sigma).from_origin(origin)
     point = forecast.where(F.col("step") == horizon).withColumnRenamed("mean_tn", "tn")
     return experiment.write_forecast(point, _run_name(settings, sigma))
@@ -154,7 +155,7 @@ def auto_forecast_quantiles(
 ) -> DataFrame:
     """Store and return the blend's mean and nine quantiles for every target and coming month."""
     experiment = Experiment(spark, output)
-    settings = AutoSettings(origin, horizon, tree_settings=TreeSettings(seed=seed))
+    settings = AutoSettings(origin, horizon, seed=seed)
     banded = _ensemble(experiment, data_dir, settings).with_quantiles(origin)
     full = banded.select("product_id", month_start(), "mean_tn", *[f"q{q}" for q in QUANTILE_LEVELS])
     return experiment.table(f"{_run_name(settings)}_quantiles").replace(full)
@@ -169,5 +170,5 @@ def auto_leaderboard(
     seed: int = SEED,
 ) -> DataFrame:
     """Compare all candidates and their blend on the validation windows."""
-    settings = AutoSettings(origin, horizon, tree_settings=TreeSettings(seed=seed))
+    settings = AutoSettings(origin, horizon, seed=seed)
     return _ensemble(Experiment(spark, output), data_dir, settings, from_origin=False).leaderboard()

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonnecast.defaults import HORIZON, ORIGIN, SEASON
 from tonnecast.functions.periods import shift_month
-from tonnecast.operators.joins import lookup_join
-from tonnecast.operators.naive import baseline_forecast, naive_forecasts
+from tonnecast.operators.joins import salted_join
+from tonnecast.operators.naive import BASELINES, baseline_forecast, naive_forecasts
 from tonnecast.operators.panel import at_cutoffs, dated, monthly_sums
 from tonnecast.plans import inputs
 from tonnecast.plans.ingestion import parse_sales_files, parse_target_files
+from tonnecast.session import materialize
 from tonnecast.sources.experiment import Experiment
 
 
@@ -87,7 +88,7 @@ def forecast_customer_products(
     keys = ["customer_id", "product_id"]
     sales = inputs.sales(spark, data_dir, shift_month(origin, 1 - SEASON), origin)
     forecasts = naive_forecasts(at_cutoffs(monthly_sums(sales, keys), [origin]), [horizon], keys)
-    pairs = forecasts.select(*keys, "tn_last", "tn_mean", "tn_same_month")
+    pairs = materialize(forecasts.select(*keys, *BASELINES.values()))
     # A product that nearly every customer buys is still hot at this grain.
-    wanted = lookup_join(pairs, inputs.targets(spark, data_dir), ["product_id"], "customer_id", "left_semi")
+    wanted = salted_join(pairs, inputs.targets(spark, data_dir), ["product_id"], "customer_id", "left_semi")
     return wanted.select(*pairs.columns)

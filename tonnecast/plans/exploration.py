@@ -13,7 +13,6 @@ from tonnecast.operators.joins import stack
 from tonnecast.operators.panel import first_rows, monthly_sums
 from tonnecast.plans import inputs
 from tonnecast.plans.ingestion import load_sales_table
-from tonnecast.session import side_by_side
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import read_table
 
@@ -28,20 +27,14 @@ def exploration_job(
     experiment = Experiment(spark, output)
     sales = load_sales_table(spark, data_dir, experiment.folder)
     in_year = sales.where(F.col("period").between(*map(first_day, year_span(year))))
-
-    def storing(name: str, rows: DataFrame):
-        return lambda: experiment.table(name).replace(rows)
-
-    monthly, customers, products, _ = side_by_side(
-        spark,
-        [
-            storing("monthly_totals", monthly_sums(sales, [])),
-            storing("customer_shares", shares.with_share(shares.totals_by(in_year, ["customer_id"]))),
-            storing("product_shares", shares.with_share(shares.totals_by(in_year, ["product_id"]))),
-            storing("catalog", read_table(spark, data_dir, "product_catalog")),
-        ],
+    stored = experiment.replace_tables(
+        catalog=read_table(spark, data_dir, "product_catalog"),
+        monthly_totals=monthly_sums(sales, []),
+        customer_shares=shares.with_share(shares.totals_by(in_year, ["customer_id"])),
+        product_shares=shares.with_share(shares.totals_by(in_year, ["product_id"])),
     )
-    n_rows = sum(experiment.read_report("sales").values())
+    monthly = stored["monthly_totals"]
+    n_rows = read_table(spark, data_dir, "sell_in").count()
     n_used = monthly.agg(F.sum("n_rows")).first()[0] or 0
     experiment.report("sales_rows", used=n_used, unusable=n_rows - n_used)
 
@@ -52,8 +45,8 @@ def exploration_job(
     sections = {
         "month": section(monthly, date_to_month("period")),
         "year": section(shares.yearly_totals(monthly), F.col("sales_year")),
-        "customer": section(customers, F.col("customer_id")),
-        "product": section(products, F.col("product_id")),
+        "customer": section(stored["customer_shares"], F.col("customer_id")),
+        "product": section(stored["product_shares"], F.col("product_id")),
     }
     return stack("section", sections)
 

@@ -1,22 +1,19 @@
 """From delivered files to typed tables, setting aside what cannot be loaded."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.functions.periods import month_to_date
+from tonnecast.operators.panel import dated
 from tonnecast.operators.quality import sales_flaws
 from tonnecast.session import side_by_side, small_table
 from tonnecast.sources import files, lines
 from tonnecast.sources.delimited import Delivery, stage_once
 from tonnecast.sources.experiment import Experiment
-from tonnecast.sources.quarantine import load_with_quarantine
 from tonnecast.sources.tables import SCHEMAS, read_table
 
-_PLACE = ["file_name", "line_no"]
-
 
 def deliveries(folder: str) -> dict[str, Delivery]:
     """The four files of a delivery, by the table that each becomes."""
@@ -45,18 +42,16 @@ def stage_inputs(spark: SparkSession, delivery_dir: str, output: str | None = No
 
 
 def load_sales_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Create or replace the sales table, with the month as a date; bad months go to quarantine."""
-    raw = read_table(spark, data_dir, "sell_in")
-    stored, _ = load_with_quarantine(
-        Experiment(spark, output),
-        "sales",
-        raw.withColumn("period", month_to_date(F.col("periodo"))),
-        is_good=F.isnotnull("period"),
-        good_columns=["period", *raw.drop("periodo").columns],
-        bad_columns=raw.columns,
-        order=["product_id", "period", "customer_id"],
+    """Create or replace the table ``sales``, with the month as a date and each file in order.
+
+    Rows with a null or invalid month go to ``sales_quarantine`` instead of stopping the load.
+    """
+    experiment, raw = Experiment(spark, output), read_table(spark, data_dir, "sell_in")
+    stored = experiment.replace_tables(
+        sales=dated(raw).sortWithinPartitions("product_id", "period", "customer_id"),
+        sales_quarantine=raw.where(F.isnull(month_to_date(F.col("periodo")))),
     )
-    return stored
+    return stored["sales"]
 
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,18 +65,25 @@ def _landed(spark: SparkSession, data_dir: str, dataset: str) -> tuple[DataFrame
     return lines.headers_and_body(landed.drop("dataset"))
 
 
-def _load(
-    experiment: Experiment, name: str, parsed: DataFrame, columns: Sequence[str]
+def _store_lines(
+    experiment: Experiment, dataset: str, parsed: DataFrame, layout: lines.Layout
 ) -> tuple[DataFrame, DataFrame]:
-    good, bad = [*_PLACE, *columns], [*_PLACE, "line_text", "reason"]
-    return load_with_quarantine(experiment, name, parsed, F.isnull("reason"), good, bad)
+    """Write parsed lines in one pass to an ``accepted`` and a ``quarantine`` folder, and count both."""
+    name, good = f"{dataset}_lines", F.col("outcome") == lines.ACCEPTED
+    judged = lines.by_outcome(parsed, layout).drop("has_header")
+    with experiment.measuring(name, judged, accepted=F.count_if(good), rejected=F.count_if(~good)) as counted:
+        stored = experiment.table(name, ["outcome"]).replace(counted)
+    return (
+        stored.where(good).select("file_name", "line_no", *layout.schema.names),
+        stored.where(~good).select("file_name", "line_no", "line_text", "reason"),
+    )
 
 
 def _load_landed(
     experiment: Experiment, data_dir: str, dataset: str, layout: lines.Layout
 ) -> tuple[DataFrame, DataFrame]:
     parsed = lines.parse_lines(*_landed(experiment.spark, data_dir, dataset), layout)
-    return _load(experiment, f"{dataset}_lines", parsed, layout.schema.names)
+    return _store_lines(experiment, dataset, parsed, layout)
 
 
 def parse_sales_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -117,28 +119,18 @@ def parse_target_files(spark: SparkSession, data_dir: str, output: str | None =
     """Store and return the distinct ids of the delivered target lists, with how often each comes."""
     experiment = Experiment(spark, output)
     _, body = _landed(spark, data_dir, "targets")
-    counts = {"accepted": F.count("product_id"), "rejected": F.count_if(F.isnull("product_id"))}
-    with experiment.measuring("targets_lines", lines.parse_id_lines(body), **counts) as parsed:
-        by_product = parsed.where(F.isnotnull("product_id")).groupBy("product_id")
-        listed = by_product.agg(
-            F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files")
-        )
-        return experiment.table("targets").replace(listed)
+    accepted, _ = _store_lines(experiment, "targets", lines.parse_id_lines(body), lines.TARGETS)
+    listed = accepted.groupBy("product_id").agg(
+        F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files")
+    )
+    return experiment.table("targets").replace(listed)
 
 
 def load_history_files(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Store and return the monthly series in the comma-separated files below a file-system URI."""
-    experiment = Experiment(spark, output)
     parsed = lines.parse_lines(*lines.read_text_files(spark, location), lines.HISTORY)
-    counts = {"accepted": F.count_if(F.isnull("reason")), "rejected": F.count("reason")}
-    with experiment.measuring("history_lines", parsed, **counts) as counted:
-        rows = counted.where(F.isnull("reason")).select(
-            lines.base_name("file_name").alias("file_name"),
-            "product_id",
-            month_to_date(F.col("periodo")).alias("period"),
-            "tn",
-        )
-        return experiment.table("history").replace(rows)
+    accepted, _ = _store_lines(Experiment(spark, output), "history", parsed, lines.HISTORY)
+    return dated(accepted).withColumn("file_name", lines.base_name("file_name")).drop("line_no")
 
 
 def detect_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tonnecast.operators.panel import calendar_histories
 from tonnecast.plans import inputs
 from tonnecast.session import cached, materialize, side_by_side
 from tonnecast.sources.experiment import Experiment
-from tonnecast.sources.model_store import ModelStore
+from tonnecast.sources.model_store import AS_NETWORK, ModelStore
 
 
 def _parameters(spark: SparkSession, data_dir: str, origin: int, horizon: int, seed: int) -> dict:
@@ -33,22 +33,20 @@ def forecast_neural_networks(
     series = inputs.target_calendars(spark, data_dir, origin)
 
     def forecast(windows: DataFrame, kind: str) -> DataFrame:
-        saved, _ = ModelStore(spark, experiment.path("models", kind)).reuse_or_train(
-            parameters, lambda: networks.train(windows, Network.untrained(kind, horizon, seed)).to_json()
-        )
-        return networks.in_tonnes(networks.predict(networks.latest_windows(series), Network.from_json(saved)))
+        train = partial(networks.train, windows, Network.untrained(kind, horizon, seed))
+        store = ModelStore(spark, experiment.path("models", kind), AS_NETWORK)
+        network, _ = store.reuse_or_train(parameters, train)
+        return networks.in_tonnes(networks.predict(networks.latest_windows(series), network))
 
     with cached(networks.training_windows(series, horizon, seed)) as windows:
         forecasts = side_by_side(spark, [partial(forecast, windows, kind) for kind in networks.KINDS])
     return stack("model", dict(zip(networks.KINDS, forecasts)))
 
 
-def _pretrain(spark: SparkSession, data_dir: str, origin: int, horizon: int, seed: int) -> dict:
+def _pretrain(spark: SparkSession, data_dir: str, origin: int, horizon: int, seed: int) -> Network:
     panel = inputs.product_panel(spark, data_dir, last=origin)
     others = panel.join(inputs.targets(spark, data_dir), "product_id", "left_anti")
-    corpus = materialize(calendar_histories(others, [origin]))
-    with cached(networks.training_windows(corpus, horizon, seed)) as windows:
-        return networks.train(windows, Network.untrained("attention", horizon, seed)).to_json()
+    return networks.fit_network(materialize(calendar_histories(others, [origin])), "attention", horizon, seed)
 
 
 def forecast_pretrained_network(
@@ -66,14 +64,12 @@ def forecast_pretrained_network(
     for calendar effects. ``pretrained`` names the folder of a saved network with the same horizon;
     without it, one is first trained on the products that are not targets.
     """
+    store = ModelStore(spark, pretrained or Experiment(spark, output).path("models", "pretrained"), AS_NETWORK)
     if pretrained:
-        saved = ModelStore(spark, pretrained).load()
+        network = store.load()
     else:
-        saved, _ = ModelStore(spark, Experiment(spark, output).path("models", "pretrained")).reuse_or_train(
-            _parameters(spark, data_dir, origin, horizon, seed),
-            partial(_pretrain, spark, data_dir, origin, horizon, seed),
-        )
-    network = Network.from_json(saved)
+        set_up = (spark, data_dir, origin, horizon, seed)
+        network, _ = store.reuse_or_train(_parameters(*set_up), partial(_pretrain, *set_up))
     if network.horizon != horizon:
         raise ValueError(f"the network forecasts {network.horizon} months, not {horizon}")
 

@@ -1,7 +1,6 @@
 """Session set-up, and the shared storage in which jobs keep intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -52,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return files.join(shared_folder(spark), "tonnecast", f"{purpose}-{uuid.uuid4().hex}")
+    return files.unused_path(shared_folder(spark), purpose)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -62,12 +61,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     the table. It is removed when the application ends.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
-    frame.write.parquet(path)
-    files.remove_at_exit(spark, path)
+    path = files.scratch_folder(spark, shared_folder(spark))
+    frame.write.parquet(path, mode="append")
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a scan that fills at most one wave of tasks, ahead of work that is costly per row.
+
+    A larger one has splits enough, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a block. What a lost executor held is computed again."""

@@ -17,6 +17,7 @@ from tonnecast.sources.versioned import VersionedTable
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "positiveInf": "Infinity",

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tonnecast.session import new_folder
+from tonnecast.session import new_folder, side_by_side
 from tonnecast.sources import files
 from tonnecast.sources.versioned import VersionedTable
 
@@ -27,6 +28,11 @@ class Experiment:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), partition_by)
 
+    def replace_tables(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Replace several independent tables side by side, and return them as stored."""
+        writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
+        return dict(zip(tables, side_by_side(self.spark, writes)))
+
     def write_forecast(self, forecast: DataFrame, name: str) -> DataFrame:
         """Write ``product_id,tn`` to ``<name>.csv``, replacing the last run's, and read it back.
 

@@ -1,6 +1,9 @@
 """Small file operations through the session's Hadoop file systems (local, HDFS, object stores)."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -60,7 +63,25 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(f"cannot rename {path} to {new_path}")
 
 
-def remove_at_exit(spark: SparkSession, scratch_path: str) -> None:
-    """Have a scratch folder that this application created removed when the application ends."""
-    system, location = _resolve(spark, scratch_path)
+def unused_path(parent: str, purpose: str) -> str:
+    return join(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """A new, empty folder below ``parent``, which is removed when the application ends."""
+    path = unused_path(parent, "scratch")
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path below ``parent``, which is removed when the block ends."""
+    path = unused_path(parent, "scratch")
+    system, location = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

@@ -12,9 +12,11 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from tonnecast.functions import text
 from tonnecast.operators.joins import lookup_join
-from tonnecast.session import materialize
+from tonnecast.session import materialize, on_all_cores
 from tonnecast.sources.tables import SCHEMAS
 
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -37,16 +39,18 @@ CATALOG = Layout(
     required=("product_id",),
     lenient=("sku_size",),
 )
+TARGETS = Layout(SCHEMAS["forecast_targets"], ("\t",), required=("product_id",))
 STOCK = Layout(SCHEMAS["stock_levels"], text.SEPARATORS, quoted=True, required=("product_id",))
 
 
 def headers_and_body(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split lines that are numbered from 1 into the first lines and all others."""
-    return numbered.where("line_no = 1"), numbered.where("line_no > 1")
+    body = on_all_cores(numbered.where("line_no > 1"), "file_name", "line_no")
+    return numbered.where("line_no = 1"), body
 
 
 def read_text_files(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """The first lines, and all others, of the plain or compressed files below a file-system URI.
+    """The first lines, and all lines, of the plain or compressed files below a file-system URI.
 
     ``file_name`` is a file's whole URI. Large plain files are read in splits, so ``line_no`` only
     tells lines apart and orders them within a split; the split at offset 0 begins with the header.
@@ -60,10 +64,9 @@ def read_text_files(spark: SparkSession, location: str) -> tuple[DataFrame, Data
             "value AS line_text",
         )
     )
-    openings = lines.where("opens_file").groupBy("file_name").agg(F.min("line_no").alias("first"))
-    marked = lookup_join(lines, openings, ["file_name"], "line_no")
-    columns = ["file_name", "line_no", "line_text"]
-    return marked.where("line_no = first").select(columns), marked.where("line_no <> first").select(columns)
+    first = F.min_by(F.struct("line_no", "line_text"), "line_no").alias("first")
+    headers = lines.where("opens_file").groupBy("file_name").agg(first).select("file_name", "first.*")
+    return headers, lines.drop("opens_file")
 
 
 def base_name(uri: str) -> Column:
@@ -78,7 +81,8 @@ def _read_headers(headers: DataFrame, separators: tuple[str, ...], quoted: bool)
     return (
         headers.withColumn("header", text.strip_marks("line_text"))
         .withColumn("separator", text.likeliest_separator(header, separators))
-        .select("file_name", "separator", F.coalesce(*names).alias("names"))
+        .withColumn("names", F.coalesce(*names))
+        .selectExpr("file_name", "line_no AS header_no", "separator", "names")
     )
 
 
@@ -88,6 +92,7 @@ def _with_fields(
     fields = text.split_fields(F.col("stripped"), F.col("separator"), separators, quoted)
     return (
         lookup_join(body, formats, ["file_name"], "line_no", "left")
+        .where("NOT line_no <=> header_no")
         .withColumn("stripped", text.strip_marks("line_text"))
         .withColumn("fields", fields)
     )
@@ -109,7 +114,7 @@ def _rejection(layout: Layout) -> Column:
 
 
 def parse_lines(headers: DataFrame, body: DataFrame, layout: Layout) -> DataFrame:
-    """Every line of ``body`` with the layout's typed columns, ``has_header`` and ``reason``.
+    """Every line of ``body`` but the headers, with the layout's typed columns, ``has_header`` and ``reason``.
 
     A header must name exactly the layout's columns, in any order. ``reason`` is null for a good
     line, else the first of ``header``, ``quotes``, ``field_count``, ``period`` and ``number``.
@@ -118,6 +123,7 @@ def parse_lines(headers: DataFrame, body: DataFrame, layout: Layout) -> DataFram
     positions = F.array(*[F.array_position("names", name).cast("int") for name in names])
     formats = _read_headers(headers, layout.separators, layout.quoted).select(
         "file_name",
+        "header_no",
         "separator",
         F.when(F.sort_array("names") == F.lit(sorted(names)), positions).alias("positions"),
     )
@@ -135,9 +141,22 @@ def parse_lines(headers: DataFrame, body: DataFrame, layout: Layout) -> DataFram
     )
 
 
+def by_outcome(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Add the ``outcome``, keeping only the values of good lines and only the text of bad ones."""
+    good = F.isnull("reason")
+    return parsed.withColumns(
+        {
+            **{name: F.when(good, F.col(name)) for name in layout.schema.names},
+            "line_text": F.when(~good, F.col("line_text")),
+            "outcome": F.when(good, ACCEPTED).otherwise(QUARANTINE),
+        }
+    )
+
+
 def parse_id_lines(body: DataFrame) -> DataFrame:
-    """Every line of a one-column list with its ``product_id``, null unless it is just an integer."""
-    return body.withColumn("product_id", text.parse_field(text.strip_marks("line_text"), LongType()))
+    """Like :func:`parse_lines` for a list of ids, whose single column needs no header to bind it."""
+    parsed = body.withColumn("product_id", text.parse_field(text.strip_marks("line_text"), LongType()))
+    return parsed.withColumn("reason", F.when(F.isnull("product_id"), "number"))
 
 
 def detect_schemas(headers: DataFrame, body: DataFrame) -> DataFrame:
@@ -145,8 +164,8 @@ def detect_schemas(headers: DataFrame, body: DataFrame) -> DataFrame:
 
     Every well-formed line with the header's number of fields is examined; nothing is sampled.
     """
-    formats = _read_headers(headers, text.SEPARATORS, quoted=True)
-    widths = formats.select("file_name", "separator", F.size("names").alias("width"))
+    formats = materialize(_read_headers(headers, text.SEPARATORS, quoted=True))
+    widths = formats.select("file_name", "header_no", "separator", F.size("names").alias("width"))
     whole_lines = F.when(F.size("fields") == F.col("width"), F.col("fields"))
     evidence = (
         _with_fields(body, widths, text.SEPARATORS, quoted=True)

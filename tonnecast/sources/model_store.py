@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
+from tonnecast.operators.networks import Network
 from tonnecast.sources import files
 from tonnecast.sources.versioned import CommitLog, new_version
 
@@ -25,6 +26,10 @@ AS_TREES = ModelFormat(
     lambda spark, path, model: model.write().session(spark).save(path),
     lambda spark, path: GBTRegressionModel.read().session(spark).load(path),
 )
+AS_NETWORK = ModelFormat(
+    lambda spark, path, network: files.write_json(spark, path, network.to_json()),
+    lambda spark, path: Network.from_json(files.read_json(spark, path)),
+)
 
 
 class ModelStore:

@@ -99,7 +99,7 @@ class VersionedTable:
         if not set(self.partition_by) <= set(keys):
             raise ValueError("the keys must include the partition columns")
         merged = changes
-        if self.exists():
+        if self.folders():
             kept = self._partitions_of(changes).join(changes, list(keys), "left_anti")
             merged = changes.unionByName(kept)
         if self.partition_by:

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tonnecast.session import cached
+from tonnecast.session import shared_folder
+from tonnecast.sources import files
 from tonnecast.sources.experiment import Experiment
 
 
@@ -21,18 +22,22 @@ def process_stream(
     up, unless ``poll_seconds`` makes it keep watching. After a stop the last batch may come again
     with the same rows, so ``handle`` must give the same result when repeated.
     """
+    spark = experiment.spark
 
-    def handle_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # Counting runs every partition, as the state store requires, whatever is done next.
-            if batch.count():
-                handle(batch, number)
+    def handle_stored(batch: DataFrame, number: int) -> None:
+        # A stored copy runs the stream's plan once, outlives lost executors, and is read in the main
+        # session, where adaptive execution applies.
+        with files.passing_folder(spark, shared_folder(spark)) as path:
+            batch.write.parquet(path)
+            rows = spark.read.schema(batch.schema).parquet(path)
+            if not rows.isEmpty():
+                handle(rows, number)
 
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", experiment.path("stream_checkpoints", name))
-        .foreachBatch(handle_cached)
+        .foreachBatch(handle_stored)
         .trigger(**trigger)
         .start()
         .awaitTermination()

@@ -16,7 +16,7 @@ from tonnecast.functions.tonnes import exact_sum
 from tonnecast.operators.joins import lookup_join
 from tonnecast.sources import files, lines
 from tonnecast.sources.experiment import Experiment
-from tonnecast.sources.quarantine import ACCEPTED, QUARANTINE
+from tonnecast.sources.lines import ACCEPTED, QUARANTINE
 from tonnecast.sources.tables import stream_table
 from tonnecast.streaming.batches import process_stream
 
@@ -46,15 +46,9 @@ def _file_batch(experiment: Experiment, batch: DataFrame, number: int) -> None:
         arrived = new_headers.select("file_name")
         body = body.union(lookup_join(waiting, arrived, ["file_name"], "line_no", "left_semi"))
 
-    good = F.isnull("reason")
-    judged = lines.parse_lines(headers, body, lines.SALES).select(
-        "file_name",
-        "line_no",
-        F.when(~good, F.col("line_text")).alias("line_text"),
-        "reason",
-        *[F.when(good, F.col(name)).alias(name) for name in lines.SALES.schema.names],
-        F.when(good, ACCEPTED).when(F.col("has_header"), QUARANTINE).otherwise(WAITING).alias("outcome"),
-    )
+    parsed = lines.by_outcome(lines.parse_lines(headers, body, lines.SALES), lines.SALES)
+    settled = F.when(F.col("has_header"), outcome).otherwise(WAITING)
+    judged = parsed.withColumn("outcome", settled).drop("has_header")
     (
         judged.unionByName(new_headers.withColumn("outcome", F.lit(HEADER)), allowMissingColumns=True)
         .withColumn("batch", F.lit(number))
