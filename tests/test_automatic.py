@@ -15,8 +15,8 @@ from tests.support import (
     through,
     write_tables,
 )
-from tonnecast.functions.periods import shift_month
-from tonnecast.operators import trees
+from tonnecast.functions.periods import first_day, shift_month
+from tonnecast.operators import examples, trees
 from tonnecast.operators.automatic import CANDIDATES, AutoSettings
 from tonnecast.plans import automatic, baselines
 from tonnecast.sources.experiment import Experiment
@@ -46,6 +46,23 @@ def test_a_candidate_forecasts_every_series_and_beats_the_latest_value(spark, an
         assert error_against_last_value(february, sample_data) < 0.95
 
 
+@pytest.mark.parametrize("step", [1, 3])
+def test_a_training_example_looks_like_a_history_that_ends_at_its_anchor(spark, step):
+    history = [4.0, None, -2.0, 0.0, None, None, *map(float, range(1, 16)), None, 9.0]
+
+    def table(lengths):
+        rows = [(first_day(shift_month(201912, n - len(history))), history[:n]) for n in lengths]
+        return spark.createDataFrame(rows, "cutoff date, history array<double>")
+
+    lengths = [n for n in range(1, len(history) - step + 1) if history[n + step - 1] is not None]
+    inputs = ["anchor", "unit", "level", examples.recent_mean(24), *map(examples.deviation, (0, -1, -30))]
+    assert_same_rows(
+        examples.training_examples(table([len(history)]), step).selectExpr(*inputs),
+        examples.latest_examples(table(lengths)).selectExpr(*inputs),
+    )
+    assert examples.count_examples(table([len(history)]), step) == len(lengths)
+
+
 def test_saved_trees_are_reused_until_a_parameter_changes(spark, awkward_data, tmp_path, monkeypatch):
     direct = automatic.forecast_direct_trees(spark, awkward_data, tmp_path).collect()
 

@@ -70,7 +70,7 @@ def test_lines_are_loaded_once_whenever_their_header_comes(spark, tmp_path, monk
     add_rows(data, "landed_lines", body[2::3])
     assert_matches_sql(deliveries.stream_sales_files(spark, data, output), data, results_sql.SALES_FILE_TOTALS)
 
-    filed = deliveries.filed_lines(Experiment(spark, output))
+    filed = deliveries.filed_lines(Experiment(spark, output)).read()
     accepted = filed.where("outcome = 'accepted'").select("file_name", "line_no", *SCHEMAS["sell_in"].names)
     rejected = filed.where("outcome = 'quarantine' OR file_name = 'headless.txt'")
     assert_same_rows(accepted, sql_rows(data, ingestion_sql.ACCEPTED_SALES_LINES))

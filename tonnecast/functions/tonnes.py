@@ -44,6 +44,11 @@ def exact_mean(value: Column | str, over: WindowSpec | None = None) -> Column:
     return F.try_divide(exact_sum(value, over), count)
 
 
+def array_mean(values: Column | str) -> Column:
+    """The mean of an array without nulls, or null if it is empty."""
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``, or null if that is zero."""
     return F.try_divide(part, whole) * 100

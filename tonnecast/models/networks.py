@@ -19,19 +19,21 @@ def _recurrent(weights: Weights, inputs: np.ndarray):
     state, months = np.zeros((len(inputs), WIDTH), inputs.dtype), []
     for month in inputs.swapaxes(0, 1):
         seen = np.hstack([state, month])
-        opening, proposal = np.split(np.tanh(seen @ weights["cell"]), 2, axis=1)
+        opening, proposal = np.tanh(seen @ weights["gate"]), np.tanh(seen @ weights["proposal"])
         months.append((seen, opening, proposal, state))
         state = state + (opening + 1) / 2 * (proposal - state)
 
     def backward(pull: np.ndarray) -> Weights:
-        cell = 0
+        totals = {"gate": 0, "proposal": 0}
         for seen, opening, proposal, before in reversed(months):
             gate = (opening + 1) / 2
             at_opening = pull * (proposal - before) / 2 * (1 - opening**2)
-            inner = np.hstack([at_opening, pull * gate * (1 - proposal**2)])
-            cell = cell + seen.T @ inner
-            pull = pull * (1 - gate) + inner @ weights["cell"][:WIDTH].T
-        return {"cell": cell}
+            at_proposal = pull * gate * (1 - proposal**2)
+            pull = pull * (1 - gate)
+            for name, inner in (("gate", at_opening), ("proposal", at_proposal)):
+                totals[name] += seen.T @ inner
+                pull += inner @ weights[name][:WIDTH].T
+        return totals
 
     return state, backward
 
@@ -62,7 +64,7 @@ ENCODERS = {"recurrent": _recurrent, "attention": _attention}
 def initial_weights(kind: str, months: int, channels: int, horizon: int, levels, seed: int) -> Weights:
     """A random encoder under a blank output layer, whose offsets spread the quantiles around zero."""
     if kind == "recurrent":
-        shapes, summary = {"cell": (WIDTH + channels, 2 * WIDTH)}, WIDTH
+        shapes, summary = dict.fromkeys(["gate", "proposal"], (WIDTH + channels, WIDTH)), WIDTH
     else:
         shapes = {"embedding": (channels, WIDTH), "positions": (months, WIDTH), "queries": (WIDTH, HEADS)}
         summary = HEADS * WIDTH

@@ -1,4 +1,10 @@
-"""What the models that all series share have in common: scaling, and the layout of their examples."""
+"""Examples for the models that all series share: a calendar history as seen from one of its months.
+
+An example has the whole ``history``, of which only the first ``known`` months, through ``anchor``,
+may be read as inputs. Its ``unit`` is the mean absolute value of the last twelve known values, and
+its ``level`` is the mean of the last six in that unit. Put this way, large and small products can
+teach one model. Inputs are single look-ups, which Spark compiles; no array is copied per example.
+"""
 
 import math
 
@@ -8,30 +14,58 @@ from pyspark.sql import functions as F
 from tonnecast.defaults import SEASON
 
 _LEVEL_MONTHS = 6
+_SMALLEST_UNIT = 1e-9
 
 
-def mean_of(values: str) -> str:
-    """SQL for the mean of an array without nulls; null if it is empty."""
-    return f"try_divide(aggregate({values}, 0D, (total, x) -> total + x), size({values}))"
+def deviation(offset: int) -> str:
+    """SQL for the value ``offset`` months from the anchor, in units above the level; null if absent."""
+    return f"(get(history, known + {offset - 1}) / unit - level)"
 
 
-def latest_sold(count: int) -> str:
-    """SQL for the last ``count`` values of the array ``sold``, or all if it has fewer."""
-    return f"slice(sold, -least({count}, size(sold)), {count})"
+def recent_mean(count: int, running: str = "totals") -> str:
+    """SQL for the mean of the last ``count`` known values, or of all if there are fewer."""
+    return f"(get({running}, n_sold) - get({running}, greatest(n_sold - {count}, 0))) / least(n_sold, {count})"
 
 
-def with_unit_and_level(rows: DataFrame) -> DataFrame:
-    """Add a calendar history's values without gaps (``sold``), their recent size, and level.
+def _with_running_sums(series: DataFrame) -> DataFrame:
+    """Add the sums of a history's first 0, 1, 2, ... values, and those of their absolute values."""
+    running = "aggregate(array_compact(history), array(0D), (s, x) -> array_append(s, element_at(s, -1) + {}))"
+    return series.withColumns({"totals": F.expr(running.format("x")), "sizes": F.expr(running.format("abs(x)"))})
 
-    The ``unit`` is the mean absolute value of the last twelve, and the ``level`` is the mean of the
-    last six in that unit. Large and small products can teach one model once they are put this way.
-    """
-    size = mean_of(f"transform({latest_sold(SEASON)}, x -> abs(x))")
-    return (
-        rows.withColumn("sold", F.array_compact("history"))
-        .withColumn("unit", F.expr(f"greatest({size}, 1e-9)"))
-        .withColumn("level", F.expr(f"{mean_of(latest_sold(_LEVEL_MONTHS))} / unit"))
+
+def _described(rows: DataFrame) -> DataFrame:
+    unit = F.expr(f"greatest({recent_mean(SEASON, 'sizes')}, {_SMALLEST_UNIT})")
+    return rows.withColumn("unit", unit).withColumn("level", F.expr(f"{recent_mean(_LEVEL_MONTHS)} / unit"))
+
+
+def latest_examples(series: DataFrame, extended_by: int = 0) -> DataFrame:
+    """Each history as seen from its end, which lies ``extended_by`` months after the cut-off."""
+    whole = _with_running_sums(series).selectExpr(
+        "*", "size(history) AS known", "size(totals) - 1 AS n_sold", f"add_months(cutoff, {extended_by}) AS anchor"
     )
+    return _described(whole)
+
+
+def training_examples(series: DataFrame, step: int) -> DataFrame:
+    """Each history as seen from ``step`` months before each of its values."""
+    places = "array_compact(transform(history, (value, place) -> nvl2(value, place, NULL)))"
+    targets = _with_running_sums(series).selectExpr(
+        "*", f"posexplode({places}) AS (sold_before, place)"
+    )
+    unseen = "".join(f" - int(get(history, place - {back}) IS NOT NULL)" for back in range(1, step))
+    return _described(
+        targets.where(f"place >= {step}").selectExpr(
+            "*",
+            f"place - {step - 1} AS known",
+            f"sold_before{unseen} AS n_sold",
+            f"add_months(cutoff, place - {step - 1} - size(history)) AS anchor",
+        )
+    )
+
+
+def count_examples(series: DataFrame, step: int) -> int:
+    later = F.array_compact(F.slice("history", step + 1, F.size("history")))
+    return series.agg(F.sum(F.size(later))).first()[0] or 0
 
 
 def training_partitions(examples: int) -> int:
@@ -40,4 +74,4 @@ def training_partitions(examples: int) -> int:
     Training samples or averages by partition, so a seeded fit is repeatable only if the layout
     depends on the data alone and not on the cluster.
     """
-    return max(min(math.ceil(examples / 30_000), 8), math.ceil(examples / 1_000_000), 1)
+    return max(min(math.ceil(examples / 50_000), 8), math.ceil(examples / 1_000_000), 1)

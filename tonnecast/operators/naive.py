@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import SEASON
-from tonnecast.functions.periods import months_apart
+from tonnecast.functions.periods import first_day, months_apart, shift_month
 from tonnecast.functions.tonnes import exact_mean
 from tonnecast.operators.panel import PRODUCT, at_cutoffs
 
@@ -79,7 +79,9 @@ def naive_forecasts(
 
 def baseline_forecast(panel: DataFrame, model: str, origin: int, horizon: int) -> DataFrame:
     """One baseline's ``tn`` for the products that it can forecast, and the ``model`` that gave it."""
-    forecasts = naive_forecasts(at_cutoffs(panel, [origin]), [horizon])
+    earliest = origin if model == "last" else shift_month(origin, 1 - SEASON)
+    needed = panel.where(F.col("period") >= first_day(earliest))
+    forecasts = naive_forecasts(at_cutoffs(needed, [origin]), [horizon])
     fell_back = F.isnull("tn_year_ago") & F.lit(model == "same_month")
     return forecasts.where(F.isnotnull(BASELINES[model])).select(
         "product_id",

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import HORIZON, QUANTILE_LEVELS, SEASON, SEED
+from tonnecast.functions.tonnes import array_mean
 from tonnecast.models import networks
-from tonnecast.operators.examples import mean_of, training_partitions, with_unit_and_level
+from tonnecast.operators.examples import count_examples, latest_examples, training_examples, training_partitions
 from tonnecast.session import cached, send_code_with_tasks
 
 KINDS = tuple(networks.ENCODERS)
@@ -24,7 +25,7 @@ WINDOW = 2 * SEASON
 
 _LEVELS = [level / 100 for level in QUANTILE_LEVELS]
 _CHANNELS = 5
-_MINIBATCH = 128
+_MINIBATCH = 256
 
 
 @dataclass(frozen=True)
@@ -48,44 +49,34 @@ class Network:
         return {"kind": self.kind, "weights": {name: each.tolist() for name, each in self.weights.items()}}
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """Add ``window``: the last months of a history that ends in ``anchor``, as deviations."""
-    padded = f"concat(array_repeat(double(NULL), {WINDOW}), history)"
-    window = f"transform(slice({padded}, -{WINDOW}, {WINDOW}), x -> float(x / unit - level))"
-    return with_unit_and_level(rows).withColumn("window", F.expr(window)).drop("history", "sold")
+def _months(examples: DataFrame, horizon: int) -> DataFrame:
+    """Add ``months``: the window through the anchor and the ``horizon`` after it, null where absent."""
+    blank = "array_repeat(double(NULL), {})".format
+    padded = f"concat({blank(WINDOW)}, history, {blank(horizon)})"
+    months = F.expr(f"slice({padded}, known + 1, {WINDOW + horizon})").alias("months")
+    return examples.select("product_id", "cutoff", "anchor", "unit", "level", months)
 
 
 def latest_windows(series: DataFrame) -> DataFrame:
     """The window that each calendar history ends in."""
-    return _windows(series.withColumn("anchor", F.col("cutoff")))
+    return _months(latest_examples(series), horizon=0)
 
 
 def training_windows(series: DataFrame, horizon: int = HORIZON, seed: int = SEED) -> DataFrame:
-    """All earlier windows of stored calendar histories with their ``targets``, in a seeded order."""
-    count = series.agg(F.sum(F.size("history"))).first()[0] or 0
-    cut = series.withColumn("length", F.explode(F.sequence(F.lit(1), F.size("history")))).selectExpr(
-        "product_id",
-        "slice(history, 1, length) AS history",
-        f"transform(sequence(0, {horizon - 1}), step -> get(history, length + step)) AS targets",
-        "add_months(cutoff, length - size(history)) AS anchor",
-    )
-    useful = cut.where(F.exists("targets", lambda target: target.isNotNull()))
+    """All earlier windows of stored calendar histories, with what followed, in a seeded order."""
     order = F.xxhash64(F.lit(seed), "product_id", "anchor")
-    return (
-        _windows(useful)
-        .withColumn("targets", F.expr("transform(targets, x -> float(x / unit - level))"))
-        .repartition(training_partitions(count), order)
-        .sortWithinPartitions(order)
-    )
+    partitions = training_partitions(count_examples(series, 1))
+    return _months(training_examples(series, 1), horizon).repartition(partitions, order).sortWithinPartitions(order)
 
 
-def _matrix(chunk: pa.RecordBatch, column: str) -> np.ndarray:
-    return chunk[column].flatten().to_numpy(zero_copy_only=False).reshape(len(chunk), -1)
+def _deviations(chunk: pa.RecordBatch) -> np.ndarray:
+    months = chunk["months"].flatten().to_numpy(zero_copy_only=False).reshape(len(chunk), -1)
+    return months / chunk["unit"].to_numpy()[:, None] - chunk["level"].to_numpy()[:, None]
 
 
 def _inputs(chunk: pa.RecordBatch) -> np.ndarray:
     """Per month of a window: its deviation, whether it had sales, its place in the year, and 1."""
-    window = _matrix(chunk, "window")
+    window = _deviations(chunk)[:, :WINDOW]
     anchors = chunk["anchor"].to_numpy(zero_copy_only=False).astype("datetime64[M]").astype(int)
     angle = (anchors[:, None] + np.arange(WINDOW)) * (2 * np.pi / SEASON)
     values = 2 * np.nan_to_num(window).clip(-2, 2)
@@ -101,7 +92,7 @@ def _one_pass(windows: DataFrame, network: Network, rate: float) -> Network:
             for chunk in chunks:
                 sizes.append(len(chunk))
                 parts = math.ceil(len(chunk) / _MINIBATCH)
-                inputs, targets = _inputs(chunk), _matrix(chunk, "targets")
+                inputs, targets = _inputs(chunk), _deviations(chunk)[:, WINDOW:]
                 yield from zip(np.array_split(inputs, parts), np.array_split(targets, parts))
 
         weights = networks.descend(network.kind, network.weights, minibatches(), _LEVELS, rate)
@@ -110,8 +101,7 @@ def _one_pass(windows: DataFrame, network: Network, rate: float) -> Network:
             yield pa.record_batch({"name": list(weights), "n": [sum(sizes)] * len(values), "values": values})
 
     averaged = (
-        windows.select("anchor", "window", "targets")
-        .mapInArrow(train_locally, "name string, n bigint, values array<double>")
+        windows.mapInArrow(train_locally, "name string, n bigint, values array<double>")
         .select("name", "n", F.posexplode("values").alias("index", "value"))
         .groupBy("name", "index")
         .agg(F.expr("float(sum(n * value) / sum(n))"))
@@ -122,11 +112,19 @@ def _one_pass(windows: DataFrame, network: Network, rate: float) -> Network:
     return replace(network, weights=weights)
 
 
-def train(windows: DataFrame, network: Network, passes: int = 4, rate: float = 0.02) -> Network:
-    """Train a new or pretrained network on cached windows, at a rate that falls pass by pass."""
+def train(
+    windows: DataFrame, network: Network, passes: int = 4, rate: float = 0.02, plenty: int = 500_000
+) -> Network:
+    """Train a new or pretrained network on cached windows, at a rate that falls pass by pass.
+
+    A few windows are gone through in every pass. Plenty are divided among the passes, and each is
+    used once.
+    """
     send_code_with_tasks()
+    parts = passes if windows.count() > plenty else 1
+    part = F.pmod(F.hash("product_id", "anchor"), F.lit(parts))
     for done in range(passes):
-        network = _one_pass(windows, network, rate * (1 - done / passes) ** 2)
+        network = _one_pass(windows.where(part == done % parts), network, rate * (1 - done / passes) ** 2)
     return network
 
 
@@ -138,19 +136,19 @@ def fit_network(series: DataFrame, kind: str, horizon: int = HORIZON, seed: int
 
 def _with_steps(windows: DataFrame, network: Network) -> DataFrame:
     send_code_with_tasks()
-    schema = windows.withColumn("steps", F.lit(None).cast("array<array<double>>")).drop("window").schema
+    schema = windows.withColumn("steps", F.lit(None).cast("array<array<double>>")).schema
 
     def forward(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
             steps = networks.quantiles(network.kind, network.weights, _inputs(chunk))
-            yield chunk.drop_columns("window").append_column("steps", pa.array(steps.tolist()))
+            yield chunk.append_column("steps", pa.array(steps.tolist()))
 
     return windows.mapInArrow(forward, schema)
 
 
 def mean_forecasts(series: DataFrame, network: Network) -> DataFrame:
     """List in ``forecast`` the mean of each step's quantiles, in tonnes."""
-    means = F.expr(f"transform(steps, deviations -> (level + {mean_of('deviations')}) * unit)")
+    means = F.transform("steps", lambda deviations: (F.col("level") + array_mean(deviations)) * F.col("unit"))
     return _with_steps(latest_windows(series), network).withColumn("forecast", means)
 
 
@@ -167,7 +165,7 @@ def predict(windows: DataFrame, network: Network) -> DataFrame:
 
 def month_effects(past: DataFrame) -> DataFrame:
     """Regress the median's misses on training windows, freak ones capped, on step and calendar month."""
-    miss = f"targets[step - 1] - deviations[{QUANTILE_LEVELS.index(50)}]"
+    miss = f"months[{WINDOW - 1} + step] / unit - level - deviations[{QUANTILE_LEVELS.index(50)}]"
     by_month = past.where(f"{miss} IS NOT NULL").groupBy("step", F.month("period").alias("month"))
     return by_month.agg(F.expr(f"avg(greatest(least({miss}, 0.5), -0.5)) AS effect"))
 

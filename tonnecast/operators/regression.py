@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import HORIZON, LAGS, SEASON
+from tonnecast.functions.tonnes import array_mean
 from tonnecast.models.student import critical_t, two_sided_p
-from tonnecast.operators.examples import mean_of
 from tonnecast.operators.lags import LABEL, lag_names
 from tonnecast.operators.panel import at_cutoffs
 from tonnecast.operators.ranking import squared_steps
@@ -61,12 +61,13 @@ def regression_rows(panel: DataFrame, cutoffs: Sequence[int], horizon: int = HOR
         "array_contains(months.period, cutoff) AS current",
     )
     # Picking two positions from each series costs far less than lagging all its rows in a window.
-    rows = products.withColumn("at", F.expr("explode(array_distinct(array(anchor, size(seen) - 1)))"))
+    positions = F.expr("explode(array_distinct(array(anchor, size(seen) - 1)))")
+    rows = products.withColumn("tn_mean", array_mean("recent")).withColumn("at", positions)
     flattened = rows.selectExpr(
         "product_id",
         "cutoff",
         "actual",
-        f"{mean_of('recent')} AS tn_mean",
+        "tn_mean",
         f"at = anchor AND at >= {LAGS - 1} AND at + {horizon} < size(seen) AS trains",
         "at = size(seen) - 1 AND at >= 0 AS latest",
         f"at = size(seen) - 1 AND at >= {LAGS - 1} AND current AS predicts",

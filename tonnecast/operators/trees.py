@@ -1,8 +1,7 @@
 """Gradient-boosted trees that all series share, trained with MLlib.
 
-Every month of every series is a training example. Values are divided by the series' recent size,
-so that large and small products teach the same trees. The trees learn a correction to the recent
-level, which a handful of them can do.
+Every month of every series is a training example. The trees learn only a correction to a series'
+recent level, which a handful of them can do; MLlib spends a Spark job on each level of each tree.
 """
 
 from collections.abc import Sequence
@@ -10,11 +9,18 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import SEASON, SEED
-from tonnecast.operators.examples import latest_sold, mean_of, training_partitions, with_unit_and_level
+from tonnecast.operators.examples import (
+    count_examples,
+    deviation,
+    latest_examples,
+    recent_mean,
+    training_examples,
+    training_partitions,
+)
 from tonnecast.session import cached, materialize
 
 # MLlib takes no nulls. This lies below any ordinary scaled value, so one split sets it apart.
@@ -35,57 +41,40 @@ class TreeSettings:
     smallest_leaf: int = 30
 
 
-def _with_features(rows: DataFrame, step: int) -> DataFrame:
-    """Add ``unit``, ``level`` and ``features`` to histories that end in the month ``anchor``."""
+def _features(step: int) -> Column:
+    """Recent months, the target's month and its neighbours in the last two years, calendar and age."""
 
-    def lag(months: int) -> str:
-        return f"try_element_at(history, {-months - 1}) / unit"
+    def around(offset: int) -> str:
+        near = [deviation(month) for month in (offset - 1, offset, offset + 1) if month <= 0]
+        total, count = (" + ".join(map(term.format, near)) for term in ("coalesce({}, 0)", "nvl2({}, 1, 0)"))
+        return f"try_divide({total}, {count})"
 
-    def around(months: int) -> str:
-        near = ", ".join(lag(months + shift) for shift in (-1, 0, 1) if months + shift >= 0)
-        return mean_of(f"array_compact(array({near}))")
-
-    a_year_before = -step % SEASON
-    values = [
-        *(lag(months) for months in (0, 1, 2, a_year_before, a_year_before + SEASON)),
-        f"{mean_of(latest_sold(3))} / unit",
-        f"{mean_of(latest_sold(SEASON))} / unit",
-        f"{mean_of('sold')} / unit",
-        around(a_year_before),
-        around(a_year_before + SEASON),
-    ]
+    last_year = -(-step % SEASON)
+    year_before = last_year - SEASON
     features = [
-        *(f"{value} - level" for value in values),
-        f"{lag(0)} - {lag(SEASON)}",
-        f"{lag(a_year_before)} - {lag(a_year_before + SEASON)}",
+        *map(deviation, (0, -1, -2, last_year, year_before)),
+        *(f"{recent_mean(count)} / unit - level" for count in (3, SEASON, 2 * SEASON)),
+        around(last_year),
+        around(year_before),
+        f"{deviation(0)} - {deviation(-SEASON)}",
+        f"{deviation(last_year)} - {deviation(year_before)}",
         f"month(add_months(anchor, {step}))",
-        f"least(size(history), {SEASON})",
+        f"least(known, {SEASON})",
     ]
-    listed = ", ".join(f"coalesce(double({feature}), {_ABSENT}D)" for feature in features)
-    return with_unit_and_level(rows).withColumn("features", array_to_vector(F.expr(f"array({listed})")))
+    listed = ", ".join(f"coalesce({feature}, {_ABSENT}D)" for feature in features)
+    return array_to_vector(F.expr(f"array({listed})")).alias("features")
 
 
 def fit_trees(
     series: DataFrame, step: int, seed: int = SEED, settings: TreeSettings = TreeSettings()
 ) -> Trees:
     """Learn to look ``step`` months ahead from the stored calendar histories of one cut-off."""
-    later = F.array_compact(F.slice("history", step + 1, F.size("history")))
-    count = series.agg(F.sum(F.size(later))).first()[0]
+    count = count_examples(series, step)
     if not count:
         return None
     keys = series.drop("history").columns
-    examples = (
-        series.repartition(training_partitions(count), *keys)
-        .sortWithinPartitions(*keys)
-        .select("*", F.posexplode("history").alias("index", "target"))
-        .where(f"target IS NOT NULL AND index >= {step}")
-        .selectExpr(
-            "target",
-            f"slice(history, 1, index - {step - 1}) AS history",
-            f"add_months(cutoff, index - {step - 1} - size(history)) AS anchor",
-        )
-    )
-    label = f"greatest(least(target / unit - level, {_LARGEST_CORRECTION}), -{_LARGEST_CORRECTION})"
+    laid_out = series.repartition(training_partitions(count), *keys).sortWithinPartitions(*keys)
+    label = F.expr(f"greatest(least({deviation(step)}, {_LARGEST_CORRECTION}), -{_LARGEST_CORRECTION})")
     regressor = GBTRegressor(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -93,37 +82,36 @@ def fit_trees(
         minInstancesPerNode=settings.smallest_leaf,
         seed=seed,
     )
-    with cached(_with_features(examples, step).selectExpr("features", f"{label} AS label")) as training:
+    with cached(training_examples(laid_out, step).select(_features(step), label.alias("label"))) as training:
         return regressor.fit(training)
 
 
-def _predict(rows: DataFrame, model: Trees, step: int) -> DataFrame:
-    described = _with_features(rows, step)
+def _with_next_step(examples: DataFrame, model: Trees, step: int) -> DataFrame:
+    """Append the model's prediction, in tonnes, to each example's ``forecast``."""
+    described = examples.select("*", _features(step))
     predicted = model.transform(described) if model else described.withColumn("prediction", F.lit(0))
     forecast = F.expr("array_append(forecast, (level + prediction) * unit)")
-    return predicted.withColumn("forecast", forecast).select(*rows.columns)
+    return predicted.withColumn("forecast", forecast).drop("features", "prediction")
 
 
-def _at_cutoff(series: DataFrame) -> DataFrame:
-    return series.withColumns({"anchor": F.col("cutoff"), "forecast": F.array().cast("array<double>")})
+def _without_steps(series: DataFrame) -> DataFrame:
+    return series.withColumn("forecast", F.array().cast("array<double>"))
 
 
 def direct_forecasts(series: DataFrame, models: Sequence[Trees]) -> DataFrame:
     """List in ``forecast`` what the model of each step makes of the known months alone."""
-    rows = _at_cutoff(series)
+    examples = latest_examples(_without_steps(series))
     for step, model in enumerate(models, 1):
-        rows = _predict(rows, model, step)
-    return rows.drop("history", "anchor")
+        examples = _with_next_step(examples, model, step)
+    return examples.select(*series.drop("history").columns, "forecast")
 
 
 def recursive_forecasts(series: DataFrame, model: Trees, horizon: int) -> DataFrame:
     """List in ``forecast`` the steps of a one-month model that is fed its own predictions."""
-    rows = _at_cutoff(series)
-    moved_on = {
-        "history": F.array_append("history", F.element_at("forecast", -1)),
-        "anchor": F.add_months("anchor", 1),
-    }
-    for _ in range(horizon - 1):
-        # Each feature refers to the history, so unbroken steps would nest exponentially in the plan.
-        rows = materialize(_predict(rows, model, 1).withColumns(moved_on))
-    return _predict(rows, model, 1).drop("history", "anchor")
+    rows = _without_steps(series)
+    for done in range(horizon):
+        if done:
+            # Every feature refers to the history, so unbroken steps would nest exponentially in the plan.
+            rows = materialize(rows.withColumn("history", F.array_append("history", F.get("forecast", done - 1))))
+        rows = _with_next_step(latest_examples(rows, done), model, 1).select(*rows.columns)
+    return rows.drop("history")

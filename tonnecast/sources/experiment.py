@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
+from threading import Thread
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tonnecast.session import new_folder, side_by_side
@@ -64,15 +65,27 @@ class Experiment:
     def measuring(self, name: str, frame: DataFrame, **figures: Column) -> Iterator[DataFrame]:
         """Report aggregates of ``frame`` without a pass of their own.
 
-        They are gathered while the block writes something computed from the frame it is given,
-        which it must do.
+        They are gathered while the block writes something computed from the frame it is given.
+        A task that is repeated may count twice, so they serve reports and never results.
         """
         aggregates = [figure.alias(label) for label, figure in figures.items()]
         observation = Observation()
         yield frame.observe(observation, *aggregates)
-        try:
-            measured = observation.get
-        except Py4JJavaError:
-            # Spark drops an observation along with a part of the plan that turns out empty.
-            measured = {}
-        self.report(name, **(measured or frame.agg(*aggregates).first().asDict()))
+        self.report(name, **(_observed(observation) or frame.agg(*aggregates).first().asDict()))
+
+
+def _observed(observation: Observation, patience_seconds: float = 60) -> dict:
+    """An observation's figures, or none if Spark has dropped them.
+
+    It does so with a part of the plan that turns out empty, and silently if its event queue is full.
+    """
+    figures = {}
+
+    def wait() -> None:
+        with suppress(Py4JError):
+            figures.update(observation.get)
+
+    waiting = Thread(target=wait, daemon=True)
+    waiting.start()
+    waiting.join(patience_seconds)
+    return figures

@@ -8,16 +8,17 @@ only at earlier batches' folders, so repeating it gives the same folders again.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonnecast.functions.tonnes import exact_sum
 from tonnecast.operators.joins import lookup_join
-from tonnecast.sources import files, lines
+from tonnecast.sources import lines
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.lines import ACCEPTED, QUARANTINE
 from tonnecast.sources.tables import stream_table
+from tonnecast.sources.versioned import VersionedTable
 from tonnecast.streaming.batches import process_stream
 
 HEADER, WAITING = "header", "waiting"
@@ -26,20 +27,20 @@ _NAME = "live_sales_lines"
 _LINE = ["file_name", "line_no", "line_text"]
 
 
-def filed_lines(experiment: Experiment) -> DataFrame:
-    """All lines filed so far, by ``outcome`` and ``batch``; accepted ones have the typed columns."""
-    spark, path = experiment.spark, experiment.path(_NAME)
+def filed_lines(experiment: Experiment) -> VersionedTable:
+    """The table of all lines so far, by ``outcome`` and ``batch``; accepted ones have typed columns."""
     own = "file_name string, line_no bigint, line_text string, reason string, outcome string, batch bigint"
-    reader = spark.read.schema(StructType([*lines.SALES.schema, *StructType.fromDDL(own)]))
-    return reader.parquet(path) if files.exists(spark, path) else reader.parquet()
+    table = experiment.table(_NAME, ["outcome", "batch"])
+    table.create(StructType([*lines.SALES.schema, *StructType.fromDDL(own)]))
+    return table
 
 
-def _file_batch(experiment: Experiment, batch: DataFrame, number: int) -> None:
+def _file_batch(table: VersionedTable, batch: DataFrame, number: int) -> None:
     outcome = F.col("outcome")
     new_headers, body = lines.headers_and_body(batch)
     headers = new_headers
     if number > 0:
-        earlier = filed_lines(experiment).where(F.col("batch") < number)
+        earlier = table.read().where(F.col("batch") < number)
         known = earlier.where(outcome == HEADER).select(_LINE)
         headers = headers.union(known.join(body.select("file_name").distinct(), "file_name", "left_semi"))
         waiting = earlier.where(outcome == WAITING).select(_LINE)
@@ -49,13 +50,8 @@ def _file_batch(experiment: Experiment, batch: DataFrame, number: int) -> None:
     parsed = lines.by_outcome(lines.parse_lines(headers, body, lines.SALES), lines.SALES)
     settled = F.when(F.col("has_header"), outcome).otherwise(WAITING)
     judged = parsed.withColumn("outcome", settled).drop("has_header")
-    (
-        judged.unionByName(new_headers.withColumn("outcome", F.lit(HEADER)), allowMissingColumns=True)
-        .withColumn("batch", F.lit(number))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .partitionBy("outcome", "batch")
-        .parquet(experiment.path(_NAME), mode="overwrite")
-    )
+    filed = judged.unionByName(new_headers.withColumn("outcome", F.lit(HEADER)), allowMissingColumns=True)
+    table.replace_partitions(filed.withColumn("batch", F.lit(number).cast("bigint")))
 
 
 def stream_sales_files(
@@ -70,15 +66,16 @@ def stream_sales_files(
     Lines whose header has not come count as rejected for now.
     """
     experiment = Experiment(spark, output)
+    table = filed_lines(experiment)
     landed = stream_table(spark, data_dir, "landed_lines", files_per_batch)
     arriving = landed.where("dataset = 'sell_in'").select(_LINE)
-    process_stream(arriving, experiment, _NAME, partial(_file_batch, experiment), poll_seconds)
+    process_stream(arriving, experiment, _NAME, partial(_file_batch, table), poll_seconds)
 
-    def count(outcome: str):
+    def count(outcome: str) -> Column:
         return F.count_if(F.col("outcome") == outcome)
 
     return (
-        filed_lines(experiment)
+        table.read()
         .groupBy("file_name")
         .agg(
             count(ACCEPTED).alias("n_accepted"),
