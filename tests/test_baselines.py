@@ -8,7 +8,7 @@ from statistics import NormalDist
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, sale, sales_of, snapshot, write_tables
+from tests.support import assert_same_rows, sale, sales_of, snapshot, sql_rows, target_series, write_tables
 from tonnecast.operators.panel import add_noise
 from tonnecast.plans import baselines, experiments, features, inputs, submissions
 from tonnecast.sources.experiment import Experiment
@@ -114,3 +114,17 @@ def test_an_experiment_stays_in_its_own_folder_and_records_its_parameters(spark,
     assert snapshot(root / "first") == first and list(tmp_path.iterdir()) == [root]
     recorded = Experiment(spark, root / "first").read_report("parameters")
     assert (recorded["method"], recorded["origin"], recorded["horizon"]) == ("mean", 201906, 1)
+
+
+def test_methods_are_scored_on_the_forecasts_that_their_jobs_write(spark, awkward_data):
+    series = target_series(awkward_data)
+    targets = [row[0] for row in sql_rows(awkward_data, "SELECT DISTINCT * FROM forecast_targets")]
+    actual = np.array([series.get(product, {}).get(202002, 0.0) for product in targets])
+    methods, expected = ["last", "naive_blend", "regression", "arima"], []
+    for method in methods:
+        written = dict(experiments.run_experiment(spark, awkward_data, method=method).drop("period").collect())
+        forecast = np.array([written.get(product) for product in targets], dtype=float)
+        errors, missing = abs(forecast - actual), int(np.isnan(forecast).sum())
+        rates = np.nansum(errors) / actual.sum(), abs(np.nan_to_num(forecast) - actual).sum() / actual.sum()
+        expected.append((method, len(targets) - missing, missing, *rates, np.nanmean(errors**2) ** 0.5))
+    assert_same_rows(experiments.compare_methods(spark, awkward_data, methods=methods), expected)

@@ -23,7 +23,7 @@ def evaluate(spark, expression, values, data_type):
 def test_months_become_first_days_in_any_time_zone(spark, configure, zone):
     configure({"spark.sql.session.timeZone": zone})
     months = [201710, 100001, 999912, 201913, 201900, 0, -201905, 20190215, None]
-    days = evaluate(spark, periods.month_to_date(F.col("x")), months, "int")
+    days = evaluate(spark, periods.month_to_date("x"), months, "int")
     assert days == [date(2017, 10, 1), date(1000, 1, 1), date(9999, 12, 1), *[None] * 6]
 
 

@@ -1,5 +1,7 @@
 """Streams end in the same result whatever the arrival order, batch bounds and stops."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -57,6 +59,13 @@ def test_a_late_row_rewrites_only_its_month(spark, tmp_path):
     assert snapshot(tmp_path / "live_panel" / "period=2019-12-01") == december
 
 
+def test_sales_may_be_partitioned_by_month(spark, tmp_path):
+    rows = spark.createDataFrame([sale(201911, 1, 1.0), sale(201912, 1, 2.0)], SCHEMAS["sell_in"])
+    rows.write.partitionBy("periodo").parquet(str(tmp_path / "sell_in.parquet"))
+    expected = [(1, date(2019, 11, 1), 1.0, 1), (1, date(2019, 12, 1), 2.0, 1)]
+    assert_same_rows(sales.stream_monthly_panel(spark, tmp_path), expected)
+
+
 def test_lines_are_loaded_once_whenever_their_header_comes(spark, tmp_path, monkeypatch):
     lines, output = awkward.tables()["landed_lines"], tmp_path / "output"
     headers, body = [line for line in lines if line[1] == 1], [line for line in lines if line[1] > 1]

@@ -10,15 +10,15 @@ FIRST_MONTH = 100001
 LAST_MONTH = 999912
 
 
-def is_valid_month(periodo: Column) -> Column:
+def is_valid_month(column: str = "periodo") -> Column:
     """True for six digits ending in 01 to 12, and null for null."""
-    return periodo.between(FIRST_MONTH, LAST_MONTH) & (periodo % 100).between(1, 12)
+    six_digits = f"{column} >= {FIRST_MONTH} AND {column} <= {LAST_MONTH}"
+    return F.expr(f"{six_digits} AND {column} % 100 >= 1 AND {column} % 100 <= 12")
 
 
-def month_to_date(periodo: Column) -> Column:
+def month_to_date(column: str = "periodo") -> Column:
     """The first day of a YYYYMM month, or null if it is not one. No time zone is involved."""
-    year, month = (periodo / 100).cast("int"), periodo % 100
-    return F.when(is_valid_month(periodo), F.make_date(year, month, F.lit(1)))
+    return F.when(is_valid_month(column), F.expr(f"make_date(int({column} DIV 100), {column} % 100, 1)"))
 
 
 def date_to_month(period: Column | str) -> Column:

@@ -43,6 +43,8 @@ def train_anew(name: str, cutoff: int, train: Callable[[], Any]):
 
 @dataclass(frozen=True)
 class AutoSettings:
+    """What to forecast, which candidates compete, and how they are compared."""
+
     origin: int = ORIGIN
     horizon: int = HORIZON
     windows: int = VALIDATION_WINDOWS
@@ -149,7 +151,8 @@ def candidate_forecasts(
     """
     deadline = time.monotonic() + settings.time_limit
     cutoffs = validation_cutoffs(settings.origin, settings.horizon, settings.windows)
-    cutoffs += [settings.origin] * from_origin
+    if from_origin:
+        cutoffs.append(settings.origin)
     panel = panel.where(F.col("period") <= first_day(settings.origin))
     candidates = Candidates(materialize(calendar_histories(panel, cutoffs)), cutoffs, settings, keep)
 
@@ -165,13 +168,14 @@ def candidate_forecasts(
     keys, fitted = ["product_id", "cutoff"], {}
 
     def run(family: Sequence[str]) -> None:
-        for name in (name for name in family if name in settings.candidates):
+        for name in family:
             if time.monotonic() < deadline:
                 fitted[name] = materialize(candidates.forecasts(name).select(*keys, "forecast"))
             else:
                 log.warning("out of time: leaving out the candidate %s", name)
 
-    side_by_side(panel.sparkSession, [partial(run, family) for family in _FAMILIES])
+    chosen = [[name for name in family if name in settings.candidates] for family in _FAMILIES]
+    side_by_side(panel.sparkSession, [partial(run, family) for family in chosen])
     for name in sorted(fitted, key=KNOWN_CANDIDATES.index):
         value = F.coalesce(finite_or_null(F.get("forecast", F.col("step") - 1)), FALLBACK)
         table = table.join(fitted[name], keys, "left").withColumn(name, value).drop("forecast")

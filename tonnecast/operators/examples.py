@@ -3,7 +3,7 @@
 An example has the whole ``history``, of which only the first ``known`` months, through ``anchor``,
 may be read as inputs. Its ``unit`` is the mean absolute value of the last twelve known values, and
 its ``level`` is the mean of the last six in that unit. Put this way, large and small products can
-teach one model. Inputs are single look-ups, which Spark compiles; no array is copied per example.
+teach one model. Means come from running sums, so that an input costs only a look-up or two.
 """
 
 import math

@@ -1,8 +1,8 @@
 """Neural networks that all series share, trained data-parallel.
 
-Spark cuts the series into scaled windows and shuffles them. In each pass, every task trains the
+Spark cuts the series into windows and shuffles them. In each pass, every task trains the
 current weights on its own windows, and Spark averages the results (McMahan et al., 2017). Only the
-weights, about two thousand numbers, ever leave the executors.
+weights, under two thousand numbers, ever leave the executors.
 """
 
 import math
@@ -30,6 +30,8 @@ _MINIBATCH = 256
 
 @dataclass(frozen=True)
 class Network:
+    """One of ``KINDS`` with its weights."""
+
     kind: str
     weights: networks.Weights
 
@@ -66,7 +68,8 @@ def training_windows(series: DataFrame, horizon: int = HORIZON, seed: int = SEED
     """All earlier windows of stored calendar histories, with what followed, in a seeded order."""
     order = F.xxhash64(F.lit(seed), "product_id", "anchor")
     partitions = training_partitions(count_examples(series, 1))
-    return _months(training_examples(series, 1), horizon).repartition(partitions, order).sortWithinPartitions(order)
+    windows = _months(training_examples(series, 1), horizon)
+    return windows.repartition(partitions, order).sortWithinPartitions(order)
 
 
 def _deviations(chunk: pa.RecordBatch) -> np.ndarray:

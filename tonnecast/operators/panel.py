@@ -23,12 +23,12 @@ def dated(rows: DataFrame, first: int | None = None, last: int | None = None) ->
     The range is tested on the stored integer, so that it reaches the Parquet scan.
     """
     periodo = F.col("periodo")
-    wanted = is_valid_month(periodo)
+    wanted = is_valid_month()
     if first is not None:
         wanted &= periodo >= first
     if last is not None:
         wanted &= periodo <= last
-    converted = rows.where(wanted).withColumn("periodo", month_to_date(periodo))
+    converted = rows.where(wanted).withColumn("periodo", month_to_date())
     return converted.withColumnRenamed("periodo", "period")
 
 

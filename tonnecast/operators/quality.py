@@ -21,7 +21,7 @@ def sales_flaws(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         "null_period": F.isnull("periodo"),
         "null_customer": F.isnull("customer_id"),
         "null_product": F.isnull("product_id"),
-        "invalid_period": ~is_valid_month(F.col("periodo")),
+        "invalid_period": ~is_valid_month(),
     }
     amount, copies = finite_or_null("tn"), F.col("copies")
     keys = (

@@ -1,5 +1,7 @@
 """Forecast error metrics, and scoring of forecast runs against what was sold."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def run_forecasts(submissions: DataFrame) -> DataFrame:
     return submissions.groupBy(*RUN, "product_id").agg(F.avg(finite_or_null("tn")).alias("tn"))
 
 
-def run_scores(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+def run_scores(forecasts: DataFrame, actuals: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """Score each run over all targets.
 
     In ``total_error_rate`` a missing forecast costs nothing; ``strict_error_rate`` takes it as 0.
@@ -49,7 +51,7 @@ def run_scores(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
         )
     )
     error = F.col("tn") - F.col("actual")
-    scored = forecasts.join(actuals, "product_id", "left").groupBy(*RUN)
+    scored = forecasts.join(actuals, "product_id", "left").groupBy(*run)
     totals = scored.agg(
         F.count(error).alias("n_scored"),
         F.sum(F.abs(error)).alias("abs_error_tn"),
@@ -57,7 +59,7 @@ def run_scores(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
         rmse(error).alias("rmse"),
     ).fillna(0.0, ["abs_error_tn", "covered_tn"])
     return totals.withColumn("market", market.scalar()).selectExpr(
-        *RUN,
+        *run,
         "n_scored",
         "market.n - n_scored AS n_missing",
         "coalesce(market.tn, 0) AS actual_tn",

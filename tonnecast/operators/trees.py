@@ -35,6 +35,8 @@ Trees = GBTRegressionModel | None
 
 @dataclass(frozen=True)
 class TreeSettings:
+    """The size of a boosted model."""
+
     trees: int = 8
     depth: int = 4
     learning_rate: float = 0.3

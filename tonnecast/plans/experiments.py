@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import HORIZON, ORIGIN
-from tonnecast.functions.periods import first_day, shift_month
+from tonnecast.functions.periods import date_to_month, first_day, shift_month
 from tonnecast.operators.joins import stack
-from tonnecast.plans import arima, automatic, baselines, regression, validation
-from tonnecast.session import side_by_side
+from tonnecast.operators.scoring import run_scores, target_actuals
+from tonnecast.plans import arima, automatic, baselines, inputs, regression, validation
+from tonnecast.session import shared_folder, side_by_side
+from tonnecast.sources import files
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.run_store import folder_name
+from tonnecast.sources.tables import read_table, table_path
 
 # Each method's job and the name of the forecast file that it writes.
 METHODS = {
@@ -78,3 +81,33 @@ def run_experiments(
     run = partial(run_experiment, spark, data_dir, Experiment(spark, output).folder)
     forecasts = side_by_side(spark, [partial(run, *each) for each in experiments])
     return stack("experiment", dict(zip(names, forecasts)))
+
+
+def _summed_over_customers(spark: SparkSession, data_dir: str, last: int) -> str:
+    """A scratch folder of inputs whose sales are only the targets' monthly sums.
+
+    The forecast jobs give the same results from it, and have far fewer rows to read.
+    """
+    folder = files.scratch_folder(spark, shared_folder(spark))
+    panel = inputs.target_panel(spark, data_dir, last=last)
+    tables = {name: read_table(spark, data_dir, name) for name in ("forecast_targets", "training_cohorts")}
+    tables["sell_in"] = panel.select(date_to_month("period").alias("periodo"), "product_id", "tn")
+    side_by_side(spark, [partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()])
+    return folder
+
+
+def compare_methods(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    methods: Sequence[str] = ("last", "mean", "same_month", "regression", "arima"),
+) -> DataFrame:
+    """Run each method as an experiment, and score its forecast file against what was then sold."""
+    month = shift_month(origin, horizon)
+    summed = _summed_over_customers(spark, data_dir, month)
+    forecasts = run_experiments(spark, summed, output, [(name, name, origin, horizon) for name in methods])
+    actuals = target_actuals(inputs.product_panel(spark, summed, month, month), inputs.targets(spark, summed))
+    scores = run_scores(forecasts.withColumnRenamed("experiment", "method"), actuals, run=["method"])
+    return scores.drop("actual_tn", "abs_error_tn")

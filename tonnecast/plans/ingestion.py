@@ -49,7 +49,7 @@ def load_sales_table(spark: SparkSession, data_dir: str, output: str | None = No
     experiment, raw = Experiment(spark, output), read_table(spark, data_dir, "sell_in")
     stored = experiment.replace_tables(
         sales=dated(raw).sortWithinPartitions("product_id", "period", "customer_id"),
-        sales_quarantine=raw.where(F.isnull(month_to_date(F.col("periodo")))),
+        sales_quarantine=raw.where(F.isnull(month_to_date())),
     )
     return stored["sales"]
 

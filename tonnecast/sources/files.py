@@ -17,6 +17,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob pattern."""
     system, location = _resolve(spark, join(folder, pattern))

@@ -67,5 +67,7 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern. The braces make a pattern that also fits a file.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    if not files.is_folder(spark, table_path(data_dir, name)):
+        # A file stream takes a folder or a pattern. The braces make a pattern of a single file.
+        name = "{" + name + "}"
+    return reader.parquet(table_path(data_dir, name))
