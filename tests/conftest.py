@@ -66,4 +66,7 @@ def empty_data(tmp_path_factory) -> str:
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_data(request) -> str:
+    """Each set of tables in turn. The awkward one also takes the paths meant for large tables."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_data")

@@ -22,19 +22,22 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salting_changes_no_row(rows, lookup, how):
-    assert_same_rows(salted_join(rows, lookup, ["k"], "id", how, rows_per_salt=50), rows.join(lookup, "k", how))
+    assert_same_rows(salted_join(rows, lookup, ["k"], "id", how), rows.join(lookup, "k", how))
 
 
 def test_a_hot_key_is_spread_over_tasks(rows, lookup):
-    joined = salted_join(rows, lookup, ["k"], "id", rows_per_salt=20)
+    joined = salted_join(rows, lookup, ["k"], "id")
     sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
-def test_a_lookup_of_any_size_gives_the_same_rows(rows, lookup, broadcast_bytes):
-    joined = lookup_join(rows, lookup, ["k"], "id", "left", broadcast_bytes)
+@pytest.mark.parametrize(("limit", "salted"), [("-1", True), ("20b", True), ("1KB", False), ("10m", False)])
+def test_a_lookup_is_broadcast_only_within_the_limit(rows, lookup, configure, capsys, limit, salted):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    joined = lookup_join(rows, lookup, ["k"], "id", "left")
     assert_same_rows(joined, rows.join(lookup, "k", "left"))
+    joined.explain()
+    assert ("salt" in capsys.readouterr().out) == salted
 
 
 def test_every_scenario_gets_every_row_once(spark):

@@ -1,16 +1,35 @@
 """Combining tables, with joins that stay balanced when one key holds a large part of the rows."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.session import materialize
 
-BROADCAST_BYTES = 32 * 1024**2
-ROWS_PER_SALT = 100_000
-MOST_SALTED_KEYS = 10_000
+# Rows are dealt into equal lanes. Hashing spreads them evenly only if each task gets many.
+_LANES_PER_TASK = 16
+_LANES_OF_A_HOT_KEY = 4
+
+_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
+
+def _lanes(spark: SparkSession) -> int:
+    return _LANES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * _BYTES[unit]
+
+
+def _is_small(frame: DataFrame) -> bool:
+    """Whether Spark's own estimate, made without reading the rows, is within the broadcast limit."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(frame.sparkSession)
 
 
 def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
@@ -20,22 +39,22 @@ def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Column | str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """An inner, left or semi join that splits the hot keys of ``rows`` over several tasks.
 
-    A hot key's rows are dealt out by a hash of ``spread_by``, and only that key's ``lookup`` rows
-    are copied. The list of hot keys is broadcast, so it is held to the largest ones; every other
-    key joins unsalted, and is then less than one part in ``MOST_SALTED_KEYS`` of the rows.
+    A key is hot if it holds over a quarter of a task's fair share of the rows. So there are at most
+    four per task, and their list is safe to broadcast. A hot key's rows are dealt out by a hash of
+    ``spread_by``, and only its ``lookup`` rows are copied. ``rows`` is read twice, the first time
+    only for its keys, unless it is too small to be worth the trouble.
     """
     on = list(on)
-    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    hot = sizes.where("salts > 1").orderBy(F.desc("salts"), *on).limit(MOST_SALTED_KEYS)
+    if _is_small(rows):
+        return rows.join(lookup, on, how)
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("n"))
+    per_lane = F.ceil(sizes.agg(F.sum("n")).scalar() / _lanes(rows.sparkSession))
+    lanes_filled = sizes.select(*on, F.ceil(F.col("n") / per_lane).alias("salts"))
+    hot = lanes_filled.where(F.col("salts") > _LANES_OF_A_HOT_KEY)
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -47,20 +66,15 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Column | str,
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Join without shuffling ``rows`` if ``lookup`` measures small, and with salting otherwise.
+    """Broadcast ``lookup`` if it measures within the session's limit for that, and salt otherwise.
 
     For lookups whose size Spark cannot estimate, because they are a small extract of a big table.
     """
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, spread_by, how)
 
@@ -71,7 +85,7 @@ def repeat_for_each(rows: DataFrame, scenarios: DataFrame, spread_by: str) -> Da
     For results that have a row per scenario and product by definition. Rows are dealt into lanes
     and each scenario is sent to every lane, so neither side has to fit in one place.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    lanes = _lanes(rows.sparkSession)
     dealt = rows.withColumn("lane", F.pmod(F.hash(spread_by), F.lit(lanes)))
     copied = scenarios.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(copied, "lane").drop("lane")
