@@ -17,8 +17,8 @@ from tests.support import (
 )
 from tonnecast.functions.periods import first_day, shift_month
 from tonnecast.operators import examples, trees
-from tonnecast.operators.automatic import CANDIDATES, AutoSettings
-from tonnecast.plans import automatic, baselines
+from tonnecast.operators.automatic import CANDIDATES, AutoSettings, candidate_forecasts
+from tonnecast.plans import automatic, baselines, inputs
 from tonnecast.sources.experiment import Experiment
 
 COMING = [date(2020, 1, 1), date(2020, 2, 1)]
@@ -93,6 +93,14 @@ def test_no_candidate_sees_beyond_its_cutoff(spark, awkward_data, tmp_path):
     assert_same_rows(validation_forecasts(altered, tmp_path / "b"), original)
 
 
+@pytest.mark.parametrize(("refit", "expected"), [(False, [201908, 201912]), (True, [201908, 201910, 201912])])
+def test_shared_models_are_refitted_for_every_window_only_on_request(spark, awkward_data, refit, expected):
+    settings, learned_at = AutoSettings(candidates=["recursive_trees"], refit_every_window=refit), []
+    panel = inputs.target_panel(spark, awkward_data)
+    candidate_forecasts(panel, settings, keep=lambda name, cutoff, train: learned_at.append(cutoff))
+    assert sorted(learned_at) == expected
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_leaderboard_scores_the_stored_validation_forecasts(spark, sample_data, tmp_path):
     board = {row.model: row for row in automatic.auto_leaderboard(spark, sample_data, tmp_path).collect()}

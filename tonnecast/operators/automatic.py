@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -54,6 +55,8 @@ class AutoSettings:
     time_limit: float = TIME_LIMIT_SECONDS
     seed: int = SEED
     tree_settings: trees.TreeSettings = trees.TreeSettings()
+    # Models that all series share are costly, so by default the first window's serve the later ones.
+    refit_every_window: bool = False
 
     def __post_init__(self):
         if self.metric not in METRICS:
@@ -79,19 +82,27 @@ class Candidates:
             return smoothing_forecasts(self._series, self._settings.horizon)
         if name == "theta":
             return theta_forecasts(self._series, self._settings.horizon)
-        # A model that all series share is fitted once per cut-off, so that it cannot learn ahead.
-        fits = [partial(self._shared_forecasts, name, cutoff) for cutoff in self._cutoffs]
+        fits = [partial(self._shared_forecasts, name, cutoffs) for cutoffs in self._cutoffs_by_fit()]
         return reduce(DataFrame.unionByName, side_by_side(self._series.sparkSession, fits))
 
-    def _shared_forecasts(self, name: str, cutoff: int) -> DataFrame:
-        series, horizon = self._series.where(F.col("cutoff") == first_day(cutoff)), self._settings.horizon
+    def _cutoffs_by_fit(self) -> list[list[int]]:
+        """The cut-offs that one fit of a shared model serves. It learns only through the earliest."""
+        if self._settings.refit_every_window:
+            return [[cutoff] for cutoff in self._cutoffs]
+        groups = groupby(sorted(self._cutoffs), key=lambda cutoff: cutoff == self._settings.origin)
+        return [list(cutoffs) for _, cutoffs in groups]
+
+    def _shared_forecasts(self, name: str, cutoffs: Sequence[int]) -> DataFrame:
+        earliest, horizon = cutoffs[0], self._settings.horizon
+        series = self._series.where(F.col("cutoff").isin([first_day(cutoff) for cutoff in cutoffs]))
+        known = self._series.where(F.col("cutoff") == first_day(earliest))
         if name == "direct_trees":
-            fits = [partial(self._trees, series, cutoff, step) for step in range(1, horizon + 1)]
+            fits = [partial(self._trees, known, earliest, step) for step in range(1, horizon + 1)]
             return trees.direct_forecasts(series, side_by_side(series.sparkSession, fits))
         if name == "recursive_trees":
-            return trees.recursive_forecasts(series, self._trees(series, cutoff, 1), horizon)
-        train = partial(networks.fit_network, series, name, horizon, self._settings.seed)
-        return networks.mean_forecasts(series, self._keep(name, cutoff, train))
+            return trees.recursive_forecasts(series, self._trees(known, earliest, 1), horizon)
+        train = partial(networks.fit_network, known, name, horizon, self._settings.seed)
+        return networks.mean_forecasts(series, self._keep(name, earliest, train))
 
     def _trees(self, series: DataFrame, cutoff: int, step: int) -> trees.Trees:
         """Both tree candidates use the first step's model, which is fitted only once."""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tonnecast.defaults import QUANTILE_LEVELS, SEASON
 from tonnecast.functions.periods import month_number
-from tonnecast.functions.tonnes import exact_mean
 from tonnecast.operators.ranking import exact_quantiles
 from tonnecast.session import small_table
 
@@ -43,7 +42,7 @@ def calibration(
     thresholds = small_table(learned.sparkSession, grid, "step int, level int").join(
         exact_quantiles(learned, "error", levels, ["step"]), ["step", "level"], "left"
     )
-    # One row per step and level. They are added to the pairs so that none is lost for lack of tests.
+    # The thresholds are one row per step and level. The union keeps those that have no tests.
     pairs = tested.select("step", "error").join(F.broadcast(thresholds), "step")
     return (
         pairs.unionByName(thresholds, allowMissingColumns=True)
@@ -68,7 +67,7 @@ def rolling_mean_forecasts(panel: DataFrame, steps: Sequence[int]) -> DataFrame:
     replayed = panel.withColumn("month", month_number("period")).select(
         "product_id",
         F.col("period").alias("cutoff"),
-        exact_mean("tn", past_year).alias("tn_mean"),
+        F.avg("tn").over(past_year).alias("tn_mean"),
         F.avg(F.abs("tn")).over(past_year).alias("scale"),
         F.array(*outcomes).alias("outcomes"),
     )

@@ -92,12 +92,14 @@ def _at_ranks(rows: DataFrame, value: str, by: Sequence[str], ranks: Mapping[int
         .withColumn("n_all", F.sum("n_block").over(Window.partitionBy(*by)))
         .selectExpr("*", f"explode(map({within_block})) AS (level, rank)")
         .where("rank BETWEEN 1 AND n_block")
-        .select(*place, "level", "rank")
+        .groupBy(*place)
+        .agg(F.collect_list(F.struct("level", "rank")).alias("wanted"))
     )
-    through = F.sum("n").over(Window.partitionBy(*place, "level").orderBy(value))
+    through = F.sum("n").over(Window.partitionBy(*place).orderBy(value))
     return (
         blocks.join(wanted, place)
         .withColumn("through", through)
+        .select("*", F.inline("wanted"))
         .where("through - n < rank AND rank <= through")
         .select(*by, "level", F.col(value).alias("quantile"))
     )
