@@ -35,7 +35,9 @@ def add_rows(folder: Path | str, name: str, rows: Iterable[tuple]) -> None:
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     path = table / f"part-{len(list(table.iterdir())):05d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+    # A stream that is watching must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), table / "_draft")
+    (table / "_draft").rename(path)
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:

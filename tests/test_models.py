@@ -70,6 +70,13 @@ def test_gaps_do_not_shift_the_season(model):
     assert run(model, gappy[:36])["forecast"][0] == pytest.approx(values[36:], rel=1e-3)
 
 
+@pytest.mark.parametrize("model", [auto_smoothing, dynamic_theta])
+def test_a_sparse_series_is_not_extrapolated_wildly(model):
+    values = np.full(36, np.nan)
+    values[[0, 3, 10, 16, 18, 27]] = 1, -1, 1, 1, 1, -1
+    assert np.abs(run(model, values)["forecast"]).max() < 3
+
+
 def test_two_values_give_their_mean():
     assert run(plain_arima, [1.0, 5.0])["forecast"][0] == pytest.approx([3, 3])
 

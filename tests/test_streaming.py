@@ -1,5 +1,7 @@
 """Streams end in the same result whatever the arrival order, batch bounds and stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -59,6 +61,22 @@ def test_a_late_row_rewrites_only_its_month(spark, tmp_path):
     assert snapshot(tmp_path / "live_panel" / "period=2019-12-01") == december
 
 
+def test_a_watching_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    data = write_tables(tmp_path / "data", sell_in=[sale(201912, 1, 2.0)])
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(sales.stream_monthly_panel, spark, data, tmp_path, poll_seconds=1)
+        while not (spark.streams.active or watching.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_rows(data, "sell_in", [sale(201912, 1, 3.0)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(watching.result(), [(1, date(2019, 12, 1), 5.0, 2)])
+
+
 def test_sales_may_be_partitioned_by_month(spark, tmp_path):
     rows = spark.createDataFrame([sale(201911, 1, 1.0), sale(201912, 1, 2.0)], SCHEMAS["sell_in"])
     rows.write.partitionBy("periodo").parquet(str(tmp_path / "sell_in.parquet"))

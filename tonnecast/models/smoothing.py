@@ -46,7 +46,7 @@ def _smooth(batch, horizon, trend, season):
     alpha, beta, phi, gamma = np.array(list(grid)).T[:, :, None]
     levels, slope, pattern = _starting_states(batch, trend, season, np.c_[list(_LEVEL_WEIGHTS)])
     level = levels.repeat(len(alpha) // len(levels), axis=0)
-    pattern = list(pattern)
+    pattern, multiplies = list(pattern), season == "multiplicative"
     started = np.isfinite(batch).cumsum(axis=0) > 0
     loss, path = 0.0, []
     for t in range(len(batch) + horizon):
@@ -54,7 +54,6 @@ def _smooth(batch, horizon, trend, season):
         slope = np.where(running, phi * slope, slope)
         level = level + slope * running
         month = t % SEASON
-        multiplies = season == "multiplicative"
         expected = level * pattern[month] if multiplies else level + pattern[month]
         if t >= len(batch):
             path.append(expected)
@@ -70,7 +69,7 @@ def _smooth(batch, horizon, trend, season):
     return loss[best, series], path[:, best, series].T
 
 
-def auto_smoothing(batch, horizon: int) -> dict:
+def auto_smoothing(batch: np.ndarray, horizon: int) -> dict:
     """Choose each series' ``trend`` and ``season`` by AICc, and give its ``forecast``.
 
     An absent month moves the states on without correcting them, so seasons stay aligned across

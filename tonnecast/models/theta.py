@@ -33,8 +33,17 @@ def _yearly_pattern(batch):
     return np.where(found & positive, factors, 1.0), np.where(found & ~positive, terms, 0.0)
 
 
+def _bridged(batch):
+    """Fill the gaps between a series' values with straight lines."""
+    filled, months = batch.copy(), np.arange(len(batch))
+    for column in filled.T:
+        present = np.isfinite(column)
+        column[:] = np.interp(months, months[present], column[present], left=np.nan, right=np.nan)
+    return filled
+
+
 def _run(batch, alpha, start, weight):
-    """Yield each month's expected value. It also stands in for a month that is absent.
+    """Yield each month's expected value. After the last value, it stands in for the actual one.
 
     The level is smoothed exponentially, and the regression line through the values so far is
     brought up to date every month, which is what makes the method dynamic.
@@ -57,13 +66,13 @@ def _run(batch, alpha, start, weight):
 def _best_parameters(batch):
     """Least-squares alpha, starting level and trend weight.
 
-    For a given alpha, the expected values are linear in the other two (nearly so across gaps), so
-    three runs per alpha determine them. The regression line needs two months, so errors count
-    from the third on, unless the series is too short to spare any; then it gets no trend.
+    For a given alpha, the expected values are linear in the other two, so three runs per alpha
+    determine them. The regression line needs two months, so errors count from the third value on,
+    unless the series is too short to spare any; then it gets no trend.
     """
-    zero = np.zeros((len(_ALPHAS), batch.shape[1]))
+    filled, zero = _bridged(batch), np.zeros((len(_ALPHAS), batch.shape[1]))
     base, with_level, with_trend = (
-        np.array(list(_run(batch, _ALPHAS, zero + start, weight)))
+        np.array(list(_run(filled, _ALPHAS, zero + start, weight)))
         for start, weight in ((0, 0), (1, 0), (0, 1))
     )
     present, long_enough = np.isfinite(batch), counts(batch) >= _SHORTEST_TREND
@@ -82,12 +91,12 @@ def _best_parameters(batch):
     return _ALPHAS[best, 0], start[best, series], weight[best, series]
 
 
-def dynamic_theta(batch, horizon: int) -> dict:
+def dynamic_theta(batch: np.ndarray, horizon: int) -> dict:
     """Give each series' ``forecast``, taking out a yearly pattern where one is found."""
     size = sizes(batch)
     factors, terms = _yearly_pattern(batch / size)
     adjusted = ((by_year(batch / size) - terms) / factors).reshape(batch.shape)
-    extended = np.pad(adjusted, ((0, horizon), (0, 0)), constant_values=np.nan)
+    extended = np.pad(_bridged(adjusted), ((0, horizon), (0, 0)), constant_values=np.nan)
     path = np.array(list(_run(extended, *_best_parameters(adjusted))))[len(batch) :]
     months = np.arange(horizon) % SEASON
     return {"forecast": ((path * factors[months] + terms[months]) * size).T}

@@ -33,6 +33,16 @@ class Blend:
         return sum(F.col(names[model]) * weight for model, weight in self.weights.items())
 
 
+def _free_optimum(moments: np.ndarray) -> np.ndarray:
+    """The weights of any sign that add up to 1 and minimize the squared error."""
+    count = len(moments)
+    system = np.ones((count + 1, count + 1))
+    system[:count, :count] = moments / (moments.max() or 1)
+    system[count, count] = 0
+    weights = np.linalg.lstsq(system, np.eye(count + 1)[count])[0][:count]
+    return weights / weights.sum()
+
+
 def _least_squared_error(errors: DataFrame):
     """Exact, from one pass: solve for every subset of the models and keep the best feasible."""
     names, count = errors.columns, len(errors.columns)
@@ -40,17 +50,15 @@ def _least_squared_error(errors: DataFrame):
     if products[0] is None:
         return None
     moments = np.reshape(products, (count, count))
-    best, lowest = None, np.inf
+    best, lowest = np.eye(count)[0], moments[0, 0]
     for size in range(1, count + 1):
         for members in map(list, combinations(range(count), size)):
-            system = np.ones((size + 1, size + 1))
-            system[:size, :size] = moments[np.ix_(members, members)] / (moments.diagonal().min() or 1)
-            system[size, size] = 0
             weights = np.zeros(count)
-            weights[members] = np.linalg.lstsq(system, np.eye(size + 1)[size])[0][:size].clip(1e-300)
-            weights /= weights.sum()
-            if weights @ moments @ weights < lowest * (1 - 1e-9):
-                best, lowest = weights, max(weights @ moments @ weights, 0.0)
+            weights[members] = _free_optimum(moments[np.ix_(members, members)])
+            reached = max(weights @ moments @ weights, 0.0)
+            # A larger subset has to win by more than floating-point error.
+            if weights.min() >= 0 and reached < lowest * (1 - 1e-12 * (size - 1)):
+                best, lowest = weights, reached
     return best, np.sqrt(moments.diagonal()), np.sqrt(lowest)
 
 
