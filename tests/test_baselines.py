@@ -128,3 +128,9 @@ def test_methods_are_scored_on_the_forecasts_that_their_jobs_write(spark, awkwar
         rates = np.nansum(errors) / actual.sum(), abs(np.nan_to_num(forecast) - actual).sum() / actual.sum()
         expected.append((method, len(targets) - missing, missing, *rates, np.nanmean(errors**2) ** 0.5))
     assert_same_rows(experiments.compare_methods(spark, awkward_data, methods=methods), expected)
+
+
+def test_the_automatic_forecast_is_a_method_too(spark, worked_data):
+    forecast = experiments.run_experiment(spark, worked_data, method="auto", horizon=1).collect()
+    assert sorted(row[:2] for row in forecast) == [(product, date(2020, 1, 1)) for product in range(1, 6)]
+    assert all(math.isfinite(row.tn) for row in forecast)

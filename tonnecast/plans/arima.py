@@ -87,7 +87,8 @@ def arima_two_pass_job(
 ) -> DataFrame:
     """Write ``arima.csv``: a seasonal ARIMA per target with two years of values, else a plain one.
 
-    With ``resume``, what a stopped run with the same parameters left in ``output`` is kept.
+    With ``noisy``, the series are perturbed first and the file gets a name of its own. With
+    ``resume``, what a stopped run with the same parameters left in ``output`` is kept.
     """
     experiment, sigma = Experiment(spark, output), sigma if noisy else 0.0
     run = _Run(experiment, inputs.variant_name("arima", sigma), origin, horizon)

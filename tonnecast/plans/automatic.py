@@ -137,7 +137,12 @@ def auto_forecast_job(
     sigma: float = AUTO_NOISE_SIGMA,
     seed: int = SEED,
 ) -> DataFrame:
-    """Write ``auto_<metric>.csv``: the validated blend's forecast for the last month of the horizon."""
+    """Write ``auto_<metric>.csv``: the validated blend's forecast for the last month of the horizon.
+
+    ``metric`` is ``rmse`` or ``mae``. ``candidates`` may also name the ``recurrent`` and ``attention``
+    networks; none starts after ``time_limit`` seconds. With ``noisy``, the series are perturbed first
+    and the results are stored under a name of their own.
+    """
     experiment, sigma = Experiment(spark, output), sigma if noisy else 0.0
     settings = AutoSettings(origin, horizon, windows, metric, candidates, time_limit, seed)
     forecast = _ensemble(experiment, data_dir, settings, sigma).from_origin(origin)

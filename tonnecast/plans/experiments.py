@@ -48,6 +48,7 @@ def run_experiment(
 ) -> DataFrame:
     """Forecast by ``method`` into the experiment's own folder below ``output``.
 
+    The methods are last, mean, same_month, naive_blend, regression, arima and auto.
     Bad parameters are refused before anything is written, and good ones are recorded. Returns what
     the forecast file holds, with the month that it is for.
     """
