@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnecast.session import materialize
+from tonnecast.session import materialize, shuffle_partitions
 
 # Rows are dealt into equal lanes. Hashing spreads them evenly only if each task gets many.
 _LANES_PER_TASK = 16
@@ -17,7 +17,7 @@ _BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def _lanes(spark: SparkSession) -> int:
-    return _LANES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return _LANES_PER_TASK * shuffle_partitions(spark)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

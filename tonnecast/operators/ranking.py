@@ -7,7 +7,7 @@ windowed as a whole.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonnecast.functions.tonnes import exact_sum
@@ -23,6 +23,18 @@ def _earlier_blocks(by: Sequence[str]):
     return Window.partitionBy(*by).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_amount_before(rows: DataFrame, by: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
+    """Add ``before``: the sum of ``amount`` over the earlier rows of the group, in a unique order."""
+    place = [*by, "block"]
+    blocks = _in_blocks(rows, [*by, *order])
+    summary = blocks.groupBy(*place).agg(F.sum(amount).alias("held"))
+    offsets = summary.select(*place, F.sum("held").over(_earlier_blocks(by)).alias("shift"))
+    earlier_rows = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = blocks.withColumn("inside", F.sum(amount).over(earlier_rows))
+    before = F.zeroifnull("shift") + F.zeroifnull("inside")
+    return local.join(offsets, place).select(*rows.columns, before.alias("before"))
+
+
 def rank_largest_first(totals: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Order each group by ``tn`` descending, then by the unique ``key``, null last.
 

@@ -1,7 +1,7 @@
 """Session set-up, and the shared storage in which jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -54,18 +54,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.unused_path(shared_folder(spark), purpose)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table on shared storage, and read it from there.
 
     This cuts the lineage: later steps, and tasks repeated after an executor is lost, start from
-    the table. It is removed when the application ends.
+    the table. It is removed when the application ends. ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
     path = files.scratch_folder(spark, shared_folder(spark))
-    frame.write.parquet(path, mode="append")
+    frame.write.options(**(options or {})).parquet(path, mode="append")
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal out a scan that fills at most one wave of tasks, ahead of work that is costly per row.
 
