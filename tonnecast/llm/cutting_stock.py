@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_NEGLIGIBLE = 1e-9
-_PIVOTS_PER_PRICING = 32
+_NEGLIGIBLE = 1e-7
+_PIVOTS_PER_PRICING = 64
 
 
 @dataclass(frozen=True)
@@ -43,49 +43,67 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return fillings[capacity - sizes] + np.eye(len(sizes))
 
 
+def _largest_first(sizes: np.ndarray, most: np.ndarray, room: int) -> np.ndarray:
+    """A pattern that keeps taking the largest size that fits, with no more copies than ``most``."""
+    pattern = np.zeros_like(sizes)
+    while len(fitting := np.flatnonzero((sizes <= room) & (pattern < most))):
+        index = fitting[-1]
+        pattern[index] = min(most[index], room // sizes[index])
+        room -= pattern[index] * sizes[index]
+    return pattern
+
+
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns, each used until one more size runs out, which makes them linearly independent."""
+    left, unplaced = demand.copy(), np.ones(len(sizes), dtype=bool)
+    patterns, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    for number in range(len(sizes)):
+        pattern = patterns[number] = _largest_first(sizes, unplaced * capacity, capacity)
+        members = np.flatnonzero(pattern)
+        scarcest = members[(left[members] / pattern[members]).argmin()]
+        uses[number], unplaced[scarcest] = left[scarcest] / pattern[scarcest], False
+        left -= uses[number] * pattern
+    return patterns, uses
+
+
+def _enter(patterns: np.ndarray, uses: np.ndarray, columns: np.ndarray, tableau: np.ndarray) -> None:
+    """Pivot columns into the basis, steepest edge first. ``tableau`` has them in terms of the basis."""
+    for _ in range(_PIVOTS_PER_PRICING):
+        gains = tableau.sum(axis=1) - 1
+        entering = (gains / np.sqrt(1 + np.einsum("ij,ij->i", tableau, tableau))).argmax()
+        if gains[entering] <= _NEGLIGIBLE:
+            return
+        direction = tableau[entering].copy()
+        shrinking = np.flatnonzero(direction > _NEGLIGIBLE)
+        leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
+        step, shares = uses[leaving] / direction[leaving], tableau[:, leaving] / direction[leaving]
+        tableau -= np.outer(shares, direction)
+        np.maximum(uses - step * direction, 0, out=uses)
+        tableau[:, leaving], uses[leaving], patterns[leaving] = shares, step, columns[entering]
+
+
 def solve_relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray, float]:
-    """Patterns, their fractional uses, and a lower bound that their total is within ``tolerance`` of.
+    """Patterns, their fractional uses, and a lower bound within ``tolerance``, or a tenth of a bin, of their total.
 
-    The revised simplex method starts from one pattern per size. Its dual prices go to the knapsack,
-    and patterns worth more than the one bin they cost enter the basis.
+    This is the revised simplex method with columns made on demand: the dual prices of the basis go to
+    the knapsack, and patterns worth more than the one bin that they cost enter.
     """
-    patterns = np.diag(capacity // sizes).astype(float)
-    inverse = np.diag(1 / (capacity // sizes))
     # Slightly unequal demands break the ties on which the simplex method could cycle.
-    uses = inverse @ (demand + np.random.default_rng(0).uniform(0, 1e-4, len(sizes)))
+    patterns, uses = _first_basis(sizes, demand + np.random.default_rng(0).uniform(0, 1e-4, len(sizes)), capacity)
     bound = demand @ sizes / capacity
     while True:
-        prices = inverse.sum(axis=0)
+        inverse = np.linalg.inv(patterns)
+        prices = inverse.sum(axis=1)
         columns = best_patterns(sizes, prices, capacity)
+        worth = columns @ prices
         # Scaled until no pattern is worth more than a bin, the prices are feasible in the dual.
-        bound = max(bound, prices @ demand / (columns @ prices).max())
-        if prices @ demand <= bound * (1 + tolerance):
-            return patterns.astype(np.int64), inverse @ demand, bound
-        lengths = np.linalg.norm(columns, axis=1)
-        for _ in range(_PIVOTS_PER_PRICING):
-            gains = columns @ prices - 1
-            entering = (gains / lengths).argmax()
-            if gains[entering] <= _NEGLIGIBLE:
-                break
-            direction = inverse @ columns[entering]
-            shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[(uses[shrinking] / direction[shrinking]).argmin()]
-            row, step = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            inverse -= np.outer(direction, row)
-            uses = np.maximum(uses - step * direction, 0)
-            prices = prices - gains[entering] * row
-            inverse[leaving], uses[leaving], patterns[leaving] = row, step, columns[entering]
-
-
-def _largest_first(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
-    pattern = np.zeros_like(left)
-    while len(fitting := np.flatnonzero((sizes <= room) & (pattern < left))):
-        index = fitting[-1]
-        pattern[index] = min(left[index], room // sizes[index])
-        room -= pattern[index] * sizes[index]
-    return pattern
+        bound = max(bound, prices @ demand / worth.max())
+        if prices @ demand <= bound * (1 + tolerance) + 0.1:
+            return patterns.astype(np.int64), demand @ inverse, bound
+        improving = columns[worth > 1 + _NEGLIGIBLE]
+        _enter(patterns, uses, improving, improving @ inverse)
 
 
 def _rounded(
@@ -108,7 +126,7 @@ def _rounded(
         yield cut(_largest_first(sizes, left, capacity), np.inf)
 
 
-def plan_cuts(histogram: Mapping[int, int], capacity: int, tolerance: float = 1e-4) -> CuttingPlan:
+def plan_cuts(histogram: Mapping[int, int], capacity: int, tolerance: float = 1e-6) -> CuttingPlan:
     """A plan with exactly one place for each item of ``histogram``, which maps sizes to counts."""
     if not histogram:
         return CuttingPlan([], 0.0)
