@@ -1,7 +1,7 @@
 """Scoring texts for abuse with a lexicon that tolerates misspelling and looks at context.
 
-Every word that matches a term is a hit. A hit weighs more the rarer that match is in clean text of
-the same length, and its window of neighbouring words says whether it is quoted, reported or aimed at
+Every word that matches a term is a hit. A hit weighs more the rarer that match is in a clean
+passage of that length, and its window of neighbouring words says whether it is quoted, reported or aimed at
 the reader. A logistic function turns the weighed hits into a score.
 """
 
@@ -39,6 +39,9 @@ _CUES = {
     _ADDRESSES: f"^({_ADDRESSING})!*$",
 }
 
+# A hit is weighed against this many words at most, so that a long text does not dilute its abuse.
+_PASSAGE_WORDS = 1000
+
 FEATURES = ("strongest", "ln(1 + evidence)", "ln(1 + n_words)")
 
 
@@ -147,7 +150,7 @@ def weigh_hits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         hits, starts = np.flatnonzero(rarity), offsets_of(n_words)
         doc = np.searchsorted(starts, hits, "right") - 1
         factors = _context_scores(hits, cues, starts[doc], starts[doc + 1] - 1, context)
-        weights = np.log1p(rarity[hits] / n_words[doc]) * factors
+        weights = np.log1p(rarity[hits] / np.minimum(n_words[doc], _PASSAGE_WORDS)) * factors
         strongest, evidence = np.zeros((2, len(batch)))
         np.maximum.at(strongest, doc, weights)
         np.add.at(evidence, doc, weights)

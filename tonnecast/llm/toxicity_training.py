@@ -117,12 +117,14 @@ def _weighed(lexicon: Lexicon, vocabulary: DataFrame, clean_words: int, n_toxic:
 
 def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> list[float]:
     """An intercept and weights by Newton's method; a ridge keeps them finite where the classes separate."""
-    design = np.column_stack([np.ones(len(labels)), features])
+    centre = features.mean(axis=0)
+    design = np.column_stack([np.ones(len(labels)), features - centre])
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         fitted = 0.5 + 0.5 * np.tanh(design @ weights / 2)
         curvature = (design.T * (fitted * (1 - fitted))) @ design + _RIDGE * np.eye(len(weights))
         weights += 0.5 * np.linalg.solve(curvature, design.T @ (labels - fitted) - _RIDGE * weights)
+    weights[0] -= weights[1:] @ centre
     return weights.tolist()
 
 
