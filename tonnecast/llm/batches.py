@@ -1,7 +1,7 @@
 """Working through Arrow batches of text with bounded memory."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +33,17 @@ def places_in(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - offsets_of(lengths)[runs]
 
 
+def packed_runs(values: np.ndarray, lengths: Sequence[int]) -> pa.Array:
+    """Consecutive runs of numbers, one binary value each. Spark moves those far faster than arrays."""
+    offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(runs: pa.Array | pa.ChunkedArray, kind: str = "<i8") -> np.ndarray:
+    """The numbers of all the runs, one after another."""
+    return np.frombuffer(b"".join(runs.to_numpy(zero_copy_only=False)), kind)
+
+
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``work`` to slices of whole rows, each with a few megabytes in its ``text``, which has no nulls."""
 

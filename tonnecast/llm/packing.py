@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonnecast.llm.batches import map_texts, offsets_of, per_worker, places_in
+from tonnecast.llm.batches import map_texts, packed_runs, per_worker, places_in, unpacked
 from tonnecast.llm.columns import whole_text
 from tonnecast.llm.cutting_stock import CuttingPlan, plan_cuts
 from tonnecast.llm.tokens import TextEncoder
@@ -27,11 +27,6 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "size long, first_rank long, end_rank long, copies long, first_sequence long"
 
 
-def _binary_runs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Encode each document, end it with ``end_id``, and cut it into pieces of at most ``capacity`` ids.
 
@@ -46,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         ids, totals = np.insert(ids, np.cumsum(counts), end_mark), counts + 1
         doc, number = places_in(-(-totals // capacity))
         lengths = np.minimum(totals[doc] - number * capacity, capacity)
-        columns = [batch["doc_id"].take(doc), number * capacity, lengths, totals[doc], _binary_runs(ids, lengths)]
+        columns = [batch["doc_id"].take(doc), number * capacity, lengths, totals[doc], packed_runs(ids, lengths)]
         return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), cut, _PIECES)
@@ -104,9 +99,9 @@ def wide_ids() -> Column:
     """A piece's ``ids`` at four bytes each, whatever their stored width."""
 
     def widen(ids: pa.Array, lengths: pa.Array) -> pa.Array:
-        packed, lengths = b"".join(ids.to_pylist()), lengths.to_numpy()
-        width = len(packed) // lengths.sum() if packed else 4
-        return _binary_runs(np.frombuffer(packed, f"<u{width}").astype("<u4"), lengths)
+        content, lengths = unpacked(ids, "u1"), lengths.to_numpy()
+        width = len(content) // lengths.sum() if len(content) else 4
+        return packed_runs(content.view(f"<u{width}").astype("<u4"), lengths)
 
     send_code_with_tasks()
     return F.arrow_udf(widen, "binary")("ids", "length")
