@@ -1,5 +1,6 @@
 """Stored tables, runs, checkpoints and models survive reruns and stops."""
 
+import os
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, snapshot
 from tonnecast import session
 from tonnecast.plans import maintenance
+from tonnecast.sources import files
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.model_store import ModelStore
 from tonnecast.sources.progress import ForecastCheckpoint
@@ -111,6 +113,33 @@ def test_a_model_is_reused_only_if_whole_and_trained_alike(spark, tmp_path, monk
     assert store.reuse_or_train({"lags": (1,)}, lambda: "second") == ("second", "trained")
 
 
+def test_a_correction_of_the_same_size_changes_an_inputs_mark(spark, tmp_path):
+    part = tmp_path / "periodo=201901" / "part"
+    part.parent.mkdir()
+    part.write_text("1.0")
+    os.utime(part, (0, 0))
+    mark = files.fingerprint(spark, str(tmp_path))
+    assert files.fingerprint(spark, str(tmp_path)) == mark
+    part.write_text("2.0")
+    assert files.fingerprint(spark, str(tmp_path)) != mark
+
+
+def test_a_failed_rerun_leaves_the_forecast_file_as_it_was(spark, tmp_path):
+    experiment, rows = Experiment(spark, tmp_path), panel(spark, (1, JANUARY, 1.0), (2, JANUARY, 2.0))
+    experiment.write_forecast(rows, "plan")
+    with pytest.raises(PySparkException):
+        experiment.write_forecast(rows.withColumn("tn", F.expr("IF(product_id = 2, raise_error('stop'), 9D)")), "plan")
+    assert_same_rows(experiment.read_forecast("plan"), [(1, 1.0), (2, 2.0)])
+    assert_same_rows(experiment.write_forecast(experiment.read_forecast("plan").where("tn > 1"), "plan"), [(2, 2.0)])
+
+
+def test_the_log_always_finds_its_last_record(spark, tmp_path):
+    log = CommitLog(spark, str(tmp_path))
+    for number in range(20):
+        log.append({"number": number})
+        assert log.latest() == {"number": number}
+
+
 def test_figures_are_reported_even_if_nothing_is_left_to_write(spark, tmp_path):
     experiment = Experiment(spark, tmp_path)
     with experiment.measuring("rows", spark.range(5), n=F.count("*")) as counted:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonnecast.functions.tonnes import DECIMALS, exact_sum, is_finite, percent
+from tonnecast.functions.tonnes import DECIMALS, exact_sum, finite_or_null, is_finite, percent
 from tonnecast.operators.panel import first_rows
 from tonnecast.operators.ranking import rank_largest_first
 
@@ -15,6 +15,21 @@ def totals_by(sales: DataFrame, keys: Sequence) -> DataFrame:
     return sales.where(is_finite("tn")).groupBy(*keys).agg(exact_sum("tn").alias("tn"))
 
 
+def report_totals(sales: DataFrame, year: int) -> DataFrame:
+    """Finite tonnes ``by`` period, and within ``year`` by customer_id and by product_id.
+
+    ``sales`` is the stored table, of which each ``sales_year`` folder is read once; only that of
+    ``year`` is read with its ids. ``n_rows`` counts the rows summed, and ``n_stored`` all.
+    """
+    keys, chosen = ["period", "customer_id", "product_id"], F.col("sales_year") == str(year)
+    sales = sales.withColumn("tn", F.when(F.isnotnull("period"), finite_or_null("tn")))
+    figures = [exact_sum("tn").alias("tn"), F.count("tn").alias("n_rows"), F.count("*").alias("n_stored")]
+    by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("by")
+    in_year = sales.where(chosen).groupingSets([[key] for key in keys], *keys).agg(by, *figures)
+    other_years = sales.where(~chosen).groupBy("period").agg(F.lit("period").alias("by"), *figures)
+    return in_year.unionByName(other_years, allowMissingColumns=True)
+
+
 def yearly_totals(monthly: DataFrame) -> DataFrame:
     """Whole tonnes per ``sales_year``, halves going away from zero."""
     by_year = monthly.groupBy(F.year("period").alias("sales_year"))

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import REPORT_YEAR
-from tonnecast.functions.periods import date_to_month, first_day, year_span
+from tonnecast.functions.periods import date_to_month, year_span
 from tonnecast.functions.tonnes import is_finite
 from tonnecast.operators import shares, trends
 from tonnecast.operators.joins import stack
 from tonnecast.operators.panel import first_rows, monthly_sums
 from tonnecast.plans import inputs
-from tonnecast.plans.ingestion import load_sales_table
+from tonnecast.plans.ingestion import store_sales
+from tonnecast.session import materialize
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import read_table
 
@@ -25,18 +26,21 @@ def exploration_job(
     Returns the report's four sections stacked: ``month``, ``year``, ``customer`` and ``product``.
     """
     experiment = Experiment(spark, output)
-    sales = load_sales_table(spark, data_dir, experiment.folder)
-    in_year = sales.where(F.col("period").between(*map(first_day, year_span(year))))
+    sales = store_sales(experiment, read_table(spark, data_dir, "sell_in"))
+    totals = materialize(shares.report_totals(sales, year))
+
+    def totals_by(key: str, *more: str) -> DataFrame:
+        return totals.where(F.col("by") == key).where("n_rows > 0").select(key, "tn", *more)
+
     stored = experiment.replace_tables(
         catalog=read_table(spark, data_dir, "product_catalog"),
-        monthly_totals=monthly_sums(sales, []),
-        customer_shares=shares.with_share(shares.totals_by(in_year, ["customer_id"])),
-        product_shares=shares.with_share(shares.totals_by(in_year, ["product_id"])),
+        monthly_totals=totals_by("period", "n_rows"),
+        customer_shares=shares.with_share(totals_by("customer_id")),
+        product_shares=shares.with_share(totals_by("product_id")),
     )
     monthly = stored["monthly_totals"]
-    n_rows = read_table(spark, data_dir, "sell_in").count()
-    n_used = monthly.agg(F.sum("n_rows")).first()[0] or 0
-    experiment.report("sales_rows", used=n_used, unusable=n_rows - n_used)
+    counts = totals.where("by = 'period'").selectExpr("sum(n_rows) AS used", "sum(n_stored - n_rows) AS unusable")
+    experiment.report("sales_rows", **counts.fillna(0).first().asDict())
 
     def section(rows: DataFrame, item: Column) -> DataFrame:
         share = F.col("tn_pct") if "tn_pct" in rows.columns else F.lit(None).cast("double")

@@ -1,5 +1,6 @@
 """From delivered files to typed tables, setting aside what cannot be loaded."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,44 +15,68 @@ from tonnecast.sources.delimited import Delivery, stage_once
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import SCHEMAS, read_table
 
+# The usual names of the delivered files, by the table that each becomes.
+DELIVERED_FILES = {
+    "sell_in": "sell_in.txt.gz",
+    "product_catalog": "product_catalog.txt",
+    "stock_levels": "stock_levels.txt",
+    "forecast_targets": "forecast_targets.txt",
+}
+_DECLARED = ("sell_in", "forecast_targets")
 
-def deliveries(folder: str) -> dict[str, Delivery]:
-    """The four files of a delivery, by the table that each becomes."""
-    path = partial(files.join, folder)
+
+def deliveries(folder: str, file_names: Mapping[str, str] = DELIVERED_FILES) -> dict[str, Delivery]:
+    """The named files by table. Sales and targets are tab-separated; the others' layout is detected."""
     return {
-        "sell_in": Delivery(path("sell_in.txt.gz"), SCHEMAS["sell_in"], "\t"),
-        "product_catalog": Delivery(path("product_catalog.txt")),
-        "stock_levels": Delivery(path("stock_levels.txt")),
-        "forecast_targets": Delivery(
-            path("forecast_targets.txt"), SCHEMAS["forecast_targets"], "\t", splittable=True
-        ),
+        name: Delivery(files.join(folder, file_name), *((SCHEMAS[name], "\t") if name in _DECLARED else ()))
+        for name, file_name in file_names.items()
+        if file_name
     }
 
 
-def stage_inputs(spark: SparkSession, delivery_dir: str, output: str | None = None) -> DataFrame:
-    """Land each delivered file as a typed table unless it is there, and say what the tables hold."""
+def stage_inputs(
+    spark: SparkSession,
+    delivery_dir: str,
+    output: str | None = None,
+    sales_file: str = DELIVERED_FILES["sell_in"],
+    catalog_file: str = DELIVERED_FILES["product_catalog"],
+    stock_file: str = DELIVERED_FILES["stock_levels"],
+    targets_file: str = DELIVERED_FILES["forecast_targets"],
+) -> DataFrame:
+    """Land each delivered file as a typed table unless it is there, and say what the tables hold.
+
+    An empty name leaves a file out. Every batch job takes ``output`` as its folder of inputs.
+    """
     experiment = Experiment(spark, output)
+    named = dict(zip(DELIVERED_FILES, (sales_file, catalog_file, stock_file, targets_file)))
 
     def stage(name: str, delivery: Delivery) -> tuple:
         table = experiment.table(name)
         action = stage_once(delivery, table)
         return name, action, *table.read().agg(F.count("*"), F.count_distinct("product_id")).first()
 
-    staged = side_by_side(spark, [partial(stage, *each) for each in deliveries(delivery_dir).items()])
+    staged = side_by_side(spark, [partial(stage, *each) for each in deliveries(delivery_dir, named).items()])
     return small_table(spark, staged, "dataset string, action string, n_rows bigint, n_products bigint")
 
 
+def store_sales(experiment: Experiment, raw: DataFrame) -> DataFrame:
+    """Write the raw sales in one pass to the table ``sales``, with a folder per ``sales_year``.
+
+    Rows with a null or invalid ``periodo`` get no ``period``, and ``quarantine`` in place of a year.
+    """
+    year = F.coalesce(F.year("period").cast("string"), F.lit(lines.QUARANTINE))
+    filed = raw.select(month_to_date().alias("period"), "*").withColumn("sales_year", year)
+    in_order = filed.sortWithinPartitions("sales_year", "product_id", "period", "customer_id")
+    return experiment.table("sales", ["sales_year"]).replace(in_order)
+
+
 def load_sales_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create or replace the table ``sales``, with the month as a date and each file in order.
 
-    Rows with a null or invalid month go to ``sales_quarantine`` instead of stopping the load.
+    Rows with a null or invalid month go to its quarantine folder instead of stopping the load.
     """
-    experiment, raw = Experiment(spark, output), read_table(spark, data_dir, "sell_in")
-    stored = experiment.replace_tables(
-        sales=dated(raw).sortWithinPartitions("product_id", "period", "customer_id"),
-        sales_quarantine=raw.where(F.isnull(month_to_date())),
-    )
-    return stored["sales"]
+    stored = store_sales(Experiment(spark, output), read_table(spark, data_dir, "sell_in"))
+    return stored.where(F.col("sales_year") != lines.QUARANTINE).drop("periodo", "sales_year")
 
 
 def validate_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tonnecast.defaults import ORIGIN
 from tonnecast.operators.panel import calendar_histories, dated, flag_members, monthly_sums, restrict_to
 from tonnecast.session import materialize
-from tonnecast.sources import files
 from tonnecast.sources.experiment import Experiment
-from tonnecast.sources.tables import read_table, table_path
+from tonnecast.sources.tables import read_table, table_fingerprint
 
 
 def sales(
@@ -70,5 +69,5 @@ def variant_name(name: str, sigma: float) -> str:
 
 
 def fingerprints(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
-    """Marks of the named input tables as they are now, by which a saved model is found stale."""
-    return [files.fingerprint(spark, table_path(data_dir, name)) for name in names]
+    """Marks of the named input tables as they are now, by which saved work is found stale."""
+    return [table_fingerprint(spark, data_dir, name) for name in names]

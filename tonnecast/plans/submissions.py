@@ -44,8 +44,9 @@ def complete_submissions(
         scoring.completed_runs(_submissions(spark, data_dir), means, inputs.targets(spark, data_dir))
     )
     folders = list(FOLDER_COLUMNS.values())
-    writer = with_run_folders(completed).select(*folders, "product_id", "tn").write
-    writer.partitionBy(*folders).csv(experiment.path("completed.csv"), mode="overwrite", header=True)
+    with experiment.replacing("completed.csv") as draft:
+        writer = with_run_folders(completed).select(*folders, "product_id", "tn").write
+        writer.partitionBy(*folders).csv(draft, header=True)
     unresolved = completed.groupBy(*scoring.RUN).agg(F.count_if(F.isnull("tn")).alias("n_unresolved"))
     experiment.table("unresolved").replace(unresolved)
     return completed

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -23,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def get_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
@@ -54,14 +57,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.unused_path(shared_folder(spark), purpose)
 
 
+@contextmanager
+def scoped_scratch(spark: SparkSession) -> Iterator[str]:
+    """Keep the scratch tables of a block in one new folder, and remove it when the block ends."""
+    with files.passing_folder(spark, shared_folder(spark)) as folder:
+        outer = _scratch_scope.set(folder)
+        try:
+            yield folder
+        finally:
+            _scratch_scope.reset(outer)
+
+
 def materialize(frame: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table on shared storage, and read it from there.
 
     This cuts the lineage: later steps, and tasks repeated after an executor is lost, start from
-    the table. It is removed when the application ends. ``options`` go to the Parquet writer.
+    the table. It is removed when the application ends, or the enclosing :func:`scoped_scratch`.
+    ``options`` go to the Parquet writer.
     """
-    spark = frame.sparkSession
-    path = files.scratch_folder(spark, shared_folder(spark))
+    spark, scope = frame.sparkSession, _scratch_scope.get()
+    path = files.unused_path(scope, "table") if scope else files.scratch_folder(spark, shared_folder(spark))
     frame.write.options(**(options or {})).parquet(path, mode="append")
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -109,5 +124,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 def side_by_side(spark: SparkSession, steps: Iterable[Callable], at_once: int = 8) -> list:
     """Run independent steps concurrently, so that none leaves the cluster idle between its stages."""
     with ThreadPoolExecutor(at_once) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]

@@ -35,9 +35,18 @@ class Delivery:
     path: str
     schema: StructType | None = None
     separator: str | None = None
-    # Promises that no field holds a line break and no row is all nulls. Only then can a large
-    # plain file be divided among tasks; otherwise, as for gzip, the unit of work is the file.
-    splittable: bool = False
+
+
+def _has_one_row_per_line(spark: SparkSession, path: str) -> bool:
+    """Whether a plain file can be divided among tasks at any line, which a parallel scan finds out.
+
+    It cannot if a line leaves a quote open, or holds only tabs, as the line reader would skip that row.
+    """
+    lines = spark.read.text(path)
+    if all(name.endswith(".gz") for name in lines.inputFiles()):
+        return False
+    open_quote = (F.length("value") - F.length(F.replace("value", F.lit('"')))) % 2 == 1
+    return lines.where(open_quote | F.col("value").rlike(r"\A[\x00-\x20]+\z")).isEmpty()
 
 
 def _detect_separator(spark: SparkSession, path: str) -> str:
@@ -64,7 +73,7 @@ def read_delimited(spark: SparkSession, delivery: Delivery) -> DataFrame:
     reader = spark.read.options(
         **CSV_DIALECT,
         sep=delivery.separator or _detect_separator(spark, delivery.path),
-        multiLine=not delivery.splittable,
+        multiLine=not _has_one_row_per_line(spark, delivery.path),
         nullValue=_NO_NULL_MARKER,
         enforceSchema=False,
         mode="FAILFAST",

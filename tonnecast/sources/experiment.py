@@ -34,13 +34,25 @@ class Experiment:
         writes = [partial(self.table(name).replace, rows) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, writes)))
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[str]:
+        """A path to write to, which becomes ``name`` only if the block succeeds.
+
+        What had that name is kept in ``replaced``, so that no rerun can lose a result.
+        """
+        with files.passing_folder(self.spark, self.folder) as draft:
+            yield draft
+            if files.exists(self.spark, self.path(name)):
+                files.rename(self.spark, self.path(name), files.unused_path(self.path("replaced"), name))
+            files.rename(self.spark, draft, self.path(name))
+
     def write_forecast(self, forecast: DataFrame, name: str) -> DataFrame:
         """Write ``product_id,tn`` to ``<name>.csv``, replacing the last run's, and read it back.
 
         The file is a folder of parts, each with a header, so that any number of tasks can write.
         """
-        rows = forecast.select("product_id", "tn")
-        rows.write.csv(self.path(f"{name}.csv"), mode="overwrite", header=True)
+        with self.replacing(f"{name}.csv") as draft:
+            forecast.select("product_id", "tn").write.csv(draft, header=True)
         return self.read_forecast(name)
 
     def read_forecast(self, name: str) -> DataFrame:
@@ -53,6 +65,18 @@ class Experiment:
         self.write_forecast(stored, name)
         return stored
 
+    def keep_fits(self, name: str, fitted: DataFrame) -> DataFrame:
+        """Store per-series fits, each with its ``error``, and report how many failed and mainly why."""
+        stored = self.table(f"{name}_fits").replace(fitted)
+        self.report_failures(f"{name}_failures", stored.where("error IS NOT NULL").select("error"))
+        return stored
+
+    def report_failures(self, name: str, failures: DataFrame, most_listed: int = 20) -> None:
+        """Report the number of rows that describe a failure each, and the commonest of them."""
+        counts = failures.groupBy(*failures.columns).count()
+        commonest = counts.orderBy(counts["count"].desc(), *failures.columns).take(most_listed)
+        self.report(name, failed=failures.count() if commonest else 0, commonest=[row.asDict() for row in commonest])
+
     def report(self, name: str, **figures) -> None:
         """Log a few figures and keep them in ``reports/<name>.json``."""
         log.info("%s: %s", name, figures)

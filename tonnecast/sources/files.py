@@ -17,6 +17,11 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.getFileStatus(location).isDirectory()
@@ -31,10 +36,10 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when a file or table is rewritten; no data is read."""
-    system, location = _resolve(spark, path)
-    size = system.getContentSummary(location).getLength()
-    return f"{path}:{size}:{system.getFileStatus(location).getModificationTime()}"
+    """Text that changes with the name, size or time of any file of a table; no data is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{path}:{count}:{digest}"
 
 
 def read_json(spark: SparkSession, path: str):
@@ -56,9 +61,10 @@ def write_json(spark: SparkSession, path: str, value) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that must still be free."""
+    """Give a file or folder a name that must still be free."""
     system, location = _resolve(spark, path)
     _, destination = _resolve(spark, new_path)
+    system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(location, destination):
         raise FileExistsError(f"cannot rename {path} to {new_path}")
 
@@ -76,12 +82,17 @@ def scratch_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller named and wrote itself in this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 @contextmanager
 def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new path below ``parent``, which is removed when the block ends."""
+    """A new path below ``parent``. What is still there when the block ends is removed."""
     path = unused_path(parent, "scratch")
-    system, location = _resolve(spark, path)
     try:
         yield path
     finally:
-        system.delete(location, True)
+        remove_own_folder(spark, path)

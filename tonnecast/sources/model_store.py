@@ -55,10 +55,16 @@ class ModelStore:
         version = record["version"]
         return version and self._format.load(self._spark, files.join(self._folder, version))
 
+    def parameters(self) -> dict | None:
+        """What the saved model was trained under, or None if there is none."""
+        return (self._log.latest() or {}).get("parameters")
+
+    def matches(self, parameters: dict) -> bool:
+        return self.parameters() == json.loads(json.dumps(parameters))
+
     def reuse_or_train(self, parameters: dict, train: Callable[[], Any]) -> tuple[Any, str]:
         """The model for ``parameters``, and whether it was ``reused`` or ``trained``."""
-        record = self._log.latest()
-        if record and record["parameters"] == json.loads(json.dumps(parameters)):
+        if self.matches(parameters):
             return self.load(), "reused"
         model = train()
         self.save(model, parameters)

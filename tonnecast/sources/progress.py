@@ -13,31 +13,42 @@ IMPORTED = "saved"
 
 
 class ForecastCheckpoint:
-    """One row per product; a null ``tn`` is pending work. Saving is all or nothing."""
+    """One row per product; a null ``tn`` is pending work. Saving is all or nothing.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``parameters`` are plain values that determine the forecasts, marks of the inputs included.
+    Progress that was saved under other parameters is stale, and counts as absent.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, parameters: dict | None = None):
         self.table = VersionedTable(spark, path)
+        self._parameters = parameters or {}
+
+    def _is_current(self) -> bool:
+        return self.table.exists() and self.table.notes() == self._parameters
+
+    def _computed(self) -> DataFrame:
+        return self.table.read().where(~F.col("model").eqNullSafe(IMPORTED))
 
     def save(self, progress: DataFrame) -> DataFrame:
         """Save a work list, and return it as stored."""
-        stored = self.table.replace(progress.select("product_id", *_FIELDS))
+        stored = self.table.replace(progress.select("product_id", *_FIELDS), self._parameters)
         return stored.withColumn("pending", F.isnull("tn"))
 
     def adopt(self, values: DataFrame) -> None:
-        """Start from ``product_id, tn`` of another run, unless there is progress here already."""
-        if not self.table.exists():
-            once = values.groupBy("product_id").agg(F.max("tn").alias("tn"))
-            self.save(
-                once.selectExpr("*", f"nvl2(tn, '{IMPORTED}', NULL) AS model", "string(NULL) AS error")
-            )
-
-    def work_list(self, targets: DataFrame, restart: bool = False) -> DataFrame:
+        """Take the finished ``product_id, tn`` of another run, and keep what was computed here for the rest."""
+        once = values.where(F.isnotnull("tn")).groupBy("product_id").agg(F.max("tn").alias("tn"))
+        progress = once.selectExpr("*", f"'{IMPORTED}' AS model", "string(NULL) AS error")
+        if self._is_current():
+            progress = progress.unionByName(self._computed().join(once, "product_id", "left_anti"))
+        self.save(progress)
+
+    def work_list(self, targets: DataFrame, restart: bool = False, with_adopted: bool = True) -> DataFrame:
         """Distinct targets beside what is saved for them, and whether they are ``pending``.
 
-        All are pending if there is no complete checkpoint, or on ``restart``.
+        All are pending if there is no complete and current checkpoint, or on ``restart``.
         """
-        if restart or not self.table.exists():
+        if restart or not self._is_current():
             work = targets.withColumns({name: F.lit(None).cast(to) for name, to in _FIELDS.items()})
         else:
-            work = targets.join(self.table.read(), "product_id", "left")
+            work = targets.join(self.table.read() if with_adopted else self._computed(), "product_id", "left")
         return work.withColumn("pending", F.isnull("tn"))

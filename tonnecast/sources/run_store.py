@@ -1,28 +1,28 @@
 """Forecast runs, kept apart by experiment and variant."""
 
+import hashlib
 import re
-import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.sources.versioned import VersionedTable
 
-# A name's folder is its readable part plus a checksum of the whole. So it is a legal file name that
+# A name's folder is its readable part plus a digest of the whole. So it is a legal file name that
 # never looks like a number, and names that differ in case stay apart on any file system.
-_UNSAFE, _READABLE_LENGTH = "[^A-Za-z0-9_]+", 64
+_UNSAFE, _READABLE_LENGTH, _DIGEST_LENGTH = "[^A-Za-z0-9_]+", 64, 32
 
 FOLDER_COLUMNS = {"experiment": "experiment_folder", "variant": "variant_folder"}
 
 
 def folder_name(name: str) -> str:
     readable = re.sub(_UNSAFE, "-", name)[:_READABLE_LENGTH]
-    return f"{readable}~{zlib.crc32(name.encode())}"
+    return f"{readable}~{hashlib.sha256(name.encode()).hexdigest()[:_DIGEST_LENGTH]}"
 
 
 def _folder_names(column: str) -> Column:
     readable = F.substring(F.regexp_replace(column, _UNSAFE, "-"), 1, _READABLE_LENGTH)
-    return F.concat_ws("~", readable, F.crc32(column))
+    return F.concat_ws("~", readable, F.substring(F.sha2(column, 256), 1, _DIGEST_LENGTH))
 
 
 def run_folder(experiment: str, variant: str) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
 )
 
 from tonnecast.sources import files
+from tonnecast.sources.versioned import VersionedTable
 
 
 def _schema(**columns: DataType) -> StructType:
@@ -56,10 +57,25 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def _staged(spark: SparkSession, data_dir: str, name: str) -> VersionedTable | None:
+    """The table that staging has landed in ``data_dir``, where that has no plain Parquet one."""
+    table = VersionedTable(spark, files.join(data_dir, name))
+    return table if not files.exists(spark, table_path(data_dir, name)) and table.exists() else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema, from plain Parquet or from a folder of staged deliveries."""
+    if staged := _staged(spark, data_dir, name):
+        return staged.read().to(SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A mark that changes whenever the table's files do."""
+    staged = _staged(spark, data_dir, name)
+    return files.fingerprint(spark, staged.path if staged else table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 0
 ) -> DataFrame:

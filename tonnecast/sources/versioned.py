@@ -1,11 +1,12 @@
 """Parquet tables that can be replaced or merged into without ever being half there.
 
 A write goes to new ``version=`` folders and counts once a small commit record names them. Nothing
-is overwritten or removed, so a table can be rebuilt from a query on itself, and a job that stops
-halfway leaves the previous contents readable. A table has one writer at a time.
+is overwritten, so a table can be rebuilt from a query on itself, and a job that stops halfway
+leaves the previous contents readable. A table has one writer at a time.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,20 +27,29 @@ class CommitLog:
         self._spark = spark
         self._folder = files.join(folder, "_commits")
 
-    def _names(self) -> list[str]:
-        return files.matching(self._spark, self._folder, "*.json")
+    def _path(self, number: int) -> str:
+        return files.join(self._folder, f"{number:010d}.json")
+
+    def _count(self) -> int:
+        """Records are numbered from 1 without gaps, so the last is found without listing them all."""
+
+        def absent(number: int) -> bool:
+            return not files.exists(self._spark, self._path(number))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=absent)
 
     def latest(self) -> dict | None:
-        names = self._names()
-        return files.read_json(self._spark, files.join(self._folder, names[-1])) if names else None
+        count = self._count()
+        return files.read_json(self._spark, self._path(count)) if count else None
 
     def append(self, record: dict) -> None:
         """Add a record. It gets its final name only once it is whole."""
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         draft = files.join(self._folder, f"{new_version()}.draft")
         files.write_json(self._spark, draft, record)
-        files.rename(self._spark, draft, files.join(self._folder, f"{number:010d}.json"))
+        files.rename(self._spark, draft, self._path(self._count() + 1))
 
 
 class VersionedTable:
@@ -50,6 +60,7 @@ class VersionedTable:
         self.path = str(path)
         self.partition_by = list(partition_by)
         self._log = CommitLog(spark, self.path)
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
         """Whether a complete version is there. A half-written one counts as absent."""
@@ -60,10 +71,20 @@ class VersionedTable:
         record = self._log.latest()
         return record["folders"] if record else []
 
+    def notes(self) -> dict:
+        """What the latest write recorded about the rows, such as the parameters that gave them."""
+        return (self._log.latest() or {}).get("notes") or {}
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier and unfinished writes, for housekeeping to clear when idle."""
         return sorted(set(self._version_folders("*")) - set(self.folders()))
 
+    def clear_own_superseded(self) -> None:
+        """Remove the folders that this very object wrote and has since replaced, as a long stream must."""
+        for folder in self._written - set(self.folders()):
+            files.remove_own_folder(self.spark, files.join(self.path, folder))
+            self._written.remove(folder)
+
     def read(self) -> DataFrame:
         record = self._log.latest()
         if record is None:
@@ -75,11 +96,13 @@ class VersionedTable:
         if not self.exists():
             self._commit(schema, [])
 
-    def replace(self, frame: DataFrame) -> DataFrame:
+    def replace(self, frame: DataFrame, notes: dict | None = None) -> DataFrame:
         """Create or replace the whole table, and return it as stored."""
-        return self._commit(frame.schema, self._write(frame))
+        return self._commit(frame.schema, self._write(frame), notes)
 
-    def replace_partitions(self, frame: DataFrame, covering: Iterable[str] = ()) -> DataFrame:
+    def replace_partitions(
+        self, frame: DataFrame, covering: Iterable[str] = (), notes: dict | None = None
+    ) -> DataFrame:
         """Replace the partitions that ``frame`` has rows for, and leave the others unwritten.
 
         Partitions named in ``covering``, such as ``period=2019-01-01``, are replaced even if
@@ -88,7 +111,7 @@ class VersionedTable:
         written = self._write(frame)
         replaced = {*covering, *map(_partition_of, written)}
         kept = [folder for folder in self.folders() if _partition_of(folder) not in replaced]
-        return self._commit(frame.schema, kept + written)
+        return self._commit(frame.schema, kept + written, notes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace the rows whose keys are in ``changes`` and insert the rest.
@@ -100,13 +123,14 @@ class VersionedTable:
             raise ValueError("the keys must include the partition columns")
         merged = changes
         if self.folders():
-            kept = self._partitions_of(changes).join(changes, list(keys), "left_anti")
+            kept = self.partitions_of(changes).join(changes, list(keys), "left_anti")
             merged = changes.unionByName(kept)
         if self.partition_by:
             merged = merged.hint("rebalance", *self.partition_by)
         return self.replace_partitions(merged)
 
-    def _partitions_of(self, changes: DataFrame) -> DataFrame:
+    def partitions_of(self, changes: DataFrame) -> DataFrame:
+        """Read only the partitions that ``changes`` has rows for."""
         stored = self.read()
         for column in self.partition_by:
             # At most one value per folder. As literals they prune the scan for certain.
@@ -121,14 +145,16 @@ class VersionedTable:
             writer.partitionBy(*self.partition_by, "version").parquet(self.path)
         else:
             frame.write.parquet(files.join(self.path, f"version={version}"))
-        return self._version_folders(version)
+        written = self._version_folders(version)
+        self._written.update(written)
+        return written
 
     def _version_folders(self, version: str) -> list[str]:
         levels = [f"{column}=*" for column in self.partition_by] + [f"version={version}"]
         return files.matching(self.spark, self.path, "/".join(levels))
 
-    def _commit(self, schema: StructType, folders: list[str]) -> DataFrame:
-        record = {"schema": schema.jsonValue(), "folders": sorted(folders)}
+    def _commit(self, schema: StructType, folders: list[str], notes: dict | None = None) -> DataFrame:
+        record = {"schema": schema.jsonValue(), "folders": sorted(folders), "notes": notes}
         self._log.append(record)
         return self._load(record)
 
