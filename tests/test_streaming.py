@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, sale, snapshot, sql_rows, write_tables
 from tonnecast.plans import ingestion_sql, maintenance_sql
+from tonnecast.session import shared_folder
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import SCHEMAS
+from tonnecast.sources.versioned import VersionedTable
 from tonnecast.streaming import batches, deliveries, results_sql, sales
 
 
@@ -61,6 +64,18 @@ def test_a_late_row_rewrites_only_its_month(spark, tmp_path):
     assert snapshot(tmp_path / "live_panel" / "period=2019-12-01") == december
 
 
+def test_one_sale_rewrites_one_bucket_of_forecasts(spark, tmp_path):
+    rows = [sale(201912, product, 1.0) for product in range(100)]
+    data, output = write_tables(tmp_path / "data", sell_in=rows, forecast_targets=zip(range(100))), tmp_path / "output"
+    sales.stream_naive_forecasts(spark, data, output, buckets=4)
+    before = set(output.glob("live_*/bucket=*/version=*"))
+    add_rows(data, "sell_in", [sale(202001, 7, 5.0)])
+    assert_matches_sql(sales.stream_naive_forecasts(spark, data, output, buckets=4), data, results_sql.LATEST_FORECASTS)
+    written = set(output.glob("live_*/bucket=*/version=*")) - before
+    # One folder of the panel and one of the forecasts.
+    assert len(before) == 8 and len(written) == 2 and len({path.parent.name for path in written}) == 1
+
+
 def test_a_watching_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     data = write_tables(tmp_path / "data", sell_in=[sale(201912, 1, 2.0)])
     with ThreadPoolExecutor(1) as pool:
@@ -97,7 +112,7 @@ def test_lines_are_loaded_once_whenever_their_header_comes(spark, tmp_path, monk
     add_rows(data, "landed_lines", body[2::3])
     assert_matches_sql(deliveries.stream_sales_files(spark, data, output), data, results_sql.SALES_FILE_TOTALS)
 
-    filed = deliveries.filed_lines(Experiment(spark, output)).read()
+    filed = deliveries.FiledLines(Experiment(spark, output)).read()
     accepted = filed.where("outcome = 'accepted'").select("file_name", "line_no", *SCHEMAS["sell_in"].names)
     rejected = filed.where("outcome = 'quarantine' OR file_name = 'headless.txt'")
     assert_same_rows(accepted, sql_rows(data, ingestion_sql.ACCEPTED_SALES_LINES))
@@ -105,3 +120,32 @@ def test_lines_are_loaded_once_whenever_their_header_comes(spark, tmp_path, monk
         rejected.select("file_name", "line_no", "line_text", "reason"),
         sql_rows(data, ingestion_sql.QUARANTINED_SALES_LINES),
     )
+
+
+def test_a_batch_of_lines_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
+    header, line = "\t".join(SCHEMAS["sell_in"].names), "201901\t1\t1\t0\t1\t2.0\t2.0"
+    data, output = write_tables(tmp_path / "data", landed_lines=[("a", 1, "sell_in", header)]), tmp_path / "output"
+    for number in range(2, 6):
+        add_rows(data, "landed_lines", [("a", number, "sell_in", line)])
+    folders_read, load = [], VersionedTable._load
+
+    def noting(table, record):
+        folders_read.append(len(record["folders"]))
+        return load(table, record)
+
+    monkeypatch.setattr(VersionedTable, "_load", noting)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    assert_same_rows(deliveries.stream_sales_files(spark, data, output, files_per_batch=1), [("a", 4, 0, 8.0)])
+    assert max(folders_read) == 1 and set(scratch.iterdir()) == before
+    assert len(list(output.glob("*_open/bucket=*/version=*"))) <= 2
+
+
+def test_a_stop_between_a_batchs_two_writes_doubles_nothing(spark, awkward_data, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedTable, "replace_partitions", None)
+        deliveries.stream_sales_files(spark, awkward_data, tmp_path)
+    appended = snapshot(tmp_path / "live_sales_lines")
+    resumed = deliveries.stream_sales_files(spark, awkward_data, tmp_path)
+    assert_matches_sql(resumed, awkward_data, results_sql.SALES_FILE_TOTALS)
+    assert snapshot(tmp_path / "live_sales_lines") == appended

@@ -2,12 +2,20 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tonnecast.session import shared_folder
+from tonnecast.session import scoped_scratch
 from tonnecast.sources import files
 from tonnecast.sources.experiment import Experiment
 
+# Stored state is divided by a hash of its key, so that a batch rewrites only the parts it touches.
+BUCKETS = 16
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))
+
 
 def process_stream(
     stream: DataFrame,
@@ -20,14 +28,16 @@ def process_stream(
 
     The stream goes on from its checkpoint in the experiment's folder. It ends once it has caught
     up, unless ``poll_seconds`` makes it keep watching. After a stop the last batch may come again
-    with the same rows, so ``handle`` must give the same result when repeated.
+    with the same rows, so ``handle`` must give the same result when repeated. The scratch tables
+    that it makes last only as long as its batch.
     """
     spark = experiment.spark
 
     def handle_stored(batch: DataFrame, number: int) -> None:
         # A stored copy runs the stream's plan once, outlives lost executors, and is read in the main
         # session, where adaptive execution applies.
-        with files.passing_folder(spark, shared_folder(spark)) as path:
+        with scoped_scratch(spark) as scratch:
+            path = files.join(scratch, "batch")
             batch.write.parquet(path)
             rows = spark.read.schema(batch.schema).parquet(path)
             if not rows.isEmpty():

@@ -1,57 +1,73 @@
 """Loading delivered sales text as it arrives, each line exactly once.
 
-Lines may arrive before their file's header. Every batch therefore files its lines under one of
-four outcomes, in folders of its own: ``header``, ``accepted``, ``quarantine``, or ``waiting`` for
-a header. The batch that brings a header also loads the lines that waited for it. A batch looks
-only at earlier batches' folders, so repeating it gives the same folders again.
+Each batch appends its ``accepted`` and ``quarantine`` lines in a folder of its own, which no later
+batch looks at. Lines may arrive before their file's header, so every ``header`` and the lines
+``waiting`` for one are kept in a second table, in buckets of files. A batch reads only its own files'
+buckets, and loads the lines that waited for the headers it brings.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonnecast.functions.tonnes import exact_sum
-from tonnecast.operators.joins import lookup_join
-from tonnecast.sources import lines
+from tonnecast.operators.joins import lookup_join, stack
+from tonnecast.session import materialize
+from tonnecast.sources import files, lines
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.lines import ACCEPTED, QUARANTINE
 from tonnecast.sources.tables import stream_table
-from tonnecast.sources.versioned import VersionedTable
-from tonnecast.streaming.batches import process_stream
+from tonnecast.streaming.batches import BUCKETS, bucket_of, process_stream
 
 HEADER, WAITING = "header", "waiting"
 
 _NAME = "live_sales_lines"
 _LINE = ["file_name", "line_no", "line_text"]
-
-
-def filed_lines(experiment: Experiment) -> VersionedTable:
-    """The table of all lines so far, by ``outcome`` and ``batch``; accepted ones have typed columns."""
-    own = "file_name string, line_no bigint, line_text string, reason string, outcome string, batch bigint"
-    table = experiment.table(_NAME, ["outcome", "batch"])
-    table.create(StructType([*lines.SALES.schema, *StructType.fromDDL(own)]))
-    return table
-
-
-def _file_batch(table: VersionedTable, batch: DataFrame, number: int) -> None:
-    outcome = F.col("outcome")
-    new_headers, body = lines.headers_and_body(batch)
-    headers = new_headers
-    if number > 0:
-        earlier = table.read().where(F.col("batch") < number)
-        known = earlier.where(outcome == HEADER).select(_LINE)
-        headers = headers.union(known.join(body.select("file_name").distinct(), "file_name", "left_semi"))
-        waiting = earlier.where(outcome == WAITING).select(_LINE)
-        arrived = new_headers.select("file_name")
-        body = body.union(lookup_join(waiting, arrived, ["file_name"], "line_no", "left_semi"))
-
-    parsed = lines.by_outcome(lines.parse_lines(headers, body, lines.SALES), lines.SALES)
-    settled = F.when(F.col("has_header"), outcome).otherwise(WAITING)
-    judged = parsed.withColumn("outcome", settled).drop("has_header")
-    filed = judged.unionByName(new_headers.withColumn("outcome", F.lit(HEADER)), allowMissingColumns=True)
-    table.replace_partitions(filed.withColumn("batch", F.lit(number).cast("bigint")))
+_FILED = "file_name string, line_no bigint, line_text string, reason string, outcome string"
+
+
+class FiledLines:
+    """All lines of a stream of sales files so far. The number of buckets is fixed by the first run."""
+
+    def __init__(self, experiment: Experiment, buckets: int = BUCKETS):
+        self._experiment = experiment
+        self._open = experiment.table(f"{_NAME}_open", ["bucket"])
+        self._open.create(StructType.fromDDL(f"{_FILED}, bucket int"))
+        self._buckets = self._open.notes().get("buckets", buckets)
+
+    def read(self) -> DataFrame:
+        """Every line with its ``outcome``; accepted ones have typed columns."""
+        spark, folder = self._experiment.spark, self._experiment.path(_NAME)
+        reader = spark.read.schema(StructType([*lines.SALES.schema, *StructType.fromDDL(f"{_FILED}, batch bigint")]))
+        settled = reader.parquet(folder) if files.exists(spark, folder) else reader.parquet()
+        return settled.unionByName(self._open.read().drop("bucket"), allowMissingColumns=True)
+
+    def add(self, batch: DataFrame, number: int) -> None:
+        """File a batch in two steps, each of which is all or nothing, and is skipped if a stopped run did it."""
+        if self._open.notes().get("batch") == number:
+            return
+        bucket, outcome = bucket_of("file_name", self._buckets).alias("bucket"), F.col("outcome")
+        touched = [row.bucket for row in batch.select(bucket).distinct().collect()]
+        earlier = self._open.read().where(F.col("bucket").isin(touched))
+        named = batch.select("file_name", F.lit(True).alias("in_batch")).distinct()
+        earlier = lookup_join(earlier, named, ["file_name"], "line_no", "left")
+
+        headers, body = lines.headers_and_body(batch)
+        known = earlier.where("in_batch")
+        headers = headers.union(known.where(outcome == HEADER).select(_LINE))
+        body = body.union(known.where(outcome == WAITING).select(_LINE))
+        parsed = materialize(lines.by_outcome(lines.parse_lines(headers, body, lines.SALES), lines.SALES))
+        own_folder = f"{_NAME}/batch={number}"
+        if not files.exists(batch.sparkSession, self._experiment.path(own_folder)):
+            with self._experiment.replacing(own_folder) as draft:
+                parsed.where("has_header").drop("has_header").write.partitionBy("outcome").parquet(draft)
+
+        waiting = parsed.where("NOT has_header").select(*_LINE, "reason")
+        renewed = stack("outcome", {HEADER: headers.selectExpr(*_LINE, "string(NULL) AS reason"), WAITING: waiting})
+        still_open = earlier.where("in_batch IS NULL").select(*_LINE, "reason", outcome).unionByName(renewed)
+        self._open.clear_own_superseded()
+        rows = still_open.select("*", bucket).hint("rebalance", "bucket")
+        self._open.replace_partitions(rows, notes={"batch": number, "buckets": self._buckets})
 
 
 def stream_sales_files(
@@ -60,26 +76,26 @@ def stream_sales_files(
     output: str | None = None,
     files_per_batch: int = 0,
     poll_seconds: int = 0,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Load the sales lines that have arrived, and return each file's counts and tonnes.
 
     Lines whose header has not come count as rejected for now.
     """
     experiment = Experiment(spark, output)
-    table = filed_lines(experiment)
+    filed = FiledLines(experiment, buckets)
     landed = stream_table(spark, data_dir, "landed_lines", files_per_batch)
-    arriving = landed.where("dataset = 'sell_in'").select(_LINE)
-    process_stream(arriving, experiment, _NAME, partial(_file_batch, table), poll_seconds)
+    process_stream(landed.where("dataset = 'sell_in'").select(_LINE), experiment, _NAME, filed.add, poll_seconds)
 
-    def count(outcome: str) -> Column:
-        return F.count_if(F.col("outcome") == outcome)
+    def count(*outcomes: str) -> Column:
+        return F.count_if(F.col("outcome").isin(*outcomes))
 
     return (
-        table.read()
+        filed.read()
         .groupBy("file_name")
         .agg(
             count(ACCEPTED).alias("n_accepted"),
-            F.when(count(HEADER) > 0, count(QUARANTINE)).otherwise(count(WAITING)).alias("n_rejected"),
+            count(QUARANTINE, WAITING).alias("n_rejected"),
             exact_sum("tn").alias("tn"),
         )
     )

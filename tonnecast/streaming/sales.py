@@ -16,28 +16,32 @@ from tonnecast.operators.naive import BASELINES, naive_forecasts
 from tonnecast.operators.panel import dated, monthly_sums, restrict_to
 from tonnecast.plans import inputs
 from tonnecast.plans.submissions import TARGET_MONTH
-from tonnecast.session import cached
+from tonnecast.session import materialize
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import read_table, stream_table
-from tonnecast.streaming.batches import process_stream
+from tonnecast.sources.versioned import VersionedTable
+from tonnecast.streaming.batches import BUCKETS, bucket_of, process_stream
 
 
 def _maintain_panel(
     experiment: Experiment,
     name: str,
-    sales: DataFrame,
+    totals: DataFrame,
+    partition: str,
     poll_seconds: int,
-    then: Callable[[DataFrame, DataFrame], object] = lambda panel, changes: None,
-) -> DataFrame:
-    """Keep the table ``name`` equal to the stream's monthly sums, calling ``then`` after each change."""
-    table, totals = experiment.table(name, ["period"]), monthly_sums(sales)
+    then: Callable[[VersionedTable, DataFrame], object] = lambda panel, changes: None,
+) -> VersionedTable:
+    """Keep the table ``name`` equal to a stream of monthly sums, calling ``then`` after each change."""
+    table = experiment.table(name, [partition])
     table.create(totals.schema)
 
     def merge(changes: DataFrame, _: int) -> None:
-        then(table.upsert(changes, ["product_id", "period"]), changes)
+        table.clear_own_superseded()
+        table.upsert(changes, sorted({"product_id", "period", partition}))
+        then(table, changes)
 
     process_stream(totals, experiment, name, merge, poll_seconds)
-    return table.read()
+    return table
 
 
 def stream_monthly_panel(
@@ -48,8 +52,8 @@ def stream_monthly_panel(
     poll_seconds: int = 0,
 ) -> DataFrame:
     """Bring the stored product-by-month panel up to date, rewriting only the months that changed."""
-    sales = dated(stream_table(spark, data_dir, "sell_in", files_per_batch))
-    return _maintain_panel(Experiment(spark, output), "live_panel", sales, poll_seconds)
+    totals = monthly_sums(dated(stream_table(spark, data_dir, "sell_in", files_per_batch)))
+    return _maintain_panel(Experiment(spark, output), "live_panel", totals, "period", poll_seconds).read()
 
 
 def _latest_forecasts(panel: DataFrame, horizon: int) -> DataFrame:
@@ -66,20 +70,29 @@ def stream_naive_forecasts(
     horizon: int = HORIZON,
     files_per_batch: int = 0,
     poll_seconds: int = 0,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Bring each target's naive forecasts up to date, recomputing only those with new sales."""
-    experiment = Experiment(spark, output)
-    table, targets = experiment.table("live_forecasts"), inputs.targets(spark, data_dir)
+    """Bring each target's naive forecasts up to date, recomputing only those with new sales.
+
+    Panel and forecasts are stored in ``buckets`` of products, and a batch reads and rewrites only
+    those that it has sales for. Another horizon or number of buckets starts tables of its own.
+    """
+    experiment, name = Experiment(spark, output), f"live_forecasts_plus_{horizon}_in_{buckets}"
+    table, targets = experiment.table(name, ["bucket"]), materialize(inputs.targets(spark, data_dir))
+    bucket = bucket_of("product_id", buckets)
+
+    def forecasts(panel: DataFrame) -> DataFrame:
+        return _latest_forecasts(panel, horizon).withColumn("bucket", bucket)
 
-    def refresh(panel: DataFrame, changes: DataFrame) -> None:
-        affected = restrict_to(panel, restrict_to(targets, changes))
-        with cached(_latest_forecasts(affected, horizon)) as forecasts:
-            table.upsert(forecasts, ["product_id"])
+    def refresh(panel: VersionedTable, changes: DataFrame) -> None:
+        affected = restrict_to(panel.partitions_of(changes), restrict_to(targets, changes))
+        table.clear_own_superseded()
+        table.upsert(materialize(forecasts(affected)), ["bucket", "product_id"])
 
-    sales = dated(stream_table(spark, data_dir, "sell_in", files_per_batch))
-    panel = _maintain_panel(experiment, "live_forecasts_panel", sales, poll_seconds, refresh)
-    table.create(_latest_forecasts(panel, horizon).schema)
-    return table.read()
+    totals = monthly_sums(dated(stream_table(spark, data_dir, "sell_in", files_per_batch))).withColumn("bucket", bucket)
+    panel = _maintain_panel(experiment, f"{name}_panel", totals, "bucket", poll_seconds, refresh)
+    table.create(forecasts(panel.read()).schema)
+    return table.read().drop("bucket")
 
 
 def stream_submission_scores(
@@ -92,13 +105,13 @@ def stream_submission_scores(
 ) -> DataFrame:
     """Bring every run's total error rate up to date as the sales of ``month`` come in."""
     experiment = Experiment(spark, output)
-    table, targets = experiment.table(f"live_scores_{month}"), inputs.targets(spark, data_dir)
-    forecasts = scoring.run_forecasts(read_table(spark, data_dir, "submitted_forecasts"))
+    table, targets = experiment.table(f"live_scores_{month}"), materialize(inputs.targets(spark, data_dir))
+    forecasts = materialize(scoring.run_forecasts(read_table(spark, data_dir, "submitted_forecasts")))
 
-    def refresh(sold: DataFrame, *_) -> DataFrame:
-        scores = scoring.run_scores(forecasts, scoring.target_actuals(sold, targets))
+    def refresh(sold: VersionedTable, *_) -> DataFrame:
+        scores = scoring.run_scores(forecasts, scoring.target_actuals(sold.read(), targets))
         return table.replace(scores.select(*scoring.RUN, "actual_tn", "abs_error_tn", "total_error_rate"))
 
-    sales = dated(stream_table(spark, data_dir, "sell_in", files_per_batch), month, month)
-    sold = _maintain_panel(experiment, f"live_sales_{month}", sales, poll_seconds, refresh)
+    totals = monthly_sums(dated(stream_table(spark, data_dir, "sell_in", files_per_batch), month, month))
+    sold = _maintain_panel(experiment, f"live_sales_{month}", totals, "period", poll_seconds, refresh)
     return table.read() if table.exists() else refresh(sold)
