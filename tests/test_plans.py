@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from tonnecast.operators import quality, shares
 from tonnecast.plans import baselines, exploration, features, ingestion, products, submissions, validation
+from tonnecast.session import materialize
+from tonnecast.sources.experiment import Experiment
+from tonnecast.sources.versioned import VersionedTable
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -31,7 +35,6 @@ def final_plan(result) -> str:
         exploration.bottom_customers,
         products.basket_series,
         products.seasonality_profile,
-        products.approx_active_customers,
         products.launch_curves,
         products.launch_shape_by_category,
         features.calendar_lag_matrix,
@@ -60,3 +63,36 @@ def test_the_target_join_grid_and_lags_share_one_shuffle_of_the_panel(spark, sam
     plan = final_plan(features.calendar_lag_matrix(spark, sample_data))
     # The partial sums, the panel, and the target list.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_buyers_are_sketched_per_category_in_one_read_of_the_sales(spark, configure, sample_data):
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "1m"})
+    plan = final_plan(products.approx_active_customers(spark, sample_data))
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
+    assert len(re.findall("FileScan.*sell_in", plan)) == 1
+    [keys] = re.findall(r"keys=\[(.*?)\], functions=\[partial_hll_sketch_agg", plan)
+    assert re.findall(r"(\w+)#", keys) == ["cat3", "period"] and "hashpartitioning(product_id" not in plan
+
+
+def test_validation_shuffles_only_the_keys_of_the_whole_fact(spark, configure, sample_data, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "1m"})
+    stored = []
+    monkeypatch.setattr(quality, "materialize", lambda frame: stored.append(frame) or materialize(frame))
+    second_pass = final_plan(ingestion.validate_sales(spark, sample_data))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", final_plan(*stored))
+    assert [re.findall(r"(\w+)#", keys) for keys in shuffles if "periodo" in keys] == [["periodo", "customer_id", "product_id"]]
+    # Whole rows are shuffled only after a broadcast list of the repeated keys has thinned them.
+    assert re.search(r"BroadcastHashJoin.*LeftSemi((?!Exchange)[\s\S])*FileScan.*sell_in", second_pass)
+
+
+def test_the_exploration_scans_the_raw_sales_once_and_prunes_years(spark, configure, sample_data, tmp_path, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans, replace = [], VersionedTable.replace
+    monkeypatch.setattr(VersionedTable, "replace", lambda table, rows: plans.append(final_plan(rows)) or replace(table, rows))
+    plans.append(final_plan(exploration.exploration_job(spark, sample_data, tmp_path)))
+    assert len(re.findall("FileScan.*sell_in", "\n".join(plans))) == 1
+
+    totals = shares.report_totals(Experiment(spark, tmp_path).table("sales", ["sales_year"]).read(), 2019)
+    in_year, others = sorted(re.findall("FileScan.*", final_plan(totals)), key=lambda scan: "NOT" in scan)
+    assert re.search(r"PartitionFilters: \[.*sales_year#\d+ = 2019", in_year)
+    assert "ReadSchema: struct<period:date,tn:double>" in others

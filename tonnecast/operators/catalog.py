@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonnecast.functions.periods import date_to_month
 from tonnecast.functions.tonnes import DECIMALS, exact_mean, exact_sum, is_finite
-from tonnecast.operators.joins import salted_join
+from tonnecast.operators.joins import lookup_join, salted_join
 
 # Months between a delivery leaving the plant and its sale to a consumer.
 SELL_OUT_LAG = 2
@@ -57,6 +57,16 @@ def basket_totals(panel: DataFrame, baskets: DataFrame) -> DataFrame:
     return by_month.agg(exact_sum("tn").alias("tn"), F.count("*").alias("n_products"))
 
 
+def selection_series(panel: DataFrame, members: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The series of each ``selection``'s distinct members, with a description and the selection's sum."""
+    descriptions = catalog.groupBy("product_id").agg(F.min("descripcion").alias("descripcion"))
+    series = panel.join(members.join(descriptions, "product_id", "left"), "product_id")
+    # One row per month and selection that the caller has named.
+    sums = F.broadcast(series.groupBy("selection", "period").agg(exact_sum("tn").alias("selection_tn")))
+    summed = series.join(sums, ["selection", "period"])
+    return summed.select("selection", "product_id", "period", "descripcion", "tn", "selection_tn")
+
+
 def seasonality(panel: DataFrame, catalog: DataFrame, sell_out_lag: int = SELL_OUT_LAG) -> DataFrame:
     """Per category and calendar month: mean tonnes, seasonal index, peak flag and consumer month."""
     monthly = by_category(panel, catalog).groupBy("cat3", "period")
@@ -79,19 +89,15 @@ def seasonality(panel: DataFrame, catalog: DataFrame, sell_out_lag: int = SELL_O
 def estimated_buyers(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Estimate each category's distinct customers per ``span``: a month, a year, or ``all``.
 
-    Sales are reduced to HyperLogLog sketches before they are shuffled or joined, and the coarser
-    spans merge the monthly sketches, so the sales are read once.
+    Sales get their category first, so that one HyperLogLog sketch per category and month takes in
+    many rows before the shuffle. The coarser spans merge the monthly sketches.
     """
-    by_product = (
-        sales.where(is_finite("tn") & F.isnotnull("customer_id"))
-        .groupBy("product_id", "period")
-        .agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
-    )
-    monthly = by_category(by_product, catalog).groupBy("cat3", "period")
+    bought = sales.where(is_finite("tn") & F.isnotnull("customer_id")).select("product_id", "period", "customer_id")
+    monthly = lookup_join(bought, categories(catalog), ["product_id"], "customer_id").groupBy("cat3", "period")
     month, year = date_to_month("period").cast("string"), F.year("period").cast("string")
     spans = F.array(month, year, F.lit("all"))
     return (
-        monthly.agg(F.hll_union_agg("buyers").alias("buyers"))
+        monthly.agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
         .withColumn("span", F.explode(spans))
         .groupBy("cat3", "span")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("n_customers"))

@@ -72,7 +72,9 @@ def _lives(panel: DataFrame, catalog: DataFrame, *details: Column) -> DataFrame:
     lives = panel.groupBy("product_id").agg(
         F.min("period").alias("first_period"), F.max("period").alias("last_period"), *details
     )
-    lives = materialize(lives.join(categories(catalog), "product_id", "left"))
+    lives = materialize(lives)
+    unlisted = lives.join(categories(catalog).select("product_id").distinct(), "product_id", "left_anti")
+    lives = materialize(by_category(lives, catalog).unionByName(unlisted, allowMissingColumns=True))
     return lives.withColumn("span", _span(lives, "first_period", "last_period"))
 
 

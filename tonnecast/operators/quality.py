@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import LAGS, SEASON
-from tonnecast.functions.periods import first_day, is_valid_month, months_apart, shift_month
+from tonnecast.functions.periods import first_day, is_valid_month, months_apart
 from tonnecast.functions.tonnes import finite_or_null
+from tonnecast.operators.joins import lookup_join
 from tonnecast.operators.panel import flag_members
 from tonnecast.operators.scoring import RUN
+from tonnecast.session import materialize
 
 
 def sales_flaws(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Count the rows of the raw sales fact that each ``check_name`` concerns.
 
-    The sales are read once and rolled up from distinct rows to keys to products, so that copies
-    collapse before the first shuffle and only one row per product meets the catalog.
+    The one shuffle of the whole fact carries only its key, and only one row per product meets the
+    catalog. Whole rows are compared afterwards, for the few keys that occur more than once.
     """
     row_checks = {
         "all": F.lit(True),
@@ -24,30 +26,33 @@ def sales_flaws(sales: DataFrame, catalog: DataFrame) -> DataFrame:
         "invalid_period": ~is_valid_month(),
     }
     amount, copies = finite_or_null("tn"), F.col("copies")
-    keys = (
-        sales.groupBy(*sales.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("periodo", "customer_id", "product_id")
-        .agg(
-            F.sum(copies).alias("copies"),
-            F.count("*").alias("variants"),
-            F.sum(F.when(amount.isNull(), copies)).alias("unusable_tn"),
-            F.sum(F.when(amount < 0, copies)).alias("negative_tn"),
-        )
+    key = ["periodo", "customer_id", "product_id"]
+    keys = sales.groupBy(*key).agg(
+        F.count("*").alias("copies"),
+        F.count_if(amount.isNull()).alias("unusable_tn"),
+        F.count_if(amount < 0).alias("negative_tn"),
     )
     counts = {name: F.when(concerned, copies) for name, concerned in row_checks.items()} | {
         "unusable_tn": F.col("unusable_tn"),
         "negative_tn": F.col("negative_tn"),
-        "repeated_row": copies - F.col("variants"),
         "repeated_key": copies - 1,
     }
-    products = keys.groupBy("product_id").agg(*[F.sum(n).alias(name) for name, n in counts.items()])
+    rolled_up = keys.groupBy("product_id", F.when(copies > 1, F.struct(*key)).alias("repeated"))
+    rolled_up = materialize(rolled_up.agg(*[F.sum(n).alias(name) for name, n in counts.items()]))
+
+    repeated = rolled_up.select("repeated").dropna()
+    keyed = sales.withColumn("repeated", F.struct(*key))
+    # Copies of a row differ in nothing but the part of the input that they lie in.
+    suspects = lookup_join(keyed, repeated, ["repeated"], F.spark_partition_id(), "left_semi")
+    surplus = suspects.groupBy(*sales.columns).count().agg(F.sum(F.col("count") - 1))
+
+    products = rolled_up.groupBy("product_id").agg(*[F.sum(name).alias(name) for name in counts])
     products = flag_members(products, catalog, "listed").withColumn(
         "unknown_product", F.when(F.isnotnull("product_id") & ~F.col("listed"), F.col("all"))
     )
-    names = [*counts, "unknown_product"]
-    totals = products.selectExpr(*[f"coalesce(sum(`{name}`), 0) AS `{name}`" for name in names])
-    return totals.unpivot([], names, "check_name", "n_rows")
+    totals = products.agg(*[F.sum(name).alias(name) for name in [*counts, "unknown_product"]])
+    totals = totals.withColumn("repeated_row", surplus.scalar())
+    return totals.unpivot([], totals.columns, "check_name", "n_rows").fillna(0)
 
 
 def run_flaws(submissions: DataFrame, targets: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def history_coverage(panel: DataFrame, targets: DataFrame, origin: int) -> DataF
         .groupBy("product_id")
         .agg(
             F.count("*").cast("int").alias("n_obs"),
-            F.count_if(period > first_day(shift_month(origin, -SEASON))).cast("int").alias("n_recent"),
+            F.count_if(F.year(period) == origin // 100).cast("int").alias("n_this_year"),
             F.min(period).alias("first_period"),
             F.max(period).alias("last_period"),
         )
@@ -91,7 +96,7 @@ def history_coverage(panel: DataFrame, targets: DataFrame, origin: int) -> DataF
     )
     covered = targets.select("product_id").distinct().join(spans, "product_id", "left")
     current = F.col("last_period").eqNullSafe(first_day(origin))
-    return covered.fillna(0, ["n_obs", "n_recent", "n_gaps"]).withColumns(
+    return covered.fillna(0, ["n_obs", "n_this_year", "n_gaps"]).withColumns(
         {
             "seasonal_ready": F.col("n_obs") >= 2 * SEASON,
             "regression_ready": current & (F.col("n_obs") >= LAGS),

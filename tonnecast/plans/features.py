@@ -14,7 +14,7 @@ def series_coverage(spark: SparkSession, data_dir: str, origin: int = ORIGIN) ->
     """How much history each target has, and which models it can support."""
     panel = inputs.product_panel(spark, data_dir, last=origin)
     coverage = history_coverage(panel, inputs.targets(spark, data_dir), origin)
-    return coverage.withColumnRenamed("n_recent", f"n_{origin // 100}")
+    return coverage.withColumnRenamed("n_this_year", f"n_{origin // 100}")
 
 
 def regular_month_grid(spark: SparkSession, data_dir: str, origin: int = ORIGIN) -> DataFrame:

@@ -3,36 +3,71 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonnecast.defaults import ORIGIN
 from tonnecast.functions.periods import first_day, shift_month
 from tonnecast.operators import catalog, lifecycle
-from tonnecast.operators.joins import stack
+from tonnecast.operators.joins import salted_join, stack
 from tonnecast.plans import inputs
+from tonnecast.session import small_table
+from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import read_table
 
 # The categories whose seasons the analysts study: mayonnaise and soups.
 STUDIED_CATEGORIES = ("Mayonesa", "Sopas")
 
+# The products that the selection report follows unless it is given others.
+WATCHED_PRODUCTS = (1, 700000, 700001, 700002, 700003)
+
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_catalog")
 
 
-def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "product_baskets")
+def _baskets(spark: SparkSession, data_dir: str, ids: Sequence[int] | None) -> DataFrame:
+    """The analysts' stored baskets, or else ``ids`` as basket 0."""
+    if ids is None:
+        return read_table(spark, data_dir, "product_baskets")
+    return small_table(spark, [(0, product) for product in ids], "basket_id bigint, product_id bigint")
 
 
 def find_products(
-    spark: SparkSession, data_dir: str, categories: Sequence[str] = STUDIED_CATEGORIES
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = STUDIED_CATEGORIES,
+    ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """The catalog rows of some categories, and those of all basket members, by ``matched_by``."""
+    """The catalog rows of some categories, and those of ``ids`` or all basket members, by ``matched_by``."""
     products = _catalog(spark, data_dir)
     by_category = catalog.in_categories(products, categories)
-    by_id = catalog.with_ids(products, _baskets(spark, data_dir))
+    by_id = catalog.with_ids(products, _baskets(spark, data_dir, ids))
     return stack("matched_by", {"category": by_category, "id": by_id})
 
 
+def product_selection_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    categories: Sequence[str] = STUDIED_CATEGORIES,
+    ids: Sequence[int] = WATCHED_PRODUCTS,
+) -> DataFrame:
+    """Set the monthly tonnes of products chosen on the spot beside those of their whole selection.
+
+    Each category is a selection, and ``ids`` form one named ``list``. The catalog rows of every
+    selection are stored in ``selection_catalog``, and counted in the report of that name.
+    """
+    if ids and "list" in categories:
+        raise ValueError("a category named 'list' cannot be selected together with ids")
+    experiment, products = Experiment(spark, output), _catalog(spark, data_dir)
+    by_category = catalog.in_categories(products, categories).select(F.col("cat3").alias("selection"), "product_id")
+    members = by_category.union(_baskets(spark, data_dir, ids).select(F.lit("list"), "product_id")).distinct()
+    described = salted_join(products, members, ["product_id"], F.spark_partition_id())
+    counts = experiment.table("selection_catalog").replace(described).groupBy("selection").count()
+    experiment.report("selection_catalog", rows=dict.fromkeys([*categories, "list"], 0) | dict(counts.collect()))
+    return catalog.selection_series(inputs.product_panel(spark, data_dir), members, products)
+
+
 def labelled_product_series(
     spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None
 ) -> DataFrame:
@@ -42,14 +77,14 @@ def labelled_product_series(
     return series if ids is None else series.where(series.product_id.isin(list(ids)))
 
 
-def basket_member_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly tonnes of each product in each basket, to compare them side by side."""
-    return catalog.member_series(inputs.product_panel(spark, data_dir), _baskets(spark, data_dir))
+def basket_member_series(spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """The monthly tonnes of each product in each basket, or in ``ids``, to compare them side by side."""
+    return catalog.member_series(inputs.product_panel(spark, data_dir), _baskets(spark, data_dir, ids))
 
 
-def basket_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One summed monthly series for each basket."""
-    return catalog.basket_totals(inputs.product_panel(spark, data_dir), _baskets(spark, data_dir))
+def basket_series(spark: SparkSession, data_dir: str, ids: Sequence[int] | None = None) -> DataFrame:
+    """One summed monthly series for each basket, or for ``ids``."""
+    return catalog.basket_totals(inputs.product_panel(spark, data_dir), _baskets(spark, data_dir, ids))
 
 
 def seasonality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
