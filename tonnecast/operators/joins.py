@@ -39,7 +39,12 @@ def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left or semi join that splits the hot keys of ``rows`` over several tasks.
 
@@ -47,10 +52,16 @@ def salted_join(
     four per task, and their list is safe to broadcast. A hot key's rows are dealt out by a hash of
     ``spread_by``, and only its ``lookup`` rows are copied. ``rows`` is read twice, the first time
     only for its keys, unless it is too small to be worth the trouble.
+
+    Turn ``may_broadcast`` off for a lookup that was exploded: Spark judges its size by what it was before.
     """
     on = list(on)
+
+    def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return left.join(right if may_broadcast else right.hint("merge"), keys, how)
+
     if _is_small(rows):
-        return rows.join(lookup, on, how)
+        return joined(rows, lookup, on)
     sizes = rows.groupBy(*on).agg(F.count("*").alias("n"))
     per_lane = F.ceil(sizes.agg(F.sum("n")).scalar() / _lanes(rows.sparkSession))
     lanes_filled = sizes.select(*on, F.ceil(F.col("n") / per_lane).alias("salts"))
@@ -62,7 +73,7 @@ def salted_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*on, "salt"], how).drop("salt")
+    return joined(dealt, copied, [*on, "salt"]).drop("salt")
 
 
 def lookup_join(
