@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import (
+    add_rows,
     assert_same_rows,
     error_against_last_value,
     sales_of,
@@ -15,6 +16,7 @@ from tests.support import (
 )
 from tonnecast.functions.periods import first_day
 from tonnecast.models.arima import auto_arima
+from tonnecast.models.fixed_arima import fixed_arima
 from tonnecast.operators import per_series
 from tonnecast.plans import arima
 from tonnecast.sources.experiment import Experiment
@@ -82,6 +84,92 @@ def test_resuming_keeps_saved_values_and_fits_the_rest_once(spark, shaped_data,
     assert_same_rows(experiment.read_forecast("arima"), resumed.drop("source"))
 
 
+def test_progress_under_another_seed_or_other_sales_is_fitted_again(spark, tmp_path):
+    data = write_tables(tmp_path / "data", sell_in=sales_of(1, [50]), forecast_targets=[(1,)])
+
+    def forecast(output, **options) -> tuple[float, int]:
+        tn = arima.arima_two_pass_job(spark, data, output, noisy=True, resume=True, **options).first().tn
+        return tn, Experiment(spark, output).read_report("arima_noisy_0.3_plain_pass")["fitted"]
+
+    first, _ = forecast(tmp_path, seed=1)
+    assert forecast(tmp_path, seed=1) == (first, 0)
+    second, _ = forecast(tmp_path / "fresh", seed=2)
+    assert forecast(tmp_path, seed=2) == (second, 1) and second != first
+    add_rows(data, "sell_in", sales_of(1, [50]))
+    assert forecast(tmp_path, seed=2) == pytest.approx((2 * second, 1))
+
+
+def test_handed_in_values_count_in_a_used_folder_but_only_for_the_resume_job(spark, tmp_path):
+    rows = sales_of(1, [47]) + sales_of(2, [5])
+    data = write_tables(tmp_path / "data", sell_in=rows, forecast_targets=[(1,), (2,)], forecast_checkpoint=[(1, 777.0)])
+    fresh = arima.arima_two_pass_job(spark, data, tmp_path).collect()
+    assert_same_rows(arima.arima_resume_job(spark, data, tmp_path), [(1, "saved", 777.0), (2, "computed", 5.0)])
+    assert Experiment(spark, tmp_path).read_report("arima_plain_pass")["fitted"] == 0
+    assert_same_rows(arima.arima_two_pass_job(spark, data, tmp_path, resume=True), fresh)
+
+
+def test_the_ideal_run_resumes_only_under_the_same_noise_and_seed(spark, awkward_data, tmp_path):
+    rows = sorted(arima.ideal_resume_job(spark, awkward_data, tmp_path).collect())
+    first, same, reseeded, plain = (row for row in rows if row.product_id == 1)
+    assert [row.source for row in (first, same, reseeded, plain)] == ["computed", "saved", "computed", "computed"]
+    assert first.tn == same.tn != reseeded.tn and plain.tn == pytest.approx(84.0)
+    assert len(rows) == 20 and {(row.source, row.tn) for row in rows if row.product_id != 1} == {("unresolved", None)}
+    for restart, fitted in ((False, 0), (True, 1)):
+        arima.ideal_world_job(spark, awkward_data, tmp_path, seed=7, restart=restart)
+        assert Experiment(spark, tmp_path).read_report("ideal_seasonal_pass")["fitted"] == fitted
+    assert arima.ideal_world_job(spark, awkward_data, sigma=0.2, seed=7).where("product_id = 1").first().tn == reseeded.tn
+
+
+def test_a_failed_search_is_reported_with_its_reason(spark, shaped_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(per_series, "auto_arima", lambda batch, **options: 1 / 0)
+    assert arima.forecast_seasonal_arima(spark, shaped_data, tmp_path).where("status = 'failed'").count() == 5
+    commonest = [{"error": "ZeroDivisionError: division by zero", "count": 5}]
+    assert Experiment(spark, tmp_path).read_report("seasonal_arima_failures") == {"failed": 5, "commonest": commonest}
+    assert_same_rows(arima.forecast_plain_arima(spark, shaped_data).where("product_id = 2"), [(2, 36, [0, 0, 0], 45.0)])
+
+
+def test_a_fixed_order_fits_as_well_as_a_grid_and_forecasts_by_its_coefficients(spark, any_data):
+    def residuals(differences, ar, ma):
+        loss = last = 0 * ar
+        for before, now in zip(differences, differences[1:]):
+            last = now - ar * before - ma * last
+            loss = loss + last**2
+        return loss, last
+
+    grid = np.meshgrid(*[np.linspace(-0.9, 0.9, 19)] * 2)
+    series = {product: through(months) for product, months in target_series(any_data).items() if through(months)}
+    rows = arima.forecast_fixed_order_arima(spark, any_data).collect()
+    assert {row.product_id: row.n_obs for row in rows} == {product: len(values) for product, values in series.items()}
+    for product, n_obs, ar, ma, tn in rows:
+        if n_obs < 6:
+            assert (ar, ma, tn) == (None, None, None)
+            continue
+        differences = np.diff(series[product])
+        loss, last = residuals(differences, ar, ma)
+        assert max(abs(ar), abs(ma)) <= 1 and loss <= residuals(differences, *grid)[0].min() * (1 + 1e-9) + 1e-9
+        assert tn == pytest.approx(max(series[product][-1] + (1 + ar) * (ar * differences[-1] + ma * last), 0), abs=1e-9)
+
+
+def test_higher_and_lower_fixed_orders():
+    shocks, values = np.random.default_rng(0).normal(size=1500), [0.0, 0.0]
+    for before, now in zip(shocks, shocks[1:]):
+        values.append(1.2 * values[-1] - 0.5 * values[-2] + now + 0.4 * before)
+    fit = fixed_arima(np.c_[values], (2, 0, 1), horizon=1)
+    assert [*fit["ar"][0], *fit["ma"][0]] == pytest.approx([1.2, -0.5, 0.4], abs=0.08)
+    line = np.c_[[np.nan, *range(1, 12)]]
+    for order, expected in (((0, 0, 0), [0, 0]), ((0, 1, 0), [11, 11]), ((0, 2, 0), [12, 13]), ((3, 2, 3), [12, 13])):
+        assert fixed_arima(line, order, horizon=2)["forecast"][0] == pytest.approx(expected)
+
+
+def test_orders_beyond_reach_are_refused_and_not_lowered(spark, shaped_data):
+    columns = arima.forecast_fixed_order_arima(spark, shaped_data, order=(2, 0, 0)).columns
+    assert columns == ["product_id", "n_obs", "ar", "ar2", "ma", "tn"]
+    with pytest.raises(ValueError, match="order"):
+        arima.forecast_fixed_order_arima(spark, shaped_data, order=(4, 1, 1))
+    with pytest.raises(ValueError, match="highest"):
+        per_series.arima_forecasts(spark.range(0), True, max_orders=(4, 3, 2, 2))
+
+
 def test_one_bad_series_spoils_no_other_in_its_batch(spark):
     def picky(batch):
         if (batch < 0).any():

@@ -16,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonnecast.defaults import HORIZON, SEASON
-from tonnecast.functions.tonnes import clip_non_negative
-from tonnecast.models.arima import MAX_ORDERS, auto_arima
+from tonnecast.functions.tonnes import clip_non_negative, is_finite
+from tonnecast.models.arima import MAX_ORDERS, auto_arima, check_max_orders
+from tonnecast.models.fixed_arima import check_order, fixed_arima, shortest_series
 from tonnecast.models.smoothing import auto_smoothing
 from tonnecast.models.theta import dynamic_theta
 from tonnecast.operators.joins import stack
@@ -30,6 +31,8 @@ MONTHS_PER_BATCH = 24_000
 # A season can only be told from noise once it has repeated.
 SHORTEST_SEASONAL = 2 * SEASON
 
+NOT_FINITE = "the forecast is not finite"
+
 BatchModel = Callable[[np.ndarray], dict[str, Sequence]]
 
 
@@ -107,6 +110,7 @@ def arima_forecasts(
 
     A seasonal search leaves out the series that are too short for it.
     """
+    check_max_orders(max_orders)
     if seasonal:
         series = series.where(F.size("history") >= SHORTEST_SEASONAL)
     model = partial(auto_arima, horizon=horizon, seasonal=seasonal, max_orders=max_orders)
@@ -114,6 +118,15 @@ def arima_forecasts(
     return fitted.withColumn("tn", clip_non_negative(F.get("forecast", horizon - 1))).drop("forecast")
 
 
+def fixed_arima_forecasts(series: DataFrame, order: Sequence[int], horizon: int = HORIZON) -> DataFrame:
+    """Fit one order to every gapless series long enough for it; ``tn`` is its last step, clipped at zero."""
+    check_order(order)
+    model = partial(fixed_arima, order=tuple(order), horizon=horizon)
+    long_enough = series.where(F.size("history") >= shortest_series(order))
+    fitted = fit_batches(long_enough, model, "ar array<double>, ma array<double>, forecast array<double>")
+    return fitted.withColumn("tn", clip_non_negative(F.get("forecast", horizon - 1))).drop("forecast")
+
+
 def arima_cascade(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """A ``seasonal`` ARIMA where one can be fitted and a ``plain`` one elsewhere, named in ``model``."""
     seasonal = materialize(arima_forecasts(series, True, horizon).where("status = 'ok'"))
@@ -121,18 +134,33 @@ def arima_cascade(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     return stack("model", {"seasonal": seasonal, "plain": arima_forecasts(rest, False, horizon)})
 
 
+def _or_seasonal_naive(series: DataFrame, model: BatchModel, fields: str, horizon: int) -> DataFrame:
+    """Fit calendar series. One without a finite ``forecast`` has ``failed``, and gets the seasonal naive one."""
+    latest = F.element_at(F.array_compact("history"), -1)
+    year_ago = (F.try_element_at("history", F.lit(step % SEASON - SEASON)) for step in range(horizon))
+    naive = F.array(*(F.coalesce(value, latest) for value in year_ago))
+    usable = F.forall("forecast", lambda value: is_finite(value))
+    outcome = {
+        "status": F.when(usable, "ok").otherwise("failed"),
+        "error": F.when(usable, None).otherwise(F.coalesce("error", F.lit(NOT_FINITE))),
+        "forecast": F.when(usable, F.col("forecast")).otherwise(F.col("naive")),
+    }
+    return fit_batches(series.withColumn("naive", naive), model, fields).withColumns(outcome).drop("naive")
+
+
 def smoothing_forecasts(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Select an exponential smoothing model per calendar series; ``forecast`` lists its steps."""
     model = partial(auto_smoothing, horizon=horizon)
-    return fit_batches(series, model, "forecast array<double>, trend string, season string")
+    fitted = _or_seasonal_naive(series, model, "forecast array<double>, trend string, season string", horizon)
+    return fitted.fillna("none", ["trend", "season"])
 
 
 def theta_forecasts(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Fit the theta method to each calendar series; ``forecast`` lists its steps."""
-    return fit_batches(series, partial(dynamic_theta, horizon=horizon), "forecast array<double>")
+    return _or_seasonal_naive(series, partial(dynamic_theta, horizon=horizon), "forecast array<double>", horizon)
 
 
 def by_step(forecasts: DataFrame) -> DataFrame:
     """Spread each ``forecast`` list over rows with a ``step``, its ``period`` and ``tn``."""
-    spread = forecasts.select("*", F.posexplode_outer("forecast").alias("step", "tn")).drop("forecast")
+    spread = forecasts.select("*", F.posexplode("forecast").alias("step", "tn")).drop("forecast")
     return spread.withColumn("step", F.col("step") + 1).withColumn("period", F.add_months("cutoff", "step"))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tonnecast.defaults import HORIZON, IDEAL_NOISE_SIGMA, NOISE_SIGMA, ORIGIN, SEED, VALIDATION_WINDOWS
 from tonnecast.functions.periods import validation_cutoffs
-from tonnecast.functions.tonnes import exact_sum, finite_or_null, is_finite
+from tonnecast.functions.tonnes import array_mean, clip_non_negative, exact_sum, finite_or_null, is_finite
 from tonnecast.models.autoregression import first_order_forecast
+from tonnecast.models.fixed_arima import check_order
 from tonnecast.operators.joins import stack
 from tonnecast.operators.panel import add_noise, at_cutoffs, histories, restrict_to
-from tonnecast.operators.per_series import apply_to_each, arima_cascade, arima_forecasts
+from tonnecast.operators.per_series import apply_to_each, arima_cascade, arima_forecasts, fixed_arima_forecasts
 from tonnecast.operators.scoring import total_error_rate
 from tonnecast.plans import inputs
 from tonnecast.session import materialize
@@ -22,6 +23,9 @@ from tonnecast.sources.tables import read_table
 
 BOTH_PASSES = ("seasonal", "plain")
 
+# Noise and seed of successive ideal runs: a first one, the same again, another seed, and no noise.
+IDEAL_RERUNS = ((IDEAL_NOISE_SIGMA, SEED), (IDEAL_NOISE_SIGMA, SEED), (IDEAL_NOISE_SIGMA, 7), (0.0, 7))
+
 
 def _target_histories(spark: SparkSession, data_dir: str, origin: int) -> DataFrame:
     return materialize(histories(inputs.target_panel(spark, data_dir, last=origin)))
@@ -34,17 +38,21 @@ def _with_n_obs(products: DataFrame, series: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Run:
-    """A named forecast within an experiment. Runs for other months never share its checkpoint."""
+    """A named forecast within an experiment, with all that its values depend on."""
 
     experiment: Experiment
     name: str
     origin: int
     horizon: int
+    input_marks: list[str]
+    sigma: float = 0.0
+    seed: int = SEED
 
     @property
     def checkpoint(self) -> ForecastCheckpoint:
         path = self.experiment.path("checkpoints", f"{self.name}_{self.origin}_plus_{self.horizon}")
-        return ForecastCheckpoint(self.experiment.spark, path)
+        parameters = {"inputs": self.input_marks, "sigma": self.sigma, "seed": self.seed}
+        return ForecastCheckpoint(self.experiment.spark, path, parameters)
 
 
 def _run_passes(run: _Run, series: DataFrame, work: DataFrame, passes: Sequence[str]) -> DataFrame:
@@ -88,13 +96,14 @@ def arima_two_pass_job(
     """Write ``arima.csv``: a seasonal ARIMA per target with two years of values, else a plain one.
 
     With ``noisy``, the series are perturbed first and the file gets a name of its own. With
-    ``resume``, what a stopped run with the same parameters left in ``output`` is kept.
+    ``resume``, what a stopped run with the same parameters and sales left in ``output`` is kept.
     """
     experiment, sigma = Experiment(spark, output), sigma if noisy else 0.0
-    run = _Run(experiment, inputs.variant_name("arima", sigma), origin, horizon)
+    marks = inputs.fingerprints(spark, data_dir, "sell_in")
+    run = _Run(experiment, inputs.variant_name("arima", sigma), origin, horizon, marks, sigma, seed)
     with inputs.audited_target_panel(experiment, data_dir, origin) as panel:
         series = materialize(histories(add_noise(panel, sigma, seed)))
-    work = run.checkpoint.work_list(inputs.targets(spark, data_dir), restart=not resume)
+    work = run.checkpoint.work_list(inputs.targets(spark, data_dir), restart=not resume, with_adopted=False)
     done = _run_passes(run, series, work, BOTH_PASSES)
     experiment.write_forecast(done, run.name)
     return _with_n_obs(done, series).select("product_id", "n_obs", "model", "tn")
@@ -107,8 +116,11 @@ def arima_resume_job(
     origin: int = ORIGIN,
     horizon: int = HORIZON,
 ) -> DataFrame:
-    """Finish the run that left the saved forecasts, fitting only what is pending; write ``arima.csv``."""
-    run = _Run(Experiment(spark, output), "arima", origin, horizon)
+    """Finish the run that left the saved forecasts, fitting only what is pending; write ``arima.csv``.
+
+    The values of ``forecast_checkpoint`` come first, then what ``output`` holds for the same sales.
+    """
+    run = _Run(Experiment(spark, output), "arima", origin, horizon, inputs.fingerprints(spark, data_dir, "sell_in"))
     run.checkpoint.adopt(read_table(spark, data_dir, "forecast_checkpoint"))
     work = run.checkpoint.work_list(inputs.targets(spark, data_dir))
     panel = restrict_to(inputs.product_panel(spark, data_dir, last=origin), work.where("pending"))
@@ -119,21 +131,59 @@ def arima_resume_job(
 
 
 def forecast_seasonal_arima(
-    spark: SparkSession, data_dir: str, origin: int = ORIGIN, horizon: int = HORIZON
+    spark: SparkSession, data_dir: str, output: str | None = None, origin: int = ORIGIN, horizon: int = HORIZON
 ) -> DataFrame:
-    """Each target's seasonal ARIMA orders and forecast; ``status`` is ok, short or failed."""
+    """Each target's seasonal ARIMA orders and forecast; ``status`` is ok, short or failed.
+
+    The table ``seasonal_arima_fits`` says why a series failed.
+    """
     series = _target_histories(spark, data_dir, origin)
-    fitted = arima_forecasts(series, True, horizon).select("product_id", "status", "arima_order", "tn")
+    fitted = Experiment(spark, output).keep_fits("seasonal_arima", arima_forecasts(series, True, horizon))
     everyone = _with_n_obs(inputs.targets(spark, data_dir), series)
-    return everyone.join(fitted, "product_id", "left").fillna("short", "status")
+    outcomes = fitted.select("product_id", "status", "arima_order", "tn")
+    return everyone.join(outcomes, "product_id", "left").fillna("short", "status")
 
 
 def forecast_plain_arima(
-    spark: SparkSession, data_dir: str, origin: int = ORIGIN, horizon: int = HORIZON
+    spark: SparkSession, data_dir: str, output: str | None = None, origin: int = ORIGIN, horizon: int = HORIZON
+) -> DataFrame:
+    """The non-seasonal ARIMA orders and forecast of every target series, however short.
+
+    A series whose search fails gets order (0, 0, 0), which is its mean; ``plain_arima_fits`` says why.
+    """
+    series = _target_histories(spark, data_dir, origin).withColumn("mean_tn", array_mean("history"))
+    fitted = Experiment(spark, output).keep_fits("plain_arima", arima_forecasts(series, False, horizon))
+    return fitted.select(
+        "product_id",
+        "n_obs",
+        F.coalesce("arima_order", F.lit([0, 0, 0])).alias("arima_order"),
+        F.coalesce("tn", clip_non_negative("mean_tn")).alias("tn"),
+    )
+
+
+def forecast_fixed_order_arima(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    order: Sequence[int] = (1, 1, 1),
 ) -> DataFrame:
-    """The non-seasonal ARIMA orders and forecast of every target series, however short."""
-    fitted = arima_forecasts(_target_histories(spark, data_dir, origin), False, horizon)
-    return fitted.select("product_id", "n_obs", "arima_order", "tn")
+    """Fit an ARIMA of ``order`` p, d, q (at most 3, 2, 3) without a constant to every target series.
+
+    The coefficients are ``ar`` and ``ma``, and for higher orders ``ar2`` and so on. They and ``tn`` are
+    null for a series with fewer than p + d + q + 3 values.
+    """
+    check_order(order)
+    series = _target_histories(spark, data_dir, origin)
+    fitted = Experiment(spark, output).keep_fits("fixed_arima", fixed_arima_forecasts(series, order, horizon))
+    coefficients = [
+        F.get(name, lag).alias(f"{name}{lag + 1}" if lag else name)
+        for name, count in (("ar", order[0]), ("ma", order[2]))
+        for lag in range(max(count, 1))
+    ]
+    lengths = series.select("product_id", F.size("history").alias("n_obs"))
+    return lengths.join(fitted.select("product_id", *coefficients, "tn"), "product_id", "left")
 
 
 def backtest_arima(
@@ -163,20 +213,13 @@ def _ideal_panel(spark: SparkSession, data_dir: str, origin: int) -> DataFrame:
     return history.where((F.col("period") <= origin) & is_finite("tn"))
 
 
-def ideal_world_job(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    origin: int = ORIGIN,
-    horizon: int = HORIZON,
-) -> DataFrame:
-    """Try the seasonal ARIMA on prepared, regular series, and score it against their known truth."""
-    experiment = Experiment(spark, output)
-    truth = read_table(spark, data_dir, "ideal_truth")
-    with inputs.audited(experiment, _ideal_panel(spark, data_dir, origin), truth) as panel:
-        series = materialize(histories(panel))
-    run = _Run(experiment, "ideal", origin, horizon)
-    work = run.checkpoint.work_list(truth.select("product_id"), restart=True)
+def _ideal_run(run: _Run, data_dir: str, restart: bool, report: str) -> DataFrame:
+    """Fit what is pending for the products with a known truth, and score the whole forecast."""
+    experiment = run.experiment
+    truth = read_table(experiment.spark, data_dir, "ideal_truth")
+    with inputs.audited(experiment, _ideal_panel(experiment.spark, data_dir, run.origin), truth) as panel:
+        series = materialize(histories(add_noise(panel, run.sigma, run.seed)))
+    work = run.checkpoint.work_list(truth.select("product_id"), restart)
     done = _run_passes(run, series, work, ["seasonal"])
     scored = _with_n_obs(truth, series).join(done.select("product_id", "tn"), "product_id")
     real = finite_or_null("tn_real")
@@ -184,8 +227,54 @@ def ideal_world_job(
         total_error_rate(finite_or_null("tn") - real, real).alias("total_error_rate"),
         F.count_if(F.isnull("tn")).alias("unresolved"),
     ).first()
-    experiment.report("ideal_score", **score.asDict())
-    return scored.withColumn("total_error_rate", F.lit(score.total_error_rate).cast("double"))
+    experiment.report(report, **score.asDict())
+    source = F.when(F.isnull("tn"), "unresolved").when(F.col("pending"), "computed").otherwise("saved")
+    return (
+        scored.join(work.select("product_id", "pending"), "product_id")
+        .withColumns({"total_error_rate": F.lit(score.total_error_rate).cast("double"), "source": source})
+        .drop("pending")
+    )
+
+
+def ideal_world_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    sigma: float = 0.0,
+    seed: int = SEED,
+    restart: bool = False,
+) -> DataFrame:
+    """Try the seasonal ARIMA on prepared, regular series, and score it against their known truth.
+
+    A positive ``sigma`` perturbs the series first. Unless told to ``restart``, the job keeps what a
+    run with the same noise, seed and series left in ``output``.
+    """
+    marks = inputs.fingerprints(spark, data_dir, "ideal_history")
+    run = _Run(Experiment(spark, output), "ideal", origin, horizon, marks, sigma, seed)
+    return _ideal_run(run, data_dir, restart, "ideal_score").drop("source")
+
+
+def ideal_resume_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    runs: Sequence[tuple[float, int]] = IDEAL_RERUNS,
+    restart: bool = False,
+) -> DataFrame:
+    """Repeat the ideal run in one folder for each sigma and seed, fitting again only when one has changed.
+
+    ``source`` says whether a ``run`` took a forecast as saved, computed it, or left it unresolved.
+    """
+    experiment, marks = Experiment(spark, output), inputs.fingerprints(spark, data_dir, "ideal_history")
+    results = {}
+    for number, (sigma, seed) in enumerate(runs, 1):
+        run = _Run(experiment, "ideal", origin, horizon, marks, sigma, seed)
+        results[number] = _ideal_run(run, data_dir, restart, f"ideal_score_{number}")
+    return stack("run", results).select("run", "product_id", "n_obs", "source", "tn")
 
 
 def ideal_noise_sensitivity(
