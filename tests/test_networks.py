@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, error_against_last_value, target_series, through
+from tests.support import assert_same_rows, error_against_last_value, sales_of, target_series, through, write_tables
 from tonnecast.models import networks as layers
 from tonnecast.plans import networks
+from tonnecast.sources.experiment import Experiment
 
 LEVELS = [0.1, 0.5, 0.9]
 
@@ -57,3 +58,20 @@ def test_a_network_saved_by_one_experiment_serves_another(spark, awkward_data, t
     assert_same_rows(loaded.drop("model"), trained.drop("model"))
     with pytest.raises(ValueError, match="2 months"):
         networks.forecast_pretrained_network(spark, awkward_data, horizon=3, pretrained=saved)
+
+
+@pytest.mark.parametrize(
+    ("targets", "corpus_windows", "models"),
+    [([1], 4, {"as_is", "fine_tuned", "with_regressor"}), ([1, 2], 0, {"from_scratch"})],
+    ids=["another product", "all are targets"],
+)
+def test_only_a_network_with_a_corpus_counts_as_pretrained(spark, tmp_path, targets, corpus_windows, models):
+    rows = sales_of(1, range(1, 9)) + sales_of(2, range(5))
+    data = write_tables(tmp_path / "data", sell_in=rows, forecast_targets=zip(targets))
+    assert {row.model for row in networks.forecast_pretrained_network(spark, data, tmp_path).collect()} == models
+    assert Experiment(spark, tmp_path).read_report("pretraining") == {"corpus_windows": corpus_windows}
+    saved = tmp_path / "models" / "pretrained"
+    assert bool(list(saved.glob("v*"))) == bool(corpus_windows)
+    if not corpus_windows:
+        with pytest.raises(ValueError, match="no trained network"):
+            networks.forecast_pretrained_network(spark, data, pretrained=str(saved))

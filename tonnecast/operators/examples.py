@@ -15,6 +15,7 @@ from tonnecast.defaults import SEASON
 
 _LEVEL_MONTHS = 6
 _SMALLEST_UNIT = 1e-9
+EXAMPLES_PER_PARTITION = 50_000
 
 
 def deviation(offset: int) -> str:
@@ -69,9 +70,9 @@ def count_examples(series: DataFrame, step: int) -> int:
 
 
 def training_partitions(examples: int) -> int:
-    """A few partitions for little data, then one per million examples.
+    """One partition for every ``EXAMPLES_PER_PARTITION`` examples, at any size.
 
     Training samples or averages by partition, so a seeded fit is repeatable only if the layout
     depends on the data alone and not on the cluster.
     """
-    return max(min(math.ceil(examples / 50_000), 8), math.ceil(examples / 1_000_000), 1)
+    return max(math.ceil(examples / EXAMPLES_PER_PARTITION), 1)

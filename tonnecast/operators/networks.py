@@ -18,6 +18,7 @@ from tonnecast.defaults import HORIZON, QUANTILE_LEVELS, SEASON, SEED
 from tonnecast.functions.tonnes import array_mean
 from tonnecast.models import networks
 from tonnecast.operators.examples import count_examples, latest_examples, training_examples, training_partitions
+from tonnecast.operators.ranking import exact_medians
 from tonnecast.session import cached, send_code_with_tasks
 
 KINDS = tuple(networks.ENCODERS)
@@ -30,10 +31,11 @@ _MINIBATCH = 256
 
 @dataclass(frozen=True)
 class Network:
-    """One of ``KINDS`` with its weights."""
+    """One of ``KINDS`` with its weights, and the number of windows that it has learned from."""
 
     kind: str
     weights: networks.Weights
+    n_windows: int = 0
 
     @classmethod
     def untrained(cls, kind: str, horizon: int = HORIZON, seed: int = SEED) -> "Network":
@@ -41,14 +43,14 @@ class Network:
 
     @classmethod
     def from_json(cls, saved: dict) -> "Network":
-        return cls(saved["kind"], {name: np.array(values) for name, values in saved["weights"].items()})
+        return cls(**saved | {"weights": {name: np.array(values) for name, values in saved["weights"].items()}})
 
     @property
     def horizon(self) -> int:
         return len(self.weights["offsets"])
 
     def to_json(self) -> dict:
-        return {"kind": self.kind, "weights": {name: each.tolist() for name, each in self.weights.items()}}
+        return vars(self) | {"weights": {name: each.tolist() for name, each in self.weights.items()}}
 
 
 def _months(examples: DataFrame, horizon: int) -> DataFrame:
@@ -78,11 +80,11 @@ def _deviations(chunk: pa.RecordBatch) -> np.ndarray:
 
 
 def _inputs(chunk: pa.RecordBatch) -> np.ndarray:
-    """Per month of a window: its deviation, whether it had sales, its place in the year, and 1."""
+    """Per month of a window: its damped deviation, whether it had sales, its place in the year, and 1."""
     window = _deviations(chunk)[:, :WINDOW]
     anchors = chunk["anchor"].to_numpy(zero_copy_only=False).astype("datetime64[M]").astype(int)
     angle = (anchors[:, None] + np.arange(WINDOW)) * (2 * np.pi / SEASON)
-    values = 2 * np.nan_to_num(window).clip(-2, 2)
+    values = np.arcsinh(3 * np.nan_to_num(window))
     channels = [values, np.isfinite(window), np.sin(angle), np.cos(angle), np.ones_like(window)]
     return np.stack(channels, axis=-1, dtype=np.float32)
 
@@ -115,20 +117,12 @@ def _one_pass(windows: DataFrame, network: Network, rate: float) -> Network:
     return replace(network, weights=weights)
 
 
-def train(
-    windows: DataFrame, network: Network, passes: int = 4, rate: float = 0.02, plenty: int = 500_000
-) -> Network:
-    """Train a new or pretrained network on cached windows, at a rate that falls pass by pass.
-
-    A few windows are gone through in every pass. Plenty are divided among the passes, and each is
-    used once.
-    """
+def train(windows: DataFrame, network: Network, passes: int = 4, rate: float = 0.02) -> Network:
+    """Train a new or pretrained network on all cached windows in every pass, at a falling rate."""
     send_code_with_tasks()
-    parts = passes if windows.count() > plenty else 1
-    part = F.pmod(F.hash("product_id", "anchor"), F.lit(parts))
     for done in range(passes):
-        network = _one_pass(windows.where(part == done % parts), network, rate * (1 - done / passes) ** 2)
-    return network
+        network = _one_pass(windows, network, rate * (1 - done / passes) ** 2)
+    return replace(network, n_windows=network.n_windows + windows.count())
 
 
 def fit_network(series: DataFrame, kind: str, horizon: int = HORIZON, seed: int = SEED) -> Network:
@@ -167,10 +161,10 @@ def predict(windows: DataFrame, network: Network) -> DataFrame:
 
 
 def month_effects(past: DataFrame) -> DataFrame:
-    """Regress the median's misses on training windows, freak ones capped, on step and calendar month."""
+    """A median regression of the misses on training windows, on step and calendar month."""
     miss = f"months[{WINDOW - 1} + step] / unit - level - deviations[{QUANTILE_LEVELS.index(50)}]"
-    by_month = past.where(f"{miss} IS NOT NULL").groupBy("step", F.month("period").alias("month"))
-    return by_month.agg(F.expr(f"avg(greatest(least({miss}, 0.5), -0.5)) AS effect"))
+    misses = past.selectExpr("step", "month(period) AS month", f"{miss} AS miss")
+    return exact_medians(misses, "miss", ["step", "month"]).withColumnRenamed("median", "effect")
 
 
 def corrected(predicted: DataFrame, effects: DataFrame) -> DataFrame:

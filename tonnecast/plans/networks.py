@@ -1,5 +1,6 @@
 """Quantile forecasts from neural networks that all target series share."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from tonnecast.session import cached, materialize, side_by_side
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.model_store import AS_NETWORK, ModelStore
 
+log = logging.getLogger(__name__)
+
 
 def _parameters(spark: SparkSession, data_dir: str, origin: int, horizon: int, seed: int) -> dict:
     marks = inputs.fingerprints(spark, data_dir, "sell_in", "forecast_targets")
@@ -43,10 +46,12 @@ def forecast_neural_networks(
     return stack("model", dict(zip(networks.KINDS, forecasts)))
 
 
-def _pretrain(spark: SparkSession, data_dir: str, origin: int, horizon: int, seed: int) -> Network:
+def _pretrain(spark: SparkSession, data_dir: str, origin: int, horizon: int, seed: int) -> Network | None:
+    """A network trained on the products that are not targets, or None if they offer nothing to learn."""
     panel = inputs.product_panel(spark, data_dir, last=origin)
     others = panel.join(inputs.targets(spark, data_dir), "product_id", "left_anti")
-    return networks.fit_network(materialize(calendar_histories(others, [origin])), "attention", horizon, seed)
+    network = networks.fit_network(materialize(calendar_histories(others, [origin])), "attention", horizon, seed)
+    return network if network.n_windows else None
 
 
 def forecast_pretrained_network(
@@ -62,19 +67,30 @@ def forecast_pretrained_network(
 
     ``model`` is ``as_is``, ``fine_tuned`` by one gentle pass over the targets, or ``with_regressor``
     for calendar effects. ``pretrained`` names the folder of a saved network with the same horizon;
-    without it, one is first trained on the products that are not targets.
+    without it, one is first trained on the products that are not targets. The report ``pretraining``
+    gives the size of its corpus. If there is no such corpus, nothing is saved as pretrained, and the
+    only ``model`` is ``from_scratch``, trained on the targets themselves.
     """
-    store = ModelStore(spark, pretrained or Experiment(spark, output).path("models", "pretrained"), AS_NETWORK)
+    experiment = Experiment(spark, output)
+    store = ModelStore(spark, pretrained or experiment.path("models", "pretrained"), AS_NETWORK)
     if pretrained:
         network = store.load()
+        if network is None or not network.n_windows:
+            raise ValueError(f"{pretrained} holds no trained network")
     else:
         set_up = (spark, data_dir, origin, horizon, seed)
         network, _ = store.reuse_or_train(_parameters(*set_up), partial(_pretrain, *set_up))
-    if network.horizon != horizon:
+    experiment.report("pretraining", corpus_windows=network.n_windows if network else 0)
+    if network and network.horizon != horizon:
         raise ValueError(f"the network forecasts {network.horizon} months, not {horizon}")
 
     series = inputs.target_calendars(spark, data_dir, origin)
     latest = networks.latest_windows(series)
+    if network is None:
+        log.warning("no series besides the targets to pretrain on: training on the targets from scratch")
+        own = networks.fit_network(series, "attention", horizon, seed)
+        return stack("model", {"from_scratch": networks.in_tonnes(networks.predict(latest, own))})
+
     as_is = networks.predict(latest, network)
     with cached(networks.training_windows(series, horizon, seed)) as windows:
         tuned = networks.train(windows, network, passes=1, rate=0.003)
