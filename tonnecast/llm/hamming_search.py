@@ -96,7 +96,7 @@ def _verified(index: DataFrame, probes: DataFrame, segments: list[Segment], radi
     wanted = distance <= F.col("bound")
     for number, bits in enumerate(apart):
         wanted &= bits >= radius + (F.col("segment") > number).cast("int")
-    met = salted_join(index, probes, ["segment", "key"], "code").where(wanted)
+    met = salted_join(index, probes, ["segment", "key"], "code", may_broadcast=False).where(wanted)
     return met.select("query", distance.alias("distance"), F.inline("members"))
 
 
