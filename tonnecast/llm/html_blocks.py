@@ -12,6 +12,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Class names that describe an element's surroundings or topic, and not the element.
+_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements of HTML: those whose content is not shown as text, those without content, and those within a line.
@@ -23,6 +25,7 @@ _INLINE = frozenset(
 )
 _ENDED_BY_NEXT = frozenset("li dt dd tr td th option a".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TITLES = frozenset("h1 h2".split())
 _PROSE = frozenset("p pre blockquote li dt dd td th figcaption".split())
 
 # Tags, and words in classes, ids and roles, with which authors mark the parts of a page.
@@ -37,23 +40,24 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _MAIN_WORDS = frozenset("main content".split())
 _ARTICLE_WORDS = frozenset("article post entry story".split())
 
-HINTS = ("is_heading", "is_prose", "in_furniture", "mark", "mark_elsewhere", "in_densest", "under_headline")
+HINTS = ("is_heading", "is_prose", "role", "in_body", "under_headline", "after_headline", "depth_from_body")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     """``mark`` is 2 in what calls itself an article, and 1 in what calls itself the main part."""
 
     tag: str
     parent: "_Element | None" = None
+    depth: int = 0
     furniture: bool = False
     mark: int = 0
     linked: bool = False
     hidden: bool = False
     has_title: bool = False
     words: int = 0
-    child_words: int = 0
-    in_densest: bool = False
+    child_words: float = 0
+    in_body: bool = False
     under_headline: bool = False
 
     @property
@@ -63,7 +67,7 @@ class _Element:
 
 def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    naming = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
     names = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _NAME_PART.findall(naming))}
     mark = max(parent.mark, 2 if names & _ARTICLE_WORDS else 1 if names & _MAIN_WORDS else 0)
     if mark == 2:
@@ -71,9 +75,9 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     # A heading's id is usually made of its own words, and so says nothing about its role.
     telling = _ADVERT_WORDS if tag in _INLINE or tag in _HEADINGS else _FURNITURE_WORDS
     furniture = tag == "form" or tag in names & _FURNITURE_TAGS or not telling.isdisjoint(names)
-    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    hidden = parent.hidden or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     linked = parent.linked or (tag == "a" and "href" in values)
-    return _Element(tag, parent, furniture, mark, linked, hidden or parent.hidden, tag in ("h1", "main"))
+    return _Element(tag, parent, parent.depth + 1, furniture, mark, linked, hidden, has_title=tag in ("h1", "main"))
 
 
 def _events(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -153,36 +157,53 @@ def _spread_furniture(page: _Page) -> None:
         element.furniture = own or element.parent.furniture
 
 
-def _spread_containers(page: _Page) -> None:
-    """Mark what lies in the element whose own paragraphs have the most words, and beside the headline."""
-    shown = [block for block in page.blocks if not block[3].furniture]
-    for _, n_words, density, element in shown:
-        (element.parent if element.tag in _PROSE else element).child_words += round(n_words * (1 - density))
-    max(page.elements, key=lambda element: element.child_words).in_densest = True
-    if headlines := [element for _, _, density, element in shown if element.tag == "h1" and density < 1]:
-        holder = headlines[-1]
-        while holder.parent and holder.words == headlines[-1].words:
-            holder = holder.parent
-        holder.under_headline = True
+def _find_body(page: _Page) -> tuple[_Element, int]:
+    """The element whose own paragraphs weigh most, and the position of the heading that introduces it.
+
+    Paragraphs weigh less the more text precedes them, as comments follow what they discuss. Elements
+    are marked as lying in that body, and in the smallest element that holds both it and the heading.
+    """
+    shown = [(place, block) for place, block in enumerate(page.blocks) if not block[3].furniture]
+    n_before, n_all = 0, 1 + sum(n_words for _, (_, n_words, _, _) in shown)
+    first_block = {}
+    for place, (_, n_words, density, element) in shown:
+        own_words = round(n_words * (1 - density))
+        holder = element.parent if element.parent and element.words == own_words else element
+        holder.child_words += own_words * (1 - n_before / n_all)
+        first_block.setdefault(holder, place)
+        n_before += n_words
+    body = max(page.elements, key=lambda element: element.child_words)
+    start = first_block.get(body, 0)
+
+    headings = [(place, element) for place, (*_, element) in shown if start - 3 <= place <= start and element.tag in _TITLES]
+    start, headline = headings[-1] if headings else (start, body)
+    holder = body
+    while holder is not headline:
+        holder, headline = sorted((holder, headline), key=lambda element: element.depth)
+        headline = headline.parent
+    body.in_body = holder.under_headline = True
     for element in page.elements[1:]:
-        element.in_densest |= element.parent.in_densest
+        element.in_body |= element.parent.in_body
         element.under_headline |= element.parent.under_headline
+    return body, start
 
 
 def text_blocks(html: str) -> list[tuple]:
     """Per block in page order: its text, number of words and link density, and then its ``HINTS``.
 
     A block is the text between two tags that break the line. Character references are decoded, and
-    white space becomes single spaces. Scripts, styles and hidden elements give no text.
+    white space becomes single spaces. Scripts, styles and hidden elements give no text. ``role`` is 2
+    in a marked article, 1 in a marked main part, -1 outside those, -2 in furniture, and else 0.
     """
     page = _Page(html)
     _spread_furniture(page)
-    _spread_containers(page)
+    body, start = _find_body(page)
     best_mark = max((element.mark for *_, element in page.blocks if not element.furniture), default=0)
 
-    def hints(element: _Element) -> Iterator[int]:
+    def hints(place: int, element: _Element) -> Iterator[int]:
         kind = element.tag in _HEADINGS, element.tag in _PROSE
-        marks = element.furniture, element.mark, element.mark < best_mark
-        return map(int, (*kind, *marks, element.in_densest, element.under_headline))
+        role = -2 if element.furniture else -1 if element.mark < best_mark else element.mark
+        setting = element.in_body, element.under_headline, place >= start, element.depth - body.depth
+        return map(int, (*kind, role, *setting))
 
-    return [(*counts, *hints(element)) for *counts, element in page.blocks]
+    return [(*counts, *hints(place, element)) for place, (*counts, element) in enumerate(page.blocks)]

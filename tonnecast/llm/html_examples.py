@@ -4,6 +4,7 @@ The classifier sees only counts and markup, so the pages are made of filler word
 that they vary the common parts of a page in length, order and manner of marking.
 """
 
+from itertools import batched
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,46 +48,59 @@ class _Author:
 
     def main_text(self) -> str:
         paragraph = self.dice.choice(["p", "p", "p", "div"])
-        pieces = {
-            lambda: self.main_block(paragraph, 15, 150): 10,
-            lambda: self.main_block(paragraph, 1, 15): 4,
-            lambda: self.main_block("h2", 1, 8): 1,
-            lambda: self.main_block("blockquote", 5, 50): 1,
-            lambda: "<ul>" + "".join(self.main_block("li", 1, 20) for _ in range(3)) + "</ul>": 1,
-            lambda: f'<div class="ad">{self.filler(2, 40)}</div>': 1,
+        kinds = {
+            lambda: self.main_block(paragraph, 15, 150): 20,
+            lambda: self.main_block(paragraph, 1, 15): 8,
+            lambda: self.main_block("h2", 1, 8): 2,
+            lambda: self.main_block(self.dice.choice(["blockquote", "pre"]), 5, 50): 2,
+            lambda: "<ul>" + "".join(self.main_block("li", 1, 20) for _ in range(3)) + "</ul>": 2,
+            lambda: "<table><tr>" + "".join(self.main_block("td", 1, 6) for _ in range(3)) + "</tr></table>": 1,
+            lambda: f'<div class="ad">{self.filler(2, 40)}</div>': 2,
         }
-        headline = self.main_block("h1", 1, 14) if self.dice.random() < 0.8 else ""
-        opening = self.main_block(paragraph, 3, 120)
-        body = self.dice.choices(list(pieces), list(pieces.values()), k=self.dice.randint(0, 12))
-        return headline + opening + "".join(piece() for piece in body) + self.maybe(0.3, self.links(8))
+        headline = self.main_block(self.dice.choice(["h1", "h1", "h2"]), 1, 14) if self.dice.random() < 0.8 else ""
+        pieces = [self.main_block(paragraph, 3, 120)]
+        pieces += [piece() for piece in self.dice.choices(list(kinds), list(kinds.values()), k=self.dice.randint(0, 12))]
+        arrangements = {
+            "".join(pieces): 6,
+            f"<div>{''.join(pieces)}</div>": 2,
+            "".join(f"<section>{''.join(group)}</section>" for group in batched(pieces, self.dice.randint(1, 5))): 2,
+        }
+        [body] = self.dice.choices(list(arrangements), list(arrangements.values()))
+        return headline + body + self.maybe(0.3, self.links(8))
 
     def comments(self) -> str:
+        shape = self.dice.choice(["<div><div>{}</div><p>{}</p></div>", "<div><b>{}</b> {}</div>", "<p>{}</p><p>{}</p>"])
+
         def comment() -> str:
             author = self.dice.choice([self.link(2), self.filler(1, 5)])
-            return f"<div><div>{author}</div><p>{self.filler(3, 70)}</p>{self.maybe(0.5, self.link(1))}</div>"
+            return shape.format(author, self.filler(3, 70)) + self.maybe(0.3, self.link(1))
 
         heading = self.maybe(0.7, f"<h3>{self.filler(1, 3)}</h3>")
         return self.part("", "comments", heading + "".join(comment() for _ in range(self.dice.randint(1, 4))))
 
     def page(self) -> str:
-        notice = self.maybe(0.5, self.part("", "cookie", f"<p>{self.filler(8, 45)} {self.maybe(0.6, self.link(3))}</p>"))
-        header = self.maybe(0.7, self.part("header", "masthead", f"{self.link(3)}<p>{self.filler(2, 12)}</p>"))
-        menu = self.part("nav", "menu", self.links(2))
+        notice = self.part("", "cookie", f"<p>{self.filler(8, 60)} {self.maybe(0.6, self.link(3))}</p>")
+        site = self.dice.choice([self.link(3), f"<h1>{self.filler(1, 3)}</h1>"])
+        header = self.maybe(0.7, self.part("header", "masthead", f"{site}<p>{self.filler(2, 12)}</p>"))
+        menu = self.maybe(0.8, self.part("nav", "menu", self.links(2)))
         advert = self.maybe(0.5, self.part("", "advert", f"{self.filler(2, 30)} {self.maybe(0.5, self.link(4))}"))
         about = self.maybe(0.5, f"<p>{self.filler(8, 50)}</p>")
         sidebar = self.maybe(0.6, self.part("aside", "sidebar", f"<h3>{self.filler(1, 3)}</h3>{about}{self.links(10)}"))
         form = self.maybe(0.3, f"<form><p>{self.filler(4, 25)}</p><button>{self.filler(1, 2)}</button></form>")
-        footer = self.part("footer", "footer", self.maybe(0.5, self.links(2)) + self.filler(3, 35))
+        small_print = self.dice.choice(["{}", "<p>{}</p>"]).format(self.filler(3, 45))
+        footer = self.maybe(0.8, self.part("footer", "footer", self.maybe(0.5, self.links(2)) + small_print))
 
         middle = self.part("article", "story", self.main_text()) + self.maybe(0.5, self.comments())
         if self.dice.random() < 0.5:
             middle = self.part("main", "content", middle)
-        columns = self.dice.choice([sidebar + middle, middle + sidebar])
-        body = header + menu + advert + columns + form + footer
-        return f"<html><body>{self.dice.choice([notice + body, body + notice])}</body></html>"
+        grid = self.dice.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>"])
+        columns = grid.format(*self.dice.sample([sidebar, middle], 2))
+        parts = [header, menu + advert, columns, form + footer] if self.dice.random() < 0.9 else [middle]
+        parts.insert(self.dice.randint(0, len(parts)), self.maybe(0.5, notice))
+        return f"<html><body>{''.join(parts)}</body></html>"
 
 
-def example_pages(spark: SparkSession, n_pages: int = 300, first_seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 500, first_seed: int = 0) -> DataFrame:
     """``html`` and its ``main_text`` for pages that are the same on every call."""
     authors = map(_Author, range(first_seed, first_seed + n_pages))
     pages = ((author.page(), " ".join(author.article)) for author in authors)

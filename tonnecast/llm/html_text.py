@@ -39,7 +39,7 @@ def described_blocks(html: Column) -> Column:
     return let(F.arrow_udf(cut, from_arrow_type(_BLOCKS))(html), with_neighbours)
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, depth: int = 8) -> DecisionTreeClassificationModel:
+def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, depth: int = 10) -> DecisionTreeClassificationModel:
     """Train on at most ``max_pages`` rows of ``html`` and ``main_text``, picked by a hash of the page.
 
     A block counts as main text if ``main_text`` contains it. Rows without a label are ignored.
