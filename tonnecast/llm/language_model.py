@@ -8,7 +8,7 @@ times a fixed penalty for each word of context given up. For each length of n-gr
 3. the two are joined shard by shard, and the counts go back to the documents, whose scores are summed.
 
 There are as many n-grams as words, so a row for each would be mostly overhead. Documents are gathered
-into blocks instead, and a row holds a block's distinct n-grams of one shard as an array. That also sums
+into blocks instead, and a row holds a block's distinct n-grams of one shard, packed. That also sums
 every n-gram per block before the shuffle, so that the most frequent one weighs no more than any other.
 """
 
@@ -23,21 +23,17 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.llm.batches import map_texts, offsets_of, places_in, run_starts, split_words
+from tonnecast.llm.batches import map_texts, packed_runs, places_in, run_starts, split_words, unpacked
 from tonnecast.llm.columns import whole_text
 from tonnecast.operators.joins import stack
 from tonnecast.session import materialize, shuffle_partitions, with_setting
 
-# Rows hold long arrays, and a reader takes a whole row group at once.
+# Rows are large, and a reader takes a whole row group at once.
 _SMALL_ROW_GROUPS = {"compression": "zstd", "parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 _FREE_SHUFFLES_AT_ONCE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy()
-
-
 @dataclass(frozen=True)
 class _Block:
     """The words of some documents as hashes, with each one's document and position in it."""
@@ -48,8 +44,9 @@ class _Block:
 
     @staticmethod
     def read(rows: pa.RecordBatch | pa.Table, index: int) -> "_Block":
-        vocabulary, words, n_words = (rows[name][index].values.to_numpy() for name in ("vocabulary", "words", "n_words"))
-        return _Block(vocabulary.view(np.uint64)[words], *places_in(n_words))
+        row = rows.slice(index, 1)
+        words = unpacked(row["vocabulary"], "<u8")[unpacked(row["words"], "<i4")]
+        return _Block(words, *places_in(row["n_words"][0].values.to_numpy()))
 
     def ngrams(self, n: int) -> np.ndarray:
         """The hash of the n-gram that ends at each word with enough words before it."""
@@ -67,12 +64,15 @@ def _in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
         words, n_words = split_words(pc.utf8_lower(batch["text"]))
         encoded = words.dictionary_encode()
         spellings = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        vocabulary = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, spellings)), np.int64)
-        arrays = {"doc_ids": batch["doc_id"], "n_words": n_words, "vocabulary": vocabulary, "words": encoded.indices}
-        return pa.record_batch({name: pa.ListArray.from_arrays([0, len(row)], row) for name, row in arrays.items()})
+        lists = {"doc_ids": batch["doc_id"], "n_words": n_words}
+        return pa.record_batch(
+            {name: pa.ListArray.from_arrays([0, len(batch)], values) for name, values in lists.items()}
+            | {"vocabulary": [b"".join(map(xxhash.xxh3_64_digest, spellings))]}
+            | {"words": packed_runs(encoded.indices.to_numpy(), [len(words)])}
+        )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    schema = "doc_ids array<long>, n_words array<long>, vocabulary array<long>, words array<int>"
+    schema = "doc_ids array<long>, n_words array<long>, vocabulary binary, words binary"
     numbered = map_texts(texts, gather, schema).withColumn("block", F.monotonically_increasing_id())
     blocks = materialize(numbered, _SMALL_ROW_GROUPS)
     return blocks, blocks.select(F.explode("n_words").alias("n")).agg(F.sum("n")).first()[0] or 0
@@ -87,11 +87,11 @@ def _exploded_ngrams(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
                 ngrams, counts = np.unique(_Block.read(batch, index).ngrams(n), return_counts=True)
                 shards = ((ngrams >> 33) + 2**30) * n_shards >> 31
                 starts = run_starts(shards)
-                rows = [pa.ListArray.from_arrays(np.append(starts, len(ngrams)), part) for part in (ngrams, counts)]
+                rows = [packed_runs(part, np.diff(starts, append=len(ngrams))) for part in (ngrams, counts)]
                 keys = [shards[starts], np.full(len(starts), block)]
                 yield pa.record_batch([*keys, *rows], ["shard", "block", "ngrams", "counts"])
 
-    exploded = blocks.drop("doc_ids").mapInArrow(explode, "shard long, block long, ngrams array<long>, counts array<long>")
+    exploded = blocks.drop("doc_ids").mapInArrow(explode, "shard long, block long, ngrams binary, counts binary")
     return exploded.repartition(shuffle_partitions(blocks.sparkSession), "shard")
 
 
@@ -99,28 +99,28 @@ def _count_table(exploded: DataFrame, least: int) -> DataFrame:
     """Per shard, its n-grams that occur at least ``least`` times, in order, with their counts."""
 
     def total(rows: pa.Table) -> pa.Table:
-        ngrams = _flat(rows["ngrams"])
+        ngrams = unpacked(rows["ngrams"])
         order = np.argsort(ngrams)
         starts = run_starts(ngrams[order])
-        counts = np.add.reduceat(_flat(rows["counts"])[order], starts)
+        counts = np.add.reduceat(unpacked(rows["counts"])[order], starts)
         kept = counts >= least
-        arrays = [pa.ListArray.from_arrays([0, kept.sum()], part[kept]) for part in (ngrams[order[starts]], counts)]
+        arrays = [packed_runs(part[kept], [kept.sum()]) for part in (ngrams[order[starts]], counts)]
         return pa.table([rows["shard"][:1], *arrays], ["shard", "ngrams", "counts"])
 
-    return exploded.groupBy("shard").applyInArrow(total, "shard long, ngrams array<long>, counts array<long>")
+    return exploded.groupBy("shard").applyInArrow(total, "shard long, ngrams binary, counts binary")
 
 
 def _joined_counts(exploded: DataFrame, counts: DataFrame) -> DataFrame:
     """A left join on the n-gram: the rows of ``exploded``, with counts from the count table or else 0."""
 
     def join(asked: pa.Table, table: pa.Table) -> pa.Table:
-        found = pc.index_in(pa.array(_flat(asked["ngrams"])), pa.array(_flat(table["ngrams"])))
-        answers = pa.array(_flat(table["counts"])).take(found).fill_null(0)
-        rows = pa.ListArray.from_arrays(offsets_of(pc.list_value_length(asked["ngrams"]).to_numpy()), answers)
+        found = pc.index_in(pa.array(unpacked(asked["ngrams"])), pa.array(unpacked(table["ngrams"])))
+        answers = pa.array(unpacked(table["counts"])).take(found).fill_null(0).to_numpy()
+        rows = packed_runs(answers, pc.binary_length(asked["ngrams"]).to_numpy() // answers.itemsize)
         return pa.table({"shard": asked["shard"], "block": asked["block"], "counts": rows})
 
     by_shard = exploded.groupBy("shard").cogroup(counts.groupBy("shard"))
-    return by_shard.applyInArrow(join, "shard long, block long, counts array<long>")
+    return by_shard.applyInArrow(join, "shard long, block long, counts binary")
 
 
 def _counts_by_word(block: _Block, n: int, joined: np.ndarray, leave_out: bool) -> np.ndarray:
@@ -147,7 +147,7 @@ def _document_scores(
     scores = backoff / (contexts + 1)
     longest = np.zeros(len(scores))
     for n in range(1, order + 1):
-        counts = _counts_by_word(block, n, _flat(joined["counts"].filter(pc.equal(joined["n"], n))), leave_out)
+        counts = _counts_by_word(block, n, unpacked(joined["counts"].filter(pc.equal(joined["n"], n))), leave_out)
         if n > 1:
             scores[block.position >= n - 1] *= backoff
         seen = (counts > 0) & (contexts > 0)
