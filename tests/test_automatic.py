@@ -8,17 +8,20 @@ import pytest
 
 from tests import awkward
 from tests.support import (
+    add_rows,
     assert_same_rows,
     error_against_last_value,
     sale,
+    sales_of,
     target_series,
     through,
     write_tables,
 )
 from tonnecast.functions.periods import first_day, shift_month
-from tonnecast.operators import examples, trees
+from tonnecast.operators import examples, per_series, trees
 from tonnecast.operators.automatic import CANDIDATES, AutoSettings, candidate_forecasts
-from tonnecast.plans import automatic, baselines, inputs
+from tonnecast.operators.ensemble import Blend
+from tonnecast.plans import automatic, baselines, cycle, inputs
 from tonnecast.sources.experiment import Experiment
 
 COMING = [date(2020, 1, 1), date(2020, 2, 1)]
@@ -93,12 +96,103 @@ def test_no_candidate_sees_beyond_its_cutoff(spark, awkward_data, tmp_path):
     assert_same_rows(validation_forecasts(altered, tmp_path / "b"), original)
 
 
-@pytest.mark.parametrize(("refit", "expected"), [(False, [201908, 201912]), (True, [201908, 201910, 201912])])
-def test_shared_models_are_refitted_for_every_window_only_on_request(spark, awkward_data, refit, expected):
-    settings, learned_at = AutoSettings(candidates=["recursive_trees"], refit_every_window=refit), []
+def test_shared_models_are_fitted_at_every_cutoff(spark, awkward_data):
+    settings, learned_at = AutoSettings(candidates=["recursive_trees"]), []
     panel = inputs.target_panel(spark, awkward_data)
     candidate_forecasts(panel, settings, keep=lambda name, cutoff, train: learned_at.append(cutoff))
-    assert sorted(learned_at) == expected
+    assert sorted(learned_at) == [201908, 201910, 201912]
+
+
+def test_trees_learn_a_tenfold_february_and_have_the_size_asked_for(spark, tmp_path):
+    shape = np.tile([10, 100, *[10] * 10], 3)
+    noise = np.random.default_rng(0).uniform(0.95, 1.05, (200, 36))
+    rows = [row for product in range(200) for row in sales_of(product, shape * noise[product])]
+    data = write_tables(tmp_path / "data", sell_in=rows, forecast_targets=zip(range(200)))
+    for job in (automatic.forecast_direct_trees, automatic.forecast_recursive_trees):
+        forecast = job(spark, data, tmp_path).collect()
+        assert [row.tn for row in forecast] == pytest.approx([shape[row.period.month - 1] for row in forecast], rel=0.1)
+    automatic.forecast_direct_trees(spark, data, tmp_path, trees=6, depth=3)
+    saved = automatic.shared_model_store(Experiment(spark, tmp_path), "trees_step_2").load()
+    assert (saved.getNumTrees, saved.getMaxDepth()) == (6, 3)
+
+
+def test_a_failed_fit_gets_the_seasonal_naive_forecast_and_is_reported(spark, tmp_path, monkeypatch):
+    def refuse(batch, horizon):
+        raise ArithmeticError("no fit")
+
+    monkeypatch.setattr(per_series, "auto_smoothing", refuse)
+    monkeypatch.setattr(per_series, "dynamic_theta", lambda batch, horizon: {"forecast": batch[:horizon].T * np.inf})
+    rows = sales_of(1, range(1, 15)) + sales_of(2, [5, 7, None])
+    data, experiment = write_tables(tmp_path / "data", sell_in=rows, forecast_targets=[(1,), (2,)]), Experiment(spark, tmp_path)
+    expected = [(1, COMING[0], 3.0), (1, COMING[1], 4.0), (2, COMING[0], 7.0), (2, COMING[1], 7.0)]
+    reasons = {"smoothing": "ArithmeticError: no fit", "theta": per_series.NOT_FINITE}
+    for job, name in zip((automatic.forecast_exponential_smoothing, automatic.forecast_theta), reasons):
+        assert_same_rows([row[:3] for row in job(spark, data, tmp_path).collect()], expected)
+        assert experiment.read_report(f"{name}_failures") == {"failed": 2, "commonest": [{"error": reasons[name], "count": 2}]}
+
+    board = automatic.auto_leaderboard(spark, data, tmp_path, windows=1, metric="mape", candidates=list(reasons))
+    assert {row.model: row.n_cases for row in board.collect()} == dict.fromkeys(["seasonal_naive", *reasons, "ensemble"], 3)
+    commonest = [{"model": name, "error": error, "count": 4} for name, error in reasons.items()]
+    assert experiment.read_report("auto_mape_fallbacks") == {"failed": 8, "commonest": commonest}
+
+
+def test_each_metric_scores_and_weighs_the_same_validation_cases(spark, awkward_data, tmp_path):
+    rows = automatic.metric_choice_job(spark, awkward_data, tmp_path, candidates=["smoothing", "theta"]).collect()
+    experiment, series = Experiment(spark, tmp_path), target_series(awkward_data)
+    stored, models = experiment.table("auto_candidates").read().collect(), ["seasonal_naive", "smoothing", "theta"]
+
+    def divisor(case, metric: str) -> float:
+        changes = np.abs(np.diff(through(series[case.product_id], case.cutoff.year * 100 + case.cutoff.month)))
+        return {"rmse": 1, "mape": case.actual, "mase": changes.mean() if len(changes) else 0}[metric]
+
+    assert len(rows) == 12
+    for metric, power in (("rmse", 2), ("mape", 1), ("mase", 1)):
+        own = {row.model: row for row in rows if row.metric == metric}
+        weights = {model: np.eye(3)[index] for index, model in enumerate(models)}
+        weights["ensemble"] = np.array([own[model].weight for model in models])
+        assert weights["ensemble"].min() >= 0 and weights["ensemble"].sum() == pytest.approx(1)
+        cases = [case for case in stored if case.actual is not None and divisor(case, metric) >= 1e-6]
+        february = [case for case in stored if case.period == COMING[1]]
+        sold = np.array([series[case.product_id].get(202002, 0) for case in february])
+        for model, mix in weights.items():
+            past, coming = (np.array([[case[name] for name in models] for case in part]) @ mix for part in (cases, february))
+            errors = [abs(tn - case.actual) / divisor(case, metric) for tn, case in zip(past, cases)]
+            assert own[model].score == pytest.approx(np.mean(np.power(errors, power)) ** (1 / power))
+            assert own[model].total_error_rate == pytest.approx(np.abs(coming - sold).sum() / sold.sum())
+            assert own["ensemble"].score <= own[model].score
+        written = experiment.read_forecast(f"auto_{metric}")
+        assert_same_rows(written, [(case.product_id, float(tn)) for case, tn in zip(february, coming)])
+
+    with pytest.raises(ValueError, match="unknown"):
+        automatic.metric_choice_job(spark, awkward_data, tmp_path / "refused", metrics=["rmse", "luck"])
+    assert not (tmp_path / "refused").exists()
+
+
+def test_the_monthly_cycle_trains_once_and_never_revises_a_forecast(spark, tmp_path, monkeypatch):
+    tables = awkward.tables()
+    tables |= {"sell_in": [*tables["sell_in"], sale(201911, 555, 3.0)], "forecast_targets": [*tables["forecast_targets"], (555,)]}
+    data = write_tables(tmp_path / "data", **tables)
+    history = cycle.monthly_forecast_cycle_job(spark, data, tmp_path).collect()
+    expected = [
+        (first_day(origin), product, step, first_day(month), months.get(month) if month <= 201912 else None)
+        for product, months in target_series(data).items()
+        for origin in (201910, 201911, 201912)
+        for step, month in ((1, shift_month(origin, 1)), (2, shift_month(origin, 2)))
+        if through(months, origin)
+    ]
+    assert_same_rows([(*row[:4], row.actual) for row in history], expected)
+    assert all(math.isfinite(row.tn) for row in history)
+
+    trained = Experiment(spark, tmp_path / "cycle_model")
+    blend = Blend(**automatic.blend_store(trained, "rmse").load())
+    first = trained.table("auto_rmse_candidates").read().where("cutoff = '2019-10-01'")
+    october = [(row.product_id, row.step, row.tn) for row in history if row.origin.month == 10]
+    assert_same_rows(first.select("product_id", "step", blend.applied_to()), october)
+
+    monkeypatch.setattr(trees, "fit_trees", lambda *_: pytest.fail("trained again"))
+    add_rows(data, "sell_in", [sale(201901, 555, 0.0), sale(201901, 100, 9999.0)])
+    again = cycle.close_month(spark, data, tmp_path, 201912)
+    assert_same_rows(again, history, tolerance=0)
 
 
 @pytest.mark.usefixtures("as_if_large")

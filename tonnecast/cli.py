@@ -10,6 +10,7 @@ from tonnecast.plans import (
     arima,
     automatic,
     baselines,
+    cycle,
     experiments,
     exploration,
     features,
@@ -35,6 +36,7 @@ _MODULES = (
     regression,
     arima,
     automatic,
+    cycle,
     networks,
     experiments,
     submissions,
@@ -50,6 +52,7 @@ _OPTION_KINDS = {
     str: {},
     str | None: {},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
     Sequence[int] | None: {"nargs": "+", "type": int},
 }
 

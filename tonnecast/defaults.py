@@ -22,3 +22,7 @@ IDEAL_NOISE_SIGMA = 0.2
 VALIDATION_WINDOWS = 2
 TIME_LIMIT_SECONDS = 3600
 QUANTILE_LEVELS = (10, 20, 30, 40, 50, 60, 70, 80, 90)
+
+# The size of a boosted model, chosen by its error on the validation windows.
+TREES = 20
+TREE_DEPTH = 5

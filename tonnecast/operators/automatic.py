@@ -5,20 +5,19 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import HORIZON, ORIGIN, QUANTILE_LEVELS, SEED, TIME_LIMIT_SECONDS, VALIDATION_WINDOWS
 from tonnecast.functions.periods import first_day, validation_cutoffs
-from tonnecast.functions.tonnes import finite_or_null
+from tonnecast.functions.tonnes import array_mean, finite_or_null
 from tonnecast.operators import networks, quantiles, trees
 from tonnecast.operators.ensemble import METRICS, Blend, best_blend, same_names
 from tonnecast.operators.naive import naive_forecasts
 from tonnecast.operators.panel import at_cutoffs, calendar_histories
-from tonnecast.operators.per_series import smoothing_forecasts, theta_forecasts
+from tonnecast.operators.per_series import NOT_FINITE, smoothing_forecasts, theta_forecasts
 from tonnecast.operators.ranking import exact_medians
 from tonnecast.operators.scoring import rmse
 from tonnecast.session import materialize, side_by_side, small_table
@@ -55,8 +54,6 @@ class AutoSettings:
     time_limit: float = TIME_LIMIT_SECONDS
     seed: int = SEED
     tree_settings: trees.TreeSettings = trees.TreeSettings()
-    # Models that all series share are costly, so by default the first window's serve the later ones.
-    refit_every_window: bool = False
 
     def __post_init__(self):
         if self.metric not in METRICS:
@@ -82,27 +79,20 @@ class Candidates:
             return smoothing_forecasts(self._series, self._settings.horizon)
         if name == "theta":
             return theta_forecasts(self._series, self._settings.horizon)
-        fits = [partial(self._shared_forecasts, name, cutoffs) for cutoffs in self._cutoffs_by_fit()]
-        return reduce(DataFrame.unionByName, side_by_side(self._series.sparkSession, fits))
-
-    def _cutoffs_by_fit(self) -> list[list[int]]:
-        """The cut-offs that one fit of a shared model serves. It learns only through the earliest."""
-        if self._settings.refit_every_window:
-            return [[cutoff] for cutoff in self._cutoffs]
-        groups = groupby(sorted(self._cutoffs), key=lambda cutoff: cutoff == self._settings.origin)
-        return [list(cutoffs) for _, cutoffs in groups]
-
-    def _shared_forecasts(self, name: str, cutoffs: Sequence[int]) -> DataFrame:
-        earliest, horizon = cutoffs[0], self._settings.horizon
-        series = self._series.where(F.col("cutoff").isin([first_day(cutoff) for cutoff in cutoffs]))
-        known = self._series.where(F.col("cutoff") == first_day(earliest))
+        fits = [partial(self._shared_forecasts, name, cutoff) for cutoff in self._cutoffs]
+        forecasts = reduce(DataFrame.unionByName, side_by_side(self._series.sparkSession, fits))
+        return forecasts.withColumn("error", F.lit(None).cast("string"))
+
+    def _shared_forecasts(self, name: str, cutoff: int) -> DataFrame:
+        """A shared model is fitted anew at every cut-off, on the months through it."""
+        horizon, series = self._settings.horizon, self._series.where(F.col("cutoff") == first_day(cutoff))
         if name == "direct_trees":
-            fits = [partial(self._trees, known, earliest, step) for step in range(1, horizon + 1)]
+            fits = [partial(self._trees, series, cutoff, step) for step in range(1, horizon + 1)]
             return trees.direct_forecasts(series, side_by_side(series.sparkSession, fits))
         if name == "recursive_trees":
-            return trees.recursive_forecasts(series, self._trees(known, earliest, 1), horizon)
-        train = partial(networks.fit_network, known, name, horizon, self._settings.seed)
-        return networks.mean_forecasts(series, self._keep(name, earliest, train))
+            return trees.recursive_forecasts(series, self._trees(series, cutoff, 1), horizon)
+        train = partial(networks.fit_network, series, name, horizon, self._settings.seed)
+        return networks.mean_forecasts(series, self._keep(name, cutoff, train))
 
     def _trees(self, series: DataFrame, cutoff: int, step: int) -> trees.Trees:
         """Both tree candidates use the first step's model, which is fitted only once."""
@@ -152,20 +142,29 @@ class Ensemble:
         )
 
 
+def _usual_change() -> Column:
+    """The mean absolute difference between a history's successive values; null for a single one."""
+    values = F.array_compact("history")
+    earlier, later = (F.slice(values, start, F.size(values) - 1) for start in (1, 2))
+    return array_mean(F.zip_with(earlier, later, lambda before, after: F.abs(after - before)))
+
+
 def candidate_forecasts(
     panel: DataFrame, settings: AutoSettings, from_origin: bool = True, keep: ModelKeeper = train_anew
 ) -> DataFrame:
     """Let each candidate forecast a stored panel from every validation cut-off, and from the origin.
 
-    A row per product, ``cutoff`` and ``step`` has the ``period``, the series' ``scale``, the
-    ``actual`` where it is known, and a column for each candidate that started in time.
+    A row per product, ``cutoff`` and ``step`` has the ``period``, the series' ``scale`` and
+    ``usual_change``, the ``actual`` where it is known, and a column for each candidate that started in
+    time. Where a candidate fails it takes the seasonal naive value, and ``fallbacks`` says why.
     """
     deadline = time.monotonic() + settings.time_limit
     cutoffs = validation_cutoffs(settings.origin, settings.horizon, settings.windows)
     if from_origin:
         cutoffs.append(settings.origin)
     panel = panel.where(F.col("period") <= first_day(settings.origin))
-    candidates = Candidates(materialize(calendar_histories(panel, cutoffs)), cutoffs, settings, keep)
+    series = materialize(calendar_histories(panel, cutoffs))
+    candidates = Candidates(series, cutoffs, settings, keep)
 
     table = naive_forecasts(at_cutoffs(panel, cutoffs), range(1, settings.horizon + 1)).selectExpr(
         "product_id",
@@ -181,16 +180,26 @@ def candidate_forecasts(
     def run(family: Sequence[str]) -> None:
         for name in family:
             if time.monotonic() < deadline:
-                fitted[name] = materialize(candidates.forecasts(name).select(*keys, "forecast"))
+                outcome = F.struct("forecast", "error").alias(name)
+                fitted[name] = materialize(candidates.forecasts(name).select(*keys, outcome))
             else:
                 log.warning("out of time: leaving out the candidate %s", name)
 
     chosen = [[name for name in family if name in settings.candidates] for family in _FAMILIES]
     side_by_side(panel.sparkSession, [partial(run, family) for family in chosen])
-    for name in sorted(fitted, key=KNOWN_CANDIDATES.index):
-        value = F.coalesce(finite_or_null(F.get("forecast", F.col("step") - 1)), FALLBACK)
-        table = table.join(fitted[name], keys, "left").withColumn(name, value).drop("forecast")
-    return table
+    names = sorted(fitted, key=KNOWN_CANDIDATES.index)
+    parts = [series.select(*keys, _usual_change().alias("usual_change")), *fitted.values()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    outcomes = stacked.groupBy(*keys).agg(*(F.any_value(name, True).alias(name) for name in ["usual_change", *names]))
+
+    values, failures = {}, []
+    for name in names:
+        own = finite_or_null(F.get(f"{name}.forecast", F.col("step") - 1))
+        error = F.coalesce(f"{name}.error", F.when(own.isNull(), NOT_FINITE))
+        values[name] = F.coalesce(own, FALLBACK)
+        failures.append(F.when(error.isNotNull(), F.struct(F.lit(name).alias("model"), error.alias("error"))))
+    fallbacks = F.array_compact(F.array(*failures).cast("array<struct<model: string, error: string>>"))
+    return table.join(outcomes, keys, "left").withColumns(values | {"fallbacks": fallbacks})
 
 
 def blended(forecasts: DataFrame, metric: str) -> Ensemble:

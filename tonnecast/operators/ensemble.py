@@ -4,6 +4,7 @@
 averages, and the weights follow from those.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -14,10 +15,15 @@ from pyspark.sql import functions as F
 
 from tonnecast.operators.scoring import mae, rmse, total_error_rate
 
+log = logging.getLogger(__name__)
+
 # The search for the lowest absolute error ends once it is provably this close to the optimum.
 _MAE_GAP = 1e-3
 _MOST_PASSES = 100
 
+# A scale-free metric skips the cases whose divisor is missing or below this.
+_SMALLEST_DIVISOR = 1e-6
+
 
 @dataclass(frozen=True)
 class Blend:
@@ -111,25 +117,36 @@ def _least_absolute_error(errors: DataFrame):
     for attempt in range(1, _MOST_PASSES):
         promising = _lowest_point(planes)
         reached = (planes * probes).sum(axis=1)
-        if reached.min() - (planes @ promising).max() <= _MAE_GAP * reached.min() + 1e-12 * reached.max():
+        gap = reached.min() - (planes @ promising).max()
+        if gap <= _MAE_GAP * reached.min() + 1e-12 * reached.max():
             break
         further = around(promising, 0.3**attempt)
         probes, planes = np.vstack([probes, further]), np.vstack([planes, _tangents(errors, further)])
+    else:
+        log.warning("after %d passes, better weights may still lower the error by up to %g", _MOST_PASSES, gap)
     reached = (planes * probes).sum(axis=1).clip(0)
     return probes[reached.argmin()], reached[: len(corners)], reached.min()
 
 
-_SEARCHES = {"rmse": _least_squared_error, "mae": _least_absolute_error}
+# Each metric's search, and what it divides a case's error by.
+_SEARCHES = {
+    "rmse": (_least_squared_error, "1"),
+    "mae": (_least_absolute_error, "1"),
+    "mape": (_least_absolute_error, "actual"),
+    "mase": (_least_absolute_error, "usual_change"),
+}
 METRICS = tuple(_SEARCHES)
 
 
 def best_blend(cases: DataFrame, columns: Mapping[str, str], metric: str = "rmse") -> Blend:
     """Minimize ``metric`` over stored cases. ``columns`` maps each model to its forecast column.
 
-    Without cases the weights are equal.
+    For ``mase`` the cases need their series' mean absolute change as ``usual_change``. Without cases
+    the weights are equal.
     """
-    errors = [f"{column} - actual AS error_{index}" for index, column in enumerate(columns.values())]
-    found = _SEARCHES[metric](cases.selectExpr(*errors))
+    search, divisor = _SEARCHES[metric]
+    errors = [f"({column} - actual) / {divisor} AS error_{index}" for index, column in enumerate(columns.values())]
+    found = search(cases.where(F.expr(divisor) >= _SMALLEST_DIVISOR).selectExpr(*errors))
     if found is None:
         return Blend(dict.fromkeys(columns, 1 / len(columns)))
     weights, model_errors, error = found

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import HORIZON, LAGS, SEASON
+from tonnecast.functions.periods import first_day, months_apart
 from tonnecast.functions.tonnes import array_mean
 from tonnecast.models.student import critical_t, two_sided_p
 from tonnecast.operators.lags import LABEL, lag_names
@@ -77,6 +78,25 @@ def regression_rows(panel: DataFrame, cutoffs: Sequence[int], horizon: int = HOR
     return materialize(flattened.where("trains OR latest"))
 
 
+def calendar_rows(panel: DataFrame, keys: Sequence[str], origin: int, horizon: int = HORIZON) -> DataFrame:
+    """Lag rows by the calendar, where an absent month is 0: one at ``origin``, and one a year earlier.
+
+    A series has a row only if it has a value among that row's lags. The earlier rows are marked
+    ``trains``, and have the value ``horizon`` months on as their label.
+    """
+    if not 1 <= horizon <= SEASON:
+        raise ValueError(f"the horizon must lie between 1 and {SEASON} months, got {horizon}")
+    age = months_apart(F.lit(first_day(origin)), "period")
+    series = panel.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(age, "tn"))).alias("by_age"))
+    anchored = series.withColumn("anchor", F.explode(F.lit([0, SEASON])))
+    return anchored.where(f"exists(map_keys(by_age), age -> age >= anchor AND age < anchor + {LAGS})").selectExpr(
+        *keys,
+        "anchor > 0 AS trains",
+        f"coalesce(by_age[anchor - {horizon}], 0) AS {LABEL}",
+        *[f"coalesce(by_age[anchor + {lag}], 0) AS {name}" for lag, name in enumerate(FEATURES)],
+    )
+
+
 def _solve(triangle: np.ndarray, n_train: int) -> LinearFit:
     """Read the model off the triangular factor of the columns (constant, features, label)."""
     if n_train <= len(TERMS):

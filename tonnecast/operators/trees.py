@@ -1,7 +1,8 @@
 """Gradient-boosted trees that all series share, trained with MLlib.
 
-Every month of every series is a training example. The trees learn only a correction to a series'
-recent level, which a handful of them can do; MLlib spends a Spark job on each level of each tree.
+Every month of every series is a training example. The trees learn a correction to a series' recent
+level, on the scale of its inverse hyperbolic sine. That keeps one freak month from outweighing
+thousands, and is undone exactly in the forecast, so a regular peak of any height can be learned.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.defaults import SEASON, SEED
+from tonnecast.defaults import SEASON, SEED, TREE_DEPTH, TREES
 from tonnecast.operators.examples import (
     count_examples,
     deviation,
@@ -26,9 +27,6 @@ from tonnecast.session import cached, materialize
 # MLlib takes no nulls. This lies below any ordinary scaled value, so one split sets it apart.
 _ABSENT = -9.0
 
-# Corrections are learned within this many sizes, or one freak month would outweigh thousands.
-_LARGEST_CORRECTION = 1.0
-
 # None stands for a model that had no examples to learn from, and corrects nothing.
 Trees = GBTRegressionModel | None
 
@@ -37,10 +35,10 @@ Trees = GBTRegressionModel | None
 class TreeSettings:
     """The size of a boosted model."""
 
-    trees: int = 8
-    depth: int = 4
+    trees: int = TREES
+    depth: int = TREE_DEPTH
     learning_rate: float = 0.3
-    smallest_leaf: int = 30
+    smallest_leaf: int = 5
 
 
 def _features(step: int) -> Column:
@@ -76,7 +74,7 @@ def fit_trees(
         return None
     keys = series.drop("history").columns
     laid_out = series.repartition(training_partitions(count), *keys).sortWithinPartitions(*keys)
-    label = F.expr(f"greatest(least({deviation(step)}, {_LARGEST_CORRECTION}), -{_LARGEST_CORRECTION})")
+    label = F.asinh(F.expr(deviation(step)))
     regressor = GBTRegressor(
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -92,7 +90,7 @@ def _with_next_step(examples: DataFrame, model: Trees, step: int) -> DataFrame:
     """Append the model's prediction, in tonnes, to each example's ``forecast``."""
     described = examples.select("*", _features(step))
     predicted = model.transform(described) if model else described.withColumn("prediction", F.lit(0))
-    forecast = F.expr("array_append(forecast, (level + prediction) * unit)")
+    forecast = F.expr("array_append(forecast, (level + sinh(prediction)) * unit)")
     return predicted.withColumn("forecast", forecast).drop("features", "prediction")
 
 

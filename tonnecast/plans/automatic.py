@@ -1,7 +1,8 @@
 """The automatic forecast: five kinds of model, validated and blended, and each of them by itself."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +14,38 @@ from tonnecast.defaults import (
     QUANTILE_LEVELS,
     SEED,
     TIME_LIMIT_SECONDS,
+    TREE_DEPTH,
+    TREES,
     VALIDATION_WINDOWS,
 )
-from tonnecast.functions.periods import month_start
+from tonnecast.functions.periods import month_start, shift_month
 from tonnecast.operators import automatic, networks
 from tonnecast.operators.automatic import CANDIDATES, AutoSettings, Candidates, Ensemble, ModelKeeper
 from tonnecast.operators.panel import add_noise
 from tonnecast.operators.per_series import by_step, smoothing_forecasts, theta_forecasts
+from tonnecast.operators.scoring import total_error_rate
+from tonnecast.operators.trees import TreeSettings
 from tonnecast.plans import inputs
-from tonnecast.session import materialize
+from tonnecast.session import materialize, side_by_side, small_table
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.model_store import AS_NETWORK, AS_TREES, ModelStore
 
 
+def shared_model_store(experiment: Experiment, name: str, sigma: float = 0.0) -> ModelStore:
+    """Where an experiment keeps one of its networks or boosted models."""
+    folder = experiment.path("models", inputs.variant_name(name, sigma))
+    return ModelStore(experiment.spark, folder, AS_NETWORK if name in networks.KINDS else AS_TREES)
+
+
+def blend_store(experiment: Experiment, metric: str, sigma: float = 0.0) -> ModelStore:
+    """Where an experiment keeps the weights chosen by ``metric``, with the settings that gave them."""
+    return ModelStore(experiment.spark, experiment.path("models", _run_name(metric, sigma)))
+
+
+def _run_name(metric: str, sigma: float = 0.0) -> str:
+    return inputs.variant_name(f"auto_{metric}", sigma)
+
+
 def _model_keeper(
     experiment: Experiment, data_dir: str, settings: AutoSettings, sigma: float = 0.0
 ) -> ModelKeeper:
@@ -40,31 +60,34 @@ def _model_keeper(
     def keep(name: str, cutoff: int, train):
         if cutoff != settings.origin:
             return train()
-        if name in networks.KINDS:
-            model_format, own = AS_NETWORK, {"horizon": settings.horizon}
-        else:
-            model_format, own = AS_TREES, asdict(settings.tree_settings)
-        folder = experiment.path("models", inputs.variant_name(name, sigma))
-        model, _ = ModelStore(experiment.spark, folder, model_format).reuse_or_train(common | own, train)
+        own = {"horizon": settings.horizon} if name in networks.KINDS else asdict(settings.tree_settings)
+        model, _ = shared_model_store(experiment, name, sigma).reuse_or_train(common | own, train)
         return model
 
     return keep
 
 
 def forecast_exponential_smoothing(
-    spark: SparkSession, data_dir: str, origin: int = ORIGIN, horizon: int = HORIZON
+    spark: SparkSession, data_dir: str, output: str | None = None, origin: int = ORIGIN, horizon: int = HORIZON
 ) -> DataFrame:
-    """The coming months by the exponential smoothing model that suits each target best."""
+    """The coming months by the exponential smoothing model that suits each target best.
+
+    A series that cannot be fitted gets the seasonal naive forecast; ``smoothing_fits`` says why.
+    """
     fitted = smoothing_forecasts(inputs.target_calendars(spark, data_dir, origin), horizon)
-    return by_step(fitted).select("product_id", "period", "tn", "trend", "season")
+    stored = Experiment(spark, output).keep_fits("smoothing", fitted)
+    return by_step(stored).select("product_id", "period", "tn", "trend", "season")
 
 
 def forecast_theta(
-    spark: SparkSession, data_dir: str, origin: int = ORIGIN, horizon: int = HORIZON
+    spark: SparkSession, data_dir: str, output: str | None = None, origin: int = ORIGIN, horizon: int = HORIZON
 ) -> DataFrame:
-    """The coming months by the dynamic optimized theta method, fitted to each target."""
+    """The coming months by the dynamic optimized theta method, fitted to each target.
+
+    A series that cannot be fitted gets the seasonal naive forecast; ``theta_fits`` says why.
+    """
     fitted = theta_forecasts(inputs.target_calendars(spark, data_dir, origin), horizon)
-    return by_step(fitted).select("product_id", "period", "tn")
+    return by_step(Experiment(spark, output).keep_fits("theta", fitted)).select("product_id", "period", "tn")
 
 
 def _alone(name: str, experiment: Experiment, data_dir: str, settings: AutoSettings) -> DataFrame:
@@ -80,9 +103,11 @@ def forecast_direct_trees(
     origin: int = ORIGIN,
     horizon: int = HORIZON,
     seed: int = SEED,
+    trees: int = TREES,
+    depth: int = TREE_DEPTH,
 ) -> DataFrame:
     """Each coming month by boosted trees of its own, shared by all targets and saved."""
-    settings = AutoSettings(origin, horizon, seed=seed)
+    settings = AutoSettings(origin, horizon, seed=seed, tree_settings=TreeSettings(trees, depth))
     return _alone("direct_trees", Experiment(spark, output), data_dir, settings)
 
 
@@ -93,36 +118,48 @@ def forecast_recursive_trees(
     origin: int = ORIGIN,
     horizon: int = HORIZON,
     seed: int = SEED,
+    trees: int = TREES,
+    depth: int = TREE_DEPTH,
 ) -> DataFrame:
     """The coming months by one saved next-month model that is fed its own predictions."""
-    settings = AutoSettings(origin, horizon, seed=seed)
+    settings = AutoSettings(origin, horizon, seed=seed, tree_settings=TreeSettings(trees, depth))
     return _alone("recursive_trees", Experiment(spark, output), data_dir, settings)
 
 
-def _run_name(settings: AutoSettings, sigma: float = 0.0) -> str:
-    return inputs.variant_name(f"auto_{settings.metric}", sigma)
-
-
-def _ensemble(
-    experiment: Experiment,
-    data_dir: str,
-    settings: AutoSettings,
-    sigma: float = 0.0,
-    from_origin: bool = True,
-) -> Ensemble:
-    """Validate and blend, storing all candidates' forecasts, scores, weights and the parameters."""
-    name = _run_name(settings, sigma)
+def _stored_candidates(
+    experiment: Experiment, name: str, data_dir: str, settings: AutoSettings, sigma: float, from_origin: bool
+) -> DataFrame:
+    """Fit all candidates, store their forecasts, and report where the seasonal naive value stood in."""
     with inputs.audited_target_panel(experiment, data_dir, settings.origin) as panel:
         panel = materialize(add_noise(panel, sigma, settings.seed))
     keep = _model_keeper(experiment, data_dir, settings, sigma)
     forecasts = automatic.candidate_forecasts(panel, settings, from_origin, keep)
-    ensemble = automatic.blended(experiment.table(f"{name}_candidates").replace(forecasts), settings.metric)
-    experiment.report(f"{name}_validation", **vars(ensemble.blend))
-    store = ModelStore(experiment.spark, experiment.path("models", name))
-    store.save(vars(ensemble.blend), asdict(settings) | {"sigma": sigma})
+    stored = experiment.table(f"{name}_candidates").replace(forecasts)
+    experiment.report_failures(f"{name}_fallbacks", stored.select(F.inline("fallbacks")))
+    return stored
+
+
+def _saved_blend(experiment: Experiment, forecasts: DataFrame, settings: AutoSettings, sigma: float = 0.0) -> Ensemble:
+    ensemble = automatic.blended(forecasts, settings.metric)
+    experiment.report(f"{_run_name(settings.metric, sigma)}_validation", **vars(ensemble.blend))
+    blend_store(experiment, settings.metric, sigma).save(vars(ensemble.blend), asdict(settings) | {"sigma": sigma})
     return ensemble
 
 
+def train_ensemble(
+    experiment: Experiment, data_dir: str, settings: AutoSettings, sigma: float = 0.0, from_origin: bool = True
+) -> Ensemble:
+    """Validate and blend, storing all candidates' forecasts, scores, weights and the parameters."""
+    name = _run_name(settings.metric, sigma)
+    forecasts = _stored_candidates(experiment, name, data_dir, settings, sigma, from_origin)
+    return _saved_blend(experiment, forecasts, settings, sigma)
+
+
+def _last_step(ensemble: Ensemble, settings: AutoSettings) -> DataFrame:
+    coming = ensemble.from_origin(settings.origin)
+    return coming.where(F.col("step") == settings.horizon).withColumnRenamed("mean_tn", "tn")
+
+
 def auto_forecast_job(
     spark: SparkSession,
     data_dir: str,
@@ -136,18 +173,19 @@ def auto_forecast_job(
     noisy: bool = False,
     sigma: float = AUTO_NOISE_SIGMA,
     seed: int = SEED,
+    trees: int = TREES,
+    depth: int = TREE_DEPTH,
 ) -> DataFrame:
     """Write ``auto_<metric>.csv``: the validated blend's forecast for the last month of the horizon.
 
-    ``metric`` is ``rmse`` or ``mae``. ``candidates`` may also name the ``recurrent`` and ``attention``
-    networks; none starts after ``time_limit`` seconds. With ``noisy``, the series are perturbed first
-    and the results are stored under a name of their own.
+    ``metric`` is ``rmse``, ``mae``, or the scale-free ``mape`` or ``mase``. ``candidates`` may also name the
+    ``recurrent`` and ``attention`` networks; none starts after ``time_limit`` seconds. With ``noisy``, the
+    series are perturbed first and the results are stored under a name of their own.
     """
     experiment, sigma = Experiment(spark, output), sigma if noisy else 0.0
-    settings = AutoSettings(origin, horizon, windows, metric, candidates, time_limit, seed)
-    forecast = _ensemble(experiment, data_dir, settings, sigma).from_origin(origin)
-    point = forecast.where(F.col("step") == horizon).withColumnRenamed("mean_tn", "tn")
-    return experiment.write_forecast(point, _run_name(settings, sigma))
+    settings = AutoSettings(origin, horizon, windows, metric, candidates, time_limit, seed, TreeSettings(trees, depth))
+    ensemble = train_ensemble(experiment, data_dir, settings, sigma)
+    return experiment.write_forecast(_last_step(ensemble, settings), _run_name(metric, sigma))
 
 
 def auto_forecast_quantiles(
@@ -156,14 +194,20 @@ def auto_forecast_quantiles(
     output: str | None = None,
     origin: int = ORIGIN,
     horizon: int = HORIZON,
+    windows: int = VALIDATION_WINDOWS,
+    metric: str = "rmse",
+    candidates: Sequence[str] = CANDIDATES,
+    time_limit: int = TIME_LIMIT_SECONDS,
     seed: int = SEED,
+    trees: int = TREES,
+    depth: int = TREE_DEPTH,
 ) -> DataFrame:
     """Store and return the blend's mean and nine quantiles for every target and coming month."""
     experiment = Experiment(spark, output)
-    settings = AutoSettings(origin, horizon, seed=seed)
-    banded = _ensemble(experiment, data_dir, settings).with_quantiles(origin)
+    settings = AutoSettings(origin, horizon, windows, metric, candidates, time_limit, seed, TreeSettings(trees, depth))
+    banded = train_ensemble(experiment, data_dir, settings).with_quantiles(origin)
     full = banded.select("product_id", month_start(), "mean_tn", *[f"q{q}" for q in QUANTILE_LEVELS])
-    return experiment.table(f"{_run_name(settings)}_quantiles").replace(full)
+    return experiment.table(f"{_run_name(metric)}_quantiles").replace(full)
 
 
 def auto_leaderboard(
@@ -172,8 +216,52 @@ def auto_leaderboard(
     output: str | None = None,
     origin: int = ORIGIN,
     horizon: int = HORIZON,
+    windows: int = VALIDATION_WINDOWS,
+    metric: str = "rmse",
+    candidates: Sequence[str] = CANDIDATES,
+    time_limit: int = TIME_LIMIT_SECONDS,
     seed: int = SEED,
+    trees: int = TREES,
+    depth: int = TREE_DEPTH,
 ) -> DataFrame:
-    """Compare all candidates and their blend on the validation windows."""
-    settings = AutoSettings(origin, horizon, seed=seed)
-    return _ensemble(Experiment(spark, output), data_dir, settings, from_origin=False).leaderboard()
+    """Compare all candidates, and their blend by ``metric``, on the validation windows."""
+    settings = AutoSettings(origin, horizon, windows, metric, candidates, time_limit, seed, TreeSettings(trees, depth))
+    return train_ensemble(Experiment(spark, output), data_dir, settings, from_origin=False).leaderboard()
+
+
+def metric_choice_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    windows: int = VALIDATION_WINDOWS,
+    metrics: Sequence[str] = ("rmse", "mape", "mase"),
+    candidates: Sequence[str] = CANDIDATES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Blend the same candidates under each metric, and see which choice would have forecast best.
+
+    Writes ``auto_<metric>.csv`` for each. ``score`` and ``weight`` come from the validation windows alone;
+    ``total_error_rate`` is against what was sold in the month forecast.
+    """
+    experiment, month = Experiment(spark, output), shift_month(origin, horizon)
+    common = AutoSettings(origin, horizon, windows, candidates=candidates, seed=seed)
+    choices = [replace(common, metric=metric) for metric in dict.fromkeys(metrics)]
+    forecasts = _stored_candidates(experiment, "auto", data_dir, common, sigma=0.0, from_origin=True)
+    sold = materialize(inputs.product_panel(spark, data_dir, month, month).selectExpr("product_id", "tn AS sold"))
+
+    def outcomes(settings: AutoSettings) -> list[tuple]:
+        ensemble = _saved_blend(experiment, forecasts, settings)
+        forecast, blend = _last_step(ensemble, settings), ensemble.blend
+        experiment.write_forecast(forecast, _run_name(settings.metric))
+        models, scores = [*blend.weights, "ensemble"], (blend.model_errors or {}) | {"ensemble": blend.error}
+        known = forecast.withColumnRenamed("tn", "ensemble").join(sold, "product_id", "left").fillna(0.0, "sold")
+        rates = known.agg(*(total_error_rate(F.col(model) - F.col("sold"), "sold") for model in models)).first()
+        return [
+            (settings.metric, model, scores.get(model), blend.weights.get(model), rate)
+            for model, rate in zip(models, rates)
+        ]
+
+    rows = [row for part in side_by_side(spark, [partial(outcomes, each) for each in choices]) for row in part]
+    return small_table(spark, rows, "metric string, model string, score double, weight double, total_error_rate double")

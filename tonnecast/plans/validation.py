@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonnecast.defaults import HORIZON, ORIGIN, QUANTILE_LEVELS, SEASON, VALIDATION_WINDOWS
 from tonnecast.functions.periods import first_day, shift_month, validation_cutoffs
 from tonnecast.operators import quantiles
-from tonnecast.operators.ensemble import METRICS, best_blend, leaderboard
+from tonnecast.operators.ensemble import best_blend, leaderboard
 from tonnecast.operators.naive import BASELINES, naive_forecasts, stack_baselines
 from tonnecast.operators.panel import at_cutoffs
 from tonnecast.plans import inputs
@@ -19,6 +19,9 @@ from tonnecast.sources.model_store import ModelStore
 # Errors are compared at six decimals, so that floating-point dust cannot split ties.
 _ERROR_DECIMALS = 6
 
+# The metrics by which the naive forecasts are blended.
+METRICS = ("rmse", "mae")
+
 
 def _replay(spark: SparkSession, data_dir: str, cutoffs: list[int], horizon: int, last: int) -> DataFrame:
     """The naive forecasts from each cut-off, beside the actuals through the month ``last``."""
@@ -98,6 +101,8 @@ def ensemble_forecast(
     metric: str = "rmse",
 ) -> DataFrame:
     """Write ``naive_blend_<metric>.csv``, and save the weights, of the blend that validated best."""
+    if metric not in METRICS:
+        raise ValueError(f"unknown metric {metric!r}; choose from {METRICS}")
     experiment, name = Experiment(spark, output), f"naive_blend_{metric}"
     past, present = _past_and_present(spark, data_dir, origin, horizon, windows, origin)
     blend = best_blend(_cases(past), BASELINES, metric)
