@@ -1,5 +1,8 @@
 """The command line."""
 
+from functools import wraps
+from unittest.mock import Mock
+
 import pytest
 
 from tests.support import assert_same_rows
@@ -26,3 +29,30 @@ def test_an_experiment_runs_from_its_options(awkward_data, tmp_path, capsys):
     cli.main(["run_experiment", awkward_data, *options])
     assert "2019-08-01" in capsys.readouterr().out
     assert (tmp_path / "june" / "naive_last.csv" / "_SUCCESS").exists()
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "expected"),
+    [
+        ("run_experiment", "--cohort large --sigma 0.2 --seed 7", {"cohort": "large", "sigma": 0.2, "seed": 7}),
+        ("basket_series", "--ids 4 5", {"ids": [4, 5]}),
+        ("product_selection_report", "--ids 4 --categories Tea", {"ids": [4], "categories": ["Tea"]}),
+        ("auto_leaderboard", "--metric mase --windows 3 --trees 9", {"metric": "mase", "windows": 3, "trees": 9}),
+        ("auto_forecast_quantiles", "--candidates theta --depth 2", {"candidates": ["theta"], "depth": 2}),
+        ("ideal_world_job", "--sigma 0.1 --restart", {"sigma": 0.1, "restart": True}),
+        ("forecast_fixed_order_arima", "--order 2 1 0", {"order": [2, 1, 0]}),
+        ("forecast_deliveries", "--sales-file a.gz --targets-file b", {"sales_file": "a.gz", "targets_file": "b"}),
+    ],
+)
+def test_options_reach_their_job(monkeypatch, job, options, expected):
+    original, received = cli.jobs()[job], {}
+
+    @wraps(original)
+    def recording(spark, **given):
+        received.update(given)
+        return Mock()
+
+    monkeypatch.setattr(f"{original.__module__}.{job}", recording)
+    monkeypatch.setattr(cli, "get_session", Mock())
+    cli.main([job, "folder", *options.split()])
+    assert {name: received[name] for name in expected} == expected

@@ -1,13 +1,14 @@
 """Delivered files become typed tables without loss, once."""
 
 import gzip
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, snapshot, sql_rows
-from tonnecast.plans import exploration, ingestion
+from tonnecast.plans import baselines, experiments, exploration, ingestion, products, regression
 from tonnecast.sources.delimited import CSV_DIALECT, Delivery, read_delimited
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import SCHEMAS, read_table
@@ -33,11 +34,34 @@ def test_staging_is_an_exact_round_trip_and_happens_once(spark, awkward_data, tm
         assert landed.dtypes == [(column, integer if kind == "int" else kind) for column, kind in original.dtypes]
         assert_same_rows(landed, original, tolerance=0)
 
+    assert_same_rows(products.seasonality_profile(spark, staged), products.seasonality_profile(spark, awkward_data))
     written = snapshot(staged)
     assert actions(ingestion.stage_inputs(spark, delivered, staged)) == dict.fromkeys(deliveries, "kept")
     assert snapshot(staged) == written
 
 
+def test_delivered_files_of_any_name_give_the_forecasts_of_the_parquet_tables(spark, awkward_data, tmp_path):
+    for name, file_name in (("sell_in", "sold.tsv.gz"), ("forecast_targets", "wanted.tsv.gz")):
+        table = read_table(spark, awkward_data, name)
+        lines = ["\t".join("" if value is None else json.dumps(value) for value in row[::-1]) for row in table.collect()]
+        (tmp_path / file_name).write_bytes(gzip.compress("\n".join(["\t".join(table.columns[::-1]), *lines]).encode()))
+    jobs = {"same_month": baselines.naive_same_month_job, "regression": regression.lag_regression_job}
+    output = tmp_path / "output"
+    found = experiments.forecast_deliveries(spark, tmp_path, output, "sold.tsv.gz", "wanted.tsv.gz", list(jobs), awkward_data)
+    expected = [(method, *row[:2]) for method, job in jobs.items() for row in job(spark, awkward_data).collect()]
+    assert_same_rows(found, expected)
+    assert (output / "regression" / "regression.csv" / "_SUCCESS").exists()
+
+
+@pytest.mark.parametrize(("last_line", "divided"), [('7\t"a ""b"""', True), ('7\t"a\nb"', False), ("\t", False)])
+def test_a_plain_file_is_read_by_several_tasks_if_each_line_is_a_row(spark, configure, tmp_path, last_line, divided):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    lines = ["product_id\tnote", *(f"{number}\tin stock" for number in range(500)), last_line]
+    (tmp_path / "stock.txt").write_text("\n".join(lines) + "\n")
+    table = read_delimited(spark, Delivery(str(tmp_path / "stock.txt")))
+    assert len(table.collect()) == 501 and (table.rdd.getNumPartitions() > 1) == divided
+
+
 def test_a_half_written_table_is_landed_again(spark, tmp_path):
     (tmp_path / "ids.txt").write_text("product_id\n1\n2\n")
     table = Experiment(spark, tmp_path).table("targets")
@@ -78,7 +102,7 @@ def test_history_files_are_bound_by_their_own_headers_across_splits(spark, confi
 def test_loading_sales_again_doubles_nothing_and_files_are_ordered(spark, sample_data, tmp_path):
     ingestion.load_sales_table(spark, sample_data, tmp_path)
     stored = ingestion.load_sales_table(spark, sample_data, tmp_path)
-    set_aside = Experiment(spark, tmp_path).table("sales_quarantine").read().count()
+    set_aside = Experiment(spark, tmp_path).table("sales", ["sales_year"]).read().where("sales_year = 'quarantine'").count()
     assert set_aside and stored.count() + set_aside == read_table(spark, sample_data, "sell_in").count()
 
     for path in snapshot(tmp_path / "sales"):

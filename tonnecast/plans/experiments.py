@@ -1,5 +1,6 @@
 """One entry point for every forecast job, with a folder per experiment."""
 
+import inspect
 import re
 from collections.abc import Sequence
 from functools import partial
@@ -7,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnecast.defaults import HORIZON, ORIGIN
+from tonnecast.defaults import COHORT, HORIZON, ORIGIN, SEED
 from tonnecast.functions.periods import date_to_month, first_day, shift_month
 from tonnecast.operators.joins import stack
+from tonnecast.operators.panel import histories
 from tonnecast.operators.scoring import run_scores, target_actuals
-from tonnecast.plans import arima, automatic, baselines, inputs, regression, validation
+from tonnecast.plans import arima, automatic, baselines, ingestion, inputs, regression, validation
 from tonnecast.session import shared_folder, side_by_side
 from tonnecast.sources import files
 from tonnecast.sources.experiment import Experiment
@@ -24,7 +26,7 @@ METHODS = {
     "mean": (baselines.naive_mean_job, "naive_mean"),
     "same_month": (baselines.naive_same_month_job, "naive_same_month"),
     "naive_blend": (validation.ensemble_forecast, "naive_blend_rmse"),
-    "regression": (regression.lag_regression_job, "regression"),
+    "regression": (regression.lag_regression_noisy_job, "regression"),
     "arima": (arima.arima_two_pass_job, "arima"),
     "auto": (automatic.auto_forecast_job, "auto_rmse"),
 }
@@ -36,6 +38,30 @@ BASELINE_EXPERIMENTS = (
     ("same_month", "same_month", 201910, 3),
 )
 
+# The standing regression experiments: name, cohort, noise and seed.
+REGRESSION_EXPERIMENTS = (
+    ("plain", "large", 0.0, SEED),
+    ("noisy", "main", 0.3, SEED),
+    ("reseeded", "large", 0.2, 7),
+)
+
+
+def _own_folder(spark: SparkSession, output: str | None, experiment: str) -> Experiment:
+    plain = re.fullmatch("[a-z0-9][a-z0-9_-]*", experiment)
+    return Experiment(spark, Experiment(spark, output).path(experiment if plain else folder_name(experiment)))
+
+
+def _options_for(method: str, cohort: str, sigma: float, seed: int) -> dict:
+    """The options that a method's job takes. A cohort or noise that it would ignore is refused."""
+    taken = inspect.signature(METHODS[method][0]).parameters
+    if sigma < 0:
+        raise ValueError(f"sigma must not be negative, got {sigma}")
+    for name, given in (("cohort", cohort != COHORT), ("sigma", sigma > 0)):
+        if given and name not in taken:
+            raise ValueError(f"the method {method!r} takes no {name}")
+    options = {"cohort": cohort, "noisy": sigma > 0, "sigma": sigma, "seed": seed}
+    return {name: value for name, value in options.items() if name in taken}
+
 
 def run_experiment(
     spark: SparkSession,
@@ -45,45 +71,110 @@ def run_experiment(
     method: str = "same_month",
     origin: int = ORIGIN,
     horizon: int = HORIZON,
+    cohort: str = COHORT,
+    sigma: float = 0.0,
+    seed: int = SEED,
 ) -> DataFrame:
     """Forecast by ``method`` into the experiment's own folder below ``output``.
 
-    The methods are last, mean, same_month, naive_blend, regression, arima and auto.
-    Bad parameters are refused before anything is written, and good ones are recorded. Returns what
-    the forecast file holds, with the month that it is for.
+    The methods are last, mean, same_month, naive_blend, regression, arima and auto. The last three
+    take noise of ``sigma``, and regression a ``cohort``. Bad parameters are refused before anything is
+    written, and good ones are all recorded. Returns what the forecast file holds, with its month.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
     if not isinstance(horizon, int) or horizon < 1:
         raise ValueError(f"the horizon must be a positive number of months, got {horizon!r}")
-    period = first_day(shift_month(origin, horizon))
+    period, options = first_day(shift_month(origin, horizon)), _options_for(method, cohort, sigma, seed)
 
-    plain = re.fullmatch("[a-z0-9][a-z0-9_-]*", experiment)
-    folder = Experiment(spark, output).path(experiment if plain else folder_name(experiment))
-    job, file_name = METHODS[method]
-    job(spark, data_dir, folder, origin, horizon)
-    stored = Experiment(spark, folder)
-    stored.report(
-        "parameters", experiment=experiment, method=method, origin=origin, horizon=horizon, input=data_dir
-    )
-    return stored.read_forecast(file_name).select("product_id", F.lit(period).alias("period"), "tn")
+    stored, (job, file_name) = _own_folder(spark, output, experiment), METHODS[method]
+    job(spark, data_dir, stored.folder, origin, horizon, **options)
+    settings = {"method": method, "origin": origin, "horizon": horizon, "cohort": cohort, "sigma": sigma, "seed": seed}
+    stored.report("parameters", experiment=experiment, input=data_dir, **settings)
+    forecast = stored.read_forecast(inputs.variant_name(file_name, sigma))
+    return forecast.select("product_id", F.lit(period).alias("period"), "tn")
 
 
-def run_experiments(
+def replay_experiment(
+    spark: SparkSession, recorded_dir: str, output: str | None = None, experiment: str = "replay"
+) -> DataFrame:
+    """Compute anew, as ``experiment``, what the parameters recorded in an experiment's folder describe."""
+    recorded = Experiment(spark, recorded_dir).read_report("parameters") | {"experiment": experiment}
+    return run_experiment(spark, recorded.pop("input"), output, **recorded)
+
+
+def _regression_record(stored: Experiment) -> DataFrame:
+    """What a regression experiment's folder holds: its settings, the series that it used and its forecast."""
+    recorded = stored.read_report("parameters")
+    name = inputs.variant_name("regression", recorded["sigma"])
+    used = histories(stored.table(f"{name}_series").read()).withColumnRenamed("history", "used_series")
+    kinds = {"cohort": "string", "sigma": "double", "seed": "bigint"}
+    settings = [F.lit(recorded[setting]).cast(kind).alias(setting) for setting, kind in kinds.items()]
+    return stored.read_forecast(name).join(used, "product_id").select("product_id", *settings, "used_series", "tn")
+
+
+def replay_experiments_job(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    experiments: Sequence[tuple[str, str, int, int]] = BASELINE_EXPERIMENTS,
+    experiments: Sequence[tuple[str, str, float, int]] = REGRESSION_EXPERIMENTS,
 ) -> DataFrame:
-    """Run several differently named experiments side by side, and return all their forecasts."""
+    """Run regression experiments with their own cohort, noise and seed, and ``replay`` the last from its record."""
+    root, names = Experiment(spark, output).folder, _distinct_names([*experiments, ("replay",)])
+    run = partial(run_experiment, spark, data_dir, root, method="regression")
+    runs = [partial(run, name, cohort=cohort, sigma=sigma, seed=seed) for name, cohort, sigma, seed in experiments]
+    side_by_side(spark, runs)
+    replay_experiment(spark, _own_folder(spark, root, names[-2]).folder, root, "replay")
+    return stack("experiment", {name: _regression_record(_own_folder(spark, root, name)) for name in names})
+
+
+def _distinct_names(experiments: Sequence[tuple]) -> list[str]:
     names = [name for name, *_ in experiments]
     if len(set(names)) < len(names):
         raise ValueError(f"experiment names must differ, got {names}")
+    return names
+
+
+def run_experiments(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    experiments: Sequence[tuple[str, str, int, int]] = BASELINE_EXPERIMENTS,
+) -> DataFrame:
+    """Run several differently named experiments side by side, and return all their forecasts."""
+    names = _distinct_names(experiments)
     run = partial(run_experiment, spark, data_dir, Experiment(spark, output).folder)
     forecasts = side_by_side(spark, [partial(run, *each) for each in experiments])
     return stack("experiment", dict(zip(names, forecasts)))
 
 
+def forecast_deliveries(
+    spark: SparkSession,
+    delivery_dir: str,
+    output: str | None = None,
+    sales_file: str = ingestion.DELIVERED_FILES["sell_in"],
+    targets_file: str = ingestion.DELIVERED_FILES["forecast_targets"],
+    methods: Sequence[str] = ("same_month",),
+    cohorts_dir: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Go from a delivered sales file and target list, through one staged copy, to each method's forecast file.
+
+    Files that ``output`` has staged already are not read again. The regression needs ``cohorts_dir``,
+    a folder with the table ``training_cohorts``.
+    """
+    if "regression" in methods and not cohorts_dir:
+        raise ValueError("the regression needs cohorts_dir")
+    root = Experiment(spark, output)
+    staged = Experiment(spark, root.path("staged"))
+    ingestion.stage_inputs(spark, delivery_dir, staged.folder, sales_file, "", "", targets_file)
+    if cohorts_dir:
+        staged.table("training_cohorts").replace(read_table(spark, cohorts_dir, "training_cohorts"))
+    forecasts = run_experiments(spark, staged.folder, root.folder, [(name, name, origin, horizon) for name in methods])
+    return forecasts.select(F.col("experiment").alias("method"), "product_id", "tn")
+
+
 def _summed_over_customers(spark: SparkSession, data_dir: str, last: int) -> str:
     """A scratch folder of inputs whose sales are only the targets' monthly sums.
 

@@ -5,14 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnecast.defaults import COHORT, HORIZON, NOISE_SIGMA, ORIGIN, SEED, VALIDATION_WINDOWS
+from tonnecast.defaults import COHORT, HORIZON, LAGS, NOISE_SIGMA, ORIGIN, SEASON, SEED, VALIDATION_WINDOWS
 from tonnecast.functions.periods import shift_month, validation_cutoffs
+from tonnecast.functions.tonnes import array_mean, exact_sum
 from tonnecast.operators import regression
-from tonnecast.operators.joins import repeat_for_each, stack
+from tonnecast.operators.joins import repeat_for_each, salted_join, stack
 from tonnecast.operators.lags import LABEL
 from tonnecast.operators.panel import add_noise, histories, restrict_to
 from tonnecast.operators.regression import FEATURES, LinearFit, prediction, regression_rows
 from tonnecast.operators.scoring import total_error_rate
+from tonnecast.operators.shares import totals_by
 from tonnecast.plans import inputs
 from tonnecast.session import materialize
 from tonnecast.sources.experiment import Experiment
@@ -67,16 +69,39 @@ def lag_regression_noisy_job(
     sigma: float = NOISE_SIGMA,
     seed: int = SEED,
 ) -> DataFrame:
-    """The same job on perturbed series, written as a variant and returned with those series."""
-    experiment = Experiment(spark, output)
+    """The same job on perturbed series, written as a variant and stored and returned with those series."""
+    experiment, name = Experiment(spark, output), inputs.variant_name("regression", sigma)
     with inputs.audited_target_panel(experiment, data_dir, origin) as panel:
-        noisy = materialize(add_noise(panel, sigma, seed))
+        noisy = experiment.table(f"{name}_series").replace(add_noise(panel, sigma, seed))
     rows = regression_rows(noisy, [origin], horizon)
-    name = inputs.variant_name("regression", sigma)
     forecast = _fit_and_publish(experiment, name, rows, _training(rows, data_dir, cohort))
     return forecast.join(histories(noisy).withColumnRenamed("history", "noisy_series"), "product_id")
 
 
+def bottom_up_forecast_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, origin: int = ORIGIN, horizon: int = HORIZON
+) -> DataFrame:
+    """Forecast every customer's tonnes of every target with one model, and write their sums as ``bottom_up.csv``.
+
+    Absent months count as 0, and rows without a customer as one customer. If the year before does not
+    determine a model, a pair gets its twelve-month mean. The pairs are stored in ``bottom_up_pairs``.
+    """
+    experiment, pair = Experiment(spark, output), ["customer_id", "product_id"]
+    sales = inputs.sales(spark, data_dir, shift_month(origin, 1 - SEASON - LAGS), origin)
+    every_row = materialize(regression.calendar_rows(totals_by(sales, [*pair, "period"]), pair, origin, horizon))
+    # At this grain a product is hot if many customers buy it.
+    rows = salted_join(every_row, inputs.targets(spark, data_dir), ["product_id"], "customer_id", "left_semi")
+    fit = regression.fit_one(rows.where("trains"))
+    experiment.report("bottom_up_summary", **regression.summary(fit))
+
+    tn = F.coalesce(prediction(), array_mean(F.array(*FEATURES))).alias("tn")
+    forecasts = regression.with_coefs(rows.where("NOT trains"), fit).select(*pair, tn)
+    pairs = experiment.table("bottom_up_pairs").replace(forecasts)
+    products = experiment.publish(pairs.groupBy("product_id").agg(exact_sum("tn").alias("tn")), "bottom_up")
+    summed = salted_join(pairs, products.withColumnRenamed("tn", "product_tn"), ["product_id"], "customer_id")
+    return summed.select(*pair, "tn", "product_tn")
+
+
 def regression_training_set(
     spark: SparkSession,
     data_dir: str,
