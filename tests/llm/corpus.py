@@ -38,7 +38,7 @@ def odd_rows() -> list[tuple]:
         (2, ""),
         (3, " \t\r\n\v\f "),
         (4, "One"),
-        (5, "ÉCOLE École 😀 é ́ no break wide nul\0inside it's <|endoftext|> 1234\x85end\r\n"),
+        (5, "ÉCOLE École 😀 e\u0301 \u0301 no\u00a0break\u2003wide nul\0inside it's <|endoftext|> 1234\x85end\r\n"),
         (6, prose(6)),
         (6, prose(6)),
         (6, prose(7)),
@@ -51,9 +51,9 @@ def odd_rows() -> list[tuple]:
     ]
 
 
-def documents(spark, rows, source=None) -> DataFrame:
+def documents(spark, rows) -> DataFrame:
     """Rows of id, text and optionally source, as documents with extra columns of clashing names."""
-    full = [(doc_id, text, None, rest[0] if rest else source, text and len(text) or None) for doc_id, text, *rest in rows]
+    full = [(doc_id, text, None, *(source or [None]), len(text) if text else None) for doc_id, text, *source in rows]
     table = small_table(spark, full, SCHEMAS["documents"])
     return table.selectExpr("*", *(f"'mine' AS `{name}`" for name in [*CLASHING, "N_Words", "a.b"]))
 

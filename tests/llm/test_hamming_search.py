@@ -18,19 +18,21 @@ def table(spark, rows, n_bits: int):
         return np.frombuffer(code.to_bytes(8 * -(-n_bits // 64), "little"), "<i8").tolist()
 
     stored = [(row_id, None if code is None else words(code)) for row_id, code in rows]
-    return small_table(spark, stored, "id long, code array<long>").selectExpr("*", "1 AS query", "2 AS key", "3 AS bound")
+    clashing = ["1 AS query", "2 AS key", "3 AS bound"]
+    return small_table(spark, stored, "id long, code array<long>").selectExpr("*", *clashing)
 
 
 def brute_force(rows, asked, k: int) -> list[tuple]:
-    expected = []
+    expected, coded = [], [(row_id, code) for row_id, code in rows if code is not None]
     for query_id, query in ((query_id, query) for query_id, query in asked if query is not None):
-        ranked = sorted(((query ^ code).bit_count(), row_id is None, row_id) for row_id, code in rows if code is not None)
+        ranked = sorted(((query ^ code).bit_count(), row_id is None, row_id) for row_id, code in coded)
         expected += [(query_id, rank, row_id, bits) for rank, (bits, _, row_id) in enumerate(ranked[:k], 1)]
     return expected
 
 
 def test_the_query_matches_its_sql(spark, sample_data):
-    assert_matches_corpus_sql(queries.nearest_embeddings(spark, sample_data), sample_data, queries_sql.NEAREST_BY_SIGN_BITS)
+    found = queries.nearest_embeddings(spark, sample_data)
+    assert_matches_corpus_sql(found, sample_data, queries_sql.NEAREST_BY_SIGN_BITS)
 
 
 @pytest.mark.usefixtures("as_if_large")

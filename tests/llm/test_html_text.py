@@ -37,7 +37,8 @@ def tree(spark):
 
 
 def extracted(spark, tree, pages: list) -> list[str]:
-    table = small_table(spark, enumerate(pages), "page_id long, html string").selectExpr("*", "1 AS text", "2 AS features")
+    table = small_table(spark, enumerate(pages), "page_id long, html string")
+    table = table.selectExpr("*", "1 AS text", "2 AS features")
     return [row.text for row in sorted(extract_main_text(table, tree).collect())]
 
 
@@ -46,7 +47,7 @@ def extracted(spark, tree, pages: list) -> list[str]:
     [
         ("<P>a<B>b</B>c<br>d\n\t e&nbsp;f<p>&lt;g&gt; &amp;amp; &#x1F600; 1 < 2", ["abc d e f", "<g> &amp; 😀 1 < 2"]),
         ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no -->yes", ["yes"]),
-        ("<p title='a > b'>one</div></p><p hidden>no<p style='display: none'>no<p>two<hr>three", ["one", "two", "three"]),
+        ("<p title='a > b'>1</div></p><p hidden>no<p style='display: none'>no<p>2<hr>3", ["1", "2", "3"]),
         ("<p>cut <a href='", ["cut"]),
         ("<p>open<script>never closed", ["open"]),
     ],
@@ -80,7 +81,8 @@ def test_odd_and_very_long_pages(spark, tree):
 
 def test_the_labels_decide_what_is_kept(spark):
     wanted = "Home About us Contact"
-    labelled = small_table(spark, [(LAYOUTS[2], wanted)] * 10 + [(None, ""), ("<p>x", None)], "html string, main_text string")
+    rows = [(LAYOUTS[2], wanted)] * 10 + [(None, ""), ("<p>x", None)]
+    labelled = small_table(spark, rows, "html string, main_text string")
     assert extracted(spark, fit_extractor(labelled), [LAYOUTS[2]]) == [wanted]
     with pytest.raises(ValueError, match="no text"):
         fit_extractor(labelled.limit(0))

@@ -75,6 +75,6 @@ def test_a_single_source_of_odd_rows_comes_back_whole(spark):
 
 
 def test_sizes_may_come_from_a_column(spark):
-    docs = documents(spark, [(n, "x" * 30, "long") for n in range(10)] + [(n, "x" * 10, "short") for n in range(10, 20)])
+    docs = documents(spark, [(n, "x" * 30, "long") if n < 10 else (n, "x" * 10, "short") for n in range(20)])
     mix = mix_sources(docs, MixSettings(evenness=1.0), tokens=F.col("n_chars"))
     assert_same_rows(mix.groupBy("source").sum("n_chars"), [("long", 210), ("short", 200)])

@@ -67,7 +67,7 @@ def test_a_plan_has_one_place_for_each_item_and_is_near_its_bound(histogram):
 def test_the_encoder_gives_the_ids_of_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
-    parts = st.text() | st.sampled_from([" ", "\n", "́", "'s", "Σ", " ", "<|endoftext|>", "\x1c"])
+    parts = st.text() | st.sampled_from([" ", "\n", "\u0301", "'s", "Σ", "word", ".", ",", "\u00a0", "<|endoftext|>", "\x1c"])
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(parts).map("".join), min_size=1))
@@ -103,7 +103,7 @@ def test_the_corpus_is_packed_whole_with_little_padding(spark, sample_data):
 def test_odd_rows_and_a_hot_length_are_packed_alike_in_any_order(spark):
     rows, tokenizer = odd_rows() + [(100 + n, prose(0, 9)) for n in range(500)], queries.default_tokenizer()
     pieces = packing.pack_documents(documents(spark, rows), tokenizer, 2, capacity=256).collect()
-    found = [(piece.doc_id, piece.start, np.frombuffer(piece.ids, "<u2").tolist(), piece.doc_tokens) for piece in pieces]
+    found = [(*piece[:2], np.frombuffer(piece.ids, "<u2").tolist(), piece.doc_tokens) for piece in pieces]
     assert sorted(found, key=repr) == sorted(expected_pieces(rows, tokenizer, 256), key=repr)
     sequence_lengths(pieces, 256)
     assert_same_rows(packing.pack_documents(documents(spark, rows[::-1]).repartition(3), tokenizer, 2, 256), pieces)

@@ -45,7 +45,9 @@ def base_spans(text: str) -> list[tuple]:
         luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return all(int(part) <= 255 for part in found.split("."))
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text))
     return [(kind, *match.span()) for kind, match in matches if confirmed(kind, match[0])]
@@ -65,7 +67,7 @@ def test_checksums_and_context_decide_what_is_redacted(spark):
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == list(CASES.values())
 
 
-@pytest.mark.parametrize(("before", "score"), [("", 0.6), ("server ", 0.9), ("version ", 0.3), ("host" + " " * 50, 0.6)])
+@pytest.mark.parametrize("before, score", [("", 0.6), ("server ", 0.9), ("version ", 0.3), ("host" + " " * 50, 0.6)])
 def test_nearby_words_adjust_the_score_but_base_spans_stay(before, score):
     assert [(kind, found) for kind, *_, found in spans_in(before + "1.2.3.4", RECOGNIZERS, 0.5)] == [("ip", score)]
 

@@ -145,9 +145,8 @@ def _page_pairs(pages: DataFrame, radius: int) -> DataFrame:
             F.expr("~(bit_and(in_all) ^ bit_or(in_any)) AS mask"),
         )
         for side in ("left", "right"):
-            children = nodes.selectExpr(
-                *bucket, f"node DIV {_FAN_ABOVE_PAGES} AS {side}_parent", f"struct(node, page, pattern, mask) AS {side[0]}"
-            )
+            child = F.struct("node", "page", "pattern", "mask").alias(side[0])
+            children = nodes.select(*bucket, F.expr(f"node DIV {_FAN_ABOVE_PAGES} AS {side}_parent"), child)
             pairs = pairs.join(children, [*bucket, f"{side}_parent"])
         close = pairs.where(f"l.node <= r.node AND bit_count((l.pattern ^ r.pattern) & l.mask & r.mask) <= {radius}")
         pairs = close.selectExpr(*bucket, "l.node AS left_parent", "r.node AS right_parent")

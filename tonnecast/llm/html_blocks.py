@@ -40,6 +40,9 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _MAIN_WORDS = frozenset("main content".split())
 _ARTICLE_WORDS = frozenset("article post entry story".split())
 
+# A byline or picture caption may stand between a headline and the body.
+_LEAD_IN_BLOCKS = 3
+
 HINTS = ("is_heading", "is_prose", "role", "in_body", "under_headline", "after_headline", "depth_from_body")
 
 
@@ -175,7 +178,8 @@ def _find_body(page: _Page) -> tuple[_Element, int]:
     body = max(page.elements, key=lambda element: element.child_words)
     start = first_block.get(body, 0)
 
-    headings = [(place, element) for place, (*_, element) in shown if start - 3 <= place <= start and element.tag in _TITLES]
+    lead_in = [(place, element) for place, (*_, element) in shown if start - _LEAD_IN_BLOCKS <= place <= start]
+    headings = [(place, element) for place, element in lead_in if element.tag in _TITLES]
     start, headline = headings[-1] if headings else (start, body)
     holder = body
     while holder is not headline:

@@ -124,8 +124,9 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), tokens:
 
     ``tokens`` is a document's size, by default its words and an end mark; a null or smaller value
     counts as 1, so null and empty texts are mixed like others. Rows without a ``source`` form a source
-    of their own. Repeated rows are separate documents. The draw depends on the seed, ids and texts,
-    and not on the order of rows. No step holds more of a source than a block, or a range of blocks.
+    of their own. Repeated rows are separate documents, in one block if they agree in id and text. The
+    draw depends on the seed, ids and texts, and not on the order of rows. No step holds more of a source
+    than a block, or a range of blocks.
     """
     size = F.size(words_of(whole_text())) + 1 if tokens is None else tokens
     drawn = boxed(

@@ -21,7 +21,8 @@ TRIGRAM_BACKOFF_SCORES = f"""
 WITH split AS (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), {_WORD}) AS parts FROM documents),
 words AS (SELECT doc_id, unnest(parts) AS w, generate_subscripts(parts, 1) AS place FROM split),
 grams AS (
-    SELECT *, lag(w) OVER doc AS v, lag(w, 2) OVER doc AS u FROM words WINDOW doc AS (PARTITION BY doc_id ORDER BY place)
+    SELECT *, lag(w) OVER doc AS v, lag(w, 2) OVER doc AS u
+    FROM words WINDOW doc AS (PARTITION BY doc_id ORDER BY place)
 ),
 elsewhere AS (
     SELECT doc_id, place,
