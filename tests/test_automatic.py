@@ -123,15 +123,17 @@ def test_a_failed_fit_gets_the_seasonal_naive_forecast_and_is_reported(spark, tm
     monkeypatch.setattr(per_series, "auto_smoothing", refuse)
     monkeypatch.setattr(per_series, "dynamic_theta", lambda batch, horizon: {"forecast": batch[:horizon].T * np.inf})
     rows = sales_of(1, range(1, 15)) + sales_of(2, [5, 7, None])
-    data, experiment = write_tables(tmp_path / "data", sell_in=rows, forecast_targets=[(1,), (2,)]), Experiment(spark, tmp_path)
+    data = write_tables(tmp_path / "data", sell_in=rows, forecast_targets=[(1,), (2,)])
+    experiment = Experiment(spark, tmp_path)
     expected = [(1, COMING[0], 3.0), (1, COMING[1], 4.0), (2, COMING[0], 7.0), (2, COMING[1], 7.0)]
     reasons = {"smoothing": "ArithmeticError: no fit", "theta": per_series.NOT_FINITE}
     for job, name in zip((automatic.forecast_exponential_smoothing, automatic.forecast_theta), reasons):
         assert_same_rows([row[:3] for row in job(spark, data, tmp_path).collect()], expected)
-        assert experiment.read_report(f"{name}_failures") == {"failed": 2, "commonest": [{"error": reasons[name], "count": 2}]}
+        commonest = [{"error": reasons[name], "count": 2}]
+        assert experiment.read_report(f"{name}_failures") == {"failed": 2, "commonest": commonest}
 
     board = automatic.auto_leaderboard(spark, data, tmp_path, windows=1, metric="mape", candidates=list(reasons))
-    assert {row.model: row.n_cases for row in board.collect()} == dict.fromkeys(["seasonal_naive", *reasons, "ensemble"], 3)
+    assert_same_rows(board.select("model", "n_cases"), [(name, 3) for name in ("seasonal_naive", *reasons, "ensemble")])
     commonest = [{"model": name, "error": error, "count": 4} for name, error in reasons.items()]
     assert experiment.read_report("auto_mape_fallbacks") == {"failed": 8, "commonest": commonest}
 
@@ -155,7 +157,7 @@ def test_each_metric_scores_and_weighs_the_same_validation_cases(spark, awkward_
         february = [case for case in stored if case.period == COMING[1]]
         sold = np.array([series[case.product_id].get(202002, 0) for case in february])
         for model, mix in weights.items():
-            past, coming = (np.array([[case[name] for name in models] for case in part]) @ mix for part in (cases, february))
+            past, coming = ([[case[name] for name in models] for case in part] @ mix for part in (cases, february))
             errors = [abs(tn - case.actual) / divisor(case, metric) for tn, case in zip(past, cases)]
             assert own[model].score == pytest.approx(np.mean(np.power(errors, power)) ** (1 / power))
             assert own[model].total_error_rate == pytest.approx(np.abs(coming - sold).sum() / sold.sum())
@@ -170,7 +172,8 @@ def test_each_metric_scores_and_weighs_the_same_validation_cases(spark, awkward_
 
 def test_the_monthly_cycle_trains_once_and_never_revises_a_forecast(spark, tmp_path, monkeypatch):
     tables = awkward.tables()
-    tables |= {"sell_in": [*tables["sell_in"], sale(201911, 555, 3.0)], "forecast_targets": [*tables["forecast_targets"], (555,)]}
+    tables["sell_in"] = [*tables["sell_in"], sale(201911, 555, 3.0)]
+    tables["forecast_targets"] = [*tables["forecast_targets"], (555,)]
     data = write_tables(tmp_path / "data", **tables)
     history = cycle.monthly_forecast_cycle_job(spark, data, tmp_path).collect()
     expected = [

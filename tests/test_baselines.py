@@ -99,7 +99,8 @@ def test_noise_depends_on_the_seed_and_not_on_the_layout(spark, worked_data):
 
 
 @pytest.mark.parametrize(
-    "bad", [{"method": "magic"}, {"origin": 201913}, {"horizon": 0}, {"horizon": -1}, {"sigma": 0.1}, {"cohort": "large"}]
+    "bad",
+    [{"method": "magic"}, {"origin": 201913}, {"horizon": 0}, {"horizon": -1}, {"sigma": 0.1}, {"cohort": "large"}],
 )
 def test_bad_parameters_are_refused_before_writing(spark, worked_data, tmp_path, bad):
     with pytest.raises(ValueError):

@@ -17,10 +17,11 @@ def test_each_experiment_uses_its_own_settings_and_one_is_replayed(spark, sample
         assert_same_rows([row[1:] for row in found if row.experiment == name], expected)
     assert_same_rows([row[1:] for row in found if row.experiment == "replay"], expected)
 
-    recorded, replayed = (Experiment(spark, tmp_path / name).read_report("parameters") for name in ("reseeded", "replay"))
-    assert replayed == recorded | {"experiment": "replay"}
+    recorded = Experiment(spark, tmp_path / "reseeded").read_report("parameters")
+    assert Experiment(spark, tmp_path / "replay").read_report("parameters") == recorded | {"experiment": "replay"}
     assert recorded.keys() == {"experiment", "input", "method", "origin", "horizon", "cohort", "sigma", "seed"}
-    assert (tmp_path / "replay" / "regression_noisy_0.2.csv").exists() and (tmp_path / "plain" / "regression.csv").exists()
+    assert (tmp_path / "replay" / "regression_noisy_0.2.csv").exists()
+    assert (tmp_path / "plain" / "regression.csv").exists()
 
 
 @pytest.mark.usefixtures("as_if_large")

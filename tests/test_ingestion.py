@@ -43,11 +43,11 @@ def test_staging_is_an_exact_round_trip_and_happens_once(spark, awkward_data, tm
 def test_delivered_files_of_any_name_give_the_forecasts_of_the_parquet_tables(spark, awkward_data, tmp_path):
     for name, file_name in (("sell_in", "sold.tsv.gz"), ("forecast_targets", "wanted.tsv.gz")):
         table = read_table(spark, awkward_data, name)
-        lines = ["\t".join("" if value is None else json.dumps(value) for value in row[::-1]) for row in table.collect()]
+        lines = ["\t".join("" if cell is None else json.dumps(cell) for cell in row[::-1]) for row in table.collect()]
         (tmp_path / file_name).write_bytes(gzip.compress("\n".join(["\t".join(table.columns[::-1]), *lines]).encode()))
     jobs = {"same_month": baselines.naive_same_month_job, "regression": regression.lag_regression_job}
-    output = tmp_path / "output"
-    found = experiments.forecast_deliveries(spark, tmp_path, output, "sold.tsv.gz", "wanted.tsv.gz", list(jobs), awkward_data)
+    output, names = tmp_path / "output", ["sold.tsv.gz", "wanted.tsv.gz"]
+    found = experiments.forecast_deliveries(spark, tmp_path, output, *names, list(jobs), awkward_data)
     expected = [(method, *row[:2]) for method, job in jobs.items() for row in job(spark, awkward_data).collect()]
     assert_same_rows(found, expected)
     assert (output / "regression" / "regression.csv" / "_SUCCESS").exists()
@@ -102,7 +102,8 @@ def test_history_files_are_bound_by_their_own_headers_across_splits(spark, confi
 def test_loading_sales_again_doubles_nothing_and_files_are_ordered(spark, sample_data, tmp_path):
     ingestion.load_sales_table(spark, sample_data, tmp_path)
     stored = ingestion.load_sales_table(spark, sample_data, tmp_path)
-    set_aside = Experiment(spark, tmp_path).table("sales", ["sales_year"]).read().where("sales_year = 'quarantine'").count()
+    everything = Experiment(spark, tmp_path).table("sales", ["sales_year"]).read()
+    set_aside = everything.where("sales_year = 'quarantine'").count()
     assert set_aside and stored.count() + set_aside == read_table(spark, sample_data, "sell_in").count()
 
     for path in snapshot(tmp_path / "sales"):

@@ -101,7 +101,7 @@ def test_progress_under_another_seed_or_other_sales_is_fitted_again(spark, tmp_p
 
 def test_handed_in_values_count_in_a_used_folder_but_only_for_the_resume_job(spark, tmp_path):
     rows = sales_of(1, [47]) + sales_of(2, [5])
-    data = write_tables(tmp_path / "data", sell_in=rows, forecast_targets=[(1,), (2,)], forecast_checkpoint=[(1, 777.0)])
+    data = write_tables(tmp_path, sell_in=rows, forecast_targets=[(1,), (2,)], forecast_checkpoint=[(1, 777.0)])
     fresh = arima.arima_two_pass_job(spark, data, tmp_path).collect()
     assert_same_rows(arima.arima_resume_job(spark, data, tmp_path), [(1, "saved", 777.0), (2, "computed", 5.0)])
     assert Experiment(spark, tmp_path).read_report("arima_plain_pass")["fitted"] == 0
@@ -117,7 +117,8 @@ def test_the_ideal_run_resumes_only_under_the_same_noise_and_seed(spark, awkward
     for restart, fitted in ((False, 0), (True, 1)):
         arima.ideal_world_job(spark, awkward_data, tmp_path, seed=7, restart=restart)
         assert Experiment(spark, tmp_path).read_report("ideal_seasonal_pass")["fitted"] == fitted
-    assert arima.ideal_world_job(spark, awkward_data, sigma=0.2, seed=7).where("product_id = 1").first().tn == reseeded.tn
+    fresh = arima.ideal_world_job(spark, awkward_data, sigma=0.2, seed=7)
+    assert fresh.where("product_id = 1").first().tn == reseeded.tn
 
 
 def test_a_failed_search_is_reported_with_its_reason(spark, shaped_data, tmp_path, monkeypatch):
@@ -147,7 +148,8 @@ def test_a_fixed_order_fits_as_well_as_a_grid_and_forecasts_by_its_coefficients(
         differences = np.diff(series[product])
         loss, last = residuals(differences, ar, ma)
         assert max(abs(ar), abs(ma)) <= 1 and loss <= residuals(differences, *grid)[0].min() * (1 + 1e-9) + 1e-9
-        assert tn == pytest.approx(max(series[product][-1] + (1 + ar) * (ar * differences[-1] + ma * last), 0), abs=1e-9)
+        change = (1 + ar) * (ar * differences[-1] + ma * last)
+        assert tn == pytest.approx(max(series[product][-1] + change, 0), abs=1e-9)
 
 
 def test_higher_and_lower_fixed_orders():

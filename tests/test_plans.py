@@ -80,15 +80,21 @@ def test_validation_shuffles_only_the_keys_of_the_whole_fact(spark, configure, s
     monkeypatch.setattr(quality, "materialize", lambda frame: stored.append(frame) or materialize(frame))
     second_pass = final_plan(ingestion.validate_sales(spark, sample_data))
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", final_plan(*stored))
-    assert [re.findall(r"(\w+)#", keys) for keys in shuffles if "periodo" in keys] == [["periodo", "customer_id", "product_id"]]
+    [keys] = [keys for keys in shuffles if "periodo" in keys]
+    assert re.findall(r"(\w+)#", keys) == ["periodo", "customer_id", "product_id"]
     # Whole rows are shuffled only after a broadcast list of the repeated keys has thinned them.
     assert re.search(r"BroadcastHashJoin.*LeftSemi((?!Exchange)[\s\S])*FileScan.*sell_in", second_pass)
 
 
-def test_the_exploration_scans_the_raw_sales_once_and_prunes_years(spark, configure, sample_data, tmp_path, monkeypatch):
+def test_exploring_scans_raw_sales_once_and_prunes_years(spark, configure, sample_data, tmp_path, monkeypatch):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plans, replace = [], VersionedTable.replace
-    monkeypatch.setattr(VersionedTable, "replace", lambda table, rows: plans.append(final_plan(rows)) or replace(table, rows))
+
+    def noting(table, rows):
+        plans.append(final_plan(rows))
+        return replace(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "replace", noting)
     plans.append(final_plan(exploration.exploration_job(spark, sample_data, tmp_path)))
     assert len(re.findall("FileScan.*sell_in", "\n".join(plans))) == 1
 

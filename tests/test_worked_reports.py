@@ -18,8 +18,8 @@ def listed(category: str | None, *ids: int, description: str | None = None) -> l
 
 
 def test_seasons_with_tied_peaks_and_a_category_that_nets_to_zero(spark, tmp_path):
-    rows = [sale(201811, 1, 2.0), sale(201911, 1, 4.0), sale(201911, 2, 2.0), sale(201912, 2, 4.0), sale(201903, 1, 1.0)]
-    rows += [sale(201901, 3, 1.0), sale(201902, 3, -1.0)]
+    rows = [sale(201811, 1, 2.0), sale(201911, 1, 4.0), sale(201911, 2, 2.0), sale(201912, 2, 4.0)]
+    rows += [sale(201903, 1, 1.0), sale(201901, 3, 1.0), sale(201902, 3, -1.0)]
     data = write_tables(tmp_path, sell_in=rows, product_catalog=listed("Tea", 1, 1, 2) + listed("tea", 3))
     expected = [
         ("Tea", 11, 2, 4.0, 4 / 3, True, 1),
@@ -41,7 +41,8 @@ def test_a_first_year_counts_only_if_all_twelve_months_have_passed(spark, tmp_pa
     rows = [sale(201801, 1, 9.0), sale(201812, 2, 2.0), sale(201912, 2, 50.0), sale(201902, 4, 70.0)]
     rows += [sale(201901, 3, 4.0), sale(201912, 3, 2.0)]
     data = write_tables(tmp_path, sell_in=rows, product_catalog=listed("Tea", 1, 2, 3, 4))
-    expected = [("Tea", 0, 2, 3.0, 0.75), *(("Tea", age, 2, 0.0, 0.0) for age in range(1, 11)), ("Tea", 11, 2, 1.0, 0.25)]
+    expected = [("Tea", 0, 2, 3.0, 0.75), ("Tea", 11, 2, 1.0, 0.25)]
+    expected += [("Tea", age, 2, 0.0, 0.0) for age in range(1, 11)]
     assert_same_rows(products.launch_shape_by_category(spark, data), expected)
 
 
@@ -111,13 +112,14 @@ def test_submissions_are_checked_and_their_errors_taken_per_product(spark, tmp_p
     )
     flaws = [("a", "v", 3, 0, 0, 0, 0, 1, True), ("A", "v", 5, 1, 1, 1, 2, 0, False)]
     assert_same_rows(submissions.validate_submissions(spark, data), flaws)
-    errors = [("a", "v", "Tea", 2, 20.0, 20.0, 0.2), ("a", "v", "Jam", 1, -1.0, 0.0, None), ("A", "v", "Tea", 1, 6.0, 10.0, 0.4)]
+    errors = [("a", "v", "Tea", 2, 20.0, 20.0, 0.2), ("a", "v", "Jam", 1, -1.0, 0.0, None)]
+    errors += [("A", "v", "Tea", 1, 6.0, 10.0, 0.4)]
     assert_same_rows(submissions.error_by_category(spark, data), errors)
 
 
 def test_a_tied_separator_and_the_edge_of_64_bits(spark, tmp_path):
     # The broken lines are made up for the test.
-    lines = ["﻿a;b,c,d;e\r", '9223372036854775807,9223372036854775808,""', "-1,,", "x,y", '"x,y,z']
+    lines = ["\ufeffa;b,c,d;e\r", '9223372036854775807,9223372036854775808,""', "-1,,", "x,y", '"x,y,z']
     landed = [("f", number, "stocks", line) for number, line in enumerate(lines, 1)] + [("headless", 2, "stocks", "1")]
     expected = [("f", 1, ",", "a;b", 2, "bigint"), ("f", 2, ",", "c", 1, "double"), ("f", 3, ",", "d;e", 0, "string")]
     assert_same_rows(ingestion.detect_file_schemas(spark, write_tables(tmp_path, landed_lines=landed)), expected)
@@ -130,7 +132,8 @@ def test_stored_baskets_id_lists_and_selections_count_each_member_once(spark, tm
         product_baskets=[(7, 1), (7, 1), (7, 2), (8, 2), (9, 4)],
         product_catalog=listed("Tea", 1, 1, 2, 4, description="green") + listed("tea ", 1, description="Zest"),
     )
-    assert_same_rows(products.basket_series(spark, data), [(7, month(11), 1.0, 1), (7, month(12), 12.0, 2), (8, month(12), 10.0, 1)])
+    stored = [(7, month(11), 1.0, 1), (7, month(12), 12.0, 2), (8, month(12), 10.0, 1)]
+    assert_same_rows(products.basket_series(spark, data), stored)
     assert_same_rows(products.basket_series(spark, data, ids=[2, 3, 3]), [(0, month(12), 110.0, 2)])
     found = products.find_products(spark, data, ["tea "], ids=[2, 2, 3])
     assert_same_rows(found.select("matched_by", "product_id"), [("category", 1), ("id", 2)])
