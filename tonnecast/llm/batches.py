@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonnecast.session import send_code_with_tasks
 
-_SLICE_BYTES = 4 * 2**20
-
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
@@ -44,13 +42,15 @@ def unpacked(runs: pa.Array | pa.ChunkedArray, kind: str = "<i8") -> np.ndarray:
     return np.frombuffer(b"".join(runs.to_numpy(zero_copy_only=False)), kind)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``work`` to slices of whole rows, each with a few megabytes in its ``text``, which has no nulls."""
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, megabytes: int = 4
+) -> DataFrame:
+    """Apply ``work`` to slices of whole rows, each with about ``megabytes`` of ``text``, which has no nulls."""
 
     def work_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             begins = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-            for start, stop in pairwise([*run_starts(begins // _SLICE_BYTES), len(batch)]):
+            for start, stop in pairwise([*run_starts(begins // (megabytes * 2**20)), len(batch)]):
                 yield work(batch.slice(start, stop - start))
 
     send_code_with_tasks()

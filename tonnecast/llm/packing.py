@@ -44,7 +44,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         columns = [batch["doc_id"].take(doc), number * capacity, lengths, totals[doc], packed_runs(ids, lengths)]
         return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), cut, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return map_texts(texts, cut, _PIECES, megabytes=8)
 
 
 def _slots(plan: CuttingPlan) -> Iterator[tuple[int, ...]]:
@@ -113,7 +114,8 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) ->
     A sequence is padded to ``capacity``, unless its length is a power of two and so a batch shape already.
     """
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("members")
-    grouped = pieces.withColumn("ids", wide_ids()).groupBy("sequence_id").agg(members, F.sum("length").alias("n_tokens"))
+    by_sequence = pieces.withColumn("ids", wide_ids()).groupBy("sequence_id")
+    grouped = by_sequence.agg(members, F.sum("length").alias("n_tokens"))
     n_padding = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens"))
     padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), n_padding.cast("int")))
     ids = F.aggregate("members.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))

@@ -5,12 +5,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from tonnecast.llm.batches import WordMemo, offsets_of, split_words
 from tonnecast.llm.columns import WHITE_SPACE
 
-_WORDS_PER_CALL = 200
+_WORDS_PER_CALL = 100
+
+# Latin, Greek or Cyrillic letters and perhaps a closing mark, as nearly all words of such prose are.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+[.,]?$"
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
@@ -22,6 +26,18 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     return not set(added) & set(WHITE_SPACE) and all([part for part, _ in cut] == ["a", "b"] for cut in cuts)
 
 
+def _closing_ids(tokenizer: Tokenizer) -> list[int]:
+    """The ids that end a run of letters or of marks, if the tokenizer keeps those apart and has such ids."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix or len(tokenizer.pre_tokenizer.pre_tokenize_str("a. é,")) != 4:
+        return []
+    return [number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]
+
+
+def _in_calls(chosen: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(np.flatnonzero(chosen), chosen.sum() // _WORDS_PER_CALL + 1)
+
+
 class TextEncoder:
     """Encodes whole texts without added marks. ``id_type`` is the narrowest type that holds every id.
 
@@ -36,21 +52,39 @@ class TextEncoder:
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
         self._memo = None
         if _drops_white_space(self._tokenizer):
-            # No word holds a line feed, so as a token of its own it shows where each word ends.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            every_id = np.arange(max(self._tokenizer.get_vocab().values()) + 1)
+            self._closes = np.isin(every_id, _closing_ids(self._tokenizer))
             self._memo = WordMemo(self._encode_words)
 
     def _encode(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, dtype=np.uint32)
 
+    def _encode_any(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids, and how many each word has. No word holds a line feed, so that token shows where each ends."""
+        ids = self._encode("\n".join([*words, ""]))
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _encode_plain(self, words: np.ndarray, least_runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same a third faster, by counting closing ids: if their total is the least possible, so is each word's."""
+        ids = self._encode(" ".join(words))
+        closing = np.flatnonzero(self._closes[ids])
+        if len(closing) != least_runs.sum():
+            return self._encode_any(words)
+        return ids, np.diff(closing[least_runs.cumsum() - 1], prepend=-1)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._closes.any()
+        runs = 1 + pc.or_(pc.ends_with(words, "."), pc.ends_with(words, ",")).to_numpy(zero_copy_only=False)
         words = words.to_numpy(zero_copy_only=False)
-        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([self._encode(""), *(self._encode("\n".join(call) + "\n") for call in calls)])
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends).astype(self.id_type))
+        plain, others = _in_calls(is_plain), _in_calls(~is_plain)
+        calls = [self._encode_plain(words[at], runs[at]) for at in plain]
+        calls += [self._encode_any(words[at]) for at in others]
+        ids, counts = map(np.concatenate, zip(*calls))
+        encoded = pa.ListArray.from_arrays(offsets_of(counts), ids.astype(self.id_type))
+        return encoded.take(np.argsort(np.concatenate([*plain, *others]), kind="stable"))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
