@@ -48,6 +48,7 @@ def extracted(spark, tree, pages: list) -> list[str]:
         ("<P>a<B>b</B>c<br>d\n\t e&nbsp;f<p>&lt;g&gt; &amp;amp; &#x1F600; 1 < 2", ["abc d e f", "<g> &amp; 😀 1 < 2"]),
         ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no -->yes", ["yes"]),
         ("<p title='a > b'>1</div></p><p hidden>no<p style='display: none'>no<p>2<hr>3", ["1", "2", "3"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless references"),
         ("<p>cut <a href='", ["cut"]),
         ("<p>open<script>never closed", ["open"]),
     ],

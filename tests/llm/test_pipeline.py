@@ -8,6 +8,7 @@ import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, prose, write_corpus
 from tonnecast import cli
 from tonnecast.llm import queries
+from tonnecast.llm.packing import token_pieces
 from tonnecast.llm.tables import DOCUMENT_COLUMNS
 from tonnecast.session import materialize
 
@@ -34,6 +35,13 @@ def test_every_stage_works_on_what_the_one_before_kept(spark):
     assert ids(packed) == ids(mixed) and all(piece.length == piece.doc_tokens for piece in packed)
 
 
+def test_invalid_bytes_are_read_as_the_replacement_character(spark):
+    # The broken text is made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text UNION ALL SELECT 2L, 'a\ufffdb'")
+    pieces = token_pieces(docs, queries.default_tokenizer(), end_id=2, capacity=8).collect()
+    assert len(pieces) == 2 and pieces[0].ids == pieces[1].ids
+
+
 @pytest.mark.parametrize("job", [*cli.jobs([queries]).values(), corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(spark, tmp_path)).collect() == []

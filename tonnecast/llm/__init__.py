@@ -3,6 +3,7 @@
 Documents are rows with a ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - a null text is an empty text, and an empty table gives an empty result with the usual columns;
+- bytes that are not valid UTF-8 are read as the replacement character;
 - ids may be null or repeated, and every row is a document of its own;
 - an operator that returns its input's columns replaces those that are named like its own outputs;
 - texts are processed whole, so a single text must fit in the memory of a task.

@@ -10,7 +10,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def words_of(text: Column) -> Column:

@@ -14,6 +14,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe an element's surroundings or topic, and not the element.
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
+# Python refuses to read an integer of thousands of digits, and eight are already beyond every character.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements of HTML: those whose content is not shown as text, those without content, and those within a line.
@@ -105,7 +107,7 @@ class _Page:
         self._parts, self._linked_chars = [], 0
         for text, closes, tag, attributes in _events(html):
             if text and not self._open[-1].hidden:
-                self._parts.append(text := unescape(text))
+                self._parts.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
                 if self._open[-1].linked:
                     self._linked_chars += sum(map(len, text.split()))
             if tag == "br":
