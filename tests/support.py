@@ -49,10 +49,9 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
 
 def _execute(data_dir: str, sql: str):
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
     return connection.execute(sql)
 
 
