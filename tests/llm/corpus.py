@@ -4,12 +4,10 @@ import re
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows
 from tonnecast.llm.tables import SCHEMAS
 from tonnecast.session import small_table
 
@@ -68,12 +66,3 @@ def write_corpus(spark, folder: Path, **tables) -> str:
 
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
-
-
-def assert_matches_corpus_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    answer = connection.execute(sql)
-    assert result.columns == [name for name, *_ in answer.description]
-    assert_same_rows(result, answer.fetchall())

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import assert_matches_corpus_sql
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 from tonnecast.llm import queries, queries_sql
 from tonnecast.llm.hamming_search import nearest_codes, segments_for, sign_code
 from tonnecast.session import small_table
@@ -32,7 +31,7 @@ def brute_force(rows, asked, k: int) -> list[tuple]:
 
 def test_the_query_matches_its_sql(spark, sample_data):
     found = queries.nearest_embeddings(spark, sample_data)
-    assert_matches_corpus_sql(found, sample_data, queries_sql.NEAREST_BY_SIGN_BITS)
+    assert_matches_sql(found, sample_data, queries_sql.NEAREST_BY_SIGN_BITS)
 
 
 @pytest.mark.usefixtures("as_if_large")

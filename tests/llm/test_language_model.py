@@ -5,8 +5,8 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import assert_matches_corpus_sql, documents, odd_rows, prose, words_of
-from tests.support import assert_same_rows
+from tests.llm.corpus import documents, odd_rows, prose, words_of
+from tests.support import assert_matches_sql, assert_same_rows
 from tonnecast.llm import queries, queries_sql
 from tonnecast.llm.language_model import backoff_scores
 
@@ -36,7 +36,7 @@ def brute_force(doc_id, text, counts: Counter, own: Counter, order: int) -> tupl
 
 
 def test_the_query_matches_its_sql(spark, sample_data):
-    assert_matches_corpus_sql(
+    assert_matches_sql(
         queries.language_model_scores(spark, sample_data), sample_data, queries_sql.TRIGRAM_BACKOFF_SCORES
     )
 

@@ -4,8 +4,8 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.corpus import ascii_lower, assert_matches_corpus_sql, documents, odd_rows
-from tests.support import assert_same_rows
+from tests.llm.corpus import ascii_lower, assert_matches_sql, documents, odd_rows
+from tests.support import assert_matches_sql, assert_same_rows
 from tonnecast.llm import queries, queries_sql
 from tonnecast.llm.line_dedup import drop_shared_lines
 
@@ -26,7 +26,7 @@ def brute_force(rows, min_documents: int) -> list[tuple]:
 
 
 def test_the_query_matches_its_sql(spark, sample_data):
-    assert_matches_corpus_sql(
+    assert_matches_sql(
         queries.deduplicated_lines(spark, sample_data), sample_data, queries_sql.LINES_WITHOUT_SHARED_ONES
     )
 

@@ -28,7 +28,7 @@ CASES = {
     "BE68 5390 0754 7034 ASAP": "[IBAN] ASAP",
     "SSN: 078-05-1120": "SSN: [SSN]",
     "part 078-05-1120": "part 078-05-1120",
-    "sécurité sociale 2 55 08 14 168 026 37": "sécurité sociale [NIR]",
+    "sécurité sociale 1 84 07 75 123 456 57": "sécurité sociale [NIR]",
     "12345678Z or 12345678A": "[DNI] or 12345678A",
     "order 12345678Z": "order 12345678Z",
     "from 2001:db8::8a2e:370:7334 at 12:30:45 in std::vector": "from [IPV6] at 12:30:45 in std::vector",

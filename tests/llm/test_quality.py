@@ -23,6 +23,7 @@ CASES = [
     (" ".join(map(str, range(100, 130))), ["few_letters"]),
     ("refrain\nrefrain\n" + " ".join(DISTINCT), ["repeated_lines"]),
     (" ".join([*DISTINCT, "x" * 1001]), ["odd_word_length", "giant_word"]),
+    (" ".join(sorted(DISTINCT * 2)), ["stuttering"]),
 ]
 
 
@@ -42,6 +43,7 @@ def measured(text: str | None) -> tuple:
         sum(kind[0] in "LM" for kind in kinds),
         kinds.count("Lu"),
         max(map(len, words), default=0),
+        sum(word == following for word, following in zip(words, words[1:])),
     )
 
 
@@ -61,7 +63,7 @@ def test_each_rule_sets_its_own_bit_and_policies_read_the_stored_ledger(spark, t
     quality.build_ledger(case_documents(spark), path := str(tmp_path / "ledger"))
     ledger = spark.read.parquet(path)
     assert_same_rows(ledger.select("doc_id", "failures"), [(n, mask_of(rules)) for n, (_, rules) in enumerate(CASES)])
-    for policy, expected in zip(quality.POLICIES, ([0, 3, 5, 6, 7, 8, 9], [0, 3, 8], [0, 3]), strict=True):
+    for policy, expected in zip(quality.POLICIES, ([0, 3, 5, 6, 7, 8, 9, 10], [0, 3, 8], [0, 3]), strict=True):
         assert sorted(row.doc_id for row in ledger.where(policy.keeps(ledger.failures)).collect()) == expected
 
 
@@ -73,7 +75,7 @@ def test_ablations_count_what_one_rule_alone_rejects(spark):
     assert found[2, "too_few_words"] == (2, mask_of(["too_few_words"]), 3, 2, 9)
     assert found[2, "giant_word"] == (1, both, 3, 1, 61)
     assert found[3, "giant_word"] == (1, both, 2, 0, 0)
-    assert found[1, "many_symbols"] == (1, mask_of(["many_symbols"]), 7, 0, 0)
+    assert found[1, "many_symbols"] == (1, mask_of(["many_symbols"]), 8, 0, 0)
 
 
 def test_filtering_keeps_rows_unchanged_and_measures_each_text_once(spark):

@@ -21,12 +21,13 @@ _WINDOW = 5
 RULES = {
     "too_few_words": "n_words < 10",
     "repeated_passages": "100 * n_repeat_words > 20 * n_words",
-    "many_symbols": "100 * n_symbols > 20 * n_words",
+    "many_symbols": "100 * n_symbols > 10 * n_words",
     "mostly_capitals": "2 * n_capitals > n_letters",
     "few_letters": "100 * n_letters < 40 * word_chars",
     "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
     "odd_word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
     "giant_word": "longest_word > 1000",
+    "stuttering": "100 * n_doubled_words > 30 * n_words",
 }
 
 
@@ -54,7 +55,7 @@ class Policy:
 BASE_POLICY = Policy(1, fatal=mask_of(["too_few_words", "repeated_passages"]))
 STANDARD_POLICY = Policy(
     2,
-    fatal=BASE_POLICY.fatal | mask_of(["many_symbols", "mostly_capitals", "few_letters"]),
+    fatal=BASE_POLICY.fatal | mask_of(["many_symbols", "mostly_capitals", "few_letters", "stuttering"]),
     minor=mask_of(["repeated_lines", "odd_word_length", "giant_word"]),
     tolerated=1,
 )
@@ -102,7 +103,8 @@ def measurements(text: Column) -> Column:
     """A struct of the counts that the rules look at. Words are runs without ASCII white space.
 
     ``n_lines`` counts lines with a word, and ``n_dup_lines`` those of them that equal an earlier one.
-    ``n_repeat_words`` counts the words inside five-word windows that the text has more than once.
+    ``n_repeat_words`` counts the words inside five-word windows that the text has more than once, and
+    ``n_doubled_words`` those that equal the word before them.
     """
 
     def counted(words: Column, lines: Column) -> Column:
@@ -116,6 +118,7 @@ def measurements(text: Column) -> Column:
             "n_letters": _n_chars_of(text, r"[\p{L}\p{M}]"),
             "n_capitals": _n_chars_of(text, r"\p{Lu}"),
             "longest_word": F.coalesce(F.array_max(F.transform(words, lambda word: F.length(word))), F.lit(0)),
+            "n_doubled_words": F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
