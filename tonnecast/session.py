@@ -1,5 +1,6 @@
 """Session set-up, and the shared storage in which jobs keep intermediate results."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_NARROW_ROWS_PER_TASK = 500_000
+
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -84,6 +87,15 @@ def materialize(frame: DataFrame, options: Mapping[str, object] | None = None) -
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_narrow(frame: DataFrame, n_rows: int) -> DataFrame:
+    """:func:`materialize` a step over about ``n_rows`` narrow rows, in no more files than those call for.
+
+    A session's partitions are sized for its widest table, and each file has a fixed cost to commit and open.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return materialize(frame.coalesce(max(cores, math.ceil(n_rows / _NARROW_ROWS_PER_TASK))))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
