@@ -27,6 +27,7 @@ LAYOUTS = [
     f"<form id=page><div>{LINKS}</div><div>{BODY}</div><div>Copyright by the authors</div></form>",
     f"<div><p>We use cookies on this site. <a href='/ok'>Accept</a></p></div><div>{LINKS}</div><div>{BODY}</div>"
     f"<div><h3>Replies</h3><div><b>Kim</b><p>{REMARK}</p></div></div><div>{LINKS}All rights reserved</div>",
+    f"<nav>{LINKS}</nav><div>{BODY.replace('<h1>', '<h1 class=post-title>')}</div><footer>{REMARK}</footer>",
     f"<table><tr><td>{LINKS}<td><div>{BODY}</div></tr></table><form><label>Mail</label><p>{REMARK}</p></form>",
 ]
 

@@ -194,6 +194,15 @@ def _find_body(page: _Page) -> tuple[_Element, int]:
     return body, start
 
 
+def _best_mark(page: _Page) -> int:
+    """The highest mark on a fifth or more of the page's own words; one on a mere headline or teaser says little."""
+    words = Counter()
+    for _, n_words, density, element in page.blocks:
+        if not element.furniture:
+            words[element.mark] += n_words * (1 - density)
+    return max((mark for mark, count in words.items() if 5 * count >= words.total()), default=0)
+
+
 def text_blocks(html: str) -> list[tuple]:
     """Per block in page order: its text, number of words and link density, and then its ``HINTS``.
 
@@ -204,7 +213,7 @@ def text_blocks(html: str) -> list[tuple]:
     page = _Page(html)
     _spread_furniture(page)
     body, start = _find_body(page)
-    best_mark = max((element.mark for *_, element in page.blocks if not element.furniture), default=0)
+    best_mark = _best_mark(page)
 
     def hints(place: int, element: _Element) -> Iterator[int]:
         kind = element.tag in _HEADINGS, element.tag in _PROSE
