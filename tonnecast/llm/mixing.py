@@ -3,7 +3,7 @@
 A source's weight is its share of the tokens raised to an exponent, then normalised: 1 keeps the
 natural shares, and 0 makes all equal. Each source then fills its part of the token budget from
 blocks of its documents, which are permuted anew for every epoch. Everything here is a built-in Spark
-function, and the driver sees only sums, however many sources there are.
+function, and only sums are collected, however many sources there are.
 """
 
 import math

@@ -62,7 +62,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, n_sizes: int = 512) -> DataFra
     """Add ``sequence_id`` (dense from 0) and ``offset`` (gapless from 0) to the rows of ``token_pieces``.
 
     For planning, lengths are rounded up to one of about ``n_sizes`` steps that divide the capacity.
-    That bounds the histogram and the plan, which are all that the driver holds and broadcasts, and
+    That bounds the histogram and the plan, which are all that is collected and broadcast, and
     costs half a step of padding per document. The ids themselves are shuffled once, at the end.
     """
     spark = pieces.sparkSession

@@ -133,7 +133,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` (``doc_id, toxic``) covers.
 
-    The sample's words are counted on the cluster. The driver gets at most ``max_terms`` terms with
+    The sample's words are counted on the cluster. Collected are at most ``max_terms`` terms with
     their clean neighbours, and three numbers per example. Copies of a text count once, null labels are
     ignored, and an id labelled both ways is toxic. Without words of both classes, the model has no
     terms and gives every text the share of toxic examples.
