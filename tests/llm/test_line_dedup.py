@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.corpus import ascii_lower, assert_matches_sql, documents, odd_rows
+from tests.llm.corpus import ascii_lower, documents, odd_rows
 from tests.support import assert_matches_sql, assert_same_rows
 from tonnecast.llm import queries, queries_sql
 from tonnecast.llm.line_dedup import drop_shared_lines
