@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonnecast.operators.joins import salted_join
-from tonnecast.session import materialize
+from tonnecast.session import materialize, materialize_narrow
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return ordered.distinct()
 
 
 def _followed(rows: DataFrame, column: str, roots: DataFrame, spread_by: str) -> DataFrame:
@@ -27,15 +27,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time. Every round is stored on shared storage, and the joins are salted where a node is hot.
     """
     rounds = []
-    edges = _distinct_edges(edges)
-    while not edges.isEmpty():
+    edges = materialize(_distinct_edges(edges))
+    while n_edges := edges.count():
         lower = F.when(F.xxhash64("a") < F.xxhash64("b"), F.col("a")).otherwise(F.col("b"))
         offers = edges.select(lower.alias("root"), F.explode(F.array("a", "b")).alias("node"))
-        roots = materialize(offers.groupBy("node").agg(F.min_by("root", F.xxhash64("root")).alias("root")))
-        half_moved = materialize(_followed(edges, "a", roots, "b").distinct())
-        edges = _distinct_edges(_followed(half_moved, "b", roots, "a"))
-        rounds.append(roots)
-    roots = rounds.pop() if rounds else edges.toDF("node", "root")
-    while rounds:
-        roots = materialize(_followed(rounds.pop(), "root", roots, "node"))
+        lowest = offers.groupBy("node").agg(F.min_by("root", F.xxhash64("root")).alias("root"))
+        roots = materialize_narrow(lowest, n_edges)
+        half_moved = materialize_narrow(_followed(edges, "a", roots, "b").distinct(), n_edges)
+        edges = materialize_narrow(_distinct_edges(_followed(half_moved, "b", roots, "a")), n_edges)
+        rounds.append((roots, n_edges))
+    roots = rounds.pop()[0] if rounds else edges.toDF("node", "root")
+    for earlier, n_edges in reversed(rounds):
+        roots = materialize_narrow(_followed(earlier, "root", roots, "node"), n_edges)
     return roots.select("node", "root")

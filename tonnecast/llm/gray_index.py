@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonnecast.session import materialize, send_code_with_tasks, shuffle_partitions
+from tonnecast.session import materialize_narrow, send_code_with_tasks, shuffle_partitions
 
 _CODES_PER_BUCKET = 512
 _MOST_TABLES = 100
@@ -108,14 +108,14 @@ def with_gray_ranks(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: F.col(name).bitwiseXOR(-(2**63)) for name in columns})
 
 
-def _pages(codes: DataFrame, masks: list[int], page_size: int) -> DataFrame:
+def _pages(codes: DataFrame, masks: list[int], n_entries: int, page_size: int) -> DataFrame:
     """Every table's codes by bucket and Gray rank, in pages that know the bits set in all and in any."""
     routed = codes.select("code", F.explode(F.lit(masks).cast("array<long>")).alias("bucket_mask"))
     ranked = with_gray_ranks(routed.selectExpr("*", "code & bucket_mask AS bucket", "code AS rank"), "bucket", "rank")
     order = ["bucket_mask", "bucket", "rank"]
-    in_order = ranked.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = ranked.repartitionByRange(*order).sortWithinPartitions(*order).drop("rank")
     # Range bounds come from a sample, so positions are stored before anything depends on them.
-    placed = materialize(in_order.withColumn("position", F.monotonically_increasing_id()).drop("rank"))
+    placed = materialize_narrow(in_order.withColumn("position", F.monotonically_increasing_id()), n_entries)
     pages = placed.groupBy("bucket_mask", F.expr(f"position DIV {page_size} AS run")).agg(
         F.min("position").alias("page"),
         F.array_distinct(F.array(F.min("bucket"), F.max("bucket"))).alias("outer_buckets"),
@@ -123,15 +123,15 @@ def _pages(codes: DataFrame, masks: list[int], page_size: int) -> DataFrame:
         F.bit_or("code").alias("in_any"),
         F.sort_array(F.collect_list(F.struct("position", "code")))["code"].alias("codes"),
     )
-    return materialize(pages)
+    return materialize_narrow(pages, n_entries)
 
 
-def _page_pairs(pages: DataFrame, radius: int) -> DataFrame:
+def _page_pairs(pages: DataFrame, n_pages: int, radius: int) -> DataFrame:
     """The pages ``left`` < ``right`` that share a bucket and that no level of the index keeps apart."""
     bucket = ["bucket_mask", "bucket"]
     outer = pages.select("bucket_mask", "page", "in_all", "in_any", F.explode("outer_buckets").alias("bucket"))
     slot = F.row_number().over(Window.partitionBy(*bucket).orderBy("page")) - 1
-    leaves = materialize(outer.withColumn("slot", slot))
+    leaves = materialize_narrow(outer.withColumn("slot", slot), n_pages)
     last_slot = leaves.agg(F.max("slot")).first()[0] or 0
     spans = [1]
     while spans[-1] * _FAN_ABOVE_PAGES <= last_slot:
@@ -161,9 +161,10 @@ def link_codes(codes: DataFrame, radius: int, page_size: int = 4096) -> DataFram
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius must lie between 0 and 63")
-    pages = _pages(codes, table_masks(radius, codes.count()), page_size)
+    masks = table_masks(radius, n_codes := codes.count())
+    pages = _pages(codes, masks, n_codes * len(masks), page_size)
     across = (
-        _page_pairs(pages, radius)
+        _page_pairs(pages, n_codes * len(masks) // page_size, radius)
         .join(pages.select(F.col("page").alias("left"), "bucket_mask", "codes"), "left")
         .join(pages.select(F.col("page").alias("right"), F.col("codes").alias("others")), "right")
     )

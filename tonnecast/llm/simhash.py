@@ -14,7 +14,7 @@ from tonnecast.llm.columns import boxed, document_key, unboxed, whole_text
 from tonnecast.llm.components import connected_components
 from tonnecast.llm.gray_index import link_codes
 from tonnecast.operators.joins import salted_join
-from tonnecast.session import materialize
+from tonnecast.session import materialize, materialize_narrow
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 100_000
@@ -57,14 +57,15 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(map_texts(texts, sign, "doc_id long, document struct<id: long, digest: long>, code long"))
 
 
-def _leaders(signed: DataFrame, max_distance: int) -> DataFrame:
-    """Per distinct ``code``, the ``leader`` of its component: the document with the smallest id."""
+def _components(signed: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """The ``root`` of each distinct ``code``, and each root's ``leader``: its document with the smallest id."""
     candidate = F.struct(F.isnull("doc_id").alias("nameless"), "document", "doc_id")
-    codes = materialize(signed.groupBy("code").agg(F.min(candidate).alias("leader")))
+    n_docs = signed.count()
+    codes = materialize_narrow(signed.groupBy("code").agg(F.min(candidate).alias("leader")), n_docs)
     roots = connected_components(link_codes(codes.select("code"), max_distance)).withColumnRenamed("node", "code")
-    rooted = materialize(codes.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code")))
+    rooted = materialize_narrow(codes.join(roots, "code", "left").withColumn("root", F.nvl("root", "code")), n_docs)
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
-    return salted_join(rooted.drop("leader"), leaders, ["root"], "code")
+    return rooted.drop("leader"), leaders
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -77,7 +78,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Copies are reduced to one fingerprint before the search. Other columns are ignored.
     """
     signed = _fingerprinted(docs, shingle_words)
-    grouped = salted_join(signed, _leaders(signed, max_distance), ["code"], "document")
+    roots, leaders = _components(signed, max_distance)
+    grouped = salted_join(signed, salted_join(roots, leaders, ["root"], "code"), ["code"], "document")
     return grouped.selectExpr("doc_id", "code AS fingerprint", "leader.doc_id AS component_id")
 
 
@@ -86,12 +88,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Null ids come last. Rows that tie on the id are told apart by a hash of the text, and then of the row.
     """
-    leaders = _leaders(_fingerprinted(docs, shingle_words), max_distance)
-    kept = leaders.where("code = root").select("leader.document")
+    _, leaders = _components(_fingerprinted(docs, shingle_words), max_distance)
+    kept = leaders.select("leader.document")
     repeats = Window.partitionBy("document").orderBy("tie")
     others = docs.drop("text").columns
     rows = boxed(docs, document=document_key()).withColumn(
         "tie", F.xxhash64(*(F.col("row")[name].cast("string") for name in others))
     )
     distinct = rows.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
-    return unboxed(distinct.join(kept, "document", "left_semi"))
+    # An inner join shares the window's shuffle; a semi join would be moved below it and need its own.
+    return unboxed(distinct.join(kept, "document"))
