@@ -100,7 +100,10 @@ def test_odd_rows_and_a_large_group_of_near_copies(spark):
     found = simhash.near_duplicate_groups(docs).collect()
     assert_same_rows([(doc_id, code % 2**64, component) for doc_id, code, component in found], expected)
 
-    kept = simhash.drop_near_duplicates(docs).collect()
+    distinct = simhash.drop_near_duplicates(docs)
+    # One shuffle of the documents, and two of keys alone.
+    assert distinct._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    kept = distinct.collect()
     groups = groups_within(np.array([code for _, code, _ in expected], dtype=np.uint64), 4)
     assert_same_rows([row[:1] for row in kept], [expected[min(group)][2:] for group in groups])
     assert set(kept) <= set(docs.collect())

@@ -89,12 +89,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     Null ids come last. Rows that tie on the id are told apart by a hash of the text, and then of the row.
     """
     _, leaders = _components(_fingerprinted(docs, shingle_words), max_distance)
-    kept = leaders.select("leader.document")
-    repeats = Window.partitionBy("document").orderBy("tie")
-    others = docs.drop("text").columns
-    rows = boxed(docs, document=document_key()).withColumn(
-        "tie", F.xxhash64(*(F.col("row")[name].cast("string") for name in others))
-    )
-    distinct = rows.withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
-    # An inner join shares the window's shuffle; a semi join would be moved below it and need its own.
-    return unboxed(distinct.join(kept, "document"))
+    key = ["id", "digest"]
+    tie = F.xxhash64(*(F.col("row")[name].cast("string") for name in docs.drop("text").columns))
+    rows = boxed(docs, **{part: document_key()[part] for part in key}).withColumn("tie", tie)
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy("tie"))
+    distinct = rows.withColumn("copy", copy).where("copy = 1")
+    # An inner join on plain columns shares the window's shuffle of the texts.
+    return unboxed(distinct.join(leaders.select("leader.document.*"), key))
