@@ -53,17 +53,23 @@ def _largest_first(sizes: np.ndarray, most: np.ndarray, room: int) -> np.ndarray
     return pattern
 
 
-def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns, each used until one more size runs out, which makes them linearly independent."""
+def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, ...]:
+    """Greedy patterns, their uses and their inverse. Each uses up one more size, so they form a triangle."""
     left, unplaced = demand.copy(), np.ones(len(sizes), dtype=bool)
     patterns, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    used_up = []
     for number in range(len(sizes)):
         pattern = patterns[number] = _largest_first(sizes, unplaced * capacity, capacity)
         members = np.flatnonzero(pattern)
         scarcest = members[(left[members] / pattern[members]).argmin()]
         uses[number], unplaced[scarcest] = left[scarcest] / pattern[scarcest], False
         left -= uses[number] * pattern
-    return patterns, uses
+        used_up.append((number, scarcest))
+    inverse, units = np.zeros_like(patterns), np.eye(len(sizes))
+    for number, size in reversed(used_up):
+        members = np.flatnonzero(patterns[number])
+        inverse[size] = (units[number] - patterns[number, members] @ inverse[members]) / patterns[number, size]
+    return patterns, uses, inverse
 
 
 def _enter(patterns: np.ndarray, uses: np.ndarray, columns: np.ndarray, tableau: np.ndarray) -> None:
@@ -91,10 +97,12 @@ def solve_relaxation(
     the knapsack, and patterns worth more than the one bin that they cost enter.
     """
     # Slightly unequal demands break the ties on which the simplex method could cycle.
-    patterns, uses = _first_basis(sizes, demand + np.random.default_rng(0).uniform(0, 1e-4, len(sizes)), capacity)
-    bound = demand @ sizes / capacity
+    uneven = demand + np.random.default_rng(0).uniform(0, 1e-4, len(sizes))
+    patterns, uses, inverse = _first_basis(sizes, uneven, capacity)
+    bound, units = demand @ sizes / capacity, np.eye(len(sizes))
     while True:
-        inverse = np.linalg.inv(patterns)
+        # A Newton step clears rounding errors. Threaded LAPACK inversion can deadlock once a process has forked.
+        inverse = inverse + inverse @ (units - patterns @ inverse)
         prices = inverse.sum(axis=1)
         columns = best_patterns(sizes, prices, capacity)
         worth = columns @ prices
@@ -102,8 +110,10 @@ def solve_relaxation(
         bound = max(bound, prices @ demand / worth.max())
         if prices @ demand <= bound * (1 + tolerance) + 0.1:
             return patterns.astype(np.int64), demand @ inverse, bound
-        improving = columns[worth > 1 + _NEGLIGIBLE]
-        _enter(patterns, uses, improving, improving @ inverse)
+        offered = np.vstack([units, columns[worth > 1 + _NEGLIGIBLE]])
+        tableau = offered @ inverse
+        _enter(patterns, uses, offered, tableau)
+        inverse = tableau[: len(sizes)]
 
 
 def _rounded(
