@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from tests.llm.corpus import documents, odd_rows, prose, read_rows
 from tests.support import assert_same_rows
@@ -79,6 +79,23 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize("variant", ["as given", "keeps case", "strips accents", "has an added word"])
+def test_folding_case_and_marks_never_changes_the_ids(tmp_path, variant):
+    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    if variant == "keeps case":
+        tokenizer.normalizer = normalizers.NFC()
+    elif variant == "strips accents":
+        tokenizer.normalizer = normalizers.Sequence([normalizers.NFD(), normalizers.StripAccents()])
+    elif variant == "has an added word":
+        tokenizer.add_tokens(["xyz"])
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+    shapes = "{0} {0}. Ab{0}, {0}xyz {0}{0}.. .{0} {0}., J\u030c{0}"
+    texts = [shapes.format(chr(point)) for point in range(0x21, 0x530)]
+    ids, counts = TextEncoder(path)(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_a_full_memo_still_answers_every_word():
     asked = []
     memo = WordMemo(lambda words: asked.extend(words.to_pylist()) or words, capacity=2)

@@ -1,20 +1,36 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from tonnecast.llm.batches import WordMemo, offsets_of, split_words
 from tonnecast.llm.columns import WHITE_SPACE
 
 _WORDS_PER_CALL = 100
 
-# Latin, Greek or Cyrillic letters and perhaps a closing mark, as nearly all words of such prose are.
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+[.,]?$"
+# Latin, Greek and Cyrillic letters, without the dotted capital I, whose lower case is two characters.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]"
+_MARKS = ".,"
+# Nearly all words of prose in those scripts are plain: letters, and perhaps a closing mark.
+_PLAIN_WORD = f"^{_LETTER}+[{_MARKS}]?$"
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, dtype=np.uint32)
+
+
+def _ids_of_words(tokenizer: Tokenizer, words: pa.Array, ending: str) -> np.ndarray:
+    """The ids of the words in order, each written with ``ending`` after it."""
+    spelled = [*words.to_numpy(zero_copy_only=False)]
+    calls = (spelled[first : first + _WORDS_PER_CALL] for first in range(0, len(spelled) + 1, _WORDS_PER_CALL))
+    return np.concatenate([_ids(tokenizer, ending.join([*call, ""])) for call in calls])
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
@@ -26,73 +42,83 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     return not set(added) & set(WHITE_SPACE) and all([part for part, _ in cut] == ["a", "b"] for cut in cuts)
 
 
-def _closing_ids(tokenizer: Tokenizer) -> list[int]:
-    """The ids that end a run of letters or of marks, if the tokenizer keeps those apart and has such ids."""
-    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-    if not suffix or len(tokenizer.pre_tokenizer.pre_tokenize_str("a. é,")) != 4:
-        return []
-    return [number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]
-
+def _merges_alone(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The model without the steps before it, if these only lower-case a plain word and cut off its mark.
 
-def _in_calls(chosen: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(np.flatnonzero(chosen), chosen.sum() // _WORDS_PER_CALL + 1)
+    Those steps take as long as the merging itself. The model must mark word ends, to tell words apart.
+    """
+    letters = "".join(re.findall(_LETTER, "".join(map(chr, range(0x500)))))
+    added = (set(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    if not getattr(tokenizer.model, "end_of_word_suffix", None) or any(map(set(letters + _MARKS).issuperset, added)):
+        return None
+    merges = Tokenizer(tokenizer.model)
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    merges.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), as_bytes])
+    trials = [(word, mark) for word in (letters, *letters) for mark in ("", *_MARKS)]
+    whole = tokenizer.encode(" ".join(word + mark for word, mark in trials), add_special_tokens=False)
+    folded = merges.encode(" ".join(f"{word.lower()} {mark}" for word, mark in trials))
+    return merges if folded.ids == whole.ids else None
 
 
 class TextEncoder:
     """Encodes whole texts without added marks. ``id_type`` is the narrowest type that holds every id.
 
-    Where the tokenizer drops white space, each distinct word is encoded only once, which gives the
-    same ids several times faster.
+    Where the tokenizer drops white space, each distinct word is encoded only once. Where it also
+    lower-cases and cuts off marks, "Word", "word" and "word." count as one. The ids are the same either way.
     """
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._memo = None
-        if _drops_white_space(self._tokenizer):
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-            every_id = np.arange(max(self._tokenizer.get_vocab().values()) + 1)
-            self._closes = np.isin(every_id, _closing_ids(self._tokenizer))
-            self._memo = WordMemo(self._encode_words)
-
-    def _encode(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, dtype=np.uint32)
-
-    def _encode_any(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids, and how many each word has. No word holds a line feed, so that token shows where each ends."""
-        ids = self._encode("\n".join([*words, ""]))
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-
-    def _encode_plain(self, words: np.ndarray, least_runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The same a third faster, by counting closing ids: if their total is the least possible, so is each word's."""
-        ids = self._encode(" ".join(words))
-        closing = np.flatnonzero(self._closes[ids])
-        if len(closing) != least_runs.sum():
-            return self._encode_any(words)
-        return ids, np.diff(closing[least_runs.cumsum() - 1], prepend=-1)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._closes.any()
-        runs = 1 + pc.or_(pc.ends_with(words, "."), pc.ends_with(words, ",")).to_numpy(zero_copy_only=False)
-        words = words.to_numpy(zero_copy_only=False)
-        plain, others = _in_calls(is_plain), _in_calls(~is_plain)
-        calls = [self._encode_plain(words[at], runs[at]) for at in plain]
-        calls += [self._encode_any(words[at]) for at in others]
-        ids, counts = map(np.concatenate, zip(*calls))
-        encoded = pa.ListArray.from_arrays(offsets_of(counts), ids.astype(self.id_type))
-        return encoded.take(np.argsort(np.concatenate([*plain, *others]), kind="stable"))
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
+        self._memo = self._merges = None
+        if not _drops_white_space(self._tokenizer):
+            return
+        self._merges = _merges_alone(self._tokenizer)
+        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        if self._merges:
+            suffix = self._tokenizer.model.end_of_word_suffix
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._memo = WordMemo(self._encode_folded if self._merges else self._encode_any)
+
+    def _cut(self, ids: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.insert(ends, 0, 0), ids.astype(self.id_type))
+
+    def _encode_any(self, words: pa.Array) -> pa.ListArray:
+        """Each word's ids. No word holds a line feed, so that token shows where each ends."""
+        ids = _ids_of_words(self._tokenizer, words, "\n")
+        feeds = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        return self._cut(np.delete(ids, feeds), feeds - np.arange(len(feeds)))
+
+    def _encode_folded(self, words: pa.Array) -> pa.ListArray:
+        """The same where the plain words are already in lower case and without their marks."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = _ids_of_words(self._merges, words.filter(plain), " ")
+        parts = [self._cut(ids, np.flatnonzero(self._ends_word[ids]) + 1), self._encode_any(words.filter(~plain))]
+        return pa.concat_arrays(parts).take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _encode_by_folding(self, words: pa.Array) -> pa.ListArray:
+        """Look up plain words in lower case and without their marks, then put the marks' ids back."""
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary
+        plain = pc.match_substring_regex(distinct, _PLAIN_WORD)
+        found = self._memo(pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _MARKS)), distinct))
+        ids, ends = found.values.to_numpy(), found.offsets.to_numpy()[1:]
+        for mark in _MARKS:
+            marked = pc.and_(plain, pc.ends_with(distinct, mark)).to_numpy(zero_copy_only=False)
+            ids, ends = np.insert(ids, ends[marked], _ids(self._merges, mark).item()), ends + marked.cumsum()
+        return self._cut(ids, ends).take(encoded.indices)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many each text has."""
         # A task has one core; the library would otherwise start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if self._memo is None:
-            each = [self._encode(text) for text in texts.to_pylist()]
+            each = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
             return np.concatenate(each).astype(self.id_type), np.array([len(ids) for ids in each])
         words, n_words = split_words(texts)
-        ids = self._memo(words)
+        ids = self._encode_by_folding(words) if self._merges else self._memo(words)
         return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[offsets_of(n_words)]).astype(np.int64)
