@@ -1,35 +1,24 @@
 """Combining tables, with joins that stay balanced when one key holds a large part of the rows."""
 
-import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonnecast.session import materialize, shuffle_partitions
+from tonnecast.session import estimated_bytes, materialize, shuffle_partitions, size_setting
 
 # Rows are dealt into equal lanes. Hashing spreads them evenly only if each task gets many.
 _LANES_PER_TASK = 16
 _LANES_OF_A_HOT_KEY = 4
 
-_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-
 
 def _lanes(spark: SparkSession) -> int:
     return _LANES_PER_TASK * shuffle_partitions(spark)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _BYTES[unit]
-
-
-def _is_small(frame: DataFrame) -> bool:
-    """Whether Spark's own estimate, made without reading the rows, is within the broadcast limit."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(frame.sparkSession)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def stack(label: str, parts: Mapping[object, DataFrame]) -> DataFrame:
@@ -60,7 +49,7 @@ def salted_join(
     def joined(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         return left.join(right if may_broadcast else right.hint("merge"), keys, how)
 
-    if _is_small(rows):
+    if estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession):
         return joined(rows, lookup, on)
     sizes = rows.groupBy(*on).agg(F.count("*").alias("n"))
     per_lane = F.ceil(sizes.agg(F.sum("n")).scalar() / _lanes(rows.sparkSession))

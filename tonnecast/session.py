@@ -1,6 +1,7 @@
 """Session set-up, and the shared storage in which jobs keep intermediate results."""
 
 import math
+import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,8 @@ RECOMMENDED_SETTINGS = {
 
 _NARROW_ROWS_PER_TASK = 500_000
 
+_BYTES = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
 _scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -100,6 +103,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``128m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * _BYTES[unit]
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of a table's size, made without reading the rows."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 @contextmanager
 def with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings for the length of a block."""
@@ -117,7 +131,8 @@ def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     A larger one has splits enough, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores else scan
+    one_wave = cores * size_setting(scan.sparkSession, "spark.sql.files.maxPartitionBytes")
+    return scan.repartition(cores, *keys) if estimated_bytes(scan) <= one_wave else scan
 
 
 @contextmanager
