@@ -74,6 +74,16 @@ def test_a_single_source_of_odd_rows_comes_back_whole(spark):
     assert_same_rows(mix.drop("progress"), docs.withColumn("epoch", F.lit(0)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_crowd_of_repeated_rows_is_spread_over_tasks(spark):
+    rows = [(None, prose(0, 9), "web")] * 2000 + [(n, prose(n, 9), "books") for n in range(1000)]
+    settings = MixSettings(evenness=1.0, block_tokens=100)
+    mix = mix_sources(documents(spark, rows), settings).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.source for row in mix) == {"web": 1500, "books": 1500}
+    assert max(Counter(row.task for row in mix).values()) < len(mix) / 4
+    assert_same_rows(mix_sources(documents(spark, rows[::-1]), settings), [row[:-1] for row in mix])
+
+
 def test_sizes_may_come_from_a_column(spark):
     docs = documents(spark, [(n, "x" * 30, "long") if n < 10 else (n, "x" * 10, "short") for n in range(20)])
     mix = mix_sources(docs, MixSettings(evenness=1.0), tokens=F.col("n_chars"))
