@@ -17,7 +17,7 @@ from tonnecast.operators import networks, quantiles, trees
 from tonnecast.operators.ensemble import METRICS, Blend, best_blend, same_names
 from tonnecast.operators.naive import naive_forecasts
 from tonnecast.operators.panel import at_cutoffs, calendar_histories
-from tonnecast.operators.per_series import NOT_FINITE, smoothing_forecasts, theta_forecasts
+from tonnecast.operators.per_series import NOT_FINITE, calendar_forecasts
 from tonnecast.operators.ranking import exact_medians
 from tonnecast.operators.scoring import rmse
 from tonnecast.session import materialize, side_by_side, small_table
@@ -29,8 +29,10 @@ FALLBACK = "seasonal_naive"
 CANDIDATES = (FALLBACK, "smoothing", "theta", "direct_trees", "recursive_trees")
 KNOWN_CANDIDATES = (*CANDIDATES, *networks.KINDS)
 
-# Families run side by side, and the candidates of a family one after the other.
-_FAMILIES = (("smoothing", "theta"), ("direct_trees", "recursive_trees"), networks.KINDS)
+# These are fitted to each series in one pass. The families of shared models run beside that pass,
+# and the candidates of a family one after the other.
+_PER_SERIES = ("smoothing", "theta")
+_SHARED_FAMILIES = (("direct_trees", "recursive_trees"), networks.KINDS)
 
 # Given a shared model's name, its cut-off and the way to train it, return the model. A job can
 # save it on the way, or load it instead.
@@ -63,7 +65,7 @@ class AutoSettings:
 
 
 class Candidates:
-    """The fitted models. Each lists a ``forecast`` for every stored calendar history and cut-off."""
+    """The models that all series share. Each lists a ``forecast`` for every stored calendar history and cut-off."""
 
     def __init__(
         self, series: DataFrame, cutoffs: Sequence[int], settings: AutoSettings, keep: ModelKeeper = train_anew
@@ -75,10 +77,6 @@ class Candidates:
         self._fitted_trees = {}
 
     def forecasts(self, name: str) -> DataFrame:
-        if name == "smoothing":
-            return smoothing_forecasts(self._series, self._settings.horizon)
-        if name == "theta":
-            return theta_forecasts(self._series, self._settings.horizon)
         fits = [partial(self._shared_forecasts, name, cutoff) for cutoff in self._cutoffs]
         forecasts = reduce(DataFrame.unionByName, side_by_side(self._series.sparkSession, fits))
         return forecasts.withColumn("error", F.lit(None).cast("string"))
@@ -175,21 +173,27 @@ def candidate_forecasts(
         "actual",
         f"tn_seasonal AS {FALLBACK}",
     )
-    keys, fitted = ["product_id", "cutoff"], {}
-
-    def run(family: Sequence[str]) -> None:
-        for name in family:
-            if time.monotonic() < deadline:
-                outcome = F.struct("forecast", "error").alias(name)
-                fitted[name] = materialize(candidates.forecasts(name).select(*keys, outcome))
-            else:
-                log.warning("out of time: leaving out the candidate %s", name)
-
-    chosen = [[name for name in family if name in settings.candidates] for family in _FAMILIES]
-    side_by_side(panel.sparkSession, [partial(run, family) for family in chosen])
-    names = sorted(fitted, key=KNOWN_CANDIDATES.index)
-    parts = [series.select(*keys, _usual_change().alias("usual_change")), *fitted.values()]
+    keys = ["product_id", "cutoff"]
+    parts = [series.select(*keys, _usual_change().alias("usual_change"))]
+
+    def starts(name: str) -> bool:
+        wanted, in_time = name in settings.candidates, time.monotonic() < deadline
+        if wanted and not in_time:
+            log.warning("out of time: leaving out the candidate %s", name)
+        return wanted and in_time
+
+    def run_per_series() -> None:
+        if started := list(filter(starts, _PER_SERIES)):
+            parts.append(materialize(calendar_forecasts(series, started, settings.horizon).select(*keys, *started)))
+
+    def run_shared(family: Sequence[str]) -> None:
+        for name in filter(starts, family):
+            outcome = F.struct("forecast", "error").alias(name)
+            parts.append(materialize(candidates.forecasts(name).select(*keys, outcome)))
+
+    side_by_side(panel.sparkSession, [run_per_series, *(partial(run_shared, family) for family in _SHARED_FAMILIES)])
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    names = [name for name in KNOWN_CANDIDATES if name in stacked.columns]
     outcomes = stacked.groupBy(*keys).agg(*(F.any_value(name, True).alias(name) for name in ["usual_change", *names]))
 
     values, failures = {}, []

@@ -5,7 +5,7 @@ few hundred series at a time as a matrix, which is far cheaper than one pandas g
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -62,6 +62,23 @@ def _batches(series: list[np.ndarray], most: int) -> Iterator[tuple[np.ndarray,
             yield members, batch
 
 
+def _map_histories(series: DataFrame, describe: Callable[[list[np.ndarray]], list[dict]], fields: str) -> DataFrame:
+    """Replace each row's ``history`` by the ``fields`` that ``describe`` gives for it."""
+    send_code_with_tasks()
+    kept, added = series.drop("history").schema, StructType.fromDDL(fields)
+    added_schema = to_arrow_schema(added)
+
+    def fit(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            rows = describe(list(chunk["history"].to_numpy(zero_copy_only=False)))
+            own, results = chunk.drop_columns("history"), pa.RecordBatch.from_pylist(rows, added_schema)
+            yield pa.record_batch(own.columns + results.columns, own.column_names + results.column_names)
+
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(series.count() / SERIES_PER_TASK))
+    return series.repartition(tasks, *kept.names).mapInArrow(fit, StructType([*kept, *added]))
+
+
 def fit_batches(
     series: DataFrame, model: BatchModel, fields: str, series_per_batch: int = MONTHS_PER_BATCH
 ) -> DataFrame:
@@ -73,24 +90,34 @@ def fit_batches(
 
     The rows are counted first, to size the tasks, so they should come from a stored table.
     """
-    send_code_with_tasks()
-    kept = series.drop("history").schema
-    added = StructType.fromDDL(f"n_obs int, status string, error string, {fields}")
-    added_schema = to_arrow_schema(added)
 
-    def fit(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            values = list(chunk["history"].to_numpy(zero_copy_only=False))
-            rows = [{"n_obs": np.isfinite(each).sum()} for each in values]
-            for members, batch in _batches(values, series_per_batch):
-                for member, outcome in zip(members, _outcomes(model, batch)):
-                    rows[member] |= outcome
-            own, results = chunk.drop_columns("history"), pa.RecordBatch.from_pylist(rows, added_schema)
-            yield pa.record_batch(own.columns + results.columns, own.column_names + results.column_names)
+    def describe(values: list[np.ndarray]) -> list[dict]:
+        rows = [{"n_obs": np.isfinite(each).sum()} for each in values]
+        for members, batch in _batches(values, series_per_batch):
+            for member, outcome in zip(members, _outcomes(model, batch)):
+                rows[member] |= outcome
+        return rows
+
+    return _map_histories(series, describe, f"n_obs int, status string, error string, {fields}")
 
-    cores = series.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(series.count() / SERIES_PER_TASK))
-    return series.repartition(tasks, *kept.names).mapInArrow(fit, StructType([*kept, *added]))
+
+def fit_together(series: DataFrame, models: Mapping[str, BatchModel]) -> DataFrame:
+    """Fit several forecasting models in one pass; each gives a column with its ``forecast`` and ``error``.
+
+    Where a model raises or gives a step that is not finite, its forecast is null and the others' stand.
+    """
+
+    def describe(values: list[np.ndarray]) -> list[dict]:
+        rows = [{} for _ in values]
+        for members, batch in _batches(values, MONTHS_PER_BATCH):
+            for name, model in models.items():
+                for member, outcome in zip(members, _outcomes(model, batch.copy())):
+                    finite = np.isfinite(outcome.get("forecast", [])).all()
+                    rows[member][name] = outcome if finite else {"error": NOT_FINITE}
+        return rows
+
+    fields = ", ".join(f"{name} struct<forecast: array<double>, error: string>" for name in models)
+    return _map_histories(series, describe, fields)
 
 
 def apply_to_each(series: DataFrame, model: Callable[[np.ndarray], float]) -> DataFrame:
@@ -160,6 +187,12 @@ def theta_forecasts(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     return _or_seasonal_naive(series, partial(dynamic_theta, horizon=horizon), "forecast array<double>", horizon)
 
 
+def calendar_forecasts(series: DataFrame, names: Sequence[str], horizon: int = HORIZON) -> DataFrame:
+    """:func:`fit_together` for those of ``smoothing`` and ``theta`` that are named."""
+    models = {"smoothing": auto_smoothing, "theta": dynamic_theta}
+    return fit_together(series, {name: partial(models[name], horizon=horizon) for name in names})
+
+
 def by_step(forecasts: DataFrame) -> DataFrame:
     """Spread each ``forecast`` list over rows with a ``step``, its ``period`` and ``tn``."""
     spread = forecasts.select("*", F.posexplode("forecast").alias("step", "tn")).drop("forecast")
