@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's regular expressions, \s is exactly those six, and twice as fast as a class that lists them.
+WORD = r"\S+"
 
 
 def whole_text(column: str = "text") -> Column:

@@ -8,11 +8,12 @@ Everything here is a built-in Spark function; nothing runs in Python on the exec
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.llm.columns import WORD, boxed, let, unboxed, whole_text, words_of
+from tonnecast.llm.columns import WHITE_SPACE, WORD, boxed, let, unboxed, whole_text, words_of
 from tonnecast.session import materialize
 
 _WINDOW = 5
@@ -107,23 +108,27 @@ def measurements(text: Column) -> Column:
     ``n_doubled_words`` those that equal the word before them.
     """
 
-    def counted(words: Column, lines: Column) -> Column:
+    def counted(parts: Column) -> Column:
+        words, lines, rest = parts["words"], parts["lines"], parts["rest"]
+        word_chars = F.length(F.concat_ws("", words))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": _n_chars_of(text, "[#*$%&|<>]"),
+            "word_chars": word_chars,
+            "n_symbols": _n_chars_of(rest, "[#*$%&|<>]"),
             "n_dup_lines": _n_repeats(lines),
             "n_repeat_words": _n_repeat_words(words),
             "n_lines": F.size(lines),
-            "n_letters": _n_chars_of(text, r"[\p{L}\p{M}]"),
-            "n_capitals": _n_chars_of(text, r"\p{Lu}"),
+            "n_letters": word_chars - F.length(rest) + _n_chars_of(rest, r"[\p{L}\p{M}]"),
+            "n_capitals": _n_chars_of(rest, r"\p{Lu}"),
             "longest_word": F.coalesce(F.array_max(F.transform(words, lambda word: F.length(word))), F.lit(0)),
             "n_doubled_words": F.size(F.filter(words, lambda word, index: word == F.get(words, index - 1))),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words_of(text), lambda words: let(worded_lines, lambda lines: counted(words, lines)))
+    # Unicode classes are slow to test, so they only see what is left without a-z and white space.
+    rest = F.regexp_replace(text, f"[{ascii_lowercase}{WHITE_SPACE}]+", "")
+    return let(F.struct(words_of(text).alias("words"), worded_lines.alias("lines"), rest.alias("rest")), counted)
 
 
 def _judged(docs: DataFrame) -> DataFrame:
