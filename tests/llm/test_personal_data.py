@@ -4,7 +4,7 @@ import hashlib
 import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, odd_rows, read_rows
@@ -34,6 +34,7 @@ CASES = {
     "from 2001:db8::8a2e:370:7334 at 12:30:45 in std::vector": "from [IPV6] at 12:30:45 in std::vector",
     "visa 4111 1111 1111 1111 12 27": "visa [CARD_AMONG_DIGITS] 12 27",
     "call (202) 555-0142": "call [LOCAL_PHONE]",
+    "tel 0199001234": "tel [LOCAL_PHONE]",
     "item 202-555-0142": "item 202-555-0142",
     "root@10.0.0.1 logged in": "[EMAIL] logged in",
 }
@@ -55,6 +56,7 @@ def base_spans(text: str) -> list[tuple]:
 
 @settings(deadline=None, max_examples=1500)
 @given(st.lists(st.sampled_from([*"a@.._+- (0é٣", "@b.c", "1.", "255", "256", "+1", "0000", "4111111111111111"])))
+@example(["0", "255", "0", "0", "255"])
 def test_base_spans_are_those_of_the_plain_patterns_and_hints_miss_none(parts):
     text = "".join(parts)
     spans = list(spans_in(text, RECOGNIZERS, 0.0))

@@ -209,7 +209,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        hint="[0-9][ .-][0-9]{2}",
+        hint="[0-9][ .-][0-9]{4}|0[1-9]([ .-]?[0-9]){7}",
         pattern=r"(?<![\w+-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b|\b0[1-9](?:[ .-]?[0-9]){7,10}\b",
         confirm=_is_phone,
         score=0.3,
