@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tonnecast.llm.batches import map_texts, per_worker, places_in, run_starts
+from tonnecast.llm.batches import map_texts, packed_runs, per_worker, places_in, run_starts, unpacked
 from tonnecast.llm.columns import whole_text
 from tonnecast.llm.lexicon import LONGEST_TERM, MOST_EDITS, Lexicon, Term
+from tonnecast.llm.minhash import N_HASHES, group_leaders, signatures_of
 from tonnecast.llm.toxicity import FEATURES, ToxicityModel, folded, tokens_of, weigh_hits
-from tonnecast.session import materialize, on_all_cores
+from tonnecast.session import materialize, on_all_cores, small_table
 
 _STEM_LETTERS = (3, 8)
 _LEAST_ODDS_RATIO = 10
@@ -33,6 +34,24 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     return on_all_cores(materialize(one_per_id.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))))
 
 
+def _one_per_group(sample: DataFrame) -> DataFrame:
+    """Of near copies with the same label, the one with the smallest id: they are one piece of evidence."""
+
+    def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        signatures = packed_runs(signatures_of(*tokens_of(batch["text"])).ravel(), [N_HASHES] * len(batch))
+        return pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "signature": signatures})
+
+    texts = sample.selectExpr("bigint(doc_id) AS doc_id", "int(toxic) AS toxic", "text")
+    signed = map_texts(texts, sign, "doc_id long, toxic int, signature binary").toArrow().sort_by("doc_id")
+    leaders = []
+    for label in (0, 1):
+        own = signed.filter(signed["toxic"].to_numpy() == label)
+        signatures = unpacked(own["signature"], "<u4").reshape(-1, N_HASHES)
+        leaders += own["doc_id"].take(group_leaders(signatures)).to_pylist()
+    kept = small_table(sample.sparkSession, zip(leaders), "doc_id long")
+    return sample.join(F.broadcast(kept), "doc_id", "left_semi")
+
+
 def _vocabulary(sample: DataFrame) -> DataFrame:
     """Per word, the number of ``toxic`` and of ``clean`` documents that have it."""
 
@@ -69,7 +88,7 @@ def _stems(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(vocabulary: DataFrame, totals: Row, max_terms: int) -> list[Term]:
+def _telling_terms(vocabulary: DataFrame, totals: Row) -> list[Term]:
     """The words and stems that lean toxic by more than chance would give in a vocabulary of this size."""
     share = totals.toxic / (totals.toxic + totals.clean)
     words = vocabulary.where(F.length("word").between(1, LONGEST_TERM)).withColumn("is_stem", F.lit(False))
@@ -83,9 +102,8 @@ def _telling_terms(vocabulary: DataFrame, totals: Row, max_terms: int) -> list[T
         .where(toxic * (1 - share) >= clean * share * _LEAST_ODDS_RATIO)
         .withColumn("surprise", log_likelihood_ratio)
         .where(F.col("surprise") >= math.log(totals.n_words))
-        .orderBy(F.desc("surprise"), "word", "is_stem")
     )
-    return [Term(row.word, row.is_stem) for row in telling.take(max_terms)]
+    return [Term(*row) for row in sorted(telling.select("word", "is_stem").collect())]
 
 
 def _weighed(lexicon: Lexicon, vocabulary: DataFrame, clean_words: int, n_toxic: int) -> ToxicityModel:
@@ -102,7 +120,8 @@ def _weighed(lexicon: Lexicon, vocabulary: DataFrame, clean_words: int, n_toxic:
 
     matches = materialize(vocabulary.mapInArrow(match, "word string, toxic long, clean long, term long, edits long"))
     spellings = [term.spelling for term in lexicon.terms if not term.is_stem]
-    harmless = matches.where("clean >= 2 AND clean > toxic").where(~F.col("word").isin(spellings))
+    listed = small_table(vocabulary.sparkSession, zip(spellings), "word string")
+    harmless = matches.where("clean >= 2 AND clean > toxic").join(F.broadcast(listed), "word", "left_anti")
     commonest = harmless.select("word", "clean").distinct().orderBy(F.desc("clean"), "word")
     ordinary = commonest.limit(_ORDINARY_PER_TERM * len(lexicon.terms)).select("word")
 
@@ -128,17 +147,15 @@ def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> list[float]:
     return weights.tolist()
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` (``doc_id, toxic``) covers.
 
-    The sample's words are counted on the cluster. Collected are at most ``max_terms`` terms with
-    their clean neighbours, and three numbers per example. Copies of a text count once, null labels are
-    ignored, and an id labelled both ways is toxic. Without words of both classes, the model has no
-    terms and gives every text the share of toxic examples.
+    The sample's words are counted on the cluster. Collected are all terms that pass the test with
+    their clean neighbours, and a signature and three numbers per example. Exact and near copies of a text
+    count once per label, null labels are ignored, and an id labelled both ways is toxic. Without words of
+    both classes, the model has no terms and gives every text the share of toxic examples.
     """
-    sample = _labelled_sample(docs, labels, max_examples)
+    sample = _one_per_group(_labelled_sample(docs, labels, max_examples))
     n_examples, n_toxic = sample.selectExpr("count(*)", "count_if(toxic = 1)").first()
     vocabulary = _vocabulary(sample)
     totals = vocabulary.selectExpr("count(*) AS n_words", "sum(toxic) AS toxic", "sum(clean) AS clean").first()
@@ -146,7 +163,7 @@ def fit_toxicity(
         log_odds = math.log((n_toxic + 0.1) / (n_examples - n_toxic + 1))
         return replace(ToxicityModel.of_words([]), coefficients=[log_odds] + [0.0] * len(FEATURES))
 
-    model = _weighed(Lexicon(_telling_terms(vocabulary, totals, max_terms)), vocabulary, totals.clean, n_toxic)
+    model = _weighed(Lexicon(_telling_terms(vocabulary, totals)), vocabulary, totals.clean, n_toxic)
     weighed = weigh_hits(sample, model).join(F.broadcast(sample.drop("text")), "doc_id")
     examples = np.array(sorted(weighed.selectExpr("toxic", *FEATURES).collect()), dtype=float)
     return replace(model, coefficients=_logistic_fit(examples[:, 1:], examples[:, 0]))
