@@ -18,16 +18,21 @@ _MASK_BITS = 32
 
 @dataclass(frozen=True)
 class Term:
-    """A word, or with ``is_stem`` the exact beginning of longer words."""
+    """A word, or with ``is_stem`` the beginning of longer words."""
 
     spelling: str
     is_stem: bool = False
 
     @property
     def max_edits(self) -> int:
-        """Short words lie too close to one another to allow any edit."""
+        """Short words lie too close to one another to allow any edit unguarded."""
         return 0 if self.is_stem or len(self.spelling) < 5 else 1 if len(self.spelling) < 9 else MOST_EDITS
 
+    @property
+    def max_guarded_edits(self) -> int:
+        """Where harmless neighbours are known, words of four letters and stems of five or more allow one too."""
+        return max(self.max_edits, int(len(self.spelling) >= (5 if self.is_stem else 4)))
+
 
 @dataclass
 class _Node:
@@ -50,17 +55,21 @@ def _step(states: np.ndarray, swaps: np.ndarray, fits: np.ndarray) -> tuple[np.n
 
 
 class Lexicon:
-    """A trie of terms. An edit adds, drops or replaces a letter, or exchanges two neighbours."""
+    """A trie of terms. An edit adds, drops or replaces a letter, or exchanges two neighbours.
+
+    ``guarded`` widens the reach of short terms and stems, for a model that knows their harmless neighbours.
+    """
 
-    def __init__(self, terms: Iterable[Term]):
+    def __init__(self, terms: Iterable[Term], guarded: bool = False):
         self.terms, self._root = list(terms), _Node()
+        self._max_edits = [term.max_guarded_edits if guarded else term.max_edits for term in self.terms]
         for number, term in enumerate(self.terms):
             if not 0 < len(term.spelling) <= LONGEST_TERM:
                 raise ValueError(f"a term must have 1 to {LONGEST_TERM} letters: {term.spelling!r}")
             node = self._root
             for letter in term.spelling:
                 node = node.children.setdefault(letter, _Node())
-                node.max_edits = max(node.max_edits, term.max_edits)
+                node.max_edits = max(node.max_edits, self._max_edits[number])
             node.terms.append(number)
 
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -83,9 +92,9 @@ class Lexicon:
         while waiting:
             node, live, states, swaps = waiting.pop()
             for number in node.terms:
-                accepted = states[: self.terms[number].max_edits + 1] & spent[live] != 0
-                if self.terms[number].is_stem:
-                    accepted = (states[:1] != 0) & ~accepted
+                # A whole term must spend all of a word's letters, and a stem must leave some.
+                ends = spent[live] - 1 if self.terms[number].is_stem else spent[live]
+                accepted = states[: self._max_edits[number] + 1] & ends != 0
                 for edits, first_here in enumerate(np.diff(accepted, axis=0, prepend=False)):
                     if first_here.any():
                         yield number, edits, live[first_here]

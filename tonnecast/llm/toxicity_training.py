@@ -18,7 +18,6 @@ from tonnecast.session import materialize, on_all_cores, small_table
 
 _STEM_LETTERS = (3, 8)
 _LEAST_ODDS_RATIO = 10
-_ORDINARY_PER_TERM = 20
 # Each edit is assumed to keep this share of a term's abusive uses, even if the sample shows none.
 _MISSPELLED_SHARE = 0.25
 _RIDGE = 0.3
@@ -122,8 +121,7 @@ def _weighed(lexicon: Lexicon, vocabulary: DataFrame, clean_words: int, n_toxic:
     spellings = [term.spelling for term in lexicon.terms if not term.is_stem]
     listed = small_table(vocabulary.sparkSession, zip(spellings), "word string")
     harmless = matches.where("clean >= 2 AND clean > toxic").join(F.broadcast(listed), "word", "left_anti")
-    commonest = harmless.select("word", "clean").distinct().orderBy(F.desc("clean"), "word")
-    ordinary = commonest.limit(_ORDINARY_PER_TERM * len(lexicon.terms)).select("word")
+    ordinary = harmless.select("word").distinct()
 
     toxic, clean = np.zeros((2, len(lexicon.terms), MOST_EDITS + 1))
     suspect = matches.join(F.broadcast(ordinary), "word", "left_anti")
@@ -163,7 +161,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
         log_odds = math.log((n_toxic + 0.1) / (n_examples - n_toxic + 1))
         return replace(ToxicityModel.of_words([]), coefficients=[log_odds] + [0.0] * len(FEATURES))
 
-    model = _weighed(Lexicon(_telling_terms(vocabulary, totals)), vocabulary, totals.clean, n_toxic)
+    model = _weighed(Lexicon(_telling_terms(vocabulary, totals), guarded=True), vocabulary, totals.clean, n_toxic)
     weighed = weigh_hits(sample, model).join(F.broadcast(sample.drop("text")), "doc_id")
     examples = np.array(sorted(weighed.selectExpr("toxic", *FEATURES).collect()), dtype=float)
     return replace(model, coefficients=_logistic_fit(examples[:, 1:], examples[:, 0]))
