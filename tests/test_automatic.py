@@ -2,6 +2,8 @@
 
 import math
 from datetime import date
+from itertools import count
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -242,6 +244,31 @@ def test_no_candidate_starts_after_the_time_limit(spark, awkward_data, tmp_path)
     assert Experiment(spark, tmp_path).read_report("auto_mae_validation")["weights"] == {"seasonal_naive": 1}
 
 
+@pytest.fixture
+def slow_fits(monkeypatch):
+    """A day passes between any two looks at the clock."""
+    monkeypatch.setattr("tonnecast.operators.automatic.time", SimpleNamespace(monotonic=count(step=86_400).__next__))
+
+
+@pytest.mark.usefixtures("slow_fits")
+def test_metrics_are_compared_on_all_candidates_however_long_they_take(spark, tmp_path):
+    data = write_tables(tmp_path / "data", sell_in=[sale(201912, 1, 4.0)], forecast_targets=[(1,)])
+    rows = automatic.metric_choice_job(spark, data, tmp_path).select("metric", "model")
+    models = (*CANDIDATES, "ensemble")
+    assert_same_rows(rows, [(metric, model) for metric in ("rmse", "mape", "mase") for model in models])
+
+
+@pytest.mark.usefixtures("slow_fits")
+def test_the_monthly_cycle_saves_all_candidates_however_long_they_take(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path / "data", sell_in=[sale(201912, 1, 4.0)], forecast_targets=[(1,)])
+    history = cycle.monthly_forecast_cycle_job(spark, data, tmp_path, months=1).collect()
+    saved = automatic.blend_store(Experiment(spark, tmp_path / "cycle_model"), "rmse").load()
+    assert tuple(saved["weights"]) == CANDIDATES
+
+    monkeypatch.setattr(cycle, "train_ensemble", lambda *_: pytest.fail("trained again"))
+    assert_same_rows(cycle.monthly_forecast_cycle_job(spark, data, tmp_path, months=1), history)
+
+
 def test_a_network_can_be_a_candidate_on_noisy_series(spark, awkward_data, tmp_path):
     options = {"candidates": ["attention"], "windows": 1, "noisy": True}
     forecast = automatic.auto_forecast_job(spark, awkward_data, tmp_path, **options).collect()

@@ -1,5 +1,6 @@
 """The automatic forecast: five kinds of model, validated and blended, and each of them by itself."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 from functools import partial
@@ -243,10 +244,11 @@ def metric_choice_job(
     """Blend the same candidates under each metric, and see which choice would have forecast best.
 
     Writes ``auto_<metric>.csv`` for each. ``score`` and ``weight`` come from the validation windows alone;
-    ``total_error_rate`` is against what was sold in the month forecast.
+    ``total_error_rate`` is against what was sold in the month forecast. Every candidate is fitted, however
+    long that takes.
     """
     experiment, month = Experiment(spark, output), shift_month(origin, horizon)
-    common = AutoSettings(origin, horizon, windows, candidates=candidates, seed=seed)
+    common = AutoSettings(origin, horizon, windows, candidates=candidates, time_limit=math.inf, seed=seed)
     choices = [replace(common, metric=metric) for metric in dict.fromkeys(metrics)]
     forecasts = _stored_candidates(experiment, "auto", data_dir, common, sigma=0.0, from_origin=True)
     sold = materialize(inputs.product_panel(spark, data_dir, month, month).selectExpr("product_id", "tn AS sold"))

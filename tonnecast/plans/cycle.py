@@ -64,12 +64,14 @@ def monthly_forecast_cycle_job(
 ) -> DataFrame:
     """Close the last ``months`` through ``origin`` in turn, with an ensemble trained at the first of them.
 
-    An ensemble that ``output`` holds under the same settings is kept, whatever sales have come since.
+    Every candidate is fitted, however long that takes. An ensemble that ``output`` holds under the same
+    settings is kept, whatever sales have come since.
     """
     if months < 1:
         raise ValueError(f"there must be a month to close, got {months}")
     experiment, origins = Experiment(spark, output), [shift_month(origin, back) for back in range(1 - months, 1)]
-    models, settings = _model_folder(experiment), AutoSettings(origins[0], horizon, metric=_METRIC, seed=seed)
+    models = _model_folder(experiment)
+    settings = AutoSettings(origins[0], horizon, metric=_METRIC, time_limit=math.inf, seed=seed)
     if not blend_store(models, _METRIC).matches(asdict(settings) | {"sigma": 0.0}):
         train_ensemble(models, data_dir, settings)
     for month in origins:
