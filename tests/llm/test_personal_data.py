@@ -33,6 +33,11 @@ CASES = {
     "order 12345678Z": "order 12345678Z",
     "from 2001:db8::8a2e:370:7334 at 12:30:45 in std::vector": "from [IPV6] at 12:30:45 in std::vector",
     "visa 4111 1111 1111 1111 12 27": "visa [CARD_AMONG_DIGITS] 12 27",
+    "paid 4111 1111 1111 1111 12 27": "paid [CARD_AMONG_DIGITS] 12 27",
+    "in 2024 4111 1111 1111 1111": "in 2024 [CARD_AMONG_DIGITS]",
+    "order 4111 1111 1111 1111 12 27": "order 4111 1111 1111 1111 12 27",
+    "voici 1 84 07 75 123 456 57": "voici [NIR]",
+    "invoice 1 84 07 75 123 456 57": "invoice 1 84 07 75 123 456 57",
     "call (202) 555-0142": "call [LOCAL_PHONE]",
     "tel 0199001234": "tel [LOCAL_PHONE]",
     "item 202-555-0142": "item 202-555-0142",
@@ -54,6 +59,16 @@ def base_spans(text: str) -> list[tuple]:
     return [(kind, *match.span()) for kind, match in matches if confirmed(kind, match[0])]
 
 
+def cards_among_digits(text: str) -> list[tuple]:
+    """Numbers of sixteen digits that would be cards if they stood alone, and that no base span covers."""
+    found = (match.span() for match in re.finditer(r"\b[2-6][0-9]{15}\b", text) if base_spans(match[0]))
+    return [
+        ("card_among_digits", start, end)
+        for start, end in found
+        if not any(first <= start and end <= last for _, first, last in base_spans(text))
+    ]
+
+
 @settings(deadline=None, max_examples=1500)
 @given(st.lists(st.sampled_from([*"a@.._+- (0é٣", "@b.c", "1.", "255", "256", "+1", "0000", "4111111111111111"])))
 @example(["0", "255", "0", "0", "255"])
@@ -88,5 +103,6 @@ def test_the_query_matches_the_plain_patterns(spark, sample_data):
         spans = base_spans(row["text"] or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        whole = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans + cards_among_digits(row["text"] or ""))
+        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), whole))
     assert_same_rows(queries.personal_data_spans(spark, sample_data).drop("top_score"), expected)

@@ -98,10 +98,13 @@ class Recognizer:
     lead: str = ""
 
     def proposals(self, text: str) -> Iterator[tuple[int, int]]:
-        """Leftmost matches that do not overlap. Growing leftwards keeps the search linear in the text."""
+        """Leftmost matches that do not overlap. Growing leftwards keeps the search linear in the text.
+
+        A lookahead with a group named ``span`` proposes overlapping ones, so that a false start hides none.
+        """
         floor = 0
         for match in re.finditer(self.pattern, text):
-            start, end = match.span()
+            start, end = match.span(match.re.groupindex.get("span", 0))
             if self.lead:
                 start = floor + len(text[floor:start].rstrip(self.lead))
                 if start == match.start():
@@ -180,7 +183,7 @@ RECOGNIZERS = (
         hint="[12]( ?[0-9]){14}",
         pattern=r"\b[12](?: ?[0-9]){14}\b",
         confirm=_is_nir,
-        score=0.4,
+        score=0.5,
         context="nir insee sécurité sociale",
     ),
     Recognizer(
@@ -202,9 +205,9 @@ RECOGNIZERS = (
     Recognizer(
         "card_among_digits",
         hint="[0-9]([ -]?[0-9]){15}",
-        pattern=r"\b[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}\b",
+        pattern=r"\b(?=(?P<span>[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3})\b)",
         confirm=_is_card,
-        score=0.4,
+        score=0.5,
         context=_CARD_WORDS,
     ),
     Recognizer(
