@@ -15,15 +15,18 @@ from tonnecast.llm.mixing import MixSettings, mix_sources
 from tonnecast.llm.packing import pack_documents, wide_ids
 from tonnecast.llm.personal_data import BASE_KINDS, find_personal_data
 from tonnecast.llm.simhash import near_duplicate_groups
+from tonnecast.llm.spelling import count_words, group_variants, letter_runs
+from tonnecast.llm.substring_dedup import Sharding, remove_repeats
 from tonnecast.llm.tables import read_corpus_table
+from tonnecast.llm.token_alignment import align_documents, linked_pairs
 from tonnecast.llm.toxicity import score_toxicity
 from tonnecast.llm.toxicity_training import fit_toxicity
 
 END_OF_DOCUMENT = 2
 
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_pieces(
@@ -123,3 +126,46 @@ def page_texts(spark: SparkSession, data_dir: str, labelled_pages: str | None =
     labelled = spark.read.parquet(labelled_pages) if labelled_pages else example_pages(spark)
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), fit_extractor(labelled))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, shortest: int = 6, least_count: int = 5) -> DataFrame:
+    """Each word of the corpus with the much commoner spelling that lies one edit away, if there is one."""
+    occurrences = letter_runs(read_corpus_table(spark, data_dir, "documents"), shortest)
+    return group_variants(count_words(occurrences, shortest, least_count))
+
+
+def deduplicated_substrings(
+    spark: SparkSession, data_dir: str, min_bytes: int = 400, spill_dir: str | None = None
+) -> DataFrame:
+    """How much of each document lies in long strings that occur twice, and a digest of the rest."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes, Sharding(spill_dir=spill_dir))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _tokenizer_pair(a_file: str | None, b_file: str | None) -> tuple[str, str]:
+    return a_file or default_tokenizer("byte_bpe_50k.json"), b_file or default_tokenizer("piece_bpe_32k.model")
+
+
+def aligned_tokens(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are in the corpus."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = align_documents(read_corpus_table(spark, data_dir, "documents"), *_tokenizer_pair(a_file, b_file), digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def vocabulary_links(
+    spark: SparkSession, data_dir: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """Which ids of one tokenizer stand for which of another, by the number of documents that link them."""
+    return linked_pairs(read_corpus_table(spark, data_dir, "documents"), *_tokenizer_pair(a_file, b_file))
