@@ -25,7 +25,7 @@ LONGEST_TEXT = 2**31 - 2
 _LOW_HALF = 2**32 - 1
 _OPEN = -1
 _COMPARED_AT_ONCE = np.arange(12)
-# Inside a block each generation of induced suffixes costs a pass, so the few remote ones are compared instead.
+# Inside a block each generation of induced suffixes costs a pass, so the few remote ones get passes of their own.
 _NEAR_GENERATIONS = 3
 
 # Positions of suffixes in the order of a scan, and the common prefix of each with the one scanned before.
@@ -138,7 +138,9 @@ class _Scan:
         order = order[order >= 0]
         return np.concatenate(positions)[order], order >= sum(map(len, positions[:_NEAR_GENERATIONS]))
 
-    def _induce(self, buckets: np.ndarray, positions: np.ndarray, common: np.ndarray, within: np.ndarray) -> np.ndarray:
+    def _induce(
+        self, buckets: np.ndarray, positions: np.ndarray, common: np.ndarray, within: np.ndarray, remote: np.ndarray
+    ) -> np.ndarray:
         """Queue what a block induces, and return its common prefixes with the open ones at ``within`` filled in."""
         induced = self._buckets(positions - 1)
         parents = np.flatnonzero((induced >= buckets) & (positions > 0))
@@ -158,12 +160,17 @@ class _Scan:
             total = self._prefixes.of_symbols(children[which]) + _range_minima(known, first[which], last[which])
             return np.minimum(total, self._prefixes.limit)
 
+        def lowers(which: np.ndarray) -> bool:
+            slots = within[which] + len(self._lows)
+            before, known[slots] = known[slots], shared(which)
+            return (known[slots] < before).any()
+
         # Those within the block depend on one another. They start at the limit and fall until all agree.
         inner = np.flatnonzero(common[within] == _OPEN)
-        slots = within[inner] + len(self._lows)
-        known[slots] = self._prefixes.limit
-        while ((lowered := shared(inner)) != known[slots]).any():
-            known[slots] = lowered
+        known[within[inner] + len(self._lows)], deep = self._prefixes.limit, inner[remote[inner]]
+        while lowers(inner):
+            while len(deep) and lowers(deep):
+                pass
         later = slice(len(within), None)
         self._queue.push(keys[later], children[later] << 32 | shared(later))
 
@@ -187,10 +194,10 @@ class _Scan:
                 parts = (buckets, self._buckets(added)), (positions, added), (common, np.full_like(added, _OPEN))
                 buckets, positions, common = (np.concatenate(part).take(merged) for part in parts)
 
-            compared = np.append(np.flatnonzero(np.diff(buckets, prepend=self._previous[0]) != 0), within[remote])
+            compared = np.flatnonzero(np.diff(buckets, prepend=self._previous[0]) != 0)
             before = np.where(compared > 0, positions[compared - 1], self._previous[1])
             common[compared] = self._prefixes.compare(before, positions[compared]) * (compared + self._time > 1)
-            common = self._induce(buckets, positions, common, within)
+            common = self._induce(buckets, positions, common, within, remote)
             self._time, self._previous = self._time + len(positions), (buckets[-1], positions[-1], carried[-1])
             yield positions, common, (buckets & 1) == 0
 
