@@ -2,17 +2,35 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonnecast.defaults import ORIGIN
+from tonnecast.functions.periods import first_day
 from tonnecast.operators.panel import calendar_histories, dated, flag_members, monthly_sums, restrict_to
 from tonnecast.session import materialize
+from tonnecast.sources import files
+from tonnecast.sources.catalog import table_folder
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import read_table, table_fingerprint
 
 
+@dataclass(frozen=True)
+class WithPanel:
+    """A data folder, and the name of a stored panel that stands in for its sales.
+
+    Every job takes this as its ``data_dir``. Only those that need customers or single sales still read ``sell_in``.
+    """
+
+    folder: str
+    panel: str
+
+    def __str__(self) -> str:
+        return str(self.folder)
+
+
 def sales(
     spark: SparkSession, data_dir: str, first: int | None = None, last: int | None = None
 ) -> DataFrame:
@@ -29,7 +47,12 @@ def product_panel(
     spark: SparkSession, data_dir: str, first: int | None = None, last: int | None = None
 ) -> DataFrame:
     """Every product's monthly tonnes."""
-    return monthly_sums(sales(spark, data_dir, first, last)).drop("n_rows")
+    if not isinstance(data_dir, WithPanel):
+        return monthly_sums(sales(spark, data_dir, first, last)).drop("n_rows")
+    panel = spark.table(data_dir.panel).select("product_id", "period", "tn")
+    if first is not None:
+        panel = panel.where(F.col("period") >= first_day(first))
+    return panel if last is None else panel.where(F.col("period") <= first_day(last))
 
 
 def target_panel(
@@ -70,4 +93,10 @@ def variant_name(name: str, sigma: float) -> str:
 
 def fingerprints(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
     """Marks of the named input tables as they are now, by which saved work is found stale."""
-    return [table_fingerprint(spark, data_dir, name) for name in names]
+
+    def mark(name: str) -> str:
+        if name == "sell_in" and isinstance(data_dir, WithPanel):
+            return files.fingerprint(spark, table_folder(spark, data_dir.panel))
+        return table_fingerprint(spark, data_dir, name)
+
+    return [mark(name) for name in names]

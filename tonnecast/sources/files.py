@@ -17,6 +17,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and root. The catalog would read a relative one as lying in the warehouse."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -42,15 +48,19 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}:{count}:{digest}"
 
 
-def read_json(spark: SparkSession, path: str):
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str):
+    return json.loads(read_text(spark, path))
+
+
 def write_json(spark: SparkSession, path: str, value) -> None:
     system, location = _resolve(spark, path)
     stream = system.create(location)

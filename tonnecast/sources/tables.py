@@ -63,6 +63,10 @@ def _staged(spark: SparkSession, data_dir: str, name: str) -> VersionedTable | N
     return table if not files.exists(spark, table_path(data_dir, name)) and table.exists() else None
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return files.exists(spark, table_path(data_dir, name)) or _staged(spark, data_dir, name) is not None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema, from plain Parquet or from a folder of staged deliveries."""
     if staged := _staged(spark, data_dir, name):
