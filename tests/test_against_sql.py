@@ -20,6 +20,8 @@ from tonnecast.plans import (
     products_sql,
     regression,
     regression_sql,
+    scripts,
+    scripts_sql,
     submissions,
     submissions_sql,
     validation,
@@ -41,6 +43,8 @@ JOBS = [
     (maintenance.merge_forecast_updates, maintenance_sql.UPDATED_FORECASTS),
     (maintenance.store_runs_by_experiment, maintenance_sql.STORED_RUNS),
     (maintenance.load_checkpoint, maintenance_sql.WORK_LISTS),
+    (scripts.sql_exploration_job, scripts_sql.CATEGORY_SHARES),
+    (scripts.sql_forecast_job, scripts_sql.DRIFT_FORECASTS),
     (exploration.exploration_job, exploration_sql.EXPLORATION_REPORT),
     (exploration.monthly_totals, exploration_sql.MONTHLY_TOTALS),
     (exploration.yearly_totals, exploration_sql.YEARLY_TOTALS),
