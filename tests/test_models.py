@@ -1,5 +1,6 @@
 """The statistical models on series whose continuation is known."""
 
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -7,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tonnecast.models import smoothing
 from tonnecast.models.arima import auto_arima
+from tonnecast.models.seasonal_naive import seasonal_naive
 from tonnecast.models.smoothing import auto_smoothing
 from tonnecast.models.theta import dynamic_theta
 
@@ -101,3 +104,30 @@ def test_smoothing_names_its_model():
     growing = (100 + 5 * MONTHS) * (1 + WAVE / 50)
     fitted = run(auto_smoothing, growing[:36], growing[13:36], growing[:36] - 150)
     assert (fitted["trend"][0], *fitted["season"]) == ("additive", "multiplicative", "none", "additive")
+
+
+def test_smoothing_tells_proportional_noise_from_constant_noise():
+    shocks, line = np.random.default_rng(3).normal(size=(60, 48)), 20 + 10 * np.arange(48)
+    for series, errors in ((line * (1 + 0.1 * shocks), "multiplicative"), (line + 5 * shocks, "additive")):
+        assert np.mean(run(auto_smoothing, *series)["errors"] == errors) > 0.9
+
+
+@pytest.mark.parametrize("error", smoothing.ERRORS)
+def test_fitted_starting_states_are_the_likeliest(error):
+    batch = np.c_[(1 + MONTHS / 20 + WAVE / 50) * np.random.default_rng(1).normal(1, 0.05, 38)][:36]
+    start = smoothing._grid(batch, "additive", "additive").picked(np.array([15]), np.array([0]))
+    fitted = smoothing._fit_states(batch, start, error, "additive", "additive")
+    beside = replace(fitted, states=fitted.states + 0.01 * np.hstack([np.eye(14), -np.eye(14)])[:, :, None])
+    before, after, around = (
+        smoothing._losses(batch, smoothing._expected(batch, model, "additive"), error) for model in (start, fitted, beside)
+    )
+    assert after < before and (after < around).all()
+
+
+@pytest.mark.parametrize("model", [auto_smoothing, dynamic_theta, seasonal_naive])
+def test_spreads_are_calibrated_on_wandering_series(model):
+    dice = np.random.default_rng(4)
+    series = 200 + dice.normal(0, 2, (300, 75)).cumsum(axis=1) + dice.normal(0, 3, (300, 75))
+    fitted = run(model, *series[:, :72], horizon=3)
+    enclosed = np.abs(fitted["forecast"] - series[:, 72:]) <= 1.2816 * fitted["spread"]
+    assert enclosed.mean(axis=0) == pytest.approx([0.8] * 3, abs=0.1)

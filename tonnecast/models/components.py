@@ -7,6 +7,9 @@ from tonnecast.defaults import SEASON
 # Errors below this share of a series' size are rounding, and must not decide between models.
 NEGLIGIBLE = 1e-9
 
+# The spread, as a share of its size, that a series is given while it is too short to have shown an error.
+UNKNOWN_SPREAD = 0.5
+
 
 def counts(batch: np.ndarray) -> np.ndarray:
     return np.isfinite(batch).sum(axis=0)
@@ -63,3 +66,8 @@ def aicc(squared_errors: np.ndarray, n: np.ndarray, parameters) -> np.ndarray:
     spare = n - k - 1
     fit = n * np.log(np.maximum(squared_errors / np.maximum(n, 1), NEGLIGIBLE**2))
     return np.where((spare > 0) & np.isfinite(fit), fit + 2 * k * n / np.maximum(spare, 1), np.inf)
+
+
+def error_spread(squared_errors: np.ndarray, freedom: np.ndarray) -> np.ndarray:
+    """The standard deviation of a unit-sized series' errors, from their sum of squares and degrees of freedom."""
+    return np.where(freedom > 0, np.sqrt(squared_errors / np.maximum(freedom, 1)), UNKNOWN_SPREAD)

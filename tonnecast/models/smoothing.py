@@ -1,14 +1,22 @@
-"""Exponential smoothing with automatic choice of trend and season (Hyndman et al., 2002)."""
+"""Exponential smoothing with automatic choice of error, trend and season (Hyndman et al., 2002).
 
+Additive and multiplicative errors move the states alike, but have different likelihoods: the latter expects
+errors in proportion to the level. Every form is run over a grid of weights and scored under both. The best one of
+each kind then has its starting states fitted by that likelihood, and the lower AICc wins.
+"""
+
+from dataclasses import dataclass, fields, replace
 from itertools import product
 
 import numpy as np
 
 from tonnecast.defaults import SEASON
-from tonnecast.models.components import aicc, by_year, counts, means, sizes, slopes, times
+from tonnecast.models.components import aicc, by_year, counts, error_spread, means, sizes, slopes, times
 
+ERRORS = ("additive", "multiplicative")
 TRENDS = ("none", "additive", "damped")
 SEASONS = ("none", "additive", "multiplicative")
+_FORMS = list(product(TRENDS, SEASONS))
 
 # The grid of smoothing weights. The trend's is a share of the level's, and the season's a share
 # of what the level leaves, which keeps every combination stable.
@@ -19,10 +27,34 @@ _SEASON_WEIGHTS = {"none": (0.0,), "additive": (0.0, 0.25), "multiplicative": (0
 
 # Weights and starting values that each component adds to the level's two.
 _TREND_PARAMETERS = {"none": 0, "additive": 2, "damped": 3}
+_PARAMETERS = np.array([2 + _TREND_PARAMETERS[trend] + SEASON * (season != "none") for trend, season in _FORMS])
+
+_NEWTON_STEPS = 2
+_STEP_LENGTHS = np.array([0.0, 1.0, 0.4])[:, None]
+_NUDGE = 1e-6
+
+
+@dataclass(frozen=True)
+class _Models:
+    """Weights, and the ``states`` just before the first month: level, slope, then the twelve of the pattern.
+
+    The last two axes of each are the trial and the series.
+    """
+
+    alpha: np.ndarray
+    beta: np.ndarray
+    phi: np.ndarray
+    gamma: np.ndarray
+    states: np.ndarray
+
+    def picked(self, trials: np.ndarray, series: np.ndarray) -> "_Models":
+        parts = (getattr(self, field.name) for field in fields(self))
+        shape = self.states.shape[1:]
+        return _Models(*(np.broadcast_to(part, part.shape[:-2] + shape)[..., trials[None], series] for part in parts))
 
 
 def _starting_states(batch, trend, season, alpha):
-    """Level, slope and yearly pattern just before each series' first month."""
+    """Level, slope and yearly pattern just before each series' first month, by regression."""
     time = times(batch)
     time -= np.nanmin(time, axis=0) - 1
     slope = slopes(batch, 1 if season == "none" else SEASON) * (trend != "none")
@@ -40,53 +72,114 @@ def _starting_states(batch, trend, season, alpha):
     return level, slope, pattern
 
 
-def _smooth(batch, horizon, trend, season):
-    """Run one model form over its whole grid; give each series' best squared error and forecast."""
+def _grid(batch, trend, season) -> _Models:
     grid = product(_LEVEL_WEIGHTS, _TREND_WEIGHTS[trend], _DAMPING[trend], _SEASON_WEIGHTS[season])
-    alpha, beta, phi, gamma = np.array(list(grid)).T[:, :, None]
+    weights = np.array(list(grid)).T[:, :, None]
     levels, slope, pattern = _starting_states(batch, trend, season, np.c_[list(_LEVEL_WEIGHTS)])
-    level = levels.repeat(len(alpha) // len(levels), axis=0)
-    pattern, multiplies = list(pattern), season == "multiplicative"
-    started = np.isfinite(batch).cumsum(axis=0) > 0
-    loss, path = 0.0, []
-    for t in range(len(batch) + horizon):
+    level = levels.repeat(weights.shape[1] // len(levels), axis=0)
+    return _Models(*weights, np.array(np.broadcast_arrays(level, slope, *pattern)))
+
+
+def _expected(batch, models: _Models, season: str, horizon: int = 0) -> np.ndarray:
+    """What each trial expects in each month, a month ahead, and then through the horizon."""
+    level, slope, *pattern = models.states
+    started, multiplies = np.isfinite(batch).cumsum(axis=0) > 0, season == "multiplicative"
+    path = np.empty((len(batch) + horizon, *level.shape))
+    for t in range(len(path)):
         running = started[min(t, len(batch) - 1)]
-        slope = np.where(running, phi * slope, slope)
+        slope = np.where(running, models.phi * slope, slope)
         level = level + slope * running
         month = t % SEASON
-        expected = level * pattern[month] if multiplies else level + pattern[month]
-        if t >= len(batch):
-            path.append(expected)
-            continue
-        error = np.where(np.isfinite(batch[t]), batch[t] - expected, 0.0)
-        loss = loss + error**2
-        level_error, season_error = (error / pattern[month], error / level) if multiplies else (error,) * 2
-        pattern[month] = pattern[month] + gamma * (1 - alpha) * season_error
-        level, slope = level + alpha * level_error, slope + alpha * beta * level_error
-    path = np.array(path)
-    loss = np.where(np.isfinite(loss) & np.isfinite(path).all(axis=0), loss, np.inf)
-    best, series = loss.argmin(axis=0), np.arange(batch.shape[1])
-    return loss[best, series], path[:, best, series].T
+        path[t] = level * pattern[month] if multiplies else level + pattern[month]
+        if t < len(batch):
+            error = np.where(np.isfinite(batch[t]), batch[t] - path[t], 0.0)
+            level_error, season_error = (error / pattern[month], error / level) if multiplies else (error,) * 2
+            pattern[month] = pattern[month] + models.gamma * (1 - models.alpha) * season_error
+            level, slope = level + models.alpha * level_error, slope + models.alpha * models.beta * level_error
+    return path
+
+
+def _residuals(batch, expected: np.ndarray, error: str) -> np.ndarray:
+    """Residuals whose sum of squares gives the likelihood: relative errors count at the geometric mean level."""
+    present = np.isfinite(batch)[:, None]
+    misses = np.where(present, batch[:, None] - expected, 0.0)
+    if error == "additive":
+        return misses
+    levels = np.where(present, expected, 1.0)
+    return misses / levels * np.exp(np.log(levels).sum(axis=0) / counts(batch))
+
+
+def _losses(batch, expected: np.ndarray, error: str) -> np.ndarray:
+    losses = (_residuals(batch, expected[: len(batch)], error) ** 2).sum(axis=0)
+    return np.where(np.isfinite(losses + expected[len(batch) :].sum(axis=0)), losses, np.inf)
+
+
+def _fit_states(batch, model: _Models, error: str, trend: str, season: str) -> _Models:
+    """Gauss-Newton steps on the starting states. One is exact if nothing is multiplicative, and none does harm."""
+    free = np.flatnonzero([True, trend != "none", *[season != "none"] * SEASON])
+    directions, series = np.eye(len(model.states))[:, free], np.arange(batch.shape[1])
+    nudges = _NUDGE * np.pad(directions, ((0, 0), (1, 0)))[:, :, None]
+    for _ in range(_NEWTON_STEPS if "multiplicative" in (error, season) else 1):
+        around = _residuals(batch, _expected(batch, replace(model, states=model.states + nudges), season), error)
+        around = np.where(np.isfinite(around), around, 0.0).transpose(2, 1, 0)
+        effects = (around[:, 1:] - around[:, :1]) / _NUDGE
+        curvature = effects @ effects.transpose(0, 2, 1)
+        # Level and pattern can trade a constant, which the ridge leaves where it is.
+        curvature += 1e-6 * (1 + curvature.max(axis=(1, 2), keepdims=True)) * np.eye(len(free))
+        step = directions @ np.linalg.solve(curvature, effects @ around[:, 0, :, None])[:, :, 0].T
+        trials = replace(model, states=model.states - _STEP_LENGTHS * np.nan_to_num(step)[:, None])
+        model = trials.picked(_losses(batch, _expected(batch, trials, season), error).argmin(axis=0), series)
+    return model
+
+
+def _spreads(batch, model: _Models, path: np.ndarray, error: str, season: str, parameters: int) -> np.ndarray:
+    """The standard deviation of each step: its own error and what earlier ones leave in the states, to first order."""
+    past, future = path[: len(batch)], path[len(batch) :]
+    unit_before, units = (past, np.abs(future)) if error == "multiplicative" else (1.0, np.ones_like(future))
+    sigma = error_spread(np.nansum(((batch - past) / unit_before) ** 2, axis=0), counts(batch) - parameters + 1)
+    (alpha,), (beta,), (phi,), (gamma,) = model.alpha, model.beta, model.phi, model.gamma
+    factors = model.states[2 + np.arange(len(future)) % SEASON, 0] if season == "multiplicative" else np.ones_like(units)
+    variances, damped = units**2, 0.0
+    for lag in range(1, len(future)):
+        damped += phi**lag
+        left = alpha * (1 + beta * damped) + gamma * (1 - alpha) * (lag % SEASON == 0)
+        variances[lag:] += (left * units[:-lag] * factors[lag:] / factors[:-lag]) ** 2
+    return sigma * np.sqrt(variances)
 
 
 def auto_smoothing(batch: np.ndarray, horizon: int) -> dict:
-    """Choose each series' ``trend`` and ``season`` by AICc, and give its ``forecast``.
+    """Choose each series' ``errors``, ``trend`` and ``season`` by AICc; give its ``forecast`` and their ``spread``.
 
     An absent month moves the states on without correcting them, so seasons stay aligned across
-    gaps. A season needs two years of values, and a multiplicative one needs them all positive.
+    gaps. A season needs two years of values, and anything multiplicative needs them all positive.
     """
     size, n = sizes(batch), counts(batch)
-    allowed = {"none": n > 0, "additive": n >= 2 * SEASON}
-    allowed["multiplicative"] = allowed["additive"] & (np.nanmin(batch, axis=0) > 0)
-    forms = list(product(TRENDS, SEASONS))
-    scores = np.full((len(forms), len(n)), np.inf)
-    paths = np.zeros((len(forms), len(n), horizon))
-    for form, (trend, season) in enumerate(forms):
-        fits = allowed[season]
-        if fits.any():
-            loss, paths[form, fits] = _smooth((batch / size)[:, fits], horizon, trend, season)
-            parameters = 2 + _TREND_PARAMETERS[trend] + SEASON * (season != "none")
-            scores[form, fits] = aicc(loss, n[fits], parameters)
-    best = scores.argmin(axis=0)
-    trends, seasons = np.array(forms)[best].T
-    return {"forecast": paths[best, np.arange(len(n))] * size[:, None], "trend": trends, "season": seasons}
+    batch, positive = batch / size, np.nanmin(batch, axis=0) > 0
+    allowed = {"none": n > 0, "additive": n >= 2 * SEASON, "multiplicative": (n >= 2 * SEASON) & positive}
+    scores, best_of_grid = np.full((len(ERRORS), len(_FORMS), len(n)), np.inf), {}
+    for form, (trend, season) in enumerate(_FORMS):
+        if (fits := allowed[season]).any():
+            grid = _grid(batch[:, fits], trend, season)
+            expected = _expected(batch[:, fits], grid, season, horizon)
+            for kind, error in enumerate(ERRORS):
+                losses = _losses(batch[:, fits], expected, error)
+                scores[kind, form, fits] = aicc(losses.min(axis=0), n[fits], _PARAMETERS[form])
+                best_of_grid[kind, form] = grid.picked(losses.argmin(axis=0), np.arange(fits.sum()))
+
+    lowest, names = np.full(len(n), np.inf), np.empty((len(n), 3), object)
+    forecast, spread = np.zeros((2, horizon, len(n)))
+    for (kind, form), models in sorted(best_of_grid.items()):
+        error, (trend, season) = ERRORS[kind], _FORMS[form]
+        finalists = (scores[kind].argmin(axis=0) == form) & (positive | (error == "additive"))
+        if not (places := np.flatnonzero(finalists[allowed[season]])).size:
+            continue
+        own = batch[:, finalists]
+        model = _fit_states(own, models.picked(np.zeros_like(places), places), error, trend, season)
+        path = _expected(own, model, season, horizon)
+        score = aicc(_losses(own, path, error)[0], n[finalists], _PARAMETERS[form])
+        wins = (score < lowest[finalists] - 1e-6) | (error == "additive")
+        won = np.flatnonzero(finalists)[wins]
+        lowest[won], names[won], forecast[:, won] = score[wins], (error, trend, season), path[len(batch) :, 0, wins]
+        spread[:, won] = _spreads(own, model, path[:, 0], error, season, _PARAMETERS[form])[:, wins]
+    errors, trends, seasons = names.T
+    return {"forecast": (forecast * size).T, "spread": (spread * size).T, "errors": errors, "trend": trends, "season": seasons}

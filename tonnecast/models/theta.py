@@ -6,6 +6,7 @@ from tonnecast.defaults import SEASON
 from tonnecast.models.components import (
     by_year,
     counts,
+    error_spread,
     means,
     seasonal_strength,
     sizes,
@@ -63,20 +64,24 @@ def _run(batch, alpha, start, weight):
         level = level + alpha * (value - level)
 
 
+def _scored(batch):
+    """The regression line needs two months, so errors count from the third value on, unless none can be spared."""
+    present = np.isfinite(batch)
+    return present & (present.cumsum(axis=0) > 2 * (counts(batch) >= _SHORTEST_TREND))
+
+
 def _best_parameters(batch):
     """Least-squares alpha, starting level and trend weight.
 
     For a given alpha, the expected values are linear in the other two, so three runs per alpha
-    determine them. The regression line needs two months, so errors count from the third value on,
-    unless the series is too short to spare any; then it gets no trend.
+    determine them. A short series gets no trend.
     """
     filled, zero = _bridged(batch), np.zeros((len(_ALPHAS), batch.shape[1]))
     base, with_level, with_trend = (
         np.array(list(_run(filled, _ALPHAS, zero + start, weight)))
         for start, weight in ((0, 0), (1, 0), (0, 1))
     )
-    present, long_enough = np.isfinite(batch), counts(batch) >= _SHORTEST_TREND
-    scored = (present & (present.cumsum(axis=0) > 2 * long_enough))[:, None]
+    scored, long_enough = _scored(batch)[:, None], counts(batch) >= _SHORTEST_TREND
     gap = np.where(scored, batch[:, None] - base, 0.0)
     level, trend = (with_level - base) * scored, (with_trend - base) * scored * long_enough
 
@@ -92,11 +97,18 @@ def _best_parameters(batch):
 
 
 def dynamic_theta(batch: np.ndarray, horizon: int) -> dict:
-    """Give each series' ``forecast``, taking out a yearly pattern where one is found."""
+    """Give each series' ``forecast`` and their ``spread``, taking out a yearly pattern where one is found."""
     size = sizes(batch)
     factors, terms = _yearly_pattern(batch / size)
     adjusted = ((by_year(batch / size) - terms) / factors).reshape(batch.shape)
     extended = np.pad(_bridged(adjusted), ((0, horizon), (0, 0)), constant_values=np.nan)
-    path = np.array(list(_run(extended, *_best_parameters(adjusted))))[len(batch) :]
-    months = np.arange(horizon) % SEASON
-    return {"forecast": ((path * factors[months] + terms[months]) * size).T}
+    alpha, start, weight = _best_parameters(adjusted)
+    past, path = np.split(np.array(list(_run(extended, alpha, start, weight))), [len(batch)])
+    steps = np.arange(horizon)
+    months = steps % SEASON
+
+    misses = np.where(_scored(adjusted), adjusted - past, np.nan)
+    parameters = 1 + (weight > 0) + (SEASON - 1) * ((factors != 1) | (terms != 0)).any(axis=0)
+    sigma = error_spread(np.nansum(misses**2, axis=0), counts(misses) - parameters)
+    spread = sigma * np.sqrt(1 + steps[:, None] * alpha**2) * factors[months]
+    return {"forecast": ((path * factors[months] + terms[months]) * size).T, "spread": (spread * size).T}

@@ -7,6 +7,7 @@ few hundred series at a time as a matrix, which is far cheaper than one pandas g
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from tonnecast.defaults import HORIZON, SEASON
 from tonnecast.functions.tonnes import clip_non_negative, is_finite
 from tonnecast.models.arima import MAX_ORDERS, auto_arima, check_max_orders
 from tonnecast.models.fixed_arima import check_order, fixed_arima, shortest_series
+from tonnecast.models.likelihood_arima import likelihood_arima
+from tonnecast.models.seasonal_naive import seasonal_naive
 from tonnecast.models.smoothing import auto_smoothing
 from tonnecast.models.theta import dynamic_theta
 from tonnecast.operators.joins import stack
@@ -35,6 +38,9 @@ NOT_FINITE = "the forecast is not finite"
 
 BatchModel = Callable[[np.ndarray], dict[str, Sequence]]
 
+# The models of a series with its gaps, which give a ``forecast`` and a ``spread`` for each step.
+CALENDAR_MODELS = ("seasonal_naive", "smoothing", "theta")
+
 
 def _outcomes(model: BatchModel, batch: np.ndarray) -> list[dict]:
     """Apply the model to a batch. If it raises, halve the batch until the culprits stand alone."""
@@ -102,7 +108,7 @@ def fit_batches(
 
 
 def fit_together(series: DataFrame, models: Mapping[str, BatchModel]) -> DataFrame:
-    """Fit several forecasting models in one pass; each gives a column with its ``forecast`` and ``error``.
+    """Fit several forecasting models in one pass; each gives a column with its ``forecast``, ``spread`` and ``error``.
 
     Where a model raises or gives a step that is not finite, its forecast is null and the others' stand.
     """
@@ -116,8 +122,8 @@ def fit_together(series: DataFrame, models: Mapping[str, BatchModel]) -> DataFra
                     rows[member][name] = outcome if finite else {"error": NOT_FINITE}
         return rows
 
-    fields = ", ".join(f"{name} struct<forecast: array<double>, error: string>" for name in models)
-    return _map_histories(series, describe, fields)
+    outcome = "struct<forecast: array<double>, spread: array<double>, error: string>"
+    return _map_histories(series, describe, ", ".join(f"{name} {outcome}" for name in models))
 
 
 def apply_to_each(series: DataFrame, model: Callable[[np.ndarray], float]) -> DataFrame:
@@ -154,6 +160,26 @@ def fixed_arima_forecasts(series: DataFrame, order: Sequence[int], horizon: int
     return fitted.withColumn("tn", clip_non_negative(F.get("forecast", horizon - 1))).drop("forecast")
 
 
+def arima_intervals(series: DataFrame, horizon: int = HORIZON, confidence: float = 0.95) -> DataFrame:
+    """Select an ARIMA per gapless series by exact likelihood; ``tn``, ``low`` and ``high`` describe its last step.
+
+    The model is given as ``arima_order``, ``mu``, ``ar``, ``ma``, ``sigma2`` and ``log_lik``. A series without one
+    has no interval, and one that fails gets its latest value.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError(f"the confidence must lie between 0 and 1, got {confidence}")
+    fit = "arima_order: array<int>, mu: double, ar: array<double>, ma: array<double>, sigma2: double, log_lik: double"
+    fitted = fit_batches(
+        series.withColumn("latest", F.element_at("history", -1)),
+        partial(likelihood_arima, horizon=horizon),
+        f"forecast array<double>, spread array<double>, fit struct<{fit}>",
+    )
+    tn = F.coalesce(F.get("forecast", horizon - 1), "latest")
+    reach = F.when(F.isnotnull("fit"), NormalDist().inv_cdf((1 + confidence) / 2) * F.get("spread", horizon - 1))
+    interval = [tn.alias("tn"), (tn - reach).alias("low"), (tn + reach).alias("high")]
+    return fitted.select(*series.drop("history").columns, "n_obs", "status", "error", "fit.*", *interval)
+
+
 def arima_cascade(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """A ``seasonal`` ARIMA where one can be fitted and a ``plain`` one elsewhere, named in ``model``."""
     seasonal = materialize(arima_forecasts(series, True, horizon).where("status = 'ok'"))
@@ -178,7 +204,8 @@ def _or_seasonal_naive(series: DataFrame, model: BatchModel, fields: str, horizo
 def smoothing_forecasts(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Select an exponential smoothing model per calendar series; ``forecast`` lists its steps."""
     model = partial(auto_smoothing, horizon=horizon)
-    fitted = _or_seasonal_naive(series, model, "forecast array<double>, trend string, season string", horizon)
+    fields = "forecast array<double>, spread array<double>, errors string, trend string, season string"
+    fitted = _or_seasonal_naive(series, model, fields, horizon)
     return fitted.fillna("none", ["trend", "season"])
 
 
@@ -188,8 +215,8 @@ def theta_forecasts(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def calendar_forecasts(series: DataFrame, names: Sequence[str], horizon: int = HORIZON) -> DataFrame:
-    """:func:`fit_together` for those of ``smoothing`` and ``theta`` that are named."""
-    models = {"smoothing": auto_smoothing, "theta": dynamic_theta}
+    """:func:`fit_together` for those of the ``CALENDAR_MODELS`` that are named."""
+    models = dict(zip(CALENDAR_MODELS, (seasonal_naive, auto_smoothing, dynamic_theta)))
     return fit_together(series, {name: partial(models[name], horizon=horizon) for name in names})
 
 
