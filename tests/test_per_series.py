@@ -19,6 +19,7 @@ from tonnecast.models.arima import auto_arima
 from tonnecast.models.fixed_arima import fixed_arima
 from tonnecast.operators import per_series
 from tonnecast.plans import arima
+from tonnecast.plans.passes import BOTH_PASSES
 from tonnecast.sources.experiment import Experiment
 
 MONTHS = np.arange(36)
@@ -80,7 +81,7 @@ def test_resuming_keeps_saved_values_and_fits_the_rest_once(spark, shaped_data,
     for fits in ([4, 1], [0, 0]):
         resumed = arima.arima_resume_job(spark, shaped_data, tmp_path)
         assert_same_rows(resumed, [(product, *outcome) for product, outcome in expected.items()], 1e-6)
-        assert [experiment.read_report(f"arima_{name}_pass")["fitted"] for name in arima.BOTH_PASSES] == fits
+        assert [experiment.read_report(f"arima_{name}_pass")["fitted"] for name in BOTH_PASSES] == fits
     assert_same_rows(experiment.read_forecast("arima"), resumed.drop("source"))
 
 

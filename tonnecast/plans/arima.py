@@ -1,7 +1,8 @@
 """An automatic ARIMA for every series, in passes that save their progress."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +14,21 @@ from tonnecast.models.autoregression import first_order_forecast
 from tonnecast.models.fixed_arima import check_order
 from tonnecast.operators.joins import stack
 from tonnecast.operators.panel import add_noise, at_cutoffs, histories, restrict_to
-from tonnecast.operators.per_series import apply_to_each, arima_cascade, arima_forecasts, fixed_arima_forecasts
+from tonnecast.operators.per_series import (
+    apply_to_each,
+    arima_cascade,
+    arima_forecasts,
+    arima_intervals,
+    fixed_arima_forecasts,
+)
 from tonnecast.operators.scoring import total_error_rate
 from tonnecast.plans import inputs
+from tonnecast.plans.passes import Run, run_passes
 from tonnecast.session import materialize
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.progress import IMPORTED, ForecastCheckpoint
 from tonnecast.sources.tables import read_table
 
-BOTH_PASSES = ("seasonal", "plain")
-
 # Noise and seed of successive ideal runs: a first one, the same again, another seed, and no noise.
 IDEAL_RERUNS = ((IDEAL_NOISE_SIGMA, SEED), (IDEAL_NOISE_SIGMA, SEED), (IDEAL_NOISE_SIGMA, 7), (0.0, 7))
 
@@ -36,50 +42,15 @@ def _with_n_obs(products: DataFrame, series: DataFrame) -> DataFrame:
     return products.join(lengths, "product_id", "left").fillna(0, "n_obs")
 
 
-@dataclass(frozen=True)
-class _Run:
-    """A named forecast within an experiment, with all that its values depend on."""
-
-    experiment: Experiment
-    name: str
-    origin: int
-    horizon: int
-    input_marks: list[str]
-    sigma: float = 0.0
-    seed: int = SEED
-
-    @property
-    def checkpoint(self) -> ForecastCheckpoint:
-        path = self.experiment.path("checkpoints", f"{self.name}_{self.origin}_plus_{self.horizon}")
-        parameters = {"inputs": self.input_marks, "sigma": self.sigma, "seed": self.seed}
-        return ForecastCheckpoint(self.experiment.spark, path, parameters)
-
-
-def _run_passes(run: _Run, series: DataFrame, work: DataFrame, passes: Sequence[str]) -> DataFrame:
-    """Let each pass fit what is still pending in a work list, saving the checkpoint after it.
-
-    A series that fails keeps its error message in the checkpoint and stays pending.
-    """
-    for model in passes:
-        pending = restrict_to(series, work.where("pending"))
-        fitted = arima_forecasts(pending, model == "seasonal", run.horizon).selectExpr(
-            "product_id", "status", "tn AS new_tn", "error AS new_error"
-        )
-        merged = work.join(fitted, "product_id", "left").selectExpr(
-            "product_id",
-            "status",
-            "coalesce(tn, new_tn) AS tn",
-            f"nvl2(new_tn, '{model}', model) AS model",
-            "nvl2(status, new_error, error) AS error",
-        )
-        figures = {
-            "fitted": F.count_if(F.col("status") == "ok"),
-            "failed": F.count_if(F.col("status") == "failed"),
-            "unresolved": F.count_if(F.isnull("tn")),
-        }
-        with run.experiment.measuring(f"{run.name}_{model}_pass", merged, **figures) as counted:
-            work = run.checkpoint.save(counted)
-    return work
+def _two_passes(run: Run, data_dir: str, resume: bool) -> DataFrame:
+    """Run both passes over the targets. The forecast file is written only once they are complete."""
+    experiment = run.experiment
+    with inputs.audited_target_panel(experiment, data_dir, run.origin) as panel:
+        series = materialize(histories(add_noise(panel, run.sigma, run.seed)))
+    work = run.checkpoint.work_list(inputs.targets(experiment.spark, data_dir), restart=not resume, with_adopted=False)
+    done = run_passes(run, series, work)
+    experiment.write_forecast(done, run.name)
+    return _with_n_obs(done, series).select("product_id", "n_obs", "model", "tn", "run")
 
 
 def arima_two_pass_job(
@@ -92,21 +63,49 @@ def arima_two_pass_job(
     sigma: float = NOISE_SIGMA,
     seed: int = SEED,
     resume: bool = False,
+    chunks: int = 0,
 ) -> DataFrame:
     """Write ``arima.csv``: a seasonal ARIMA per target with two years of values, else a plain one.
 
     With ``noisy``, the series are perturbed first and the file gets a name of its own. With
-    ``resume``, what a stopped run with the same parameters and sales left in ``output`` is kept.
+    ``resume``, what a stopped run with the same parameters and sales left in ``output`` is kept. Each pass is
+    saved in ``chunks``, by default one for every few minutes of work.
     """
     experiment, sigma = Experiment(spark, output), sigma if noisy else 0.0
     marks = inputs.fingerprints(spark, data_dir, "sell_in")
-    run = _Run(experiment, inputs.variant_name("arima", sigma), origin, horizon, marks, sigma, seed)
-    with inputs.audited_target_panel(experiment, data_dir, origin) as panel:
-        series = materialize(histories(add_noise(panel, sigma, seed)))
-    work = run.checkpoint.work_list(inputs.targets(spark, data_dir), restart=not resume, with_adopted=False)
-    done = _run_passes(run, series, work, BOTH_PASSES)
-    experiment.write_forecast(done, run.name)
-    return _with_n_obs(done, series).select("product_id", "n_obs", "model", "tn")
+    run = Run(experiment, inputs.variant_name("arima", sigma), origin, horizon, marks, sigma, seed, chunks)
+    return _two_passes(run, data_dir, resume).drop("run")
+
+
+class _DrillStop(Exception):
+    """The failure with which a recovery drill ends its first run."""
+
+
+def interrupted_pass_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    chunks: int = 4,
+) -> DataFrame:
+    """A recovery drill: the two-pass ARIMA fails halfway through its seasonal pass, and a second run finishes it.
+
+    It shows, on the storage at hand, what a stop costs. The second run knows only the folder. ``run`` says which
+    of them saved each forecast, and ``reports/arima_run_<n>.json`` what each reused, fitted and left unresolved.
+    """
+    if chunks < 2:
+        raise ValueError(f"a pass needs two chunks to be stopped between them, got {chunks}")
+
+    def fail_halfway(model: str, chunk: int) -> None:
+        if chunk > chunks // 2:
+            raise _DrillStop
+
+    marks = inputs.fingerprints(spark, data_dir, "sell_in")
+    run = Run(Experiment(spark, output), "arima", origin, horizon, marks, chunks=chunks)
+    with suppress(_DrillStop):
+        _two_passes(replace(run, on_fitted=fail_halfway), data_dir, resume=False)
+    return _two_passes(run, data_dir, resume=True)
 
 
 def arima_resume_job(
@@ -120,11 +119,11 @@ def arima_resume_job(
 
     The values of ``forecast_checkpoint`` come first, then what ``output`` holds for the same sales.
     """
-    run = _Run(Experiment(spark, output), "arima", origin, horizon, inputs.fingerprints(spark, data_dir, "sell_in"))
+    run = Run(Experiment(spark, output), "arima", origin, horizon, inputs.fingerprints(spark, data_dir, "sell_in"))
     run.checkpoint.adopt(read_table(spark, data_dir, "forecast_checkpoint"))
     work = run.checkpoint.work_list(inputs.targets(spark, data_dir))
     panel = restrict_to(inputs.product_panel(spark, data_dir, last=origin), work.where("pending"))
-    done = _run_passes(run, materialize(histories(panel)), work, BOTH_PASSES)
+    done = run_passes(run, materialize(histories(panel)), work)
     run.experiment.write_forecast(done, run.name)
     source = F.when(F.col("pending"), "unresolved").when(F.col("model") == IMPORTED, "saved")
     return done.select("product_id", source.otherwise("computed").alias("source"), "tn")
@@ -161,6 +160,24 @@ def forecast_plain_arima(
     )
 
 
+def arima_likelihood_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Each target's ARIMA by exact likelihood, with its unclipped forecast and central prediction interval.
+
+    The differenced values less ``mu`` follow the coefficients ``ar`` and ``ma``, seasonal factors multiplied out,
+    with shocks of variance ``sigma2``. A series under six values, one that is constant once differenced and one
+    that fails have only a forecast; ``likelihood_arima_fits`` says why one failed.
+    """
+    fitted = arima_intervals(_target_histories(spark, data_dir, origin), horizon, confidence)
+    return Experiment(spark, output).keep_fits("likelihood_arima", fitted).drop("status", "error")
+
+
 def forecast_fixed_order_arima(
     spark: SparkSession,
     data_dir: str,
@@ -213,14 +230,14 @@ def _ideal_panel(spark: SparkSession, data_dir: str, origin: int) -> DataFrame:
     return history.where((F.col("period") <= origin) & is_finite("tn"))
 
 
-def _ideal_run(run: _Run, data_dir: str, restart: bool, report: str) -> DataFrame:
+def _ideal_run(run: Run, data_dir: str, restart: bool, report: str) -> DataFrame:
     """Fit what is pending for the products with a known truth, and score the whole forecast."""
     experiment = run.experiment
     truth = read_table(experiment.spark, data_dir, "ideal_truth")
     with inputs.audited(experiment, _ideal_panel(experiment.spark, data_dir, run.origin), truth) as panel:
         series = materialize(histories(add_noise(panel, run.sigma, run.seed)))
     work = run.checkpoint.work_list(truth.select("product_id"), restart)
-    done = _run_passes(run, series, work, ["seasonal"])
+    done = run_passes(run, series, work, ["seasonal"])
     scored = _with_n_obs(truth, series).join(done.select("product_id", "tn"), "product_id")
     real = finite_or_null("tn_real")
     score = scored.agg(
@@ -252,7 +269,7 @@ def ideal_world_job(
     run with the same noise, seed and series left in ``output``.
     """
     marks = inputs.fingerprints(spark, data_dir, "ideal_history")
-    run = _Run(Experiment(spark, output), "ideal", origin, horizon, marks, sigma, seed)
+    run = Run(Experiment(spark, output), "ideal", origin, horizon, marks, sigma, seed)
     return _ideal_run(run, data_dir, restart, "ideal_score").drop("source")
 
 
@@ -272,7 +289,7 @@ def ideal_resume_job(
     experiment, marks = Experiment(spark, output), inputs.fingerprints(spark, data_dir, "ideal_history")
     results = {}
     for number, (sigma, seed) in enumerate(runs, 1):
-        run = _Run(experiment, "ideal", origin, horizon, marks, sigma, seed)
+        run = Run(experiment, "ideal", origin, horizon, marks, sigma, seed)
         results[number] = _ideal_run(run, data_dir, restart, f"ideal_score_{number}")
     return stack("run", results).select("run", "product_id", "n_obs", "source", "tn")
 

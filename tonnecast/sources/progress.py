@@ -3,41 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonnecast.sources import files
 from tonnecast.sources.versioned import VersionedTable
 
-# Beside each value, the model that gave it or the error that prevented it.
-_FIELDS = {"tn": "double", "model": "string", "error": "string"}
+# Beside each value, the model that gave it or the error that prevented it, and the run that saved it.
+_FIELDS = {"tn": "double", "model": "string", "error": "string", "run": "int"}
 
 # The model name of values that were computed elsewhere.
 IMPORTED = "saved"
 
 
+def _with_all_fields(rows: DataFrame) -> DataFrame:
+    absent = {name: F.lit(None).cast(to) for name, to in _FIELDS.items() if name not in rows.columns}
+    return rows.withColumns(absent) if absent else rows
+
+
 class ForecastCheckpoint:
     """One row per product; a null ``tn`` is pending work. Saving is all or nothing.
 
     ``parameters`` are plain values that determine the forecasts, marks of the inputs included.
     Progress that was saved under other parameters is stale, and counts as absent.
+
+    Between two saves of the whole list, finished chunks can be added, each at the cost of its own rows. They
+    belong to the version of the list that they follow, so a later save or a restart leaves them behind.
     """
 
     def __init__(self, spark: SparkSession, path: str, parameters: dict | None = None):
         self.table = VersionedTable(spark, path)
+        self._spark = spark
         self._parameters = parameters or {}
 
     def _is_current(self) -> bool:
         return self.table.exists() and self.table.notes() == self._parameters
 
+    def _chunk_folder(self) -> str:
+        (version,) = self.table.folders()
+        return files.join(self.table.path, "chunks", version.replace("=", "-"))
+
+    def _saved(self) -> DataFrame:
+        listed, folder = _with_all_fields(self.table.read()), self._chunk_folder()
+        if not (names := files.matching(self._spark, folder, "chunk-*")):
+            return listed
+        chunks = self._spark.read.schema(listed.schema).parquet(*(files.join(folder, name) for name in names))
+        return chunks.unionByName(listed.join(chunks, "product_id", "left_anti"))
+
     def _computed(self) -> DataFrame:
-        return self.table.read().where(~F.col("model").eqNullSafe(IMPORTED))
+        return self._saved().where(~F.col("model").eqNullSafe(IMPORTED))
 
     def save(self, progress: DataFrame) -> DataFrame:
         """Save a work list, and return it as stored."""
-        stored = self.table.replace(progress.select("product_id", *_FIELDS), self._parameters)
+        stored = self.table.replace(_with_all_fields(progress).select("product_id", *_FIELDS), self._parameters)
         return stored.withColumn("pending", F.isnull("tn"))
 
+    def add_chunk(self, progress: DataFrame) -> None:
+        """Keep the finished ones of some rows that are pending in the saved list. They count once all are written."""
+        if not self._is_current():
+            raise ValueError("save a work list before adding chunks to it")
+        folder = self._chunk_folder()
+        with files.passing_folder(self._spark, folder) as draft:
+            _with_all_fields(progress).where("tn IS NOT NULL").select("product_id", *_FIELDS).write.parquet(draft)
+            files.rename(self._spark, draft, files.unused_path(folder, "chunk"))
+
     def adopt(self, values: DataFrame) -> None:
         """Take the finished ``product_id, tn`` of another run, and keep what was computed here for the rest."""
         once = values.where(F.isnotnull("tn")).groupBy("product_id").agg(F.max("tn").alias("tn"))
-        progress = once.selectExpr("*", f"'{IMPORTED}' AS model", "string(NULL) AS error")
+        progress = _with_all_fields(once.withColumn("model", F.lit(IMPORTED)))
         if self._is_current():
             progress = progress.unionByName(self._computed().join(once, "product_id", "left_anti"))
         self.save(progress)
@@ -50,5 +80,5 @@ class ForecastCheckpoint:
         if restart or not self._is_current():
             work = targets.withColumns({name: F.lit(None).cast(to) for name, to in _FIELDS.items()})
         else:
-            work = targets.join(self.table.read() if with_adopted else self._computed(), "product_id", "left")
+            work = targets.join(self._saved() if with_adopted else self._computed(), "product_id", "left")
         return work.withColumn("pending", F.isnull("tn"))
