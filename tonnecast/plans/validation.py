@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tonnecast.defaults import HORIZON, ORIGIN, QUANTILE_LEVELS, SEASON, VALIDATION_WINDOWS
 from tonnecast.functions.periods import first_day, shift_month, validation_cutoffs
 from tonnecast.operators import quantiles
-from tonnecast.operators.ensemble import best_blend, leaderboard
+from tonnecast.operators.ensemble import Blend, best_blend, leaderboard
 from tonnecast.operators.naive import BASELINES, naive_forecasts, stack_baselines
 from tonnecast.operators.panel import at_cutoffs
+from tonnecast.operators.selection import MEASURES, Measure, forward_selection
 from tonnecast.plans import inputs
 from tonnecast.session import materialize, side_by_side, small_table
 from tonnecast.sources.experiment import Experiment
@@ -22,6 +23,9 @@ _ERROR_DECIMALS = 6
 # The metrics by which the naive forecasts are blended.
 METRICS = ("rmse", "mae")
 
+# An error cannot be taken relative to less.
+_SMALLEST_ACTUAL = 1e-6
+
 
 def _replay(spark: SparkSession, data_dir: str, cutoffs: list[int], horizon: int, last: int) -> DataFrame:
     """The naive forecasts from each cut-off, beside the actuals through the month ``last``."""
@@ -117,6 +121,41 @@ def ensemble_forecast(
     return experiment.publish(forecast, name)
 
 
+def greedy_ensemble_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    windows: int = VALIDATION_WINDOWS,
+    measure: str | Measure = "median_relative_error",
+    rounds: int = 25,
+) -> DataFrame:
+    """Write ``greedy_blend.csv``: the baselines blended by forward selection on the validation months with sales.
+
+    ``measure`` is median_relative_error, rmse, mae, total_error_rate, or a function of your own. The weights are
+    saved and each round is reported. Without validation cases there is no blend, and so no forecast.
+    """
+    if not callable(measure) and measure not in MEASURES:
+        raise ValueError(f"unknown measure {measure!r}; choose from {', '.join(MEASURES)}")
+    experiment = Experiment(spark, output)
+    past, present = _past_and_present(spark, data_dir, origin, horizon, windows, origin)
+    cases = _cases(past).where(F.col("actual") >= _SMALLEST_ACTUAL)
+    selection = forward_selection(cases, BASELINES, MEASURES.get(measure, measure), rounds)
+    experiment.report("greedy_rounds", rounds=[{"model": model, "score": score} for model, score in selection.rounds])
+    parameters = {"origin": origin, "horizon": horizon, "windows": windows, "measure": measure, "rounds": rounds}
+    ModelStore(spark, experiment.path("models", "greedy_blend")).save(selection.blend and vars(selection.blend), parameters)
+
+    blend = selection.blend or Blend(dict.fromkeys(BASELINES, 0.0))
+    forecast = present.where(f"step = {horizon} AND tn_last IS NOT NULL").select(
+        "product_id",
+        blend.applied_to(BASELINES).alias("tn"),
+        *[F.lit(weight).alias(f"w_{model}") for model, weight in blend.weights.items()],
+        F.lit(blend.error).cast("double").alias("score"),
+    )
+    return experiment.publish(forecast.where("score IS NOT NULL"), "greedy_blend")
+
+
 def forecast_quantiles(
     spark: SparkSession,
     data_dir: str,
