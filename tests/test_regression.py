@@ -195,3 +195,41 @@ def test_one_giant_product_costs_no_accuracy(spark):
     train = spark.createDataFrame(rows.tolist(), [*FEATURES, "clase"]).repartition(30)
     expected = np.linalg.lstsq(np.c_[np.ones(200), rows[:, :12]], rows[:, 12])[0]
     assert operators.fit_one(train).coefs == pytest.approx(expected, abs=1e-7)
+
+
+def omnibus(skew: float, kurtosis: float, n: int) -> float:
+    """D'Agostino and Pearson's K squared, step by step as the textbooks give it."""
+    y = skew * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    beta = 3 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w = math.sqrt(math.sqrt(2 * (beta - 1)) - 1)
+    by_skew = math.asinh(y / math.sqrt(2 / (w**2 - 1))) / math.sqrt(math.log(w))
+    x = (kurtosis - 3 * (n - 1) / (n + 1)) / math.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5)))
+    root = 6 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / root * (2 / root + math.sqrt(1 + 4 / root**2))
+    by_kurtosis = (1 - 2 / (9 * a) - math.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))) / math.sqrt(2 / (9 * a))
+    return by_skew**2 + by_kurtosis**2
+
+
+def log_f_tail(f: float, freedom: int) -> float:
+    """By integrating the beta density up to x, with the substitution t = x u^(1/a)."""
+    a, x = freedom / 2, freedom / (freedom + 12 * f)
+    rest = np.mean((1 - x * ((np.arange(10**6) + 0.5) / 10**6) ** (1 / a)) ** 5)
+    return a * math.log(x) + math.log(rest / a) + math.lgamma(a + 6) - math.lgamma(a) - math.lgamma(6)
+
+
+def test_diagnostic_tests_of_every_cohort(spark, any_data):
+    series, expected = target_series(any_data), []
+    for (cohort,) in sql_rows(any_data, "SELECT DISTINCT cohort FROM training_cohorts"):
+        design, labels = training(series, any_data, cohort)
+        n, figures = len(labels), [(None, None, None)] * 4
+        if n >= 14 and np.linalg.matrix_rank(design) == 13:
+            residuals = labels - design @ np.linalg.lstsq(design, labels)[0]
+            skew, kurtosis = (np.mean((residuals / residuals.std()) ** power) for power in (3, 4))
+            f = (labels.var() / residuals.var() - 1) * (n - 13) / 12
+            normal = [n / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4), omnibus(skew, kurtosis, n)]
+            tests = [(f, log_f_tail(f, n - 13)), *((value, -value / 2) for value in normal)]
+            figures = [(value, round(math.exp(log_p), 3), log_p / math.log(10)) for value, log_p in tests]
+            figures.append((np.linalg.cond(design), None, None))
+        names = ("f", "jarque_bera", "omnibus", "condition_number")
+        expected += [(cohort, name, n, *own) for name, own in zip(names, figures)]
+    assert_same_rows(regression.regression_diagnostic_tests(spark, any_data), expected, 1e-6)

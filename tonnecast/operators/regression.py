@@ -41,6 +41,8 @@ class LinearFit:
     variance_factors: list[float] | None = None
     ssr: float | None = None
     sst: float | None = None
+    # The largest over the smallest singular value of X.
+    condition: float | None = None
 
 
 def regression_rows(panel: DataFrame, cutoffs: Sequence[int], horizon: int = HORIZON) -> DataFrame:
@@ -112,6 +114,7 @@ def _solve(triangle: np.ndarray, n_train: int) -> LinearFit:
         variance_factors=(np.linalg.inv(design) ** 2).sum(axis=1).tolist(),
         ssr=0.0 if perfect else label[-1] ** 2,
         sst=label[1:] @ label[1:],
+        condition=np.linalg.cond(design),
     )
 
 
@@ -139,7 +142,7 @@ def fit_each(train: DataFrame, by: str) -> DataFrame:
         train.select(by, F.array(F.lit(1.0), *FEATURES, LABEL).alias("row"))
         .mapInPandas(reduce, f"{key_field}, count bigint, triangle array<double>")
         .groupBy(by)
-        .applyInPandas(merge, f"{key_field}, {fit_fields}, ssr double, sst double")
+        .applyInPandas(merge, f"{key_field}, {fit_fields}, ssr double, sst double, condition double")
     )
 
 

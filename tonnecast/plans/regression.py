@@ -9,6 +9,7 @@ from tonnecast.defaults import COHORT, HORIZON, LAGS, NOISE_SIGMA, ORIGIN, SEASO
 from tonnecast.functions.periods import shift_month, validation_cutoffs
 from tonnecast.functions.tonnes import array_mean, exact_sum
 from tonnecast.operators import regression
+from tonnecast.operators.diagnostics import STATISTICS, diagnostic_tests
 from tonnecast.operators.joins import repeat_for_each, salted_join, stack
 from tonnecast.operators.lags import LABEL
 from tonnecast.operators.panel import add_noise, histories, restrict_to
@@ -144,6 +145,21 @@ def regression_fit_report(
     return regression.fit_report(train, regression.fit_one(train))
 
 
+def regression_diagnostic_tests(
+    spark: SparkSession, data_dir: str, origin: int = ORIGIN, horizon: int = HORIZON
+) -> DataFrame:
+    """Test every cohort's model: the overall F, Jarque-Bera and omnibus for normal residuals, and the condition number.
+
+    The figures are null for a cohort whose rows determine no model, or a perfect one.
+    """
+    members = read_table(spark, data_dir, "training_cohorts").distinct()
+    train = materialize(_rows(spark, data_dir, origin, horizon).where("trains").join(members, "product_id"))
+    fits = materialize(regression.fit_each(train, "cohort"))
+    sized = members.select("cohort").distinct().join(fits.select("cohort", "n_train"), "cohort", "left")
+    listed = sized.select("cohort", F.explode(F.lit(list(STATISTICS))).alias("statistic"), "n_train").fillna(0, "n_train")
+    return listed.join(diagnostic_tests(train, fits, "cohort"), ["cohort", "statistic"], "left")
+
+
 def compare_training_cohorts(
     spark: SparkSession, data_dir: str, origin: int = ORIGIN, horizon: int = HORIZON
 ) -> DataFrame:
