@@ -69,13 +69,16 @@ def _least_squared_error(errors: DataFrame):
 
 
 def _tangents(errors: DataFrame, probes: np.ndarray) -> np.ndarray:
-    """For each row of weights, the plane that touches the mean absolute error there from below."""
-    names = errors.columns
+    """For each row of weights, the plane that touches the mean absolute error there from below.
+
+    A column ``tilt`` adds that multiple of the error itself, which makes it a quantile's loss.
+    """
+    names, tilt = errors.drop("tilt").columns, "tilt" if "tilt" in errors.columns else "0"
     listed = F.from_json(F.lit(str(probes.tolist())), "array<array<double>>")
     blended = " + ".join(f"weights[{index}] * {name}" for index, name in enumerate(names))
     planes = (
         errors.select("*", F.posexplode(listed).alias("probe", "weights"))
-        .withColumn("side", F.expr(f"sign({blended})"))
+        .withColumn("side", F.expr(f"sign({blended}) + {tilt}"))
         .groupBy("probe")
         .agg(*[F.expr(f"avg(side * {name})") for name in names])
     )
@@ -103,7 +106,7 @@ def _lowest_point(planes: np.ndarray) -> np.ndarray:
 
 def _least_absolute_error(errors: DataFrame):
     """Kelley's cutting planes: every pass tries a few weights and tightens a lower bound."""
-    corners = np.eye(len(errors.columns))
+    corners = np.eye(len(errors.drop("tilt").columns))
 
     def around(centre: np.ndarray, reach: float) -> np.ndarray:
         towards = [centre + share * reach * (corners - centre) for share in (1, 0.5, 0.15, -0.15, -0.5)]
@@ -155,6 +158,16 @@ def best_blend(cases: DataFrame, columns: Mapping[str, str], metric: str = "rmse
     )
 
 
+def best_quantile_weights(cases: DataFrame, models: Sequence[str]) -> dict[str, float]:
+    """Minimize the pinball loss over stored cases, in which each model's column is its quantile at ``level``.
+
+    The search starts from the models by themselves, so the blend is no worse than any. Without cases the weights are equal.
+    """
+    errors = [f"{model} - actual AS error_{index}" for index, model in enumerate(models)]
+    found = _least_absolute_error(cases.selectExpr(*errors, "1 - 2 * level AS tilt"))
+    return dict(zip(models, found[0].tolist())) if found else dict.fromkeys(models, 1 / len(models))
+
+
 def leaderboard(cases: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Each model's errors over the same cases, with its ``position`` by RMSE, then by name."""
 

@@ -86,12 +86,16 @@ def fit_trees(
         return regressor.fit(training)
 
 
+def predicted(examples: DataFrame, model: Trees, step: int) -> DataFrame:
+    """Add the model's ``prediction``, on the scale that it has learned."""
+    described = examples.select("*", _features(step))
+    return (model.transform(described) if model else described.withColumn("prediction", F.lit(0))).drop("features")
+
+
 def _with_next_step(examples: DataFrame, model: Trees, step: int) -> DataFrame:
     """Append the model's prediction, in tonnes, to each example's ``forecast``."""
-    described = examples.select("*", _features(step))
-    predicted = model.transform(described) if model else described.withColumn("prediction", F.lit(0))
     forecast = F.expr("array_append(forecast, (level + sinh(prediction)) * unit)")
-    return predicted.withColumn("forecast", forecast).drop("features", "prediction")
+    return predicted(examples, model, step).withColumn("forecast", forecast).drop("prediction")
 
 
 def _without_steps(series: DataFrame) -> DataFrame:
