@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
+from tonnecast.operators.selection import Measure
 from tonnecast.plans import (
     arima,
     automatic,
@@ -17,17 +18,24 @@ from tonnecast.plans import (
     ingestion,
     maintenance,
     networks,
+    probabilistic,
     products,
     regression,
+    scripts,
+    stored_panel,
     submissions,
     validation,
 )
+from tonnecast.plans.inputs import WithPanel
 from tonnecast.session import get_session
+from tonnecast.sources.catalog import attach_table, unused_name
 from tonnecast.streaming import deliveries, sales
 
 _MODULES = (
     ingestion,
     maintenance,
+    stored_panel,
+    scripts,
     exploration,
     products,
     features,
@@ -36,6 +44,7 @@ _MODULES = (
     regression,
     arima,
     automatic,
+    probabilistic,
     cycle,
     networks,
     experiments,
@@ -51,6 +60,7 @@ _OPTION_KINDS = {
     float: {"type": float},
     str: {},
     str | None: {},
+    str | Measure: {},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
     Sequence[int] | None: {"nargs": "+", "type": int},
@@ -84,6 +94,8 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
                 flag, kind = "--" + option.name.replace("_", "-"), _OPTION_KINDS[option.annotation]
                 command.add_argument(flag, default=option.default, help="default: %(default)s", **kind)
         command.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
+        if job.__module__.startswith("tonnecast.plans.") and source.name == "data_dir":
+            command.add_argument("--panel", help="the name or folder of a stored panel, to use in place of the sales")
     return parser
 
 
@@ -93,7 +105,13 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     job, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tonnecast").setLevel(logging.INFO)
-    result = job(get_session(), **options)
+    spark = get_session()
+    if panel := options.pop("panel", None):
+        name = unused_name("panel") if "/" in panel else panel
+        if name != panel:
+            attach_table(spark, name, panel)
+        options["data_dir"] = WithPanel(options["data_dir"], name)
+    result = job(spark, **options)
     if save_to:
         result.write.parquet(save_to)
     else:
