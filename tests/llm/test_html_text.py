@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import prose, read_rows
 from tests.support import assert_same_rows
 from tonnecast.llm import queries
-from tonnecast.llm.html_blocks import text_blocks
+from tonnecast.llm.html_blocks import COUNTS, text_blocks
 from tonnecast.llm.html_examples import example_pages
 from tonnecast.llm.html_text import extract_main_text, fit_extractor
 from tonnecast.session import small_table
@@ -66,6 +66,31 @@ def test_the_article_is_found_in_unseen_layouts(spark, tree):
     assert extracted(spark, tree, LAYOUTS) == [ARTICLE] * len(LAYOUTS)
 
 
+def test_misleading_names_lose_no_text_and_foreign_ones_hide_no_comments(spark, tree):
+    title, rest = "<h1>A headline</h1>", BODY.partition("</h1>")[2]
+    opening, ending = BODY.split("<h2")
+    articles = [
+        *(f"<article>{opening}<section id={name}><h2{ending}</section></article>" for name in ("legal-background", "binary-search")),
+        f"<article>{title}<div class='article-body share-enabled'>{rest}</div></article>",
+        f"<article class='post comments-open'>{BODY.replace('h1', 'h2')}</article>",
+        f"<div class='content-sidebar-wrap'><article>{BODY.replace('h1', 'h2')}</article></div>",
+        f"<main><header>{title}</header>{rest}</main>",
+        f"<article>{BODY}<div class='kommentare'><p>{REMARK}</p></div></article>",
+    ]
+    pages = [frame.format(article) for article in articles for frame in ("{}", f"<nav>{LINKS}</nav>{{}}<footer>Small print</footer>")]
+    assert extracted(spark, tree, pages) == [ARTICLE] * len(pages)
+
+
+def test_counts_decide_and_suffice_where_names_and_structural_tags_are_scrambled(spark, tree):
+    assert tree.featureImportances.toArray()[: len(COUNTS)].sum() > 0.75
+    nameless = F.regexp_replace("html", '(class|id)="[^"]*"', 'class="x7"')
+    scrambled = F.regexp_replace(nameless, "(</?)(article|main|nav|aside|header|footer|section|form)", "$1div")
+    pages = extract_main_text(example_pages(spark, 200, first_seed=10_000).withColumn("html", scrambled), tree)
+    counts = [("text", "main"), ("text", "other"), ("main_text", "main")]
+    found, extra, wanted = pages.agg(*(F.sum(F.regexp_count(text, F.lit(word))) for text, word in counts)).first()
+    assert found / wanted > 0.95 and found / (found + extra) > 0.95
+
+
 def test_held_out_examples_are_extracted_almost_exactly(spark, tree):
     pages = extract_main_text(example_pages(spark, 200, first_seed=10_000), tree)
     counts = [("text", "main"), ("text", "other"), ("main_text", "main")]
@@ -78,7 +103,7 @@ def test_odd_and_very_long_pages(spark, tree):
     nested = "<article>" + "<div><b>" * 20_000 + f"<p>{FIRST}" + "</i>" * 20_000
     pages = [None, "", "<", "<nav>only a menu</nav>", LAYOUTS[0], LAYOUTS[0], long_page, nested]
     found = extracted(spark, tree, pages)
-    assert found[:2] + found[3:] == ["", "", "", ARTICLE, ARTICLE, " ".join([FIRST] * 5000), FIRST]
+    assert found == ["", "", "<", "", ARTICLE, ARTICLE, " ".join([FIRST] * 5000), FIRST]
 
 
 def test_the_labels_decide_what_is_kept(spark):

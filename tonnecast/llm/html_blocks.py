@@ -1,10 +1,12 @@
-"""Cutting a web page into flat blocks of text, each with a few counts and hints from its markup."""
+"""Cutting a web page into flat blocks of text, each described by the words and links in and around it."""
 
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>? | <(/?)([a-zA-Z][^\s/>]*) ((?:[^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | =)*+) >?""",
@@ -12,8 +14,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Class names that describe an element's surroundings or topic, and not the element.
-_MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
 # Python refuses to read an integer of thousands of digits, and eight are already beyond every character.
 _LONG_REFERENCE = re.compile("&#0*([0-9]{8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -26,63 +26,82 @@ _INLINE = frozenset(
     "strike strong sub sup time tt u var".split()
 )
 _ENDED_BY_NEXT = frozenset("li dt dd tr td th option a".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_TITLES = frozenset("h1 h2".split())
+_HEADING_RANKS = {"h1": 3, "h2": 2, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 _PROSE = frozenset("p pre blockquote li dt dd td th figcaption".split())
+_LISTS = frozenset("ul ol dl table thead tbody tfoot tr".split())
 
-# Tags, and words in classes, ids and roles, with which authors mark the parts of a page.
-_FURNITURE_TAGS = frozenset("nav aside header footer menu dialog button label".split())
+# The tags of what surrounds an article, words by which class names and ids call it, and words that add nothing.
+_SIDE_TAGS = frozenset("nav aside header footer menu dialog button label".split())
 _ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+_SIDE_WORDS = _ADVERT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner "
-    "footer foot contentinfo copyright legal sidebar side aside rail widget complementary related recommended "
+    "footer foot contentinfo copyright sidebar side aside rail widget complementary related recommended "
     "teaser cookie cookies consent gdpr notice alert dialog modal popup newsletter subscribe signup login search "
-    "share sharing social byline comment comments reply replies respond discussion disqus".split()
+    "share sharing social byline comment comments reply replies respond disqus kommentar kommentare commentaire "
+    "commentaires comentario comentarios werbung anzeige publicite publicidad".split()
+)
+_FILLER_WORDS = frozenset(
+    "site page main global top bottom left right inner outer wrap wrapper container box bar block area section list "
+    "item slot unit panel links buttons form thread user reader".split()
 )
-_MAIN_WORDS = frozenset("main content".split())
-_ARTICLE_WORDS = frozenset("article post entry story".split())
 
-# A byline or picture caption may stand between a headline and the body.
-_LEAD_IN_BLOCKS = 3
+# Words and link density of a block, of those before and after it, and of its wider neighbourhoods. Its *family* are
+# the blocks directly in the same element, its *region* all blocks in there, and the outer ones those of the next
+# larger element. A share is of the page's unlinked words; a weight is against the largest family's.
+COUNTS = (
+    *(f"{count}_{place}" for place in ("own", "before", "after", "two_before", "two_after") for count in ("words", "links")),
+    *("family_words", "family_links", "family_words_per_block", "family_weight", "outer_family_weight"),
+    *(f"{scope}_{count}" for scope in ("region", "outer_region") for count in ("share", "links", "share_before", "opening_words")),
+)
 
-HINTS = ("is_heading", "is_prose", "role", "in_body", "under_headline", "after_headline", "depth_from_body")
+# What the tags and names say. ``named_share`` is that of the nearest element with a side name, and 2 without one.
+MARKUP = ("heading", "is_prose", "in_side_tag", "named_share", "in_article", "article_share")
 
 
 @dataclass(slots=True, eq=False)
 class _Element:
-    """``mark`` is 2 in what calls itself an article, and 1 in what calls itself the main part."""
+    """An element, with what it inherits, and the blocks from ``first`` up to ``end`` that lie in it."""
 
     tag: str
     parent: "_Element | None" = None
-    depth: int = 0
-    furniture: bool = False
-    mark: int = 0
     linked: bool = False
     hidden: bool = False
-    has_title: bool = False
-    words: int = 0
-    child_words: float = 0
-    in_body: bool = False
-    under_headline: bool = False
+    in_side_tag: bool = False
+    in_main: bool = False
+    in_article: bool = False
+    named: "_Element | None" = None
+    first: int = 0
+    end: int = 0
+    holder: "_Element | None" = None
 
     @property
     def is_block(self) -> bool:
-        return self.furniture or self.tag not in _INLINE
+        return self.named is self or self.tag not in _INLINE
+
+
+@lru_cache(maxsize=10_000)
+def _is_side_name(name: str, inline: bool) -> bool:
+    """Whether the whole name says so, as "cookie-banner" does and "binary-search" does not."""
+    words = set(map(str.lower, _NAME_PART.findall(name))) - _FILLER_WORDS
+    return bool(words) and words <= (_ADVERT_WORDS if inline else _SIDE_WORDS)
 
 
 def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    naming = _MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    names = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _NAME_PART.findall(naming))}
-    mark = max(parent.mark, 2 if names & _ARTICLE_WORDS else 1 if names & _MAIN_WORDS else 0)
-    if mark == 2:
-        names.discard("header")
-    # A heading's id is usually made of its own words, and so says nothing about its role.
-    telling = _ADVERT_WORDS if tag in _INLINE or tag in _HEADINGS else _FURNITURE_WORDS
-    furniture = tag == "form" or tag in names & _FURNITURE_TAGS or not telling.isdisjoint(names)
-    hidden = parent.hidden or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    linked = parent.linked or (tag == "a" and "href" in values)
-    return _Element(tag, parent, parent.depth + 1, furniture, mark, linked, hidden, has_title=tag in ("h1", "main"))
+    element = _Element(
+        tag,
+        parent,
+        linked=parent.linked or (tag == "a" and "href" in values),
+        hidden=parent.hidden or "hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
+        # Inside the main part, a header is that of the article and not of the site.
+        in_side_tag=parent.in_side_tag or (tag in _SIDE_TAGS and not (tag == "header" and parent.in_main)),
+        in_main=parent.in_main or tag in ("main", "article"),
+        in_article=parent.in_article or tag == "article",
+    )
+    names = " ".join(values.get(kind, "") for kind in ("class", "id", "role")).split()
+    inline = tag in _INLINE or tag in _HEADING_RANKS
+    element.named = element if tag == "form" or any(_is_side_name(name, inline) for name in names) else parent.named
+    return element
 
 
 def _events(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -118,6 +137,8 @@ class _Page:
                 self._close(tag)
             elif tag and tag not in _VOID:
                 self._start(tag, attributes)
+        for element in self._open:
+            element.end = len(self.blocks)
 
     def _end_block(self) -> None:
         if words := "".join(self._parts).split():
@@ -134,6 +155,7 @@ class _Page:
             if element.is_block:
                 self._end_block()
                 self._open_blocks.pop()
+            element.end = len(self.blocks)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE and self._open_blocks[-1].tag == "p":
@@ -144,81 +166,55 @@ class _Page:
         if element.is_block:
             self._end_block()
             self._open_blocks.append(element)
+        element.first = len(self.blocks)
         self.elements.append(element)
         self._open.append(element)
         self._n_open[tag] += 1
 
 
-def _spread_furniture(page: _Page) -> None:
-    """Pass furniture marks inwards, except from a wrapper that holds the title and most of the words."""
-    for _, n_words, density, element in page.blocks:
-        element.words += round(n_words * (1 - density))
-    for element in page.elements[:0:-1]:
-        element.parent.words += element.words
-        element.parent.has_title |= element.has_title
-    for element in page.elements[1:]:
-        wraps = element.has_title and 2 * element.words > page.elements[0].words
-        own = element.furniture and (element.tag in _FURNITURE_TAGS or not wraps)
-        element.furniture = own or element.parent.furniture
-
-
-def _find_body(page: _Page) -> tuple[_Element, int]:
-    """The element whose own paragraphs weigh most, and the position of the heading that introduces it.
-
-    Paragraphs weigh less the more text precedes them, as comments follow what they discuss. Elements
-    are marked as lying in that body, and in the smallest element that holds both it and the heading.
-    """
-    shown = [(place, block) for place, block in enumerate(page.blocks) if not block[3].furniture]
-    n_before, n_all = 0, 1 + sum(n_words for _, (_, n_words, _, _) in shown)
-    first_block = {}
-    for place, (_, n_words, density, element) in shown:
-        own_words = round(n_words * (1 - density))
-        holder = element.parent if element.parent and element.words == own_words else element
-        holder.child_words += own_words * (1 - n_before / n_all)
-        first_block.setdefault(holder, place)
-        n_before += n_words
-    body = max(page.elements, key=lambda element: element.child_words)
-    start = first_block.get(body, 0)
-
-    lead_in = [(place, element) for place, (*_, element) in shown if start - _LEAD_IN_BLOCKS <= place <= start]
-    headings = [(place, element) for place, element in lead_in if element.tag in _TITLES]
-    start, headline = headings[-1] if headings else (start, body)
-    holder = body
-    while holder is not headline:
-        holder, headline = sorted((holder, headline), key=lambda element: element.depth)
-        headline = headline.parent
-    body.in_body = holder.under_headline = True
-    for element in page.elements[1:]:
-        element.in_body |= element.parent.in_body
-        element.under_headline |= element.parent.under_headline
-    return body, start
-
-
-def _best_mark(page: _Page) -> int:
-    """The highest mark on a fifth or more of the page's own words; one on a mere headline or teaser says little."""
-    words = Counter()
-    for _, n_words, density, element in page.blocks:
-        if not element.furniture:
-            words[element.mark] += n_words * (1 - density)
-    return max((mark for mark, count in words.items() if 5 * count >= words.total()), default=0)
-
-
 def text_blocks(html: str) -> list[tuple]:
-    """Per block in page order: its text, number of words and link density, and then its ``HINTS``.
+    """Per block in page order: its text, then its ``COUNTS``, of which its own come first, then its ``MARKUP``.
 
     A block is the text between two tags that break the line. Character references are decoded, and
-    white space becomes single spaces. Scripts, styles and hidden elements give no text. ``role`` is 2
-    in a marked article, 1 in a marked main part, -1 outside those, -2 in furniture, and else 0.
+    white space becomes single spaces. Scripts, styles and hidden elements give no text.
     """
     page = _Page(html)
-    _spread_furniture(page)
-    body, start = _find_body(page)
-    best_mark = _best_mark(page)
-
-    def hints(place: int, element: _Element) -> Iterator[int]:
-        kind = element.tag in _HEADINGS, element.tag in _PROSE
-        role = -2 if element.furniture else -1 if element.mark < best_mark else element.mark
-        setting = element.in_body, element.under_headline, place >= start, element.depth - body.depth
-        return map(int, (*kind, role, *setting))
-
-    return [(*counts, *hints(place, element)) for place, (*counts, element) in enumerate(page.blocks)]
+    root = page.elements[0].holder = page.elements[0]
+    for element in page.elements[1:]:
+        # Lists, and wrappers of one block or of all that their parent holds, make no neighbourhood of their own.
+        outer = element.parent.holder
+        is_own = 1 < element.end - element.first < outer.end - outer.first and element.tag not in _LISTS
+        element.holder = element if is_own else outer
+
+    words = [0, *accumulate(n_words for _, n_words, _, _ in page.blocks)]
+    plain = [0, *accumulate(n_words * (1 - density) for _, n_words, density, _ in page.blocks)]
+    family_words, family_plain, family_size = Counter(), Counter(), Counter()
+    for _, n_words, density, element in page.blocks:
+        family_words[element.holder] += n_words
+        family_plain[element.holder] += n_words * (1 - density)
+        family_size[element.holder] += 1
+    total, heaviest = plain[-1] or 1, max(family_plain.values(), default=0) or 1
+    article_share = sum(n_words * (1 - density) for _, n_words, density, element in page.blocks if element.in_article) / total
+
+    def share(element: _Element) -> float:
+        return (plain[element.end] - plain[element.first]) / total
+
+    def region(holder: _Element) -> tuple:
+        links = 1 - total * share(holder) / (words[holder.end] - words[holder.first])
+        return share(holder), links, plain[holder.first] / total, page.blocks[holder.first][1]
+
+    def neighbourhood(holder: _Element) -> tuple:
+        outer, n_words = holder.parent.holder if holder.parent else root, family_words[holder]
+        family = n_words, 1 - family_plain[holder] / n_words, n_words / family_size[holder]
+        weights = family_plain[holder] / heaviest, family_plain[outer] / heaviest
+        return *family, *weights, *region(holder), *region(outer)
+
+    neighbourhoods = {holder: neighbourhood(holder) for holder in family_words}
+    near = [*(block[1:3] for block in page.blocks), (0, 0), (0, 0)]
+    described = []
+    for place, (text, _, _, element) in enumerate(page.blocks):
+        counts = near[place] + near[place - 1] + near[place + 1] + near[place - 2] + near[place + 2]
+        kind = _HEADING_RANKS.get(element.tag, 0), element.tag in _PROSE
+        setting = element.in_side_tag, share(element.named) if element.named else 2, element.in_article, article_share
+        described.append((text, *counts, *neighbourhoods[element.holder], *kind, *setting))
+    return described

@@ -1,7 +1,7 @@
 """A small table of labelled pages, for training the extractor where a user has labelled none.
 
-The classifier sees only counts and markup, so the pages are made of filler words. What matters is
-that they vary the common parts of a page in length, order and manner of marking.
+The classifier sees only counts and markup, so the pages are made of filler words. What matters is that they vary
+the common parts of a page in length and order, and that their markup often says nothing, or the wrong thing.
 """
 
 from itertools import batched
@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tonnecast.session import small_table
 
 # How often a page marks a part by its tag, by a class name, or not at all.
-_HABITS = ((1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 1), (2, 2, 1))
+_HABITS = ((1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 1), (2, 1, 2))
+_MISLEADING = ('<div class="sidebar-right">{}</div>', '<div id="page-header">{}</div>', "<form>{}</form>")
+
+# The most words that an article's paragraphs have, and the most pieces that follow its first one.
+_PARAGRAPH_WORDS = (4, 15, 40, 80, 80, 150, 150, 400)
+_MORE_PIECES = (1, 4, 12, 12, 25)
 
 
 class _Author:
@@ -36,71 +41,89 @@ class _Author:
         return f'<a href="/">{self.filler(1, most_words)}</a>'
 
     def links(self, most_words: int) -> str:
-        links = [self.link(most_words) for _ in range(self.dice.randint(2, 5))]
+        links = [self.link(most_words) for _ in range(self.dice.randint(2, 6))]
         listed = "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
         return self.dice.choice([listed, f"<div>{' | '.join(links)}</div>"])
 
     def main_block(self, tag: str, fewest: int, most: int) -> str:
         self.article.append(text := self.filler(fewest, most, "main"))
         words = text.split()
-        n_linked = self.dice.randint(0, len(words) // 2) if self.dice.random() < 0.25 else 0
+        n_linked = self.dice.randint(0, len(words) // 2) if self.dice.random() < 0.2 else 0
         return f'<{tag}><a href="/">{" ".join(words[:n_linked])}</a> {" ".join(words[n_linked:])}</{tag}>'
 
-    def main_text(self) -> str:
-        paragraph = self.dice.choice(["p", "p", "p", "div"])
+    def main_text(self, tagged: bool) -> str:
+        """Only an article in its own tag may be so slight that nothing else would give it away."""
+        paragraph, longest = self.dice.choice(["p", "p", "p", "div"]), self.dice.choice(_PARAGRAPH_WORDS[0 if tagged else 3 :])
         kinds = {
-            lambda: self.main_block(paragraph, 15, 150): 20,
+            lambda: self.main_block(paragraph, longest // 4, longest): 20,
             lambda: self.main_block(paragraph, 1, 15): 8,
-            lambda: self.main_block("h2", 1, 8): 2,
+            lambda: self.main_block(self.dice.choice(["h2", "h2", "h3"]), 1, 8): 3,
             lambda: self.main_block(self.dice.choice(["blockquote", "pre"]), 5, 50): 2,
             lambda: "<ul>" + "".join(self.main_block("li", 1, 20) for _ in range(3)) + "</ul>": 2,
             lambda: "<table><tr>" + "".join(self.main_block("td", 1, 6) for _ in range(3)) + "</tr></table>": 1,
-            lambda: f'<div class="ad">{self.filler(2, 40)}</div>': 2,
+            lambda: self.dice.choice(['<div class="ad">{}</div>', "<aside><p>{}</p></aside>"]).format(self.filler(2, 50)): 2,
         }
-        headline = self.main_block(self.dice.choice(["h1", "h1", "h2"]), 1, 14) if self.dice.random() < 0.8 else ""
-        pieces = [self.main_block(paragraph, 3, 120)]
-        pieces += [piece() for piece in self.dice.choices(list(kinds), list(kinds.values()), k=self.dice.randint(0, 12))]
+
+        def pieces(most: int) -> list[str]:
+            return [piece() for piece in self.dice.choices(list(kinds), list(kinds.values()), k=self.dice.randint(0, most))]
+
+        headline = self.main_block(self.dice.choice(["h1", "h1", "h2"]), 1, 14) if self.dice.random() < 0.85 else ""
+        opening = [self.main_block(paragraph, longest // 4, longest), *pieces(self.dice.choice(_MORE_PIECES))]
         arrangements = {
-            "".join(pieces): 6,
-            f"<div>{''.join(pieces)}</div>": 2,
-            "".join(f"<section>{''.join(group)}</section>" for group in batched(pieces, self.dice.randint(1, 5))): 2,
+            "".join(opening): 7,
+            f"<div>{''.join(opening)}</div>": 2,
+            "".join(f"<section>{''.join(group)}</section>" for group in batched(opening, self.dice.randint(1, 5))): 1,
         }
         [body] = self.dice.choices(list(arrangements), list(arrangements.values()))
-        return headline + body + self.maybe(0.3, self.links(8))
+        while self.dice.random() < 0.15:
+            section = [self.main_block("h2", 1, 6), self.main_block(paragraph, longest // 4, longest), *pieces(2)]
+            body += f"<section>{''.join(section)}</section>"
+        return headline + body + self.maybe(0.2, self.links(8))
 
     def comments(self) -> str:
-        shape = self.dice.choice(["<div><div>{}</div><p>{}</p></div>", "<div><b>{}</b> {}</div>", "<p>{}</p><p>{}</p>"])
+        shapes = ["<div><div>{}</div><p>{}</p></div>", "<div><b>{}</b> {}</div>", "<p>{}</p><p>{}</p>", "<p>{1}</p>"]
+        shape = self.dice.choice(shapes + ["<article><p>{1}</p></article>"] * self.habit[0])
 
         def comment() -> str:
             author = self.dice.choice([self.link(2), self.filler(1, 5)])
             return shape.format(author, self.filler(3, 70)) + self.maybe(0.3, self.link(1))
 
-        heading = self.maybe(0.7, f"<h3>{self.filler(1, 3)}</h3>")
-        return self.part("", "comments", heading + "".join(comment() for _ in range(self.dice.randint(1, 4))))
+        inner = self.maybe(0.7, f"<h3>{self.filler(1, 3)}</h3>") + "".join(comment() for _ in range(self.dice.randint(1, 4)))
+        # Comments without an author differ from paragraphs by their name alone.
+        return f'<div class="comments">{inner}</div>' if "{1}" in shape else self.part("", "comments", inner)
 
     def page(self) -> str:
-        notice = self.part("", "cookie", f"<p>{self.filler(8, 60)} {self.maybe(0.6, self.link(3))}</p>")
+        if self.dice.random() < 0.02:
+            return self.main_block(self.dice.choice(["p", "span"]), 1, self.dice.choice([3, 300]))
+        notice = self.part("", "cookie", f"<p>{self.filler(5, 60)} {self.maybe(0.6, self.link(3))}</p>")
         site = self.dice.choice([self.link(3), f"<h1>{self.filler(1, 3)}</h1>"])
-        header = self.maybe(0.7, self.part("header", "masthead", f"{site}<p>{self.filler(2, 12)}</p>"))
+        header = self.maybe(0.6, self.part("header", "masthead", site + self.maybe(0.6, f"<p>{self.filler(2, 12)}</p>")))
         menu = self.maybe(0.8, self.part("nav", "menu", self.links(2)))
-        advert = self.maybe(0.5, self.part("", "advert", f"{self.filler(2, 30)} {self.maybe(0.5, self.link(4))}"))
+        advert = self.maybe(0.5, self.part("", "advert", f"{self.filler(1, 30)} {self.maybe(0.5, self.link(4))}"))
         about = self.maybe(0.5, f"<p>{self.filler(8, 50)}</p>")
-        sidebar = self.maybe(0.6, self.part("aside", "sidebar", f"<h3>{self.filler(1, 3)}</h3>{about}{self.links(10)}"))
-        form = self.maybe(0.3, f"<form><p>{self.filler(4, 25)}</p><button>{self.filler(1, 2)}</button></form>")
+        sidebar = self.maybe(0.5, self.part("aside", "sidebar", f"<h3>{self.filler(1, 3)}</h3>{about}{self.links(10)}"))
+        form = self.maybe(0.2, f"<form><p>{self.filler(4, 25)}</p><button>{self.filler(1, 2)}</button></form>")
         small_print = self.dice.choice(["{}", "<p>{}</p>"]).format(self.filler(3, 45))
-        footer = self.maybe(0.8, self.part("footer", "footer", self.maybe(0.5, self.links(2)) + small_print))
-
-        middle = self.part("article", "story", self.main_text()) + self.maybe(0.5, self.comments())
-        if self.dice.random() < 0.5:
+        footer = self.maybe(0.8, self.part("footer", "footer", self.maybe(0.4, self.links(2)) + small_print))
+        if self.habit == _HABITS[0] and self.dice.random() < 0.1:
+            return self.dice.choice([f"<nav>{self.filler(1, 9)}</nav>", header + menu + advert + footer])
+
+        tagged = self.dice.choices([True, False, False], self.habit)[0]
+        story, comments = self.main_text(tagged), self.maybe(0.45, self.comments())
+        inside, after = (comments, "") if self.dice.random() < 0.3 else ("", comments)
+        middle = ("<article>{}</article>" if tagged else "<div>{}</div>").format(story + inside) + after
+        if self.dice.random() < 0.4:
             middle = self.part("main", "content", middle)
         grid = self.dice.choice(["{}{}", "{}{}", "<div>{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>"])
         columns = grid.format(*self.dice.sample([sidebar, middle], 2))
+        if self.dice.random() < 0.15 and len(story) > 1500:
+            columns = self.dice.choice(_MISLEADING).format(columns)
         parts = [header, menu + advert, columns, form + footer] if self.dice.random() < 0.9 else [middle]
-        parts.insert(self.dice.randint(0, len(parts)), self.maybe(0.5, notice))
+        parts.insert(self.dice.randint(0, len(parts)), self.maybe(0.4, notice))
         return f"<html><body>{''.join(parts)}</body></html>"
 
 
-def example_pages(spark: SparkSession, n_pages: int = 500, first_seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, n_pages: int = 1500, first_seed: int = 0) -> DataFrame:
     """``html`` and its ``main_text`` for pages that are the same on every call."""
     authors = map(_Author, range(first_seed, first_seed + n_pages))
     pages = ((author.page(), " ".join(author.article)) for author in authors)

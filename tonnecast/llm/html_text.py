@@ -1,10 +1,13 @@
 """Extracting the main text of web pages with shallow text features (Kohlschütter et al., 2010).
 
-A page is a flat list of text blocks. A decision tree judges each by its number of words and link
-density, by those of its two neighbours, and by hints from its markup. The tree is trained with MLlib
-and then applied as one column expression, so pages are never shuffled.
+A page is a flat list of text blocks. A decision tree judges each by its number of words and link density, and by
+those of its neighbours. It also sees a few plain facts of the markup, but learns on pages where those are often
+absent or misleading. The tree is trained with MLlib and applied where a page is cut, so pages are never shuffled.
 """
 
+import re
+from collections.abc import Iterator, Sequence
+
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
@@ -12,62 +15,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tonnecast.llm.columns import let, whole_text
-from tonnecast.llm.html_blocks import HINTS, text_blocks
+from tonnecast.llm.columns import whole_text
+from tonnecast.llm.html_blocks import text_blocks
 from tonnecast.session import materialize, send_code_with_tasks
 
-_COUNTS = {"n_words": pa.int32(), "link_density": pa.float64()}
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), **_COUNTS, **dict.fromkeys(HINTS, pa.int32())}))
+_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "features": pa.list_(pa.float64())}))
+_RULE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+# A verdict, or a feature's number, a threshold, and the nodes for values up to it and above it.
+_Node = bool | tuple[int, float, "_Node", "_Node"]
 
 
 def described_blocks(html: Column) -> Column:
     """A page's blocks in order, each as its ``text`` and an array of ``features``."""
 
     def cut(pages: pa.Array) -> pa.Array:
-        return pa.array([text_blocks(page.as_py()) for page in pages], _BLOCKS)
-
-    def with_neighbours(blocks: Column) -> Column:
-        def describe(block: Column, index: Column) -> Column:
-            around = (block, F.get(blocks, index - 1), F.get(blocks, index + 1))
-            counts = [F.coalesce(member[name], F.lit(0)) for member in around for name in _COUNTS]
-            features = F.array(*counts, *(block[name] for name in HINTS)).cast("array<double>")
-            return F.struct(block["text"].alias("text"), features.alias("features"))
-
-        return F.transform(blocks, describe)
+        blocks = (text_blocks(page.as_py()) for page in pages)
+        return pa.array([[(text, [*map(float, features)]) for text, *features in page] for page in blocks], _BLOCKS)
 
     send_code_with_tasks()
-    return let(F.arrow_udf(cut, from_arrow_type(_BLOCKS))(html), with_neighbours)
+    return F.arrow_udf(cut, from_arrow_type(_BLOCKS))(html)
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, depth: int = 10) -> DecisionTreeClassificationModel:
+def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, depth: int = 14) -> DecisionTreeClassificationModel:
     """Train on at most ``max_pages`` rows of ``html`` and ``main_text``, picked by a hash of the page.
 
     A block counts as main text if ``main_text`` contains it. Rows without a label are ignored.
     """
     pages = labelled.where("main_text IS NOT NULL").orderBy(F.xxhash64("html")).limit(max_pages)
-    blocks = pages.select("main_text", F.inline(described_blocks(whole_text("html"))))
-    padded = [F.format_string(" %s ", text) for text in (F.regexp_replace("main_text", r"(?U)\s+", " "), "text")]
-    examples = materialize(blocks.select("features", F.contains(*padded).cast("double").alias("label")))
+    wanted = F.format_string(" %s ", F.regexp_replace("main_text", r"(?U)\s+", " ")).alias("wanted")
+    dealt = pages.select(wanted, whole_text("html").alias("html")).repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    blocks = dealt.select("wanted", F.inline(described_blocks(F.col("html"))))
+    examples = materialize(blocks.selectExpr("features", "double(contains(wanted, ' ' || text || ' ')) AS label"))
     if examples.isEmpty():
         raise ValueError("the labelled pages have no text to learn from")
-    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, seed=0)
+    # MLlib samples its thresholds by partition, so a fixed layout gives the same tree on any cluster.
+    examples = materialize(examples.coalesce(1).sortWithinPartitions(F.xxhash64("features", "label"))).coalesce(1)
+    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=5, impurity="entropy", seed=0)
     return learner.fit(examples.withColumn("features", array_to_vector("features")))
 
 
-def _accepts(node, features: Column) -> Column:
-    """The verdict of the fitted tree below ``node``, as a nested conditional."""
-    if node.numDescendants() == 0:
-        return F.lit(node.prediction() == 1)
-    goes_left = features[node.split().featureIndex()] <= node.split().threshold()
-    return F.when(goes_left, _accepts(node.leftChild(), features)).otherwise(_accepts(node.rightChild(), features))
+def _node(rules: Iterator[tuple[str, str, str]]) -> _Node:
+    """Read a tree from its rules in the order in which MLlib prints them."""
+    feature, threshold, verdict = next(rules)
+    return float(verdict) == 1 if verdict else (int(feature), float(threshold), _node(rules), _node(rules))
+
+
+def _accepts(node: _Node, features: Sequence[float]) -> bool:
+    while not isinstance(node, bool):
+        feature, threshold, low, high = node
+        node = low if features[feature] <= threshold else high
+    return node
 
 
 def extract_main_text(pages: DataFrame, tree: DecisionTreeClassificationModel) -> DataFrame:
     """Add ``text`` to every row: the blocks of its ``html`` that the tree accepts, joined by one space.
 
-    A null or empty page, or one without main text, gives an empty text. Broken and deeply nested
-    markup is read in time proportional to its length. Repeated rows are each returned.
+    A null or empty page, or one without main text, gives an empty text, and one without markup is its own text.
+    Broken and deeply nested markup is read in time proportional to its length. Repeated rows are each returned.
     """
-    root = tree._java_obj.rootNode()
-    kept = F.filter(described_blocks(whole_text("html")), lambda block: _accepts(root, block["features"]))
-    return pages.withColumn("text", F.array_join(kept["text"], " "))
+    root = _node(iter(_RULE.findall(tree.toDebugString)))
+
+    def extract(batch: pa.Array) -> pa.Array:
+        blocks = (text_blocks(page.as_py()) for page in batch)
+        return pa.array([" ".join(text for text, *features in page if _accepts(root, features)) for page in blocks], pa.string())
+
+    send_code_with_tasks()
+    return pages.withColumn("text", F.arrow_udf(extract, "string")(whole_text("html")))
