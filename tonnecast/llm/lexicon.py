@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-LONGEST_TERM = 28
+LONGEST_FUZZY_TERM = 28
 MOST_EDITS = 2
 _MASK_BITS = 32
 
@@ -58,14 +58,18 @@ class Lexicon:
     """A trie of terms. An edit adds, drops or replaces a letter, or exchanges two neighbours.
 
     ``guarded`` widens the reach of short terms and stems, for a model that knows their harmless neighbours.
+    Words too long for an automaton's mask are matched exactly.
     """
 
     def __init__(self, terms: Iterable[Term], guarded: bool = False):
-        self.terms, self._root = list(terms), _Node()
+        self.terms, self._root, self._long_words = list(terms), _Node(), {}
         self._max_edits = [term.max_guarded_edits if guarded else term.max_edits for term in self.terms]
         for number, term in enumerate(self.terms):
-            if not 0 < len(term.spelling) <= LONGEST_TERM:
-                raise ValueError(f"a term must have 1 to {LONGEST_TERM} letters: {term.spelling!r}")
+            if not term.spelling or (term.is_stem and len(term.spelling) > LONGEST_FUZZY_TERM):
+                raise ValueError(f"a term needs a letter, and a stem has at most {LONGEST_FUZZY_TERM}: {term}")
+            if len(term.spelling) > LONGEST_FUZZY_TERM:
+                self._long_words[term.spelling] = number
+                continue
             node = self._root
             for letter in term.spelling:
                 node = node.children.setdefault(letter, _Node())
@@ -74,7 +78,10 @@ class Lexicon:
 
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """Each term's number and an edit distance, with the positions of the words at just that distance."""
-        # No term comes near a word that fills a mask, and the letters beyond it cannot affect a stem.
+        for place, word in enumerate(words if self._long_words else ()):
+            if word in self._long_words:
+                yield self._long_words[word], 0, np.array([place])
+        # No term of the trie comes near a word that fills a mask, and the letters beyond it cannot affect a stem.
         spelled = words.astype(f"U{_MASK_BITS - 1}").astype(f"U{_MASK_BITS}")
         letters = spelled.view(np.uint32).reshape(-1, _MASK_BITS)
         spent = np.uint32(1) << np.strings.str_len(spelled).astype(np.uint32)

@@ -1,8 +1,8 @@
 """Scoring texts for abuse with a lexicon that tolerates misspelling and looks at context.
 
-Every word that matches a term is a hit. A hit weighs more the rarer that match is in a clean
-passage of that length, and its window of neighbouring words says whether it is quoted, reported or aimed at
-the reader. A logistic function turns the weighed hits into a score.
+Every word that matches a term is a hit. A hit weighs more the rarer that match is in clean text, and its
+window of neighbouring words says whether it is quoted, reported or aimed at the reader. Each hit opens a passage
+of fixed length, and a text is as toxic as its worst passage, however much harmless text surrounds that.
 """
 
 import math
@@ -39,21 +39,19 @@ _CUES = {
     _ADDRESSES: f"^({_ADDRESSING})!*$",
 }
 
-# A hit is weighed against this many words at most, so that a long text does not dilute its abuse.
-_PASSAGE_WORDS = 1000
-
-FEATURES = ("strongest", "ln(1 + evidence)", "ln(1 + n_words)")
+FEATURES = ("strongest", "ln(1 + evidence)")
 
 
 @dataclass(frozen=True)
 class Context:
-    """How a hit's neighbours scale its weight, and how many words away they may be."""
+    """How a hit's neighbours scale its weight, how many words away they may be, and how long a passage is."""
 
     quoted: float = 0.1
     reported: float = 0.4
     addressed: float = 1.5
     quote_window: int = 30
     cue_window: int = 3
+    passage_words: int = 300
 
 
 @dataclass(frozen=True)
@@ -141,7 +139,7 @@ def _context_scores(
 
 
 def weigh_hits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id, n_words, n_hits``, the weight of the ``strongest`` hit and the ``evidence`` of all."""
+    """Per row: ``doc_id, n_words, n_hits``, the weight of the ``strongest`` hit and the worst passage's ``evidence``."""
     describe, context = per_worker(docs.sparkSession, WordMemo(model.describe)), model.context
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -150,10 +148,13 @@ def weigh_hits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         hits, starts = np.flatnonzero(rarity), offsets_of(n_words)
         doc = np.searchsorted(starts, hits, "right") - 1
         factors = _context_scores(hits, cues, starts[doc], starts[doc + 1] - 1, context)
-        weights = np.log1p(rarity[hits] / np.minimum(n_words[doc], _PASSAGE_WORDS)) * factors
+        weights = np.log1p(rarity[hits].astype(float) / context.passage_words) * factors
+        ends = hits.searchsorted(np.minimum(hits + context.passage_words, starts[doc + 1]))
+        # Summed passage by passage, since running sums would let other texts of the batch into the rounding.
+        passages = np.add.reduceat(np.append(weights, 0), np.column_stack([np.arange(len(hits)), ends]).ravel())[::2]
         strongest, evidence = np.zeros((2, len(batch)))
         np.maximum.at(strongest, doc, weights)
-        np.add.at(evidence, doc, weights)
+        np.maximum.at(evidence, doc, passages)
         columns = [batch["doc_id"], n_words, np.bincount(doc, minlength=len(batch)), strongest, evidence]
         return pa.record_batch(columns, ["doc_id", "n_words", "n_hits", "strongest", "evidence"])
 
@@ -165,6 +166,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The columns of ``weigh_hits`` and a ``score`` from 0 to 1, which depends on the text alone.
 
     Every row is scored, repeated ones alike, in one pass without a shuffle. A null or empty text has
-    no hits and gets the model's base rate. Other columns are ignored.
+    no hits and gets the model's base rate. A very long text is read whole, and its length counts neither way.
+    Other columns are ignored.
     """
     return weigh_hits(docs, model).withColumn("score", model.score())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tonnecast.llm.batches import map_texts, packed_runs, per_worker, places_in, run_starts, unpacked
 from tonnecast.llm.columns import whole_text
-from tonnecast.llm.lexicon import LONGEST_TERM, MOST_EDITS, Lexicon, Term
+from tonnecast.llm.lexicon import MOST_EDITS, Lexicon, Term
 from tonnecast.llm.minhash import N_HASHES, group_leaders, signatures_of
 from tonnecast.llm.toxicity import FEATURES, ToxicityModel, folded, tokens_of, weigh_hits
 from tonnecast.session import materialize, on_all_cores, small_table
@@ -87,10 +87,14 @@ def _stems(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(vocabulary: DataFrame, totals: Row) -> list[Term]:
-    """The words and stems that lean toxic by more than chance would give in a vocabulary of this size."""
+def _telling_terms(vocabulary: DataFrame, totals: Row, toxic_share: float) -> list[Term]:
+    """The words and stems that lean toxic by more than chance would give in a vocabulary of this size.
+
+    Their documents must also be toxic more often than the ``toxic_share`` of all. Otherwise, where toxic texts
+    are the short ones, the commonest words of the language would seem to lean that way.
+    """
     share = totals.toxic / (totals.toxic + totals.clean)
-    words = vocabulary.where(F.length("word").between(1, LONGEST_TERM)).withColumn("is_stem", F.lit(False))
+    words = vocabulary.where(F.col("word") != "").withColumn("is_stem", F.lit(False))
     toxic, clean = F.col("toxic"), F.col("clean")
     log_likelihood_ratio = sum(
         F.when(seen > 0, seen * F.ln(seen / ((toxic + clean) * expected))).otherwise(0)
@@ -99,6 +103,7 @@ def _telling_terms(vocabulary: DataFrame, totals: Row) -> list[Term]:
     telling = (
         words.unionByName(_stems(vocabulary))
         .where(toxic * (1 - share) >= clean * share * _LEAST_ODDS_RATIO)
+        .where(toxic > (toxic + clean) * toxic_share)
         .withColumn("surprise", log_likelihood_ratio)
         .where(F.col("surprise") >= math.log(totals.n_words))
     )
@@ -149,7 +154,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     """Learn from at most ``max_examples`` of the documents that ``labels`` (``doc_id, toxic``) covers.
 
     The sample's words are counted on the cluster. Collected are all terms that pass the test with
-    their clean neighbours, and a signature and three numbers per example. Exact and near copies of a text
+    their clean neighbours, and a signature and two numbers per example. Exact and near copies of a text
     count once per label, null labels are ignored, and an id labelled both ways is toxic. Without words of
     both classes, the model has no terms and gives every text the share of toxic examples.
     """
@@ -161,7 +166,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
         log_odds = math.log((n_toxic + 0.1) / (n_examples - n_toxic + 1))
         return replace(ToxicityModel.of_words([]), coefficients=[log_odds] + [0.0] * len(FEATURES))
 
-    model = _weighed(Lexicon(_telling_terms(vocabulary, totals), guarded=True), vocabulary, totals.clean, n_toxic)
+    lexicon = Lexicon(_telling_terms(vocabulary, totals, n_toxic / n_examples), guarded=True)
+    model = _weighed(lexicon, vocabulary, totals.clean, n_toxic)
     weighed = weigh_hits(sample, model).join(F.broadcast(sample.drop("text")), "doc_id")
     examples = np.array(sorted(weighed.selectExpr("toxic", *FEATURES).collect()), dtype=float)
     return replace(model, coefficients=_logistic_fit(examples[:, 1:], examples[:, 0]))
