@@ -4,7 +4,7 @@ import math
 import os
 import zlib
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +18,21 @@ from tests.support import assert_same_rows
 from tonnecast.llm import cutting_stock, packing, queries
 from tonnecast.llm.batches import WordMemo
 from tonnecast.llm.tokens import TextEncoder
+from tonnecast.session import small_table
 
 
-def expected_pieces(rows, tokenizer_file: str, capacity: int) -> list[tuple]:
-    tokenizer, pieces = Tokenizer.from_file(tokenizer_file), []
-    for doc_id, text in rows:
-        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
-        pieces += [(doc_id, start, ids[start : start + capacity], len(ids)) for start in range(0, len(ids), capacity)]
-    return pieces
+def whole_documents(rows, tokenizer_file: str) -> list[tuple]:
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
+
+
+def assert_every_id_once(pieces, whole: list[tuple]) -> None:
+    found = Counter(
+        (piece.doc_id, piece.doc_tokens, place, token)
+        for piece in pieces
+        for place, token in zip(range(piece.start, piece.start + piece.length), np.frombuffer(piece.ids, "<u2").tolist(), strict=True)
+    )
+    assert found == Counter((doc_id, len(ids), *placed) for doc_id, ids in whole for placed in enumerate(ids))
 
 
 def sequence_lengths(pieces, capacity: int) -> list[int]:
@@ -107,10 +114,11 @@ def test_a_full_memo_still_answers_every_word():
 def test_the_corpus_is_packed_whole_with_little_padding(spark, sample_data):
     pieces = queries.packed_pieces(spark, sample_data).collect()
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_data, "documents")]
-    expected = [
-        (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), total)
-        for doc_id, start, ids, total in expected_pieces(rows, queries.default_tokenizer(), 4096)
-    ]
+    expected = []
+    for doc_id, ids in whole_documents(rows, queries.default_tokenizer()):
+        cuts = sorted({0, len(ids), *(piece.start for piece in pieces if piece.doc_id == doc_id)})
+        expected += [(doc_id, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4")), len(ids)) for a, b in pairwise(cuts)]
+    assert sum(piece.start % 4096 > 0 for piece in pieces) < 0.03 * len(pieces)
     assert_same_rows([piece[:5] for piece in pieces], expected)
     lengths = sequence_lengths(pieces, 4096)
     assert len(lengths) <= math.ceil(1.01 * sum(lengths) / 4096)
@@ -120,12 +128,22 @@ def test_the_corpus_is_packed_whole_with_little_padding(spark, sample_data):
 def test_odd_rows_and_a_hot_length_are_packed_alike_in_any_order(spark):
     rows, tokenizer = odd_rows() + [(100 + n, prose(0, 9)) for n in range(500)], queries.default_tokenizer()
     pieces = packing.pack_documents(documents(spark, rows), tokenizer, 2, capacity=256).collect()
-    found = [(*piece[:2], np.frombuffer(piece.ids, "<u2").tolist(), piece.doc_tokens) for piece in pieces]
-    assert sorted(found, key=repr) == sorted(expected_pieces(rows, tokenizer, 256), key=repr)
+    assert_every_id_once(pieces, whole_documents(rows, tokenizer))
     sequence_lengths(pieces, 256)
     assert_same_rows(packing.pack_documents(documents(spark, rows[::-1]).repartition(3), tokenizer, 2, 256), pieces)
 
 
+@pytest.mark.parametrize(("shortest", "longest", "count"), [(2100, 2499, 200), (5, 24, 20_000)])
+def test_lengths_that_fit_badly_are_cut_to_fill(spark, shortest, longest, count):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, count).tolist()
+    whole = [(doc_id, list(range(doc_id, doc_id + length))) for doc_id, length in enumerate(lengths)]
+    rows = [(doc_id, 0, len(ids), len(ids), np.array(ids, "<u2").tobytes()) for doc_id, ids in whole]
+    table = small_table(spark, rows, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    pieces = packing.pack_pieces(table, 4096).collect()
+    assert_every_id_once(pieces, whole)
+    assert len(sequence_lengths(pieces, 4096)) == math.ceil(sum(lengths) / 4096)
+
+
 def test_sequences_hold_wide_ids_and_are_padded_except_at_a_power_of_two(spark, tmp_path):
     tokenizer = Tokenizer(models.WordLevel({f"w{n}": n for n in range(70_000)}, "w0"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()

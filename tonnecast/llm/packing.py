@@ -1,8 +1,11 @@
 """Packing documents into training sequences of a fixed length, with few cuts and little padding.
 
-A document is cut only where it exceeds a sequence. The histogram of the pieces' lengths is a
+A document is first cut only where it exceeds a sequence. The histogram of the pieces' lengths is a
 cutting-stock problem, whose plan says how many sequences hold which mix of lengths. The pieces of
 each length are then ranked, and a piece's rank names its place in the plan.
+
+Some lengths fit together badly, such as those just over half a sequence. So of the sequences that the
+plan leaves loose, the emptiest are dissolved, and their pieces are cut to fill the room in the others.
 """
 
 import logging
@@ -58,12 +61,53 @@ def _slots(plan: CuttingPlan) -> Iterator[tuple[int, ...]]:
         first_sequence += times
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, n_sizes: int = 512) -> DataFrame:
+def _spanned(start: str, end: str, capacity: int) -> Column:
+    """The one or two stretches of a line that an interval touches. Joining on them pairs only neighbours."""
+    return F.expr(f"explode(sequence({start} DIV {capacity}, ({end} - 1) DIV {capacity}))").alias("stretch")
+
+
+def _cut_to_fill(layout: DataFrame, capacity: int, slack: int) -> DataFrame:
+    """Pour the emptiest sequences of a stored layout into the others that have more room than ``slack``.
+
+    Sequences are renumbered by their room. The room of those that are filled lies end to end on one line, and the
+    pieces of those dissolved on another. Each overlap is a part of a piece, which begins ``skip`` ids into it.
+    """
+    rooms = layout.groupBy("sequence_id").agg((capacity - F.sum("length")).alias("room"))
+    histogram = sorted(rooms.groupBy("room").count().collect())
+    n_dissolved = sum(room * n for room, n in histogram if room > slack) // capacity
+    n_kept = sum(n for _, n in histogram) - n_dissolved
+    if not n_dissolved:
+        return layout.withColumn("skip", F.lit(0))
+    by_room, number, room_before, poured_before = [], 0, 0, 0
+    for room, n in histogram:
+        by_room.append((room, number, room_before, poured_before))
+        number, room_before = number + n, room_before + n * room * (room > slack)
+        poured_before += min(max(number - n_kept, 0), n) * (capacity - room)
+    firsts = small_table(layout.sparkSession, by_room, "room long, first long, room_before long, poured_before long")
+    sequences = with_amount_before(rooms, ["room"], ["sequence_id"], F.lit(1)).join(F.broadcast(firsts), "room")
+    sequences = materialize(sequences.withColumn("number", F.expr("first + before")))
+
+    placed = layout.join(sequences, "sequence_id")
+    on_line = F.expr(f"poured_before + (number - greatest(first, {n_kept})) * ({capacity} - room) + offset")
+    poured = placed.where(f"number >= {n_kept}").select("piece", "length", on_line.alias("at"))
+    gaps = sequences.where(f"number < {n_kept} AND room > {slack}").selectExpr("number", "room", "room_before + before * room AS gap")
+    overlaps = (
+        poured.select("*", _spanned("at", "at + length", capacity))
+        .join(gaps.select("*", _spanned("gap", "gap + room", capacity)), "stretch")
+        .selectExpr("*", "greatest(at, gap) AS low", "least(at + length, gap + room) AS high")
+        .where(f"low < high AND low DIV {capacity} = stretch")
+    )
+    staying = placed.where(f"number < {n_kept}").selectExpr("piece", "length", "number AS sequence_id", "offset", "0L AS skip")
+    return staying.union(overlaps.selectExpr("piece", "high - low", "number", f"{capacity} - room + low - gap", "low - at"))
+
+
+def pack_pieces(pieces: DataFrame, capacity: int, n_sizes: int = 512, max_padding: float = 1 / 64) -> DataFrame:
     """Add ``sequence_id`` (dense from 0) and ``offset`` (gapless from 0) to the rows of ``token_pieces``.
 
     For planning, lengths are rounded up to one of about ``n_sizes`` steps that divide the capacity.
-    That bounds the histogram and the plan, which are all that is collected and broadcast, and
-    costs half a step of padding per document. The ids themselves are shuffled once, at the end.
+    That bounds the plan; it and two histograms are all that is collected and broadcast. A sequence with
+    more padding than the share ``max_padding`` is loose, and all loose ones together keep less than one
+    sequence of it. At 1, no piece is cut again. The ids themselves are shuffled once, at the end.
     """
     spark = pieces.sparkSession
     step = max(width for width in range(1, -(-capacity // n_sizes) + 1) if capacity % width == 0)
@@ -82,18 +126,23 @@ def pack_pieces(pieces: DataFrame, capacity: int, n_sizes: int = 512) -> DataFra
         .withColumn("sequence_id", F.expr("first_sequence + (before - first_rank) DIV copies"))
     )
     filled = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("size"), "before"))
-    layout = placed.select("piece", "sequence_id", (filled - F.col("length")).alias("offset"))
-    return stored.join(layout, "piece").select(*pieces.columns, "sequence_id", "offset")
+    layout = materialize(placed.select("piece", "length", "sequence_id", (filled - F.col("length")).alias("offset")))
+    parts = _cut_to_fill(layout, capacity, int(max_padding * capacity))
+    whole = stored.withColumn("width", F.expr("length(ids) DIV length")).drop("length")
+    cut = {"start": F.expr("start + skip"), "ids": F.expr("substr(ids, skip * width + 1, length * width)")}
+    return whole.join(parts, "piece").withColumns(cut).select(*pieces.columns, "sequence_id", "offset")
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096, max_padding: float = 1 / 64
+) -> DataFrame:
     """One row per piece: ``doc_id, start, length, doc_tokens, ids, sequence_id, offset``.
 
     Every id of every row lies in exactly one piece. A null or empty text is the end mark alone, and
     repeated rows are each packed. Pieces of equal size are ranked by id, start and content, so the
     result does not depend on the order of the rows. Other columns are ignored.
     """
-    return pack_pieces(token_pieces(docs, tokenizer_file, end_id, capacity), capacity)
+    return pack_pieces(token_pieces(docs, tokenizer_file, end_id, capacity), capacity, max_padding=max_padding)
 
 
 def wide_ids() -> Column:
