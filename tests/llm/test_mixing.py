@@ -1,15 +1,18 @@
 """The exponent meets its targets, and the mix meets the weights."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows
+from tonnecast.llm import queries
+from tonnecast.llm.columns import document_key
 from tonnecast.llm.mixing import MixSettings, mix_sources, temperature_weights
+from tonnecast.llm.tables import read_corpus_table
 from tonnecast.session import small_table
 
 # At exponent 1/2 these sources weigh 6 : 3 : 1.
@@ -84,6 +87,40 @@ def test_a_crowd_of_repeated_rows_is_spread_over_tasks(spark):
     assert_same_rows(mix_sources(documents(spark, rows[::-1]), settings), [row[:-1] for row in mix])
 
 
+def test_a_few_copies_are_drawn_one_by_one_like_many(spark):
+    rows = [(0, prose(0, 9), "web")] * 100 + [(n, prose(n, 9), "web") for n in range(1, 301)]
+    mix = mix_sources(documents(spark, rows), MixSettings(budget=2000))
+    places = sorted(row.progress for row in mix.where("doc_id = 0").collect())
+    assert 35 < len(places) < 65 and places[-1] - places[0] > 0.8
+
+
+def test_the_query_equals_a_plain_walk_through_permuted_blocks(spark, sample_data):
+    docs = read_corpus_table(spark, sample_data, "documents").withColumn("draw", F.xxhash64(F.lit(0), document_key())).collect()
+    totals, blocks = Counter(), defaultdict(list)
+    for doc in docs:
+        totals[doc.source] += len(words_of(doc.text)) + 1
+    n_lots = math.ceil(max(totals.values()) / MixSettings.block_tokens)
+    for doc in sorted(docs, key=lambda doc: doc.draw):
+        blocks[doc.source, doc.draw % n_lots].append((doc.doc_id, len(words_of(doc.text)) + 1))
+
+    sizes = np.array(list(totals.values()))
+    powers = sizes ** np.linspace(0, 1, 20_001)[:, None]
+    shares = powers / powers.sum(axis=1, keepdims=True)
+    entropy, epochs = -(shares * np.log(shares)).sum(axis=1), (shares * sizes.sum() / sizes).max(axis=1)
+    chosen = max(np.flatnonzero(entropy >= (entropy[-1] + 3 * entropy[0]) / 4)[-1], np.flatnonzero(epochs <= 4)[0])
+    planned = temperature_weights(small_table(spark, totals.items(), "source string, tokens long")).collect()
+    assert [row.weight for row in planned] == pytest.approx(shares[chosen], rel=1e-3)
+
+    visits = small_table(spark, [(*block, epoch) for block in blocks for epoch in range(4)], "source string, lot long, epoch int")
+    budgets, spent, expected = {row.source: row.budget for row in planned}, Counter(), []
+    for source, lot, epoch in visits.orderBy("epoch", F.xxhash64(F.lit(0), "source", "epoch", "lot")).collect():
+        for doc_id, tokens in blocks[source, lot]:
+            expected.append((doc_id, epoch, (spent[source] + tokens / 2) / budgets[source]))
+            spent[source] += tokens
+    found = queries.mixed_sources(spark, sample_data).select("doc_id", "epoch", "progress")
+    assert_same_rows(found, [row for row in expected if row[2] < 1])
+
+
 def test_sizes_may_come_from_a_column(spark):
     docs = documents(spark, [(n, "x" * 30, "long") if n < 10 else (n, "x" * 10, "short") for n in range(20)])
     mix = mix_sources(docs, MixSettings(evenness=1.0), tokens=F.col("n_chars"))

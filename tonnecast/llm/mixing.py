@@ -20,7 +20,6 @@ from tonnecast.session import materialize
 
 _HALVINGS_PER_PASS = 7
 _PASSES = 3
-_MOST_CROWDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -117,25 +116,18 @@ def _block_visits(blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame
     )
 
 
-def _crowds_apart(drawn: DataFrame, block_tokens: int) -> tuple[DataFrame, DataFrame]:
-    """The rows with a ``draw`` of its own for each member of a crowd, and the same without ``row``.
+def _copies_apart(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``draw`` of its own for each, and the same without ``row``.
 
-    Rows that agree in id and text draw alike, and so would share a block. They are a crowd if they
-    exceed a block and one ``_MOST_CROWDS``-th of all tokens, which bounds the list that is broadcast.
+    Rows that agree in id and text draw alike. They are numbered, and all but the first draw again by their number.
     """
     sizes = materialize(drawn.drop("row"))
-    least = F.greatest(sizes.agg(F.sum("tokens") / _MOST_CROWDS).scalar(), F.lit(block_tokens))
-    alike = sizes.groupBy("draw").agg(F.count("*").alias("n"), F.sum("tokens").alias("held"))
-    crowds = F.broadcast(materialize(alike.where((F.col("n") > 1) & (F.col("held") > least)).select("draw")))
-    if crowds.isEmpty():
+    if sizes.groupBy("draw").count().where("count > 1").isEmpty():
         return drawn, sizes
-    members = materialize(drawn.join(crowds, "draw", "left_semi").withColumn("serial", F.monotonically_increasing_id()))
-    numbered = with_amount_before(members, ["draw"], ["source", "tokens", "serial"], F.lit(1))
-    apart = materialize(numbered.withColumn("draw", F.xxhash64("draw", "before")).select(*drawn.columns))
-    return (
-        drawn.join(crowds, "draw", "left_anti").unionByName(apart),
-        sizes.join(crowds, "draw", "left_anti").unionByName(apart.drop("row")),
-    )
+    stored = materialize(drawn.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = with_amount_before(stored.drop("row"), ["draw"], ["source", "tokens", "serial"], F.lit(1))
+    sizes = materialize(numbered.withColumn("draw", F.expr("IF(before = 0, draw, xxhash64(draw, before))")))
+    return stored.select("serial", "row").join(sizes, "serial").select(*drawn.columns), sizes
 
 
 def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), tokens: Column | None = None) -> DataFrame:
@@ -146,9 +138,9 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), tokens:
 
     ``tokens`` is a document's size, by default its words and an end mark; a null or smaller value
     counts as 1, so null and empty texts are mixed like others. Rows without a ``source`` form a source
-    of their own. Repeated rows are separate documents, and a large group of them is spread over many
-    blocks. The draw depends on the seed, ids and texts, and not on the order of rows. No step holds more
-    of a source than a block, or a range of blocks.
+    of their own. Repeated rows are separate documents, each with a draw of its own. The draw depends on
+    the seed, ids and texts, and not on the order of rows. No step holds more of a source than a block, or
+    a range of blocks.
     """
     size = F.size(words_of(whole_text())) + 1 if tokens is None else tokens
     drawn = boxed(
@@ -157,7 +149,7 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), tokens:
         draw=F.xxhash64(F.lit(settings.seed), document_key()),
         tokens=F.greatest(size.cast("long"), F.lit(1)),
     )
-    drawn, sizes = _crowds_apart(drawn, settings.block_tokens)
+    drawn, sizes = _copies_apart(drawn)
     totals = materialize(sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")))
     largest = totals.agg(F.max("tokens")).first()[0] or 1
     lot = F.pmod("draw", F.lit(math.ceil(largest / settings.block_tokens))).alias("lot")
