@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpus import write_corpus
 from tests.support import assert_matches_sql, assert_same_rows
 from tonnecast.llm import queries, queries_sql
-from tonnecast.llm.hamming_search import nearest_codes, segments_for, sign_code
+from tonnecast.llm.hamming_search import Segment, nearest_codes, occupied_keys, probes_at, segments_for, sign_code
 from tonnecast.session import small_table
 
 
@@ -52,6 +53,20 @@ def test_with_few_rows_all_are_returned(spark, rows):
     assert_same_rows(found, brute_force(rows, [(9, 0)], 10))
 
 
+def test_an_outlier_probes_only_occupied_keys(spark):
+    dice, segments = Random(0), [Segment(0, 0, 32)]
+    keys = {dice.getrandbits(32) for _ in range(500)}
+    trie = occupied_keys(small_table(spark, [(0, key) for key in keys], "segment int, key long"), segments)
+    probes = probes_at(13, small_table(spark, [([2**31 + 5], 32)], "query array<long>, bound int"), trie, segments)
+    assert_same_rows(probes.select("key"), [(key,) for key in keys if (key ^ (2**31 + 5)).bit_count() == 13])
+
+
+def test_one_long_vector_leaves_the_other_distances_as_they_are(spark, tmp_path):
+    vectors = [(0, [1.0, 1.0]), (1, [1.0, -1.0]), (2, [1.0, 1.0, *[-1.0] * 66, 1.0, 1.0])]
+    found = queries.nearest_embeddings(spark, write_corpus(spark, tmp_path, embeddings=vectors))
+    assert_same_rows(found, [(0, 1, 0, 0), (0, 2, 1, 1), (0, 3, 2, 2)])
+
+
 def test_only_positive_coordinates_set_a_bit(spark):
     vectors = [[1.0, -1.0, 0.0, None, float("nan"), float("inf")], [-1.0] * 63 + [1.0, 1.0], [], None]
     codes = small_table(spark, zip(vectors), "vector array<float>").select(sign_code(F.col("vector"), 65))

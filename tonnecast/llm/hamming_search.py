@@ -18,6 +18,8 @@ from tonnecast.operators.joins import salted_join
 from tonnecast.session import materialize, shuffle_partitions
 
 _LEAST_SEGMENT_BITS = 16
+_DIGIT_BITS = 8
+_DIGIT = 2**_DIGIT_BITS - 1
 _NEIGHBOURS = "array<struct<distance: int, nameless: boolean, id: long>>"
 
 
@@ -50,9 +52,9 @@ def sign_code(vector: Column, n_bits: int) -> Column:
     return F.when(F.size(vector) > 0, F.array(*(word(start) for start in range(0, n_bits, 64))))
 
 
-def segments_for(n_bits: int, n_rows: int) -> list[Segment]:
-    """Segments of about log2(rows) bits, so that a bucket holds about one code."""
-    wanted = min(max(math.log2(max(n_rows, 1)), _LEAST_SEGMENT_BITS), 32)
+def segments_for(n_bits: int, n_codes: int) -> list[Segment]:
+    """Segments of about log2(distinct codes) bits, so that a bucket holds about one code."""
+    wanted = min(max(math.log2(max(n_codes, 1)), _LEAST_SEGMENT_BITS), 32)
     segments = []
     for word, start in enumerate(range(0, n_bits, 64)):
         bits = min(64, n_bits - start)
@@ -63,10 +65,7 @@ def segments_for(n_bits: int, n_rows: int) -> list[Segment]:
 
 
 def _by_segment(rows: DataFrame, code: str, segments: list[Segment]) -> DataFrame:
-    keys = (
-        F.struct(F.lit(number).alias("segment"), F.lit(segment.width).alias("width"), segment.of(code).alias("key"))
-        for number, segment in enumerate(segments)
-    )
+    keys = (F.struct(F.lit(number).alias("segment"), segment.of(code).alias("key")) for number, segment in enumerate(segments))
     return rows.select("*", F.inline(F.array(*keys)))
 
 
@@ -77,16 +76,35 @@ def _smallest(rows: DataFrame, group: str, item: Column, k: int, name: str) -> D
     return kept.groupBy(group).agg(F.collect_list("item").alias(name))
 
 
-def _probes(searches: DataFrame, segments: list[Segment], radius: int) -> DataFrame:
-    """The keys at exactly ``radius`` bits from each segment of a query that could still improve it."""
+def occupied_keys(index: DataFrame, segments: list[Segment]) -> list[DataFrame]:
+    """The index's keys as a trie, root first: per ``segment`` and beginning of a ``key``, the ``digits`` that follow."""
+    levels = [index]
+    for _ in range(math.ceil(max(segment.width for segment in segments) / _DIGIT_BITS)):
+        by_beginning = levels[0].groupBy("segment", F.shiftright("key", _DIGIT_BITS).alias("key"))
+        levels.insert(0, materialize(by_beginning.agg(F.expr(f"collect_set(smallint(key & {_DIGIT})) AS digits"))))
+    return levels[:-1]
+
+
+def probes_at(radius: int, searches: DataFrame, trie: list[DataFrame], segments: list[Segment]) -> DataFrame:
+    """The occupied keys at exactly ``radius`` bits from each segment of a query that could still improve it.
+
+    Keys are built digit by digit along the trie, so at no radius has a query more probes than there are keys.
+    """
     probes = _by_segment(searches.select("query", "bound"), "query", segments)
     probes = probes.where(len(segments) * radius + F.col("segment") <= F.col("bound"))
     probes = probes.repartition(shuffle_partitions(searches.sparkSession), "query", "segment")
-    for _ in range(radius):
-        # Each further flip lies below the one before, so every set of bits comes up once.
-        probes = probes.where("width > 0").withColumn("width", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
-        probes = probes.withColumn("key", F.expr("key ^ shiftleft(1L, width)"))
-    return probes.drop("width")
+    probes = probes.withColumns({"own": F.col("key"), "key": F.lit(0).cast("long"), "spare": F.lit(radius)})
+    for depth, nodes in enumerate(trie):
+        on, bits_below = ["segment", "key"], _DIGIT_BITS * (len(trie) - 1 - depth)
+        # The first two levels hold at most 65,536 digits a segment.
+        reached = probes.join(F.broadcast(nodes), on) if depth < 2 else salted_join(probes, nodes, on, "query")
+        step = {
+            "key": F.expr(f"shiftleft(key, {_DIGIT_BITS}) | digit"),
+            "spare": F.expr(f"spare - bit_count((shiftright(own, {bits_below}) & {_DIGIT}) ^ digit)"),
+        }
+        extended = reached.withColumn("digit", F.explode("digits")).withColumns(step)
+        probes = extended.where(F.col("spare").between(0, bits_below)).drop("digits", "digit")
+    return probes.drop("own", "spare")
 
 
 def _verified(index: DataFrame, probes: DataFrame, segments: list[Segment], radius: int) -> DataFrame:
@@ -114,17 +132,17 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, n_bits: int, k: int = 10)
     rows, queries = (
         materialize(side.select(F.col("id").cast("long"), "code").where("code IS NOT NULL")) for side in (rows, queries)
     )
-    n_rows = rows.count()
-    segments, needed = segments_for(n_bits, n_rows), min(k, n_rows)
-    distinct = _smallest(rows, "code", F.struct(F.isnull("id").alias("nameless"), "id"), k, "members")
-    index = materialize(_by_segment(distinct, "code", segments).drop("width"))
+    distinct = materialize(_smallest(rows, "code", F.struct(F.isnull("id").alias("nameless"), "id"), k, "members"))
+    segments, needed = segments_for(n_bits, distinct.count()), min(k, rows.count())
+    index = materialize(_by_segment(distinct, "code", segments))
+    trie = occupied_keys(index, segments)
 
     searches = queries.select(F.col("code").alias("query")).distinct()
     searches = searches.withColumns({"best": F.array().cast(_NEIGHBOURS), "bound": F.lit(n_bits)})
     kth_distance = F.coalesce(F.get("best", needed - 1)["distance"], F.lit(n_bits if needed else 0))
     answers = []
     for radius in count():
-        found = _verified(index, _probes(searches, segments, radius), segments, radius)
+        found = _verified(index, probes_at(radius, searches, trie, segments), segments, radius)
         news = _smallest(found, "query", F.struct("distance", "nameless", "id"), k, "news")
         best = F.slice(F.sort_array(F.concat("best", F.coalesce("news", F.array().cast(_NEIGHBOURS)))), 1, k)
         merged = searches.join(news, "query", "left").select("query", best.alias("best"))

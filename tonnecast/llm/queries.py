@@ -86,7 +86,11 @@ def personal_data_spans(spark: SparkSession, data_dir: str, min_score: float = 0
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_step: int = 100) -> DataFrame:
-    """For every vector whose id is a multiple of ``query_step``, the nearest of all by their sign bits."""
+    """For every vector whose id is a multiple of ``query_step``, the nearest of all by their sign bits.
+
+    Codes are as wide as the longest vector, and shorter ones are filled up with 0 bits, so none is cut. A stray
+    long vector leaves the distances among the others as they are, but makes the search slower.
+    """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     n_bits = vectors.agg(F.max(F.array_size("embedding"))).first()[0] or 1
     codes = vectors.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding"), n_bits).alias("code"))
