@@ -10,17 +10,21 @@ times a fixed penalty for each word of context given up. For each length of n-gr
 There are as many n-grams as words, so a row for each would be mostly overhead. Documents are gathered
 into blocks instead, and a row holds a block's distinct n-grams of one shard, packed. That also sums
 every n-gram per block before the shuffle, so that the most frequent one weighs no more than any other.
+
+Blocks and shards both grow with the corpus, so a block writes no more than a fixed number of rows. Where there
+are more shards, a row stands for a range of them. A relay merges the rows that many blocks have for one range,
+deals them out over that range as if it were a block, and later hands the counts back.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tonnecast.llm.batches import map_texts, packed_runs, places_in, run_starts, split_words, unpacked
@@ -32,6 +36,27 @@ from tonnecast.session import materialize, shuffle_partitions, with_setting
 _SMALL_ROW_GROUPS = {"compression": "zstd", "parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 _FREE_SHUFFLES_AT_ONCE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SHARDS_PER_TASK = 4
+
+_PACKED = "shard long, block long, ngrams binary, counts binary"
+_ANSWERS = "shard long, block long, counts binary"
+
+
+@dataclass(frozen=True)
+class _Routing:
+    """One hop towards ``n_shards`` ranges of hashes, in which ``n_blocks`` each send a row to every ``span`` of them."""
+
+    n_shards: int
+    n_blocks: int
+    fan_out: int
+    span: int = 1
+
+    def shards_of(self, ngrams: np.ndarray) -> np.ndarray:
+        return (((ngrams >> 33) + 2**30) * self.n_shards >> 31) // self.span
+
+    def narrowed(self) -> "_Routing":
+        n_ranges = min(math.ceil(self.n_shards / self.span), self.fan_out)
+        return replace(self, n_blocks=math.ceil(self.n_blocks / n_ranges), span=self.span // self.fan_out)
 
 
 @dataclass(frozen=True)
@@ -78,49 +103,82 @@ def _in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
     return blocks, blocks.select(F.explode("n_words").alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
-def _exploded_ngrams(blocks: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """Per block and shard, its distinct n-grams in order, with their counts. A shard is a range of hashes."""
+def _by_shard(ngrams: np.ndarray, counts: np.ndarray, block: int, routing: _Routing) -> pa.RecordBatch:
+    """A block's distinct n-grams, which are in order, with their counts, as one row per shard."""
+    shards = routing.shards_of(ngrams)
+    starts = run_starts(shards)
+    rows = [packed_runs(part, np.diff(starts, append=len(ngrams))) for part in (ngrams, counts)]
+    return pa.record_batch([shards[starts], np.full(len(starts), block), *rows], ["shard", "block", "ngrams", "counts"])
 
+
+def _exploded_ngrams(blocks: DataFrame, n: int, routing: _Routing) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, block in enumerate(batch["block"].to_pylist()):
-                ngrams, counts = np.unique(_Block.read(batch, index).ngrams(n), return_counts=True)
-                shards = ((ngrams >> 33) + 2**30) * n_shards >> 31
-                starts = run_starts(shards)
-                rows = [packed_runs(part, np.diff(starts, append=len(ngrams))) for part in (ngrams, counts)]
-                keys = [shards[starts], np.full(len(starts), block)]
-                yield pa.record_batch([*keys, *rows], ["shard", "block", "ngrams", "counts"])
+                yield _by_shard(*np.unique(_Block.read(batch, index).ngrams(n), return_counts=True), block, routing)
+
+    return blocks.drop("doc_ids").mapInArrow(explode, _PACKED)
 
-    exploded = blocks.drop("doc_ids").mapInArrow(explode, "shard long, block long, ngrams binary, counts binary")
-    return exploded.repartition(shuffle_partitions(blocks.sparkSession), "shard")
+
+def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of packed rows in order, and the sums of their counts."""
+    ngrams = unpacked(rows["ngrams"])
+    order = np.argsort(ngrams)
+    starts = run_starts(ngrams[order])
+    return ngrams[order[starts]], np.add.reduceat(unpacked(rows["counts"])[order], starts)
 
 
 def _count_table(exploded: DataFrame, least: int) -> DataFrame:
     """Per shard, its n-grams that occur at least ``least`` times, in order, with their counts."""
 
     def total(rows: pa.Table) -> pa.Table:
-        ngrams = unpacked(rows["ngrams"])
-        order = np.argsort(ngrams)
-        starts = run_starts(ngrams[order])
-        counts = np.add.reduceat(unpacked(rows["counts"])[order], starts)
+        ngrams, counts = _summed(rows)
         kept = counts >= least
-        arrays = [packed_runs(part[kept], [kept.sum()]) for part in (ngrams[order[starts]], counts)]
+        arrays = [packed_runs(part[kept], [kept.sum()]) for part in (ngrams, counts)]
         return pa.table([rows["shard"][:1], *arrays], ["shard", "ngrams", "counts"])
 
     return exploded.groupBy("shard").applyInArrow(total, "shard long, ngrams binary, counts binary")
 
 
+def _answered(asked: pa.Table, answers: np.ndarray) -> pa.Table:
+    rows = packed_runs(answers, pc.binary_length(asked["ngrams"]).to_numpy() // answers.itemsize)
+    return pa.table({"shard": asked["shard"], "block": asked["block"], "counts": rows})
+
+
 def _joined_counts(exploded: DataFrame, counts: DataFrame) -> DataFrame:
     """A left join on the n-gram: the rows of ``exploded``, with counts from the count table or else 0."""
 
     def join(asked: pa.Table, table: pa.Table) -> pa.Table:
         found = pc.index_in(pa.array(unpacked(asked["ngrams"])), pa.array(unpacked(table["ngrams"])))
-        answers = pa.array(unpacked(table["counts"])).take(found).fill_null(0).to_numpy()
-        rows = packed_runs(answers, pc.binary_length(asked["ngrams"]).to_numpy() // answers.itemsize)
-        return pa.table({"shard": asked["shard"], "block": asked["block"], "counts": rows})
+        return _answered(asked, pa.array(unpacked(table["counts"])).take(found).fill_null(0).to_numpy())
+
+    return exploded.groupBy("shard").cogroup(counts.groupBy("shard")).applyInArrow(join, _ANSWERS)
+
+
+def _looked_up(asked: DataFrame, known: DataFrame | None, routing: _Routing) -> DataFrame:
+    """The counts that ``known`` has for the n-grams ``asked``; without it, their own counts where those exceed 1."""
+    if routing.span == 1:
+        n_tasks = max(shuffle_partitions(asked.sparkSession), routing.n_shards // _SHARDS_PER_TASK)
+        asked = asked.repartition(n_tasks, "shard")
+        counts = _count_table(asked, 2) if known is None else _count_table(known.repartition(n_tasks, "shard"), 1)
+        return _joined_counts(asked, counts)
+    onward = routing.narrowed()
+
+    def by_relay(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(onward.n_blocks))).groupBy("shard", "relay")
+
+    def merge(rows: pa.Table) -> pa.Table:
+        return pa.table(_by_shard(*_summed(rows), rows["relay"][0].as_py(), onward))
+
+    def hand_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        _, which = np.unique(unpacked(rows["ngrams"]), return_inverse=True)
+        return _answered(rows, unpacked(answers.sort_by("part")["counts"])[which])
 
-    by_shard = exploded.groupBy("shard").cogroup(counts.groupBy("shard"))
-    return by_shard.applyInArrow(join, "shard long, block long, counts binary")
+    asked = materialize(asked, _SMALL_ROW_GROUPS)
+    relayed = [rows and by_relay(rows).applyInArrow(merge, _PACKED) for rows in (asked, known)]
+    answers = materialize(_looked_up(*relayed, onward), _SMALL_ROW_GROUPS)
+    answers = answers.selectExpr(f"shard DIV {routing.fan_out} AS shard", "block AS relay", "shard AS part", "counts")
+    return by_relay(asked).cogroup(answers.groupBy("shard", "relay")).applyInArrow(hand_back, _ANSWERS)
 
 
 def _counts_by_word(block: _Block, n: int, joined: np.ndarray, leave_out: bool) -> np.ndarray:
@@ -174,6 +232,7 @@ def backoff_scores(
     order: int = 3,
     backoff: float = 0.4,
     words_per_shard: int = 1_000_000,
+    fan_out: int = 2048,
 ) -> DataFrame:
     """Per row: ``doc_id, n_words, n_unknown, n_full_order, log10_score`` and ``perplexity``.
 
@@ -189,17 +248,17 @@ def backoff_scores(
     spark, leave_out = docs.sparkSession, corpus is None
     blocks, n_words = _in_blocks(docs)
     known_blocks, corpus_words = (blocks, n_words) if leave_out else _in_blocks(corpus)
-    n_shards = max(math.ceil(max(n_words, corpus_words) / words_per_shard), 4 * shuffle_partitions(spark))
+    n_shards = max(math.ceil(max(n_words, corpus_words) / words_per_shard), _SHARDS_PER_TASK * shuffle_partitions(spark))
+    routing = _Routing(n_shards, max(blocks.count(), known_blocks.count(), 1), max(fan_out, 2))
+    while routing.span * routing.fan_out < n_shards:
+        routing = replace(routing, span=routing.span * routing.fan_out)
 
     joined = {}
     # One length of n-gram at a time, so that the executors' disks hold only that one's shuffle.
     with with_setting(spark, _FREE_SHUFFLES_AT_ONCE, "true"):
         for n in range(order, 0, -1):
-            asked = _exploded_ngrams(blocks, n, n_shards)
-            known = asked if leave_out else _exploded_ngrams(known_blocks, n, n_shards)
-            # What occurs once is in no other document.
-            counts = _count_table(known, least=2 if leave_out else 1)
-            joined[n] = materialize(_joined_counts(asked, counts), _SMALL_ROW_GROUPS)
+            known = None if leave_out else _exploded_ngrams(known_blocks, n, routing)
+            joined[n] = materialize(_looked_up(_exploded_ngrams(blocks, n, routing), known, routing), _SMALL_ROW_GROUPS)
 
     def score(stored: pa.Table, found: pa.Table) -> pa.Table:
         return _document_scores(stored, found, order, backoff, corpus_words, leave_out)
