@@ -24,7 +24,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents have, and count ``n_chars`` anew. Every row stays."""
+    """Remove the lines that ten or more documents have, and count ``n_chars`` anew.
+
+    Every row stays, repeated and very long ones too, and a null text becomes an empty one.
+    """
     cleaned = drop_shared_lines(docs.select(*DOCUMENT_COLUMNS), min_documents=10)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
@@ -35,12 +38,18 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources at the same total size: large ones lose documents, and small ones repeat some."""
+    """Even out the sources at the same total size: large ones lose documents, and small ones repeat some.
+
+    A null source is one of its own, a null or empty text counts as one token, and repeated rows are drawn apart.
+    """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS)).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces of token ids and place them in sequences of 4,096."""
+    """Cut every row into pieces of token ids and place them in sequences of 4,096.
+
+    A null or empty text is the end mark alone, repeated rows are each packed, and equal lengths go by id.
+    """
     return pack_documents(docs, default_tokenizer(), END_OF_DOCUMENT, capacity=4096)
 
 

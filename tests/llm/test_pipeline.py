@@ -35,6 +35,14 @@ def test_every_stage_works_on_what_the_one_before_kept(spark):
     assert ids(packed) == ids(mixed) and all(piece.length == piece.doc_tokens for piece in packed)
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark):
+    docs = documents(spark, odd_rows()[-1:])
+    whole = token_pieces(docs, queries.default_tokenizer(), end_id=2, capacity=10**6).first().ids
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, ""))
+    assert b"".join(piece.ids for piece in docs.orderBy("start").collect()) == whole
+
+
 def test_invalid_bytes_are_read_as_the_replacement_character(spark):
     # The broken text is made up for the test.
     docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text UNION ALL SELECT 2L, 'a\ufffdb'")
