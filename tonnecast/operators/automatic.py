@@ -1,6 +1,7 @@
 """Validating several forecasting models on rolling windows, and blending them."""
 
 import logging
+import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.defaults import HORIZON, ORIGIN, QUANTILE_LEVELS, SEED, TIME_LIMIT_SECONDS, VALIDATION_WINDOWS
+from tonnecast.defaults import HORIZON, ORIGIN, QUANTILE_LEVELS, SEED, VALIDATION_WINDOWS
 from tonnecast.functions.periods import first_day, validation_cutoffs
 from tonnecast.functions.tonnes import array_mean, finite_or_null
 from tonnecast.operators import networks, quantiles, trees
@@ -53,7 +54,7 @@ class AutoSettings:
     metric: str = "rmse"
     candidates: Sequence[str] = CANDIDATES
     # No candidate starts after this many seconds.
-    time_limit: float = TIME_LIMIT_SECONDS
+    time_limit: float = math.inf
     seed: int = SEED
     tree_settings: trees.TreeSettings = trees.TreeSettings()
 

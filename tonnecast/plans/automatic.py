@@ -170,7 +170,7 @@ def auto_forecast_job(
     windows: int = VALIDATION_WINDOWS,
     metric: str = "rmse",
     candidates: Sequence[str] = CANDIDATES,
-    time_limit: int = TIME_LIMIT_SECONDS,
+    time_limit: float = TIME_LIMIT_SECONDS,
     noisy: bool = False,
     sigma: float = AUTO_NOISE_SIGMA,
     seed: int = SEED,
@@ -198,7 +198,7 @@ def auto_forecast_quantiles(
     windows: int = VALIDATION_WINDOWS,
     metric: str = "rmse",
     candidates: Sequence[str] = CANDIDATES,
-    time_limit: int = TIME_LIMIT_SECONDS,
+    time_limit: float = math.inf,
     seed: int = SEED,
     trees: int = TREES,
     depth: int = TREE_DEPTH,
@@ -220,7 +220,7 @@ def auto_leaderboard(
     windows: int = VALIDATION_WINDOWS,
     metric: str = "rmse",
     candidates: Sequence[str] = CANDIDATES,
-    time_limit: int = TIME_LIMIT_SECONDS,
+    time_limit: float = math.inf,
     seed: int = SEED,
     trees: int = TREES,
     depth: int = TREE_DEPTH,
@@ -248,7 +248,7 @@ def metric_choice_job(
     long that takes.
     """
     experiment, month = Experiment(spark, output), shift_month(origin, horizon)
-    common = AutoSettings(origin, horizon, windows, candidates=candidates, time_limit=math.inf, seed=seed)
+    common = AutoSettings(origin, horizon, windows, candidates=candidates, seed=seed)
     choices = [replace(common, metric=metric) for metric in dict.fromkeys(metrics)]
     forecasts = _stored_candidates(experiment, "auto", data_dir, common, sigma=0.0, from_origin=True)
     sold = materialize(inputs.product_panel(spark, data_dir, month, month).selectExpr("product_id", "tn AS sold"))

@@ -1,6 +1,7 @@
 """One entry point for every forecast job, with a folder per experiment."""
 
 import inspect
+import math
 import re
 from collections.abc import Sequence
 from functools import partial
@@ -51,15 +52,15 @@ def _own_folder(spark: SparkSession, output: str | None, experiment: str) -> Exp
     return Experiment(spark, Experiment(spark, output).path(experiment if plain else folder_name(experiment)))
 
 
-def _options_for(method: str, cohort: str, sigma: float, seed: int) -> dict:
-    """The options that a method's job takes. A cohort or noise that it would ignore is refused."""
+def _options_for(method: str, cohort: str, sigma: float, seed: int, time_limit: float) -> dict:
+    """The options that a method's job takes. A cohort, noise or time limit that it would ignore is refused."""
     taken = inspect.signature(METHODS[method][0]).parameters
     if sigma < 0:
         raise ValueError(f"sigma must not be negative, got {sigma}")
-    for name, given in (("cohort", cohort != COHORT), ("sigma", sigma > 0)):
+    for name, given in (("cohort", cohort != COHORT), ("sigma", sigma > 0), ("time_limit", time_limit < math.inf)):
         if given and name not in taken:
             raise ValueError(f"the method {method!r} takes no {name}")
-    options = {"cohort": cohort, "noisy": sigma > 0, "sigma": sigma, "seed": seed}
+    options = {"cohort": cohort, "noisy": sigma > 0, "sigma": sigma, "seed": seed, "time_limit": time_limit}
     return {name: value for name, value in options.items() if name in taken}
 
 
@@ -74,22 +75,25 @@ def run_experiment(
     cohort: str = COHORT,
     sigma: float = 0.0,
     seed: int = SEED,
+    time_limit: float = math.inf,
 ) -> DataFrame:
     """Forecast by ``method`` into the experiment's own folder below ``output``.
 
     The methods are last, mean, same_month, naive_blend, regression, arima and auto. The last three
-    take noise of ``sigma``, and regression a ``cohort``. Bad parameters are refused before anything is
-    written, and good ones are all recorded. Returns what the forecast file holds, with its month.
+    take noise of ``sigma``, regression a ``cohort``, and auto a ``time_limit``. Bad parameters are refused before
+    anything is written, and good ones are all recorded. Returns what the forecast file holds, with its month.
     """
     if method not in METHODS:
         raise ValueError(f"unknown method {method!r}; choose from {', '.join(METHODS)}")
     if not isinstance(horizon, int) or horizon < 1:
         raise ValueError(f"the horizon must be a positive number of months, got {horizon!r}")
-    period, options = first_day(shift_month(origin, horizon)), _options_for(method, cohort, sigma, seed)
+    period, options = first_day(shift_month(origin, horizon)), _options_for(method, cohort, sigma, seed, time_limit)
 
     stored, (job, file_name) = _own_folder(spark, output, experiment), METHODS[method]
     job(spark, data_dir, stored.folder, origin, horizon, **options)
     settings = {"method": method, "origin": origin, "horizon": horizon, "cohort": cohort, "sigma": sigma, "seed": seed}
+    if time_limit < math.inf:
+        settings["time_limit"] = time_limit
     stored.report("parameters", experiment=experiment, input=data_dir, **settings)
     forecast = stored.read_forecast(inputs.variant_name(file_name, sigma))
     return forecast.select("product_id", F.lit(period).alias("period"), "tn")
