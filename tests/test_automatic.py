@@ -4,6 +4,7 @@ import math
 from datetime import date
 from itertools import count
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -250,6 +251,14 @@ def slow_fits(monkeypatch):
     monkeypatch.setattr("tonnecast.operators.automatic.time", SimpleNamespace(monotonic=count(step=86_400).__next__))
 
 
+@pytest.mark.usefixtures("slow_fits")
+def test_the_leaderboard_and_the_quantiles_have_all_candidates_however_long_they_take(spark, tmp_path):
+    data = write_tables(tmp_path / "data", sell_in=[sale(201912, 1, 4.0)], forecast_targets=[(1,)])
+    assert_same_rows(automatic.auto_leaderboard(spark, data, windows=1).select("model"), zip([*CANDIDATES, "ensemble"]))
+    automatic.auto_forecast_quantiles(spark, data, tmp_path, windows=1)
+    assert tuple(Experiment(spark, tmp_path).read_report("auto_rmse_validation")["weights"]) == CANDIDATES
+
+
 @pytest.mark.usefixtures("slow_fits")
 def test_metrics_are_compared_on_all_candidates_however_long_they_take(spark, tmp_path):
     data = write_tables(tmp_path / "data", sell_in=[sale(201912, 1, 4.0)], forecast_targets=[(1,)])
@@ -261,7 +270,9 @@ def test_metrics_are_compared_on_all_candidates_however_long_they_take(spark, tm
 @pytest.mark.usefixtures("slow_fits")
 def test_the_monthly_cycle_saves_all_candidates_however_long_they_take(spark, tmp_path, monkeypatch):
     data = write_tables(tmp_path / "data", sell_in=[sale(201912, 1, 4.0)], forecast_targets=[(1,)])
+    monkeypatch.setattr(inputs, "sales", Mock(wraps=inputs.sales))
     history = cycle.monthly_forecast_cycle_job(spark, data, tmp_path, months=1).collect()
+    assert inputs.sales.call_count == 1
     saved = automatic.blend_store(Experiment(spark, tmp_path / "cycle_model"), "rmse").load()
     assert tuple(saved["weights"]) == CANDIDATES
 

@@ -1,6 +1,5 @@
 """The monthly routine: an ensemble is trained once, and applied as each month closes."""
 
-import math
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from tonnecast.operators.automatic import AutoSettings, Ensemble, candidate_fore
 from tonnecast.operators.ensemble import Blend
 from tonnecast.plans import inputs
 from tonnecast.plans.automatic import blend_store, shared_model_store, train_ensemble
+from tonnecast.plans.stored_panel import passing_panel
 from tonnecast.session import materialize
 from tonnecast.sources.experiment import Experiment
 
@@ -29,7 +29,7 @@ def _saved_ensemble_forecasts(models: Experiment, panel: DataFrame, origin: int)
     store = blend_store(models, _METRIC)
     blend = Blend(**store.load())
     horizon = store.parameters()["horizon"]
-    settings = AutoSettings(origin, horizon, windows=0, candidates=list(blend.weights), time_limit=math.inf)
+    settings = AutoSettings(origin, horizon, windows=0, candidates=list(blend.weights))
     forecasts = candidate_forecasts(panel, settings, keep=lambda name, *_: shared_model_store(models, name).load())
     coming = Ensemble(forecasts, blend).from_origin(origin)
     return coming.selectExpr("cutoff AS origin", "product_id", "step", "period", "mean_tn AS tn", "actual")
@@ -65,15 +65,16 @@ def monthly_forecast_cycle_job(
     """Close the last ``months`` through ``origin`` in turn, with an ensemble trained at the first of them.
 
     Every candidate is fitted, however long that takes. An ensemble that ``output`` holds under the same
-    settings is kept, whatever sales have come since.
+    settings is kept, whatever sales have come since. The sales are read once for all months.
     """
     if months < 1:
         raise ValueError(f"there must be a month to close, got {months}")
     experiment, origins = Experiment(spark, output), [shift_month(origin, back) for back in range(1 - months, 1)]
     models = _model_folder(experiment)
-    settings = AutoSettings(origins[0], horizon, metric=_METRIC, time_limit=math.inf, seed=seed)
-    if not blend_store(models, _METRIC).matches(asdict(settings) | {"sigma": 0.0}):
-        train_ensemble(models, data_dir, settings)
-    for month in origins:
-        history = close_month(spark, data_dir, experiment.folder, month)
+    settings = AutoSettings(origins[0], horizon, metric=_METRIC, seed=seed)
+    with passing_panel(experiment, data_dir, origin) as summed:
+        if not blend_store(models, _METRIC).matches(asdict(settings) | {"sigma": 0.0}):
+            train_ensemble(models, summed, settings)
+        for month in origins:
+            history = close_month(spark, summed, experiment.folder, month)
     return history
