@@ -64,16 +64,17 @@ def test_a_late_row_rewrites_only_its_month(spark, tmp_path):
     assert snapshot(tmp_path / "live_panel" / "period=2019-12-01") == december
 
 
-def test_one_sale_rewrites_one_bucket_of_forecasts(spark, tmp_path):
-    rows = [sale(201912, product, 1.0) for product in range(100)]
+def test_a_batch_rewrites_its_month_of_the_panel_and_its_buckets_of_forecasts(spark, tmp_path):
+    rows = [sale(month, product, 1.0) for product in range(100) for month in (201701, 201911, 201912)]
     data, output = write_tables(tmp_path / "data", sell_in=rows, forecast_targets=zip(range(100))), tmp_path / "output"
     sales.stream_naive_forecasts(spark, data, output, buckets=4)
-    before = set(output.glob("live_*/bucket=*/version=*"))
-    add_rows(data, "sell_in", [sale(202001, 7, 5.0)])
-    assert_matches_sql(sales.stream_naive_forecasts(spark, data, output, buckets=4), data, results_sql.LATEST_FORECASTS)
-    written = set(output.glob("live_*/bucket=*/version=*")) - before
-    # One folder of the panel and one of the forecasts.
-    assert len(before) == 8 and len(written) == 2 and len({path.parent.name for path in written}) == 1
+    for month, products, n_buckets in ((202001, [7], 1), (201911, range(100), 4)):
+        before = set(output.glob("live_*/*=*/version=*"))
+        add_rows(data, "sell_in", [sale(month, product, 5.0) for product in products])
+        forecasts = sales.stream_naive_forecasts(spark, data, output, buckets=4)
+        assert_matches_sql(forecasts, data, results_sql.LATEST_FORECASTS)
+        *buckets, period = sorted(path.parent.name for path in set(output.glob("live_*/*=*/version=*")) - before)
+        assert (len(buckets), period) == (n_buckets, f"period={month // 100}-{month % 100:02d}-01")
 
 
 def test_a_watching_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tonnecast.defaults import HORIZON
+from tonnecast.defaults import HORIZON, SEASON
 from tonnecast.operators import scoring
 from tonnecast.operators.naive import BASELINES, naive_forecasts
 from tonnecast.operators.panel import dated, monthly_sums, restrict_to
@@ -74,8 +74,9 @@ def stream_naive_forecasts(
 ) -> DataFrame:
     """Bring each target's naive forecasts up to date, recomputing only those with new sales.
 
-    Panel and forecasts are stored in ``buckets`` of products, and a batch reads and rewrites only
-    those that it has sales for. Another horizon or number of buckets starts tables of its own.
+    The panel is stored by month. A batch rewrites the months that it has sales for, and reads only the twelve
+    that each of its products' forecasts need. The forecasts are stored in ``buckets`` of products. Another horizon
+    or number of buckets starts tables of its own.
     """
     experiment, name = Experiment(spark, output), f"live_forecasts_plus_{horizon}_in_{buckets}"
     table, targets = experiment.table(name, ["bucket"]), materialize(inputs.targets(spark, data_dir))
@@ -85,12 +86,17 @@ def stream_naive_forecasts(
         return _latest_forecasts(panel, horizon).withColumn("bucket", bucket)
 
     def refresh(panel: VersionedTable, changes: DataFrame) -> None:
-        affected = restrict_to(panel.partitions_of(changes), restrict_to(targets, changes))
+        sold = restrict_to(changes, targets).selectExpr("product_id", "period AS origin").withColumn("bucket", bucket)
+        if table.folders():
+            sold = sold.unionByName(restrict_to(table.partitions_of(sold), sold).select(*sold.columns))
+        origins = materialize(sold.groupBy("product_id").agg(F.max("origin").alias("origin")))
+        year = F.expr(f"explode(sequence(add_months(origin, {1 - SEASON}), origin, INTERVAL 1 MONTH)) AS period")
+        affected = restrict_to(panel.partitions_of(origins.select("origin").distinct().select(year)), origins)
         table.clear_own_superseded()
         table.upsert(materialize(forecasts(affected)), ["bucket", "product_id"])
 
-    totals = monthly_sums(dated(stream_table(spark, data_dir, "sell_in", files_per_batch))).withColumn("bucket", bucket)
-    panel = _maintain_panel(experiment, f"{name}_panel", totals, "bucket", poll_seconds, refresh)
+    totals = monthly_sums(dated(stream_table(spark, data_dir, "sell_in", files_per_batch)))
+    panel = _maintain_panel(experiment, f"{name}_months", totals, "period", poll_seconds, refresh)
     table.create(forecasts(panel.read()).schema)
     return table.read().drop("bucket")
 
