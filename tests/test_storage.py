@@ -159,3 +159,19 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_a_stop_between_the_two_renames_leaves_the_last_forecast_readable(spark, tmp_path, monkeypatch):
+    def rename_only_away(spark, path, new_path, rename=files.rename):
+        if "replaced" not in new_path:
+            raise InterruptedError
+        rename(spark, path, new_path)
+
+    experiment = Experiment(spark, tmp_path)
+    for tn in (1.0, 2.0):
+        experiment.write_forecast(panel(spark, (1, JANUARY, tn)), "plan")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "rename", rename_only_away)
+        experiment.write_forecast(panel(spark, (1, JANUARY, 3.0)), "plan")
+    assert_same_rows(experiment.read_forecast("plan"), [(1, 2.0)])
+    assert_same_rows(experiment.write_forecast(panel(spark, (1, JANUARY, 4.0)), "plan"), [(1, 4.0)])

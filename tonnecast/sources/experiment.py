@@ -38,14 +38,23 @@ class Experiment:
     def replacing(self, name: str) -> Iterator[str]:
         """A path to write to, which becomes ``name`` only if the block succeeds.
 
-        What had that name is kept in ``replaced``, so that no rerun can lose a result.
+        What had that name is kept in ``replaced``, numbered in order, so that no rerun can lose a result.
         """
         with files.passing_folder(self.spark, self.folder) as draft:
             yield draft
             if files.exists(self.spark, self.path(name)):
-                files.rename(self.spark, self.path(name), files.unused_path(self.path("replaced"), name))
+                number = 1 + max((int(kept[-6:]) for kept in self._replaced(name)), default=0)
+                files.rename(self.spark, self.path(name), self.path("replaced", f"{name}-{number:06d}"))
             files.rename(self.spark, draft, self.path(name))
 
+    def _replaced(self, name: str) -> list[str]:
+        return files.matching(self.spark, self.path("replaced"), f"{name}-{'[0-9]' * 6}")
+
+    def current(self, name: str) -> str:
+        """The path of ``name``, or of its last version if a run stopped between putting that away and publishing."""
+        kept = [] if files.exists(self.spark, self.path(name)) else self._replaced(name)
+        return self.path("replaced", kept[-1]) if kept else self.path(name)
+
     def write_forecast(self, forecast: DataFrame, name: str) -> DataFrame:
         """Write ``product_id,tn`` to ``<name>.csv``, replacing the last run's, and read it back.
 
@@ -57,7 +66,7 @@ class Experiment:
 
     def read_forecast(self, name: str) -> DataFrame:
         reader = self.spark.read.schema("product_id bigint, tn double")
-        return reader.csv(self.path(f"{name}.csv"), header=True, mode="FAILFAST")
+        return reader.csv(self.current(f"{name}.csv"), header=True, mode="FAILFAST")
 
     def publish(self, forecast: DataFrame, name: str) -> DataFrame:
         """Store a forecast with all its columns as a table, and write its forecast file."""
