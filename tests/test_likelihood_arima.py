@@ -44,7 +44,8 @@ def second_step(values, fit) -> tuple[float, float]:
     weights = np.linalg.solve(joint[:-2, :-2], joint[:-2, -2:]).T
     coming = fit.mu + weights @ (matrix[:-2, :-2] @ values - fit.mu)
     undo = np.array([-matrix[-1, -2], 1])
-    return undo @ (coming - matrix[-2:, :-2] @ values), np.sqrt(undo @ (joint[-2:, -2:] - weights @ joint[:-2, -2:]) @ undo)
+    covariance = joint[-2:, -2:] - weights @ joint[:-2, -2:]
+    return undo @ (coming - matrix[-2:, :-2] @ values), np.sqrt(undo @ covariance @ undo)
 
 
 def nudged(coefs, monthly: int, yearly: int, sign: int):
@@ -77,7 +78,8 @@ def test_likelihood_forecast_and_interval_equal_dense_algebra(fits):
             assert np.less_equal(fit.arima_order, [3, 2, 3, 2, 1, 2] if len(values) >= 24 else [3, 2, 3, 0, 0, 0]).all()
             assert fit.log_lik == pytest.approx(log_density(values, fit, fit.ar, fit.ma), abs=1e-4)
             mean, spread = second_step(values, fit)
-            assert [fit.low, fit.tn, fit.high] == pytest.approx(mean + 1.959964 * spread * np.r_[-1, 0, 1], abs=1e-5 * spread)
+            interval = mean + 1.959964 * spread * np.r_[-1, 0, 1]
+            assert [fit.low, fit.tn, fit.high] == pytest.approx(interval, abs=1e-5 * spread)
 
 
 def test_the_fits_are_at_the_top_of_their_likelihood(fits):
@@ -111,7 +113,8 @@ def test_series_in_a_batch_do_not_influence_each_other():
 
 
 def test_awkward_series_have_finite_forecasts_and_failures_are_reported(spark, awkward_data, tmp_path, monkeypatch):
-    latest = {product: through(months)[-1] for product, months in target_series(awkward_data).items() if through(months)}
+    series = target_series(awkward_data)
+    latest = {product: through(months)[-1] for product, months in series.items() if through(months)}
     rows = arima.arima_likelihood_intervals(spark, awkward_data, tmp_path).collect()
     assert len(rows) == len(latest) and np.isfinite([row.tn for row in rows]).all()
     assert Experiment(spark, tmp_path).read_report("likelihood_arima_failures")["failed"] == 0

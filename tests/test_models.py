@@ -119,7 +119,8 @@ def test_fitted_starting_states_are_the_likeliest(error):
     fitted = smoothing._fit_states(batch, start, error, "additive", "additive")
     beside = replace(fitted, states=fitted.states + 0.01 * np.hstack([np.eye(14), -np.eye(14)])[:, :, None])
     before, after, around = (
-        smoothing._losses(batch, smoothing._expected(batch, model, "additive"), error) for model in (start, fitted, beside)
+        smoothing._losses(batch, smoothing._expected(batch, model, "additive"), error)
+        for model in (start, fitted, beside)
     )
     assert after < before and (after < around).all()
 

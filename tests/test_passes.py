@@ -36,7 +36,8 @@ def test_the_next_run_fits_only_unfinished_products_whatever_its_chunks(spark, t
     series = spark.range(60).selectExpr("id AS product_id", "array(7D) AS history")
     targets, run = series.drop("history"), Run(Experiment(spark, tmp_path), "trial", 201912, 2, [])
     with pytest.raises(InterruptedError):
-        run_passes(replace(run, chunks=3, on_fitted=stop_at_the_second), series, run.checkpoint.work_list(targets), ["plain"])
+        doomed = replace(run, chunks=3, on_fitted=stop_at_the_second)
+        run_passes(doomed, series, run.checkpoint.work_list(targets), ["plain"])
     assert run.checkpoint.work_list(targets, restart=True).where("pending").count() == 60
     assert replace(run, seed=1).checkpoint.work_list(targets).where("pending").count() == 60
 

@@ -29,7 +29,8 @@ def test_every_model_is_calibrated_and_none_beats_the_blend(spark, sample_data,
     series, by_model = target_series(sample_data), defaultdict(list)
     for row in sorted(probabilistic_ensemble_job(spark, sample_data, tmp_path).collect()):
         by_model[row.model].append(row)
-    places = [place for place in product((201908, 201910, 201912), sorted(series), (1, 2)) if min(series[place[1]]) <= place[0]]
+    every_place = product((201908, 201910, 201912), sorted(series), (1, 2))
+    places = [(cutoff, key, step) for cutoff, key, step in every_place if min(series[key]) <= cutoff]
     sold = np.array([series[key].get(shift_month(cutoff, step), np.nan) for cutoff, key, step in places])
     coming = np.array([cutoff == 201912 for cutoff, *_ in places])
     validation, held_out = np.where(coming, np.nan, sold), coming & np.isfinite(sold)
@@ -48,7 +49,8 @@ def test_every_model_is_calibrated_and_none_beats_the_blend(spark, sample_data,
     assert min(weights.values()) >= 0 and sum(weights.values()) == pytest.approx(1)
     assert figures["ensemble"] == pytest.approx(sum(weight * figures[model] for model, weight in weights.items()))
     assert experiment.read_report("probabilistic_validation")["weights"] == weights
-    february = [(row.product_id, row.mean_tn) for row in by_model["ensemble"] if (row.cutoff.month, row.step) == (12, 2)]
+    last_step = (row for row in by_model["ensemble"] if (row.cutoff.month, row.step) == (12, 2))
+    february = [(row.product_id, row.mean_tn) for row in last_step]
     assert_same_rows(experiment.read_forecast("probabilistic"), february)
 
 
@@ -66,7 +68,8 @@ def test_the_weights_are_as_good_as_the_best_of_a_grid(spark):
 
 def test_a_failed_candidate_takes_the_seasonal_naive_distribution(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(per_series, "dynamic_theta", lambda batch, horizon: 1 / 0)
-    data = write_tables(tmp_path / "data", sell_in=[*sales_of(1, [4, 6, 8]), sale(202001, 1, 99.0)], forecast_targets=[(1,)])
+    sales = [*sales_of(1, [4, 6, 8]), sale(202001, 1, 99.0)]
+    data = write_tables(tmp_path / "data", sell_in=sales, forecast_targets=[(1,)])
     rows = probabilistic_ensemble_job(spark, data, tmp_path, candidates=["theta"]).where("month(cutoff) = 12")
     # The latest value has missed by 2 a month ahead and by 4 two months ahead.
     bands = [(step, 8 - 2 * step * 1.2815516, 8.0, None) for step in (1, 2)]
@@ -76,6 +79,7 @@ def test_a_failed_candidate_takes_the_seasonal_naive_distribution(spark, tmp_pat
 
 def test_without_validation_cases_the_weights_are_equal_and_there_is_no_loss(spark, tmp_path):
     data = write_tables(tmp_path, sell_in=[sale(201912, 1, 4.0)], forecast_targets=[(1,)])
-    rows = probabilistic_ensemble_job(spark, data, horizon=3, windows=1).select("model", "cutoff", "q50", "weight", "loss")
+    forecasts = probabilistic_ensemble_job(spark, data, horizon=3, windows=1)
+    rows = forecasts.select("model", "cutoff", "q50", "weight", "loss")
     weights = dict.fromkeys(CANDIDATES, 0.2) | {"ensemble": None}
     assert_same_rows(rows, [(model, date(2019, 12, 1), 4.0, weight, None) for model, weight in weights.items()] * 3)

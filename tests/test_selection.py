@@ -39,7 +39,7 @@ def test_the_job_equals_a_plain_greedy_run(spark, any_data, tmp_path):
     if rounds:
         score, _, _, weights = min(rounds)
         current = {product: months for product, months in series.items() if 201912 in months}
-        expected = [(product, weights @ baselines(months, 201912, 2), *weights, score) for product, months in current.items()]
+        expected = [(key, weights @ baselines(months, 201912, 2), *weights, score) for key, months in current.items()]
 
     assert_same_rows(greedy_ensemble_job(spark, any_data, tmp_path), expected)
     experiment = Experiment(spark, tmp_path)

@@ -18,7 +18,7 @@ def data(tmp_path_factory):
     catalog = [(product, "Food", "Sauces", "Mayonesa", brand, 1, None) for product in (1, 2, 3, 4) for brand in "ab"]
     return write_tables(
         tmp_path_factory.mktemp("sql"),
-        sell_in=[*rows[::-1], sale(201913, 1, 5.0), sale(201912, 1, float("nan")), sale(202001, 1, 99.0, customer_id=2)],
+        sell_in=[*rows[::-1], sale(201913, 1, 5.0), sale(201912, 1, float("nan")), sale(202001, 1, 99.0, 2)],
         forecast_targets=[(1,), (1,), (2,), (3,), (9,)],
         product_catalog=catalog,
     )
@@ -61,7 +61,8 @@ def test_the_comma_join_is_an_equi_join_with_the_rows_of_a_semi_join(spark, data
 
 
 def test_tables_are_replaced_only_on_request_and_survive_a_failure(spark, data, session):
-    session.run("CREATE TABLE t AS SELECT :n AS n; INSERT INTO t VALUES (2); create or replace table t as(select n * 10 n from t)", {"n": 1})
+    session.run("CREATE TABLE t AS SELECT :n AS n; INSERT INTO t VALUES (2)", {"n": 1})
+    session.run("create or replace table t as(select n * 10 n from t)")
     with pytest.raises(ValueError, match="already") as refusal:
         session.run("SELECT 1; CREATE TABLE t AS SELECT 0 AS n")
     assert refusal.value.__notes__ == ["in statement 2 of the script: CREATE TABLE t AS SELECT 0 AS n"]
@@ -102,7 +103,8 @@ def test_a_wrong_call_is_refused(session, arguments, complaint):
 def test_a_script_file_runs_from_the_command_line(spark, data, tmp_path):
     (tmp_path / "ask.sql").write_text(
         """SELECT :label AS label, month_to_date(:month) AS period, clip_non_negative(tn) AS tn
-        FROM line(TABLE(SELECT * FROM sell_in WHERE product_id = 3) PARTITION BY product_id ORDER BY periodo, horizon => 1)"""
+        FROM line(
+            TABLE(SELECT * FROM sell_in WHERE product_id = 3) PARTITION BY product_id ORDER BY periodo, horizon => 1)"""
     )
     options = ["--script-file", str(tmp_path / "ask.sql"), "--save-to", str(tmp_path / "out")]
     named = ["--parameters", "label=it's", "month=202001", "--models", "line=tonnecast.models.drift:drift_forecast"]

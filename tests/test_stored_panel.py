@@ -78,4 +78,5 @@ def test_other_jobs_need_no_sales_beside_the_panel(spark, awkward_data, without_
 
 def test_the_command_line_finds_a_panel_by_its_folder(spark, awkward_data, without_sales, panel, tmp_path):
     cli.main(["naive_mean_job", without_sales, "--panel", table_folder(spark, panel), "--output", str(tmp_path)])
-    assert_same_rows(Experiment(spark, tmp_path).read_forecast("naive_mean"), baselines.naive_mean_job(spark, awkward_data))
+    written = Experiment(spark, tmp_path).read_forecast("naive_mean")
+    assert_same_rows(written, baselines.naive_mean_job(spark, awkward_data))

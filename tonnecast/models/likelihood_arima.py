@@ -166,7 +166,8 @@ def likelihood_arima(batch: np.ndarray, horizon: int, max_orders=MAX_ORDERS) ->
         *figures, future[:, fitted], effects[:, :, fitted] = _described(stationary, chosen, coefs, horizon)
         lowest[fitted] = chosen
         orders, (ar, ma) = differences.full_order(lowest), _multiplied_out(coefs)
-        for column, (series, mean, sigma2, log_likelihood, length) in enumerate(zip(fitted, *figures, counts(stationary))):
+        each = zip(fitted, *figures, counts(stationary))
+        for column, (series, mean, sigma2, log_likelihood, length) in enumerate(each):
             p, _, q, seasonal_p, _, seasonal_q = orders[series]
             fits[series] = {
                 "arima_order": orders[series].tolist(),

@@ -138,7 +138,8 @@ def _spreads(batch, model: _Models, path: np.ndarray, error: str, season: str, p
     unit_before, units = (past, np.abs(future)) if error == "multiplicative" else (1.0, np.ones_like(future))
     sigma = error_spread(np.nansum(((batch - past) / unit_before) ** 2, axis=0), counts(batch) - parameters + 1)
     (alpha,), (beta,), (phi,), (gamma,) = model.alpha, model.beta, model.phi, model.gamma
-    factors = model.states[2 + np.arange(len(future)) % SEASON, 0] if season == "multiplicative" else np.ones_like(units)
+    pattern = model.states[2 + np.arange(len(future)) % SEASON, 0]
+    factors = pattern if season == "multiplicative" else np.ones_like(pattern)
     variances, damped = units**2, 0.0
     for lag in range(1, len(future)):
         damped += phi**lag
@@ -182,4 +183,5 @@ def auto_smoothing(batch: np.ndarray, horizon: int) -> dict:
         lowest[won], names[won], forecast[:, won] = score[wins], (error, trend, season), path[len(batch) :, 0, wins]
         spread[:, won] = _spreads(own, model, path[:, 0], error, season, _PARAMETERS[form])[:, wins]
     errors, trends, seasons = names.T
-    return {"forecast": (forecast * size).T, "spread": (spread * size).T, "errors": errors, "trend": trends, "season": seasons}
+    chosen = {"errors": errors, "trend": trends, "season": seasons}
+    return {"forecast": (forecast * size).T, "spread": (spread * size).T, **chosen}

@@ -39,7 +39,7 @@ def _log_f_tail(unexplained: str, half_freedom: str) -> str:
 
 
 def diagnostic_tests(train: DataFrame, fits: DataFrame, by: str) -> DataFrame:
-    """For each stored fit that is unique and not perfect, each ``statistic`` with ``value``, ``p_value`` and ``log10_p``."""
+    """Each ``statistic`` with ``value``, ``p_value`` and ``log10_p``, for each stored, unique and imperfect fit."""
     usable = fits.where("ssr > 0")
     residuals = lookup_join(train, usable.select(by, "coefs"), [by], "product_id")
     residual = F.col(LABEL) - prediction()

@@ -54,7 +54,7 @@ def _by_trees(series: DataFrame, settings: AutoSettings, levels: Sequence[int])
         return [materialize(rows.select(*PLACE, outcome.alias(name))) for name, rows in named.items()]
 
     steps = range(1, 1 + (settings.horizon if direct else recursive))
-    return [part for parts in side_by_side(series.sparkSession, [partial(forecasts, step) for step in steps]) for part in parts]
+    return sum(side_by_side(series.sparkSession, [partial(forecasts, step) for step in steps]), [])
 
 
 def candidate_names(settings: AutoSettings) -> list[str]:
@@ -64,7 +64,9 @@ def candidate_names(settings: AutoSettings) -> list[str]:
     return [name for name in CANDIDATES if name in (FALLBACK, *settings.candidates)]
 
 
-def candidate_distributions(panel: DataFrame, settings: AutoSettings, levels: Sequence[int] = QUANTILE_LEVELS) -> DataFrame:
+def candidate_distributions(
+    panel: DataFrame, settings: AutoSettings, levels: Sequence[int] = QUANTILE_LEVELS
+) -> DataFrame:
     """Fit every candidate to a stored panel at each validation cut-off and at the origin, however long that takes.
 
     A row per series, cut-off and step has the ``actual``, and for each candidate a struct of ``mean_tn``,
@@ -75,7 +77,8 @@ def candidate_distributions(panel: DataFrame, settings: AutoSettings, levels: Se
     panel = panel.where(F.col("period") <= first_day(settings.origin))
     series = materialize(calendar_histories(panel, cutoffs))
     fits = [partial(_per_series, series, [name for name in names if name in CALENDAR_MODELS], settings.horizon, levels)]
-    fits += [partial(_by_trees, series.where(F.col("cutoff") == first_day(month)), settings, levels) for month in cutoffs]
+    for month in cutoffs:
+        fits.append(partial(_by_trees, series.where(F.col("cutoff") == first_day(month)), settings, levels))
     parts = [part for parts in side_by_side(panel.sparkSession, fits) for part in parts]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     together = stacked.groupBy(*PLACE).agg(*(F.any_value(name, True).alias(name) for name in names))
@@ -91,14 +94,20 @@ def candidate_distributions(panel: DataFrame, settings: AutoSettings, levels: Se
     return known.select(*PLACE, "actual", *map(or_fallback, names))
 
 
-def blend_weights(forecasts: DataFrame, names: Sequence[str], levels: Sequence[int] = QUANTILE_LEVELS) -> dict[str, float]:
+def blend_weights(
+    forecasts: DataFrame, names: Sequence[str], levels: Sequence[int] = QUANTILE_LEVELS
+) -> dict[str, float]:
     """The weights at which the averaged quantiles have the least loss over the stored rows with an ``actual``."""
-    by_level = forecasts.where("actual IS NOT NULL").select("*", F.posexplode(F.lit(list(levels))).alias("index", "percent"))
+    each_level = F.posexplode(F.lit(list(levels))).alias("index", "percent")
+    by_level = forecasts.where("actual IS NOT NULL").select("*", each_level)
     quantiles = [F.col(name).quantiles[F.col("index")].alias(name) for name in names]
-    return best_quantile_weights(materialize(by_level.select("actual", F.expr("percent / 100 AS level"), *quantiles)), names)
+    cases = by_level.select("actual", F.expr("percent / 100 AS level"), *quantiles)
+    return best_quantile_weights(materialize(cases), names)
 
 
-def with_ensemble(forecasts: DataFrame, weights: dict[str, float], levels: Sequence[int] = QUANTILE_LEVELS) -> DataFrame:
+def with_ensemble(
+    forecasts: DataFrame, weights: dict[str, float], levels: Sequence[int] = QUANTILE_LEVELS
+) -> DataFrame:
     """A row per ``model``, the ``ensemble`` included, with the quantiles as ``q10`` and so on."""
 
     def figures(name: str) -> list[str]:

@@ -161,7 +161,8 @@ def best_blend(cases: DataFrame, columns: Mapping[str, str], metric: str = "rmse
 def best_quantile_weights(cases: DataFrame, models: Sequence[str]) -> dict[str, float]:
     """Minimize the pinball loss over stored cases, in which each model's column is its quantile at ``level``.
 
-    The search starts from the models by themselves, so the blend is no worse than any. Without cases the weights are equal.
+    The search starts from the models by themselves, so the blend is no worse than any. Without cases the weights
+    are equal.
     """
     errors = [f"{model} - actual AS error_{index}" for index, model in enumerate(models)]
     found = _least_absolute_error(cases.selectExpr(*errors, "1 - 2 * level AS tilt"))

@@ -83,7 +83,8 @@ def recursive_quantiles(series: DataFrame, model: BandedTrees, horizon: int, lev
     """
     keys, steps = series.drop("history").columns, direct_quantiles(series, model, levels)
     first = model.applied_to(latest_examples(series), _PATHS)
-    paths = first.select(*series.columns, F.posexplode(F.array_prepend("quantiles", F.col("mean_tn"))).alias("path", "next"))
+    branches = F.posexplode(F.array_prepend("quantiles", F.col("mean_tn"))).alias("path", "next")
+    paths = first.select(*series.columns, branches)
     for step in range(2, horizon + 1):
         paths = materialize(paths.select(*keys, "path", F.array_append("history", F.col("next")).alias("history")))
         onward = model.applied_to(latest_examples(paths, step - 1), _PATHS).groupBy(*keys)

@@ -98,7 +98,10 @@ def run_passes(run: Run, series: DataFrame, work: DataFrame, passes: Sequence[st
         if n_chunks > 1 and model == passes[0]:
             work = run.checkpoint.save(work)
         pending = restrict_to(series, work.where("pending"))
-        fitted = _fit_in_chunks(run, pending, model, n_chunks, tally) if n_chunks > 1 else _fit(run, pending, model, tally)
+        if n_chunks > 1:
+            fitted = _fit_in_chunks(run, pending, model, n_chunks, tally)
+        else:
+            fitted = _fit(run, pending, model, tally)
         merged = work.join(fitted.select("product_id", F.struct("*").alias("new")), "product_id", "left")
         fields = [f"nvl2(new, new.{name}, {name}) AS {name}" for name in ("tn", "model", "error", "run")]
         figures = {

@@ -16,7 +16,8 @@ from tonnecast.sources.experiment import Experiment
 
 
 def _by_model(values: Mapping[str, float | None]) -> Column:
-    return F.coalesce(*(F.when(F.col("model") == name, value) for name, value in values.items()), F.lit(None)).cast("double")
+    choices = (F.when(F.col("model") == name, value) for name, value in values.items())
+    return F.coalesce(*choices, F.lit(None).cast("double"))
 
 
 def probabilistic_ensemble_job(
@@ -31,13 +32,14 @@ def probabilistic_ensemble_job(
     trees: int = TREES,
     depth: int = TREE_DEPTH,
 ) -> DataFrame:
-    """Store and return every model's mean and deciles at each cut-off, and write the blend's mean as ``probabilistic.csv``.
+    """Store and return every model's mean and deciles at each cut-off; ``probabilistic.csv`` has the blend's mean.
 
     The ``ensemble`` averages the candidates' quantiles. Its weights come from the validation windows alone, where
     its ``loss`` is no higher than any candidate's. ``reports/probabilistic_validation.json`` has losses and weights.
     """
     experiment = Experiment(spark, output)
-    settings = AutoSettings(origin, horizon, windows, candidates=candidates, seed=seed, tree_settings=TreeSettings(trees, depth))
+    size = TreeSettings(trees, depth)
+    settings = AutoSettings(origin, horizon, windows, candidates=candidates, seed=seed, tree_settings=size)
     names = distributions.candidate_names(settings)
     with inputs.audited_target_panel(experiment, data_dir, origin) as panel:
         panel = materialize(panel)
@@ -51,6 +53,6 @@ def probabilistic_ensemble_job(
     experiment.report("probabilistic_validation", weights=weights, losses=losses)
     judged = rows.withColumns({"weight": _by_model(weights), "loss": _by_model(losses)})
     stored = experiment.table("probabilistic_forecasts").replace(judged)
-    coming = stored.where((F.col("model") == "ensemble") & (F.col("cutoff") == first_day(origin)) & (F.col("step") == horizon))
+    coming = stored.where(f"model = 'ensemble' AND step = {horizon}").where(F.col("cutoff") == first_day(origin))
     experiment.write_forecast(coming.withColumnRenamed("mean_tn", "tn"), "probabilistic")
     return stored

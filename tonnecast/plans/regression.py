@@ -156,7 +156,8 @@ def regression_diagnostic_tests(
     train = materialize(_rows(spark, data_dir, origin, horizon).where("trains").join(members, "product_id"))
     fits = materialize(regression.fit_each(train, "cohort"))
     sized = members.select("cohort").distinct().join(fits.select("cohort", "n_train"), "cohort", "left")
-    listed = sized.select("cohort", F.explode(F.lit(list(STATISTICS))).alias("statistic"), "n_train").fillna(0, "n_train")
+    statistic = F.explode(F.lit(list(STATISTICS))).alias("statistic")
+    listed = sized.select("cohort", statistic, "n_train").fillna(0, "n_train")
     return listed.join(diagnostic_tests(train, fits, "cohort"), ["cohort", "statistic"], "left")
 
 

@@ -152,5 +152,6 @@ def sql_forecast_job(
     before, after = (made["rows"] for made in session.made if made["table"] == "monthly_sales")
     experiment.report("series_rows", before=before, after=after)
     forecasts = spark.table(f"{session.database}.forecasts")
-    experiment.report_failures("sql_forecast_failures", forecasts.where("step = 1 AND status = 'failed'").select("error"))
+    failures = forecasts.where("step = 1 AND status = 'failed'").select("error")
+    experiment.report_failures("sql_forecast_failures", failures)
     return forecasts

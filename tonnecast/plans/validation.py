@@ -144,7 +144,8 @@ def greedy_ensemble_job(
     selection = forward_selection(cases, BASELINES, MEASURES.get(measure, measure), rounds)
     experiment.report("greedy_rounds", rounds=[{"model": model, "score": score} for model, score in selection.rounds])
     parameters = {"origin": origin, "horizon": horizon, "windows": windows, "measure": measure, "rounds": rounds}
-    ModelStore(spark, experiment.path("models", "greedy_blend")).save(selection.blend and vars(selection.blend), parameters)
+    store = ModelStore(spark, experiment.path("models", "greedy_blend"))
+    store.save(selection.blend and vars(selection.blend), parameters)
 
     blend = selection.blend or Blend(dict.fromkeys(BASELINES, 0.0))
     forecast = present.where(f"step = {horizon} AND tn_last IS NOT NULL").select(

@@ -42,7 +42,7 @@ _COPY = re.compile(
 # The library's rules for months and tonnes as SQL functions, which Spark inlines.
 FUNCTIONS = {
     "is_finite(tn DOUBLE)": "abs(tn) < double('inf')",
-    "is_valid_month(periodo BIGINT)": f"periodo >= {FIRST_MONTH} AND periodo <= {LAST_MONTH} AND (periodo - 1) % 100 < 12",
+    "is_valid_month(month BIGINT)": f"month >= {FIRST_MONTH} AND month <= {LAST_MONTH} AND (month - 1) % 100 < 12",
     "month_to_date(periodo BIGINT)": "try_to_date(string(periodo), 'yyyyMM')",
     "clip_non_negative(tn DOUBLE)": "IF(isnan(tn) OR tn < 0, 0, tn)",
 }
@@ -87,7 +87,8 @@ class SqlSession:
         """Let scripts read ``rows`` as ``name``. The projection keeps an INSERT from reaching their files."""
         passing = unused_name("offered")
         rows.select("*").createGlobalTempView(passing)
-        self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{passing}").createOrReplaceTempView(name)
+        everywhere = self.spark.conf.get("spark.sql.globalTempDatabase")
+        self.spark.table(f"{everywhere}.{passing}").createOrReplaceTempView(name)
         self.spark.catalog.dropGlobalTempView(passing)
 
     def run(self, script: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
