@@ -70,14 +70,15 @@ def test_misleading_names_lose_no_text_and_foreign_ones_hide_no_comments(spark,
     title, rest = "<h1>A headline</h1>", BODY.partition("</h1>")[2]
     opening, ending = BODY.split("<h2")
     articles = [
-        *(f"<article>{opening}<section id={name}><h2{ending}</section></article>" for name in ("legal-background", "binary-search")),
+        f"<article>{opening}<section id='legal-background'><h2{ending}</section></article>",
+        f"<article>{opening}<section id='binary-search'><h2{ending}</section></article>",
         f"<article>{title}<div class='article-body share-enabled'>{rest}</div></article>",
         f"<article class='post comments-open'>{BODY.replace('h1', 'h2')}</article>",
         f"<div class='content-sidebar-wrap'><article>{BODY.replace('h1', 'h2')}</article></div>",
         f"<main><header>{title}</header>{rest}</main>",
         f"<article>{BODY}<div class='kommentare'><p>{REMARK}</p></div></article>",
     ]
-    pages = [frame.format(article) for article in articles for frame in ("{}", f"<nav>{LINKS}</nav>{{}}<footer>Small print</footer>")]
+    pages = articles + [f"<nav>{LINKS}</nav>{article}<footer>Small print</footer>" for article in articles]
     assert extracted(spark, tree, pages) == [ARTICLE] * len(pages)
 
 

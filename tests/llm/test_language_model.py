@@ -60,7 +60,7 @@ def test_odd_rows_are_scored_by_all_the_other_rows(spark, order):
 def test_counts_that_travel_through_two_relays_give_the_same_scores(spark, separate):
     rows = odd_rows()[:-1] + [(100 + n, prose(n % 17, 20)) for n in range(30)]
     docs, counts = documents(spark, rows).repartition(20), ngram_counts((text for _, text in rows), 2)
-    expected = [brute_force(doc_id, text, counts, ngram_counts([] if separate else [text], 2), 2) for doc_id, text in rows]
+    expected = [brute_force(*row, counts, ngram_counts([] if separate else row[1:], 2), 2) for row in rows]
     assert_same_rows(backoff_scores(docs, docs if separate else None, order=2, fan_out=4), expected)
 
 

@@ -95,7 +95,8 @@ def test_a_few_copies_are_drawn_one_by_one_like_many(spark):
 
 
 def test_the_query_equals_a_plain_walk_through_permuted_blocks(spark, sample_data):
-    docs = read_corpus_table(spark, sample_data, "documents").withColumn("draw", F.xxhash64(F.lit(0), document_key())).collect()
+    draw = F.xxhash64(F.lit(0), document_key())
+    docs = read_corpus_table(spark, sample_data, "documents").withColumn("draw", draw).collect()
     totals, blocks = Counter(), defaultdict(list)
     for doc in docs:
         totals[doc.source] += len(words_of(doc.text)) + 1
@@ -111,7 +112,8 @@ def test_the_query_equals_a_plain_walk_through_permuted_blocks(spark, sample_dat
     planned = temperature_weights(small_table(spark, totals.items(), "source string, tokens long")).collect()
     assert [row.weight for row in planned] == pytest.approx(shares[chosen], rel=1e-3)
 
-    visits = small_table(spark, [(*block, epoch) for block in blocks for epoch in range(4)], "source string, lot long, epoch int")
+    every_visit = [(*block, epoch) for block in blocks for epoch in range(4)]
+    visits = small_table(spark, every_visit, "source string, lot long, epoch int")
     budgets, spent, expected = {row.source: row.budget for row in planned}, Counter(), []
     for source, lot, epoch in visits.orderBy("epoch", F.xxhash64(F.lit(0), "source", "epoch", "lot")).collect():
         for doc_id, tokens in blocks[source, lot]:

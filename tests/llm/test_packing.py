@@ -30,7 +30,7 @@ def assert_every_id_once(pieces, whole: list[tuple]) -> None:
     found = Counter(
         (piece.doc_id, piece.doc_tokens, place, token)
         for piece in pieces
-        for place, token in zip(range(piece.start, piece.start + piece.length), np.frombuffer(piece.ids, "<u2").tolist(), strict=True)
+        for place, token in enumerate(np.frombuffer(piece.ids, "<u2").reshape(piece.length).tolist(), piece.start)
     )
     assert found == Counter((doc_id, len(ids), *placed) for doc_id, ids in whole for placed in enumerate(ids))
 
@@ -74,7 +74,8 @@ def test_a_plan_has_one_place_for_each_item_and_is_near_its_bound(histogram):
 def test_the_encoder_gives_the_ids_of_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
-    parts = st.text() | st.sampled_from([" ", "\n", "\u0301", "'s", "Σ", "word", ".", ",", "\u00a0", "<|endoftext|>", "\x1c"])
+    marks = [" ", "\n", "́", "'s", "Σ", "word", ".", ",", " ", "<|endoftext|>", "\x1c"]
+    parts = st.text() | st.sampled_from(marks)
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(parts).map("".join), min_size=1))

@@ -28,7 +28,10 @@ def by_brute_force(counts: dict[str, int]) -> list[tuple]:
     def root(word: str) -> str:
         return root(forms[word]) if word in forms else word
 
-    return [(word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()]
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
 
 
 def grouped(spark, rows, **settings):

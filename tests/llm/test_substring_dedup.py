@@ -87,7 +87,7 @@ def test_a_shard_is_sorted_in_a_fraction_of_the_memory_that_it_would_take(tmp_pa
 
 
 def test_a_worked_case(spark):
-    rows = [(1, "the red fox"), (2, "a red fir"), (3, "xaaaaaaby"), (4, "red"), (5, " fir"), (6, "12345é"), (7, "12345è")]
+    rows = list(enumerate(["the red fox", "a red fir", "xaaaaaaby", "red", " fir", "12345é", "12345è"], 1))
     cleaned = {row.doc_id: row for row in remove_repeats(documents(spark, rows), 5).collect()}
     assert [cleaned[doc_id].text for doc_id in range(1, 7)] == ["theox", "air", "xby", "red", " fir", "�"]
     assert (cleaned[1].removed, cleaned[6].kept, cleaned[1].spans) == ([(3, 9)], b"\xa9", "mine")
@@ -97,7 +97,8 @@ def test_a_worked_case(spark):
 def test_odd_rows_copies_and_a_crowded_passage_equal_brute_force(spark):
     passage = prose(0, 30)
     rows = odd_rows() + [(100 + n, f"{prose(100 + n, 5)} {passage} {prose(500 + n, 5)}") for n in range(150)]
-    rows += [(1000 + n, prose(1, 40)) for n in range(200)] + [(2000, "a" * 3000), (2001, "ab" * 24 + "a"), (2002, "cd" * 25)]
+    rows += [(1000 + n, prose(1, 40)) for n in range(200)]
+    rows += [(2000, "a" * 3000), (2001, "ab" * 24 + "a"), (2002, "cd" * 25)]
     assert_same_rows(removed(spark, rows, 48, crowd=20, shard_bytes=4000, memory_bytes=1000), by_brute_force(rows, 48))
 
 

@@ -65,7 +65,10 @@ def segments_for(n_bits: int, n_codes: int) -> list[Segment]:
 
 
 def _by_segment(rows: DataFrame, code: str, segments: list[Segment]) -> DataFrame:
-    keys = (F.struct(F.lit(number).alias("segment"), segment.of(code).alias("key")) for number, segment in enumerate(segments))
+    keys = (
+        F.struct(F.lit(number).alias("segment"), segment.of(code).alias("key"))
+        for number, segment in enumerate(segments)
+    )
     return rows.select("*", F.inline(F.array(*keys)))
 
 
@@ -77,7 +80,7 @@ def _smallest(rows: DataFrame, group: str, item: Column, k: int, name: str) -> D
 
 
 def occupied_keys(index: DataFrame, segments: list[Segment]) -> list[DataFrame]:
-    """The index's keys as a trie, root first: per ``segment`` and beginning of a ``key``, the ``digits`` that follow."""
+    """The index's keys as a trie, root first: per ``segment`` and beginning of a ``key``, the next ``digits``."""
     levels = [index]
     for _ in range(math.ceil(max(segment.width for segment in segments) / _DIGIT_BITS)):
         by_beginning = levels[0].groupBy("segment", F.shiftright("key", _DIGIT_BITS).alias("key"))

@@ -48,10 +48,12 @@ _FILLER_WORDS = frozenset(
 # Words and link density of a block, of those before and after it, and of its wider neighbourhoods. Its *family* are
 # the blocks directly in the same element, its *region* all blocks in there, and the outer ones those of the next
 # larger element. A share is of the page's unlinked words; a weight is against the largest family's.
-COUNTS = (
-    *(f"{count}_{place}" for place in ("own", "before", "after", "two_before", "two_after") for count in ("words", "links")),
-    *("family_words", "family_links", "family_words_per_block", "family_weight", "outer_family_weight"),
-    *(f"{scope}_{count}" for scope in ("region", "outer_region") for count in ("share", "links", "share_before", "opening_words")),
+COUNTS = tuple(
+    "words links words_before links_before words_after links_after "
+    "words_two_before links_two_before words_two_after links_two_after "
+    "family_words family_links family_words_per_block family_weight outer_family_weight "
+    "region_share region_links share_before_region region_opening_words "
+    "outer_share outer_links share_before_outer outer_opening_words".split()
 )
 
 # What the tags and names say. ``named_share`` is that of the nearest element with a side name, and 2 without one.
@@ -194,7 +196,7 @@ def text_blocks(html: str) -> list[tuple]:
         family_plain[element.holder] += n_words * (1 - density)
         family_size[element.holder] += 1
     total, heaviest = plain[-1] or 1, max(family_plain.values(), default=0) or 1
-    article_share = sum(n_words * (1 - density) for _, n_words, density, element in page.blocks if element.in_article) / total
+    article_share = sum(n * (1 - density) for _, n, density, element in page.blocks if element.in_article) / total
 
     def share(element: _Element) -> float:
         return (plain[element.end] - plain[element.first]) / total

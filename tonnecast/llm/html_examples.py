@@ -53,7 +53,9 @@ class _Author:
 
     def main_text(self, tagged: bool) -> str:
         """Only an article in its own tag may be so slight that nothing else would give it away."""
-        paragraph, longest = self.dice.choice(["p", "p", "p", "div"]), self.dice.choice(_PARAGRAPH_WORDS[0 if tagged else 3 :])
+        paragraph = self.dice.choice(["p", "p", "p", "div"])
+        longest = self.dice.choice(_PARAGRAPH_WORDS if tagged else _PARAGRAPH_WORDS[3:])
+        insets = ['<div class="ad">{}</div>', "<aside><p>{}</p></aside>"]
         kinds = {
             lambda: self.main_block(paragraph, longest // 4, longest): 20,
             lambda: self.main_block(paragraph, 1, 15): 8,
@@ -61,11 +63,12 @@ class _Author:
             lambda: self.main_block(self.dice.choice(["blockquote", "pre"]), 5, 50): 2,
             lambda: "<ul>" + "".join(self.main_block("li", 1, 20) for _ in range(3)) + "</ul>": 2,
             lambda: "<table><tr>" + "".join(self.main_block("td", 1, 6) for _ in range(3)) + "</tr></table>": 1,
-            lambda: self.dice.choice(['<div class="ad">{}</div>', "<aside><p>{}</p></aside>"]).format(self.filler(2, 50)): 2,
+            lambda: self.dice.choice(insets).format(self.filler(2, 50)): 2,
         }
 
         def pieces(most: int) -> list[str]:
-            return [piece() for piece in self.dice.choices(list(kinds), list(kinds.values()), k=self.dice.randint(0, most))]
+            count = self.dice.randint(0, most)
+            return [piece() for piece in self.dice.choices(list(kinds), list(kinds.values()), k=count)]
 
         headline = self.main_block(self.dice.choice(["h1", "h1", "h2"]), 1, 14) if self.dice.random() < 0.85 else ""
         opening = [self.main_block(paragraph, longest // 4, longest), *pieces(self.dice.choice(_MORE_PIECES))]
@@ -88,7 +91,8 @@ class _Author:
             author = self.dice.choice([self.link(2), self.filler(1, 5)])
             return shape.format(author, self.filler(3, 70)) + self.maybe(0.3, self.link(1))
 
-        inner = self.maybe(0.7, f"<h3>{self.filler(1, 3)}</h3>") + "".join(comment() for _ in range(self.dice.randint(1, 4)))
+        heading = self.maybe(0.7, f"<h3>{self.filler(1, 3)}</h3>")
+        inner = heading + "".join(comment() for _ in range(self.dice.randint(1, 4)))
         # Comments without an author differ from paragraphs by their name alone.
         return f'<div class="comments">{inner}</div>' if "{1}" in shape else self.part("", "comments", inner)
 
@@ -97,7 +101,8 @@ class _Author:
             return self.main_block(self.dice.choice(["p", "span"]), 1, self.dice.choice([3, 300]))
         notice = self.part("", "cookie", f"<p>{self.filler(5, 60)} {self.maybe(0.6, self.link(3))}</p>")
         site = self.dice.choice([self.link(3), f"<h1>{self.filler(1, 3)}</h1>"])
-        header = self.maybe(0.6, self.part("header", "masthead", site + self.maybe(0.6, f"<p>{self.filler(2, 12)}</p>")))
+        motto = self.maybe(0.6, f"<p>{self.filler(2, 12)}</p>")
+        header = self.maybe(0.6, self.part("header", "masthead", site + motto))
         menu = self.maybe(0.8, self.part("nav", "menu", self.links(2)))
         advert = self.maybe(0.5, self.part("", "advert", f"{self.filler(1, 30)} {self.maybe(0.5, self.link(4))}"))
         about = self.maybe(0.5, f"<p>{self.filler(8, 50)}</p>")

@@ -44,7 +44,8 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 2_000, depth: int = 14)
     """
     pages = labelled.where("main_text IS NOT NULL").orderBy(F.xxhash64("html")).limit(max_pages)
     wanted = F.format_string(" %s ", F.regexp_replace("main_text", r"(?U)\s+", " ")).alias("wanted")
-    dealt = pages.select(wanted, whole_text("html").alias("html")).repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    dealt = pages.select(wanted, whole_text("html").alias("html")).repartition(cores)
     blocks = dealt.select("wanted", F.inline(described_blocks(F.col("html"))))
     examples = materialize(blocks.selectExpr("features", "double(contains(wanted, ' ' || text || ' ')) AS label"))
     if examples.isEmpty():
@@ -78,7 +79,8 @@ def extract_main_text(pages: DataFrame, tree: DecisionTreeClassificationModel) -
 
     def extract(batch: pa.Array) -> pa.Array:
         blocks = (text_blocks(page.as_py()) for page in batch)
-        return pa.array([" ".join(text for text, *features in page if _accepts(root, features)) for page in blocks], pa.string())
+        kept = ([text for text, *features in page if _accepts(root, features)] for page in blocks)
+        return pa.array(map(" ".join, kept), pa.string())
 
     send_code_with_tasks()
     return pages.withColumn("text", F.arrow_udf(extract, "string")(whole_text("html")))

@@ -203,7 +203,11 @@ class _Scan:
 
 
 def _induce_all(
-    symbols: np.ndarray, n_symbols: int, valleys: Iterable[Suffixes], prefixes: _Sameness | _SharedBytes, space: Workspace
+    symbols: np.ndarray,
+    n_symbols: int,
+    valleys: Iterable[Suffixes],
+    prefixes: _Sameness | _SharedBytes,
+    space: Workspace,
 ) -> _Scan:
     """From the valleys in descending order, the scan of all suffixes in that order."""
     up, down = (_Scan(symbols, n_symbols, prefixes, space, ascending) for ascending in (True, False))

@@ -44,7 +44,7 @@ _ANSWERS = "shard long, block long, counts binary"
 
 @dataclass(frozen=True)
 class _Routing:
-    """One hop towards ``n_shards`` ranges of hashes, in which ``n_blocks`` each send a row to every ``span`` of them."""
+    """One hop towards ``n_shards`` ranges of hashes: ``n_blocks`` each send a row to every ``span`` of them."""
 
     n_shards: int
     n_blocks: int
@@ -248,7 +248,8 @@ def backoff_scores(
     spark, leave_out = docs.sparkSession, corpus is None
     blocks, n_words = _in_blocks(docs)
     known_blocks, corpus_words = (blocks, n_words) if leave_out else _in_blocks(corpus)
-    n_shards = max(math.ceil(max(n_words, corpus_words) / words_per_shard), _SHARDS_PER_TASK * shuffle_partitions(spark))
+    fewest_shards = _SHARDS_PER_TASK * shuffle_partitions(spark)
+    n_shards = max(math.ceil(max(n_words, corpus_words) / words_per_shard), fewest_shards)
     routing = _Routing(n_shards, max(blocks.count(), known_blocks.count(), 1), max(fan_out, 2))
     while routing.span * routing.fan_out < n_shards:
         routing = replace(routing, span=routing.span * routing.fan_out)

@@ -90,15 +90,17 @@ def _cut_to_fill(layout: DataFrame, capacity: int, slack: int) -> DataFrame:
     placed = layout.join(sequences, "sequence_id")
     on_line = F.expr(f"poured_before + (number - greatest(first, {n_kept})) * ({capacity} - room) + offset")
     poured = placed.where(f"number >= {n_kept}").select("piece", "length", on_line.alias("at"))
-    gaps = sequences.where(f"number < {n_kept} AND room > {slack}").selectExpr("number", "room", "room_before + before * room AS gap")
+    filled = sequences.where(f"number < {n_kept} AND room > {slack}")
+    gaps = filled.selectExpr("number", "room", "room_before + before * room AS gap")
     overlaps = (
         poured.select("*", _spanned("at", "at + length", capacity))
         .join(gaps.select("*", _spanned("gap", "gap + room", capacity)), "stretch")
         .selectExpr("*", "greatest(at, gap) AS low", "least(at + length, gap + room) AS high")
         .where(f"low < high AND low DIV {capacity} = stretch")
     )
-    staying = placed.where(f"number < {n_kept}").selectExpr("piece", "length", "number AS sequence_id", "offset", "0L AS skip")
-    return staying.union(overlaps.selectExpr("piece", "high - low", "number", f"{capacity} - room + low - gap", "low - at"))
+    staying = placed.where(f"number < {n_kept}").select("piece", "length", "number", "offset", F.lit(0))
+    moved = overlaps.selectExpr("piece", "high - low", "number", f"{capacity} - room + low - gap", "low - at")
+    return staying.union(moved).toDF(*layout.columns, "skip")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, n_sizes: int = 512, max_padding: float = 1 / 64) -> DataFrame:

@@ -146,7 +146,7 @@ def deduplicated_substrings(
     return cleaned.select(
         "doc_id",
         "n_bytes",
-        F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start).alias("n_removed"),
+        F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

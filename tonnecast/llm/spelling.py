@@ -74,7 +74,8 @@ def near_pairs(words: DataFrame, largest_group: int = 64) -> DataFrame:
         groups = materialize_narrow(groups.where("n_chunks > 0 AND members > 2").drop("n_chunks"), 2 * n_entries)
         entries = materialize_narrow(join_counted(entries, groups, ["key"], "members"), 2 * n_entries)
         chunks = entries.where("NOT divides AND gives_chunks").select("key", "word", "n")
-        grams = entries.where("NOT divides AND NOT gives_chunks").selectExpr("key", "word AS other", "n AS other_n", "shift")
+        grams = entries.where("NOT divides AND NOT gives_chunks")
+        grams = grams.selectExpr("key", "word AS other", "n AS other_n", "shift")
         found.append(chunks.join(grams, "key").where("(shift = 1 OR word < other) AND levenshtein(word, other, 1) = 1"))
         entries, n_entries = entries.where("divides"), groups.where("divides").agg(F.sum("members")).first()[0]
     return reduce(DataFrame.union, found).select("word", "n", "other", "other_n").distinct()
@@ -107,7 +108,7 @@ def group_variants(words: DataFrame, dominance: float = 5, largest_group: int =
     both_ways = "inline(array(struct(word, other, other_n), struct(other AS word, word AS other, n AS other_n)))"
     neighbours = near_pairs(words, largest_group).selectExpr(both_ways).groupBy("word")
     nearest = neighbours.agg(F.count("*").alias("n_near"), F.expr("min(struct(-other_n, other, other_n)) AS best"))
-    best = F.when((F.col("best.other_n") >= dominance * F.col("n")) & (F.col("best.other_n") > F.col("n")), F.col("best"))
+    best = F.expr(f"IF(best.other_n >= {dominance} * n AND best.other_n > n, best, NULL)")
     formed = words.join(nearest, "word", "left").select(
         "word", best.other.alias("form"), "n", F.zeroifnull("n_near").alias("n_near"), best.other_n.alias("form_n")
     )

@@ -69,7 +69,8 @@ def _judge_links(docs: DataFrame, aligner: Broadcast, commonest: Broadcast) -> D
             per_stretch[name] = np.diff(offsets_of(np.append(known[column], 0)[slots])[bounds])
         rare = pa.ListArray.from_arrays(offsets_of(slots < 0)[bounds], links.values.filter(slots < 0).cast(pa.int64()))
         figures = {name: aligned.totals(values) for name, values in per_stretch.items()}
-        return pa.record_batch({"doc_id": batch["doc_id"], **figures, "groups": aligned.groups(), "rare": aligned.gathered(rare)})
+        details = {"groups": aligned.groups(), "rare": aligned.gathered(rare)}
+        return pa.record_batch({"doc_id": batch["doc_id"], **figures, **details})
 
     figures = ", ".join(f"{name} long" for name in _FIGURES)
     return map_texts(_texts(docs), judge, f"doc_id long, {figures}, groups string, rare array<long>")
@@ -101,5 +102,5 @@ def align_documents(
 
     rare_links = judged.select("row", F.explode("rare").alias("pair")).join(pairs.hint("merge"), "pair")
     rest = rare_links.groupBy("row").agg(F.count_if("is_best").alias("more_best"), F.sum("n_documents").alias("more"))
-    totals = {"n_best": F.col("n_best") + F.zeroifnull("more_best"), "count_sum": F.col("count_sum") + F.zeroifnull("more")}
+    totals = {"n_best": F.expr("n_best + zeroifnull(more_best)"), "count_sum": F.expr("count_sum + zeroifnull(more)")}
     return judged.join(rest, "row", "left").withColumns(totals).select("doc_id", *_FIGURES, "groups")

@@ -48,7 +48,8 @@ def expand_overlaps(a_groups: np.ndarray, b_groups: np.ndarray) -> tuple[np.ndar
 def _layout(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each of the strings begins and the last one ends, and the bytes that those places count in."""
     _, offsets, content = strings.buffers()
-    return np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset), np.frombuffer(content or b"", np.uint8)
+    places = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return places, np.frombuffer(content or b"", np.uint8)
 
 
 def _cut_at(strings: pa.Array, places: np.ndarray) -> pa.Array:

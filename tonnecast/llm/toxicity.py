@@ -139,7 +139,7 @@ def _context_scores(
 
 
 def weigh_hits(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: ``doc_id, n_words, n_hits``, the weight of the ``strongest`` hit and the worst passage's ``evidence``."""
+    """Per row: ``doc_id, n_words, n_hits``, the ``strongest`` hit's weight and the worst passage's ``evidence``."""
     describe, context = per_worker(docs.sparkSession, WordMemo(model.describe)), model.context
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
