@@ -1,17 +1,17 @@
 """Arrays and priority queues that move to disk once they outgrow a task's allowance of memory."""
 
 import heapq
-import os
 import tempfile
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 
 NO_KEY = np.iinfo(np.int64).max
 
 _PAGES_PER_BLOCK = 128
+_PAIR_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,7 @@ class PriorityQueue:
         self._space, self._page_length = space, max(space.block // _PAGES_PER_BLOCK, 2)
         self._pages: list[tuple[int, np.ndarray | tuple[int, int]]] = []
         self._held_bytes, self._file = 0, None
+        self._free_slots, self._new_slots = [], count(0, _PAIR_BYTES * self._page_length)
 
     @property
     def next_key(self) -> int:
@@ -71,25 +72,28 @@ class PriorityQueue:
         self._add_run(np.column_stack([keys[order], values[order]]))
 
     def _add_run(self, run: np.ndarray) -> None:
-        pages = [run[start : start + self._page_length] for start in range(0, len(run), self._page_length)]
-        if self._space.must_spill(self._held_bytes + run.nbytes):
-            self._file = self._file or self._space.new_file()
-            first = self._file.tell()
-            pages = [(page.nbytes, first + number * pages[0].nbytes) for number, page in enumerate(pages)]
-            self._file.write(run.tobytes())
-            self._file.flush()
-        else:
-            pages = [page.copy() for page in pages]
-            self._held_bytes += run.nbytes
-        for entry in zip(run[:: self._page_length, 0].tolist(), pages):
-            heapq.heappush(self._pages, entry)
+        for start in range(0, len(run), self._page_length):
+            page = run[start : start + self._page_length]
+            heapq.heappush(self._pages, (page.item(0), self._put_away(page)))
+
+    def _put_away(self, page: np.ndarray) -> np.ndarray | tuple[int, int]:
+        """A copy of the page, or its size and place in the file, where it takes over the slot of one already read."""
+        if not self._space.must_spill(self._held_bytes + page.nbytes):
+            self._held_bytes += page.nbytes
+            return page.copy()
+        self._file = self._file or self._space.new_file()
+        slot = self._free_slots.pop() if self._free_slots else next(self._new_slots)
+        self._file.seek(slot)
+        return self._file.write(page.tobytes()), slot
 
     def _take_page(self) -> np.ndarray:
         page = heapq.heappop(self._pages)[1]
-        if isinstance(page, tuple):
-            return np.frombuffer(os.pread(self._file.fileno(), *page), np.int64).reshape(-1, 2)
-        self._held_bytes -= page.nbytes
-        return page
+        if isinstance(page, np.ndarray):
+            self._held_bytes -= page.nbytes
+            return page
+        n_bytes, slot = page
+        self._free_slots.append(self._file.seek(slot))
+        return np.frombuffer(self._file.read(n_bytes), np.int64).reshape(-1, 2)
 
     def drain(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pop blocks of keys and values in ascending order until none is left. Pushes may go on meanwhile."""

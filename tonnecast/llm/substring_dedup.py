@@ -50,7 +50,7 @@ class Sharding:
     neither, a task needs about thirty times its shard in memory.
     """
 
-    shard_bytes: int = 8 * 2**20
+    shard_bytes: int = 3 * 2**20
     crowd: int = 512
     memory_bytes: int = 16 * 2**20
     spill_dir: str | None = None
@@ -103,7 +103,9 @@ def _cut(texts: DataFrame, window: int, width: int) -> DataFrame:
     return map_texts(texts, cut, _CUTS)
 
 
-def _repeated_windows(text: np.ndarray, bounds: np.ndarray, copies: np.ndarray, window: int, space: Workspace) -> np.ndarray:
+def _repeated_windows(
+    text: np.ndarray, bounds: np.ndarray, copies: np.ndarray, window: int, space: Workspace
+) -> np.ndarray:
     """Whether a window that occurs twice starts at each byte of a shard, whose segments begin at ``bounds``."""
     repeated = space.zeros(len(text), np.bool_)
     group, last_position, last_group = 0, 0, -1
@@ -164,7 +166,7 @@ def _with_bytes(wanted: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _united(spans: Column) -> Column:
-    """The maximal runs that the spans cover. With starts and ends sorted apart, a gap is an end before the next start."""
+    """The maximal runs that the spans cover. Sorted apart, starts and ends show a gap as an end before a start."""
 
     def runs(pairs: Column) -> Column:
         gaps = F.filter(pairs, lambda pair: F.coalesce(pair.end < pair.start, F.lit(True)))
@@ -196,7 +198,8 @@ def _repeated_spans(texts: DataFrame, window: int, widths: Sequence[int], shardi
         found = found.union(_repeated_spans(as_texts, window, widths[1:], sharding))
     found = materialize_narrow(found.join(distinct.select(*_SEGMENT_KEY, "copies").hint("merge"), _SEGMENT_KEY), n_cuts)
 
-    placed = join_counted(candidates.drop("copies"), found, _SEGMENT_KEY, "copies").withColumn("span", F.explode("spans"))
+    placed = join_counted(candidates.drop("copies"), found, _SEGMENT_KEY, "copies")
+    placed = placed.withColumn("span", F.explode("spans"))
     in_text = F.expr("struct(start + span.start AS start, start + span.end AS end)")
     spans = placed.groupBy(*_TEXT_KEY).agg(F.collect_set(in_text).alias("spans"))
     return spans.select(*_TEXT_KEY, _united(F.col("spans")).alias("spans"))
@@ -231,5 +234,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, sharding: Sharding = S
     marked = rows.join(_repeated_spans(texts, min_bytes, widths, sharding), _TEXT_KEY, "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     content, spans, kept = F.col("text"), F.col("spans"), F.col("kept")
-    cleaned = marked.select("row", spans, F.length(content).cast("long").alias("size"), _without(content, spans).alias("kept"))
-    return unboxed(cleaned, text=F.make_valid_utf8(kept.cast("string")), n_bytes=F.col("size"), removed=spans, kept=kept)
+    size = F.length(content).cast("long").alias("size")
+    cleaned = marked.select("row", spans, size, _without(content, spans).alias("kept"))
+    text = F.make_valid_utf8(kept.cast("string"))
+    return unboxed(cleaned, text=text, n_bytes=F.col("size"), removed=spans, kept=kept)
