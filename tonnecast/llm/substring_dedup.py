@@ -6,9 +6,10 @@ string inside it that is picked by content alone, a minimizer (Roberts et al., 2
 windows around one anchor form a *segment*. Segments go to the shard of their anchor, where external induced
 sorting puts equal windows side by side.
 
-Only hashes travel until it is known which anchors occur twice. Equal segments are sorted once, with their
-number of copies. The segments of a crowded anchor, as around a very common phrase, are cut anew at longer
-anchors, so that no shard depends on how common anything is.
+Only hashes travel until it is known which anchors occur twice. Equal segments are collapsed into one with
+a number of copies, and an anchor that has nothing but such copies leaves no window to decide. The segments of a
+crowded anchor, as around a very common phrase, are cut anew at longer anchors, so that no shard depends on how
+common anything is.
 """
 
 import math
@@ -36,7 +37,7 @@ _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 _TEXT_KEY = ["text_id", "text_digest"]
 _SEGMENT_KEY = ["anchor", "digest"]
-_CUTS = "text_id long, text_digest long, copies long, start int, size int, anchor long, digest long"
+_CUTS = "text_id long, text_digest long, copies long, start int, size int, n_anchors int, anchor long, digest long"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -57,12 +58,12 @@ class Sharding:
 
 
 def _anchor_places(content: np.ndarray, window: int, width: int) -> np.ndarray:
-    """For each window, where its first string of ``width`` bytes with the least hash of its opening begins."""
+    """For each window, where the first of its strings of ``width`` bytes with the least rolling hash begins."""
     n_windows, choices = len(content) - window + 1, window - width + 1
-    n_places = math.ceil((len(content) - width + 1) / choices) * choices
-    openings = np.ndarray(n_places, "<u8", np.pad(content, (0, choices + 8)), strides=1)
-    hashes = (openings << np.uint64(8 * max(8 - width, 0))) * _SCATTER
-    labels = (hashes >> np.uint64(32) << np.uint64(32) | np.arange(n_places, dtype=np.uint64)).reshape(-1, choices)
+    n_places, n_words = math.ceil((len(content) - width + 1) / choices) * choices, max(width - 7, 1)
+    words = np.ndarray(n_places + n_words, "<u8", np.pad(content, (1, choices + 8)), strides=1)
+    sums = np.cumsum((words << 8 * max(8 - width, 0)) * _SCATTER >> 32)
+    labels = ((sums[n_words:] - sums[:-n_words]) << 32 | np.arange(n_places, dtype=np.uint64)).reshape(-1, choices)
     # A window's choices are the end of one row and the beginning of the next.
     ends = np.minimum.accumulate(labels[:, ::-1], axis=1)[:, ::-1].ravel()
     beginnings = np.minimum.accumulate(labels, axis=1).ravel()
@@ -87,18 +88,29 @@ def _hashes(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return np.array(hashes, np.uint64).view(np.int64)
 
 
+def _segment_starts(text: np.ndarray, first: np.ndarray, anchors: np.ndarray, window: int) -> np.ndarray:
+    """Which runs begin a segment. In periodic text one anchor recurs in many short runs, which stay together."""
+    changes = np.union1d(run_starts(text), run_starts(anchors))
+    since_change = first - np.repeat(first[changes], np.diff(changes, append=len(first)))
+    return np.union1d(changes, run_starts(since_change // window))
+
+
 def _cut(texts: DataFrame, window: int, width: int) -> DataFrame:
-    """Where each segment of each text lies, with hashes of its anchor and of its bytes."""
+    """Where each segment of each text lies, with hashes of its bytes and of its anchor, and how often it has that."""
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         content, bounds = unpacked(batch["text"], "u1"), offsets_of(pc.binary_length(batch["text"]).to_numpy())
         runs = np.concatenate([np.empty((0, 4), np.int64), *_runs_of_windows(content, bounds, window, width)])
-        text, first, n_windows, anchor = runs.T
-        size = n_windows + window - 1
-        columns = {name: batch[name].take(text) for name in (*_TEXT_KEY, "copies")}
-        columns |= {"start": (first - bounds[text]).astype(np.int32), "size": size.astype(np.int32)}
-        columns |= {"anchor": _hashes(content, anchor, anchor + width), "digest": _hashes(content, first, first + size)}
-        return pa.record_batch(columns)
+        text, first, n_windows, place = runs.T
+        anchors = _hashes(content, place, place + width)
+        starts = _segment_starts(text, first, anchors, window)
+        text, first, size = text[starts], first[starts], np.add.reduceat(n_windows, starts) + window - 1
+        lengths = {"start": first - bounds[text], "size": size, "n_anchors": np.diff(starts, append=len(runs))}
+        return pa.record_batch(
+            {name: batch[name].take(text) for name in (*_TEXT_KEY, "copies")}
+            | {name: values.astype(np.int32) for name, values in lengths.items()}
+            | {"anchor": anchors[starts], "digest": _hashes(content, first, first + size)}
+        )
 
     return map_texts(texts, cut, _CUTS)
 
@@ -176,27 +188,37 @@ def _united(spans: Column) -> Column:
     return let(F.arrays_zip(F.sort_array(spans.start), ends_before).cast(_SPANS), runs)
 
 
+def _sort_or_cut_anew(segments: DataFrame, window: int, wider: Sequence[int], sharding: Sharding) -> DataFrame:
+    """The ``spans`` in segments. Those of a crowded anchor are texts to be cut at the ``wider`` anchors."""
+    segments = materialize(segments.select(*_SEGMENT_KEY, "copies", "size", "crowd", "text"), {"compression": "zstd"})
+    crowded = (F.col("crowd") > sharding.crowd) & F.lit(bool(wider))
+    n_bytes, n_crowded = segments.agg(F.sum(F.when(~crowded, F.col("size"))), F.count_if(crowded)).first()
+    found = _sort_shards(segments.where(~crowded), n_bytes or 0, window, sharding)
+    if not n_crowded:
+        return found
+    as_texts = segments.where(crowded).select(*_SEGMENT_KEY, "copies", "text").toDF(*_TEXT_KEY, "copies", "text")
+    return found.union(_repeated_spans(as_texts, window, wider, sharding))
+
+
 def _repeated_spans(texts: DataFrame, window: int, widths: Sequence[int], sharding: Sharding) -> DataFrame:
     """The ``spans`` of the texts that have any. A text stands for a number of ``copies`` of itself."""
     cuts = materialize(_cut(texts, window, widths[0]))
     n_cuts = cuts.count()
-    shared = materialize_narrow(cuts.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1"), n_cuts)
-    candidates = materialize_narrow(join_counted(cuts, shared, ["anchor"], "n").drop("n"), n_cuts)
+    uses = cuts.groupBy("anchor").agg(F.expr("sum(copies * n_anchors) AS n"))
+    shared = materialize_narrow(uses.where("n > 1"), n_cuts)
+    candidates = materialize_narrow(join_counted(cuts.drop("n_anchors"), shared, ["anchor"], "n").drop("n"), n_cuts)
 
     first_place = F.min(F.struct(*_TEXT_KEY, "start", "size")).alias("place")
     distinct = candidates.groupBy(*_SEGMENT_KEY).agg(F.sum("copies").alias("copies"), first_place)
     distinct = materialize_narrow(distinct.select(*_SEGMENT_KEY, "copies", "place.*"), n_cuts)
-    crowds = materialize_narrow(distinct.groupBy("anchor").agg(F.count("*").alias("crowd")), n_cuts)
-    wanted = join_counted(distinct, crowds, ["anchor"], "crowd")
-    crowded = (F.col("crowd") > sharding.crowd) & F.lit(len(widths) > 1)
-    segments = materialize(_with_bytes(wanted, texts).drop("start"), {"compression": "zstd"})
-    n_bytes, n_crowded = segments.agg(F.sum(F.when(~crowded, F.col("size"))), F.count_if(crowded)).first()
-
-    found = _sort_shards(segments.where(~crowded), n_bytes or 0, window, sharding).where("size(spans) > 0")
-    if n_crowded:
-        as_texts = segments.where(crowded).select(*_SEGMENT_KEY, "copies", "text").toDF(*_TEXT_KEY, "copies", "text")
-        found = found.union(_repeated_spans(as_texts, window, widths[1:], sharding))
-    found = materialize_narrow(found.join(distinct.select(*_SEGMENT_KEY, "copies").hint("merge"), _SEGMENT_KEY), n_cuts)
+    crowds = distinct.groupBy("anchor").agg(F.count("*").alias("crowd"), F.expr("min(copies) > 1 AS all_copied"))
+    crowds = materialize_narrow(crowds, n_cuts)
+    distinct = materialize_narrow(join_counted(distinct, crowds, ["anchor"], "crowd"), n_cuts)
+
+    in_doubt = _sort_or_cut_anew(_with_bytes(distinct.where("NOT all_copied"), texts), window, widths[1:], sharding)
+    spans = "IF(all_copied, array(struct(0 AS start, size AS end)), spans) AS spans"
+    found = distinct.join(in_doubt.hint("merge"), _SEGMENT_KEY, "left").selectExpr(*_SEGMENT_KEY, "copies", spans)
+    found = materialize_narrow(found.where("size(spans) > 0"), n_cuts)
 
     placed = join_counted(candidates.drop("copies"), found, _SEGMENT_KEY, "copies")
     placed = placed.withColumn("span", F.explode("spans"))
