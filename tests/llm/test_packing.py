@@ -74,7 +74,7 @@ def test_a_plan_has_one_place_for_each_item_and_is_near_its_bound(histogram):
 def test_the_encoder_gives_the_ids_of_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
-    marks = [" ", "\n", "́", "'s", "Σ", "word", ".", ",", " ", "<|endoftext|>", "\x1c"]
+    marks = [" ", "\n", "\u0301", "'s", "Σ", "word", ".", ",", "\u00a0", "<|endoftext|>", "\x1c"]
     parts = st.text() | st.sampled_from(marks)
 
     @settings(deadline=None, max_examples=300)

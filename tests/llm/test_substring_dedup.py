@@ -89,7 +89,7 @@ def test_a_shard_is_sorted_in_a_fraction_of_the_memory_that_it_would_take(tmp_pa
 def test_a_worked_case(spark):
     rows = list(enumerate(["the red fox", "a red fir", "xaaaaaaby", "red", " fir", "12345é", "12345è"], 1))
     cleaned = {row.doc_id: row for row in remove_repeats(documents(spark, rows), 5).collect()}
-    assert [cleaned[doc_id].text for doc_id in range(1, 7)] == ["theox", "air", "xby", "red", " fir", "�"]
+    assert [cleaned[doc_id].text for doc_id in range(1, 7)] == ["theox", "air", "xby", "red", " fir", "\ufffd"]
     assert (cleaned[1].removed, cleaned[6].kept, cleaned[1].spans) == ([(3, 9)], b"\xa9", "mine")
 
 
