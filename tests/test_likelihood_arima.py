@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import target_series, through
+from tests.support import assert_same_rows, target_series, through
 from tests.test_models import MONTHS, WAVE, run
 from tonnecast.models.kalman import autocovariances
 from tonnecast.models.likelihood_arima import likelihood_arima
@@ -101,8 +101,8 @@ def test_intervals_enclose_most_held_out_sales(fits):
 
 def test_short_and_exact_series_are_continued_without_a_model():
     regular = (100 + MONTHS + WAVE).round(5)
-    fitted = run(likelihood_arima, regular[:36], [7.0] * 30, [1.0, 2.0, 9.0], [0.0])
-    assert fitted["forecast"][:, 1] == pytest.approx([regular[37], 7, 4, 0]) and not any(fitted["fit"])
+    fitted = run(likelihood_arima, regular[:36], [7.0] * 30, [1.0, 2.0, 9.0], [0.0], range(6))
+    assert fitted["forecast"][:, 1] == pytest.approx([regular[37], 7, 4, 0, 7]) and not any(fitted["fit"])
 
 
 def test_series_in_a_batch_do_not_influence_each_other():
@@ -112,6 +112,12 @@ def test_series_in_a_batch_do_not_influence_each_other():
     assert run(likelihood_arima, *series, horizon=14)["spread"] == pytest.approx(np.array(alone), rel=1e-5)
 
 
+def test_the_two_passes_can_fit_by_exact_likelihood(spark, awkward_data):
+    intervals = arima.arima_likelihood_intervals(spark, awkward_data).selectExpr("product_id", "greatest(tn, 0D)")
+    passes = arima.arima_two_pass_job(spark, awkward_data, exact=True).where("n_obs > 0")
+    assert_same_rows(passes.select("product_id", "tn"), intervals, 1e-5)
+
+
 def test_awkward_series_have_finite_forecasts_and_failures_are_reported(spark, awkward_data, tmp_path, monkeypatch):
     series = target_series(awkward_data)
     latest = {product: through(months)[-1] for product, months in series.items() if through(months)}

@@ -145,7 +145,12 @@ def _described(batch: np.ndarray, orders: np.ndarray, coefs: np.ndarray, horizon
     return mean, sigma2, log_likelihood, mean + predicted[n + np.arange(horizon)[:, None], 0, series], effects
 
 
-def likelihood_arima(batch: np.ndarray, horizon: int, max_orders=MAX_ORDERS) -> dict:
+def _varies(tonnes: np.ndarray) -> np.ndarray:
+    rounded = np.round(tonnes, DECIMALS)
+    return np.fmax.reduce(rounded) > np.fmin.reduce(rounded)
+
+
+def likelihood_arima(batch: np.ndarray, horizon: int, seasonal: bool = True, max_orders=MAX_ORDERS) -> dict:
     """Select and fit a model per gapless series; give its ``forecast``, their standard ``spread`` and the ``fit``.
 
     A season needs two years of values. A series that is too short, or constant once differenced, has no ``fit``
@@ -153,9 +158,9 @@ def likelihood_arima(batch: np.ndarray, horizon: int, max_orders=MAX_ORDERS) ->
     """
     check_max_orders(max_orders)
     size, n = sizes(batch), counts(batch)
-    differences = Differences(batch / size, n >= 2 * SEASON)
-    rounded = np.round(differences.stationary * size, DECIMALS)
-    fitted = np.flatnonzero((n >= SHORTEST_FITTED) & (np.nanmax(rounded, axis=0) > np.nanmin(rounded, axis=0)))
+    is_line = (n >= SHORTEST_FITTED) & _varies(batch) & ~_varies(np.diff(batch, axis=0))
+    differences = Differences(batch / size, seasonal & (n >= 2 * SEASON), is_line)
+    fitted = np.flatnonzero((n >= SHORTEST_FITTED) & _varies(differences.stationary * size))
     future = np.tile(means(differences.stationary), (horizon, 1))
     effects, fits = np.zeros((horizon, *future.shape)), np.full(len(n), None)
     if fitted.size:

@@ -137,16 +137,17 @@ def apply_to_each(series: DataFrame, model: Callable[[np.ndarray], float]) -> Da
 
 
 def arima_forecasts(
-    series: DataFrame, seasonal: bool, horizon: int = HORIZON, max_orders=MAX_ORDERS
+    series: DataFrame, seasonal: bool, horizon: int = HORIZON, max_orders=MAX_ORDERS, exact: bool = False
 ) -> DataFrame:
     """Select an ARIMA per gapless series; ``tn`` is its last step, clipped at zero.
 
-    A seasonal search leaves out the series that are too short for it.
+    A seasonal search leaves out the series that are too short for it. The ``exact`` likelihood takes several times
+    as long as the conditional one; :func:`arima_intervals` gives the orders that it selects.
     """
     check_max_orders(max_orders)
     if seasonal:
         series = series.where(F.size("history") >= SHORTEST_SEASONAL)
-    model = partial(auto_arima, horizon=horizon, seasonal=seasonal, max_orders=max_orders)
+    model = partial(likelihood_arima if exact else auto_arima, horizon=horizon, seasonal=seasonal, max_orders=max_orders)
     fitted = fit_batches(series, model, "arima_order array<int>, forecast array<double>")
     return fitted.withColumn("tn", clip_non_negative(F.get("forecast", horizon - 1))).drop("forecast")
 

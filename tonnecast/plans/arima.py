@@ -64,16 +64,18 @@ def arima_two_pass_job(
     seed: int = SEED,
     resume: bool = False,
     chunks: int = 0,
+    exact: bool = False,
 ) -> DataFrame:
     """Write ``arima.csv``: a seasonal ARIMA per target with two years of values, else a plain one.
 
     With ``noisy``, the series are perturbed first and the file gets a name of its own. With
     ``resume``, what a stopped run with the same parameters and sales left in ``output`` is kept. Each pass is
-    saved in ``chunks``, by default one for every few minutes of work.
+    saved in ``chunks``, by default one for every few minutes of work. With ``exact``, models are selected and
+    fitted by their exact likelihood, which is slower and somewhat more accurate.
     """
     experiment, sigma = Experiment(spark, output), sigma if noisy else 0.0
     marks = inputs.fingerprints(spark, data_dir, "sell_in")
-    run = Run(experiment, inputs.variant_name("arima", sigma), origin, horizon, marks, sigma, seed, chunks)
+    run = Run(experiment, inputs.variant_name("arima", sigma), origin, horizon, marks, sigma, seed, chunks, exact)
     return _two_passes(run, data_dir, resume).drop("run")
 
 

@@ -43,13 +43,14 @@ class Run:
     sigma: float = 0.0
     seed: int = SEED
     chunks: int = 0
+    exact: bool = False
     on_fitted: Callable[[str, int], None] = lambda model, chunk: None
 
     @property
     def checkpoint(self) -> ForecastCheckpoint:
         path = self.experiment.path("checkpoints", f"{self.name}_{self.origin}_plus_{self.horizon}")
         parameters = {"inputs": self.input_marks, "sigma": self.sigma, "seed": self.seed}
-        return ForecastCheckpoint(self.experiment.spark, path, parameters)
+        return ForecastCheckpoint(self.experiment.spark, path, parameters | ({"exact": True} if self.exact else {}))
 
 
 class _Tally:
@@ -68,7 +69,7 @@ class _Tally:
 
 
 def _fit(run: Run, series: DataFrame, model: str, tally: _Tally) -> DataFrame:
-    fitted = arima_forecasts(series, model == "seasonal", run.horizon)
+    fitted = arima_forecasts(series, model == "seasonal", run.horizon, exact=run.exact)
     made_by = [f"nvl2(tn, '{model}', NULL) AS model", f"nvl2(tn, {tally.number}, NULL) AS run"]
     return fitted.selectExpr("product_id", "status", "tn", "error", *made_by)
 
