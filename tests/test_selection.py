@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, target_series
 from tonnecast.functions.periods import shift_month
 from tonnecast.operators.ensemble import same_names
 from tonnecast.operators.selection import aggregated, forward_selection
+from tonnecast.plans.automatic import auto_leaderboard
 from tonnecast.plans.validation import greedy_ensemble_job
 from tonnecast.session import small_table
 from tonnecast.sources.experiment import Experiment
@@ -47,6 +48,12 @@ def test_the_job_equals_a_plain_greedy_run(spark, any_data, tmp_path):
     assert_same_rows(experiment.read_forecast("greedy_blend"), [row[:2] for row in expected])
 
 
+def test_the_automatic_forecast_can_blend_by_the_median(spark, sample_data, tmp_path):
+    auto_leaderboard(spark, sample_data, tmp_path, metric="median_relative_error", candidates=["theta"])
+    blend = Experiment(spark, tmp_path).read_report("auto_median_relative_error_validation")
+    assert blend["error"] <= min(blend["model_errors"].values()) and sum(blend["weights"].values()) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("blends_per_pass", [1, 64])
 def test_a_measure_of_the_callers_with_a_tie_and_an_early_best_round(spark, blends_per_pass):
     cases = small_table(spark, [(9.0, 9.0, 12.0, 10.0)], "twin double, low double, high double, actual double")

@@ -21,6 +21,7 @@ from tonnecast.operators.panel import at_cutoffs, calendar_histories
 from tonnecast.operators.per_series import NOT_FINITE, calendar_forecasts
 from tonnecast.operators.ranking import exact_medians
 from tonnecast.operators.scoring import rmse
+from tonnecast.operators.selection import MEASURES, forward_selection
 from tonnecast.session import materialize, side_by_side, small_table
 
 log = logging.getLogger(__name__)
@@ -59,8 +60,8 @@ class AutoSettings:
     tree_settings: trees.TreeSettings = trees.TreeSettings()
 
     def __post_init__(self):
-        if self.metric not in METRICS:
-            raise ValueError(f"unknown metric {self.metric!r}; choose from {METRICS}")
+        if self.metric not in (known := sorted({*METRICS, *MEASURES})):
+            raise ValueError(f"unknown metric {self.metric!r}; choose from {known}")
         if not set(self.candidates) <= set(KNOWN_CANDIDATES):
             raise ValueError(f"unknown candidates in {self.candidates}; choose from {KNOWN_CANDIDATES}")
 
@@ -208,7 +209,13 @@ def candidate_forecasts(
 
 
 def blended(forecasts: DataFrame, metric: str) -> Ensemble:
-    """Weigh the candidates in a stored result of :func:`candidate_forecasts` by validation error."""
+    """Weigh the candidates in a stored result of :func:`candidate_forecasts` by validation error.
+
+    Metrics whose best weights cannot be solved for are served by forward selection.
+    """
     present = [name for name in KNOWN_CANDIDATES if name in forecasts.columns]
     cases = forecasts.where(F.isnotnull("actual"))
-    return Ensemble(forecasts, best_blend(cases, same_names(present), metric))
+    if metric in METRICS:
+        return Ensemble(forecasts, best_blend(cases, same_names(present), metric))
+    selected = forward_selection(cases, same_names(present), MEASURES[metric]).blend
+    return Ensemble(forecasts, selected or Blend(dict.fromkeys(present, 1 / len(present))))

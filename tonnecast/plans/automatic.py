@@ -179,9 +179,10 @@ def auto_forecast_job(
 ) -> DataFrame:
     """Write ``auto_<metric>.csv``: the validated blend's forecast for the last month of the horizon.
 
-    ``metric`` is ``rmse``, ``mae``, or the scale-free ``mape`` or ``mase``. ``candidates`` may also name the
-    ``recurrent`` and ``attention`` networks; none starts after ``time_limit`` seconds. With ``noisy``, the
-    series are perturbed first and the results are stored under a name of their own.
+    ``metric`` is ``rmse``, ``mae``, ``total_error_rate``, or the scale-free ``mape``, ``mase`` or
+    ``median_relative_error``. ``candidates`` may also name the ``recurrent`` and ``attention`` networks; none
+    starts after ``time_limit`` seconds. With ``noisy``, the series are perturbed first and the results are stored
+    under a name of their own.
     """
     experiment, sigma = Experiment(spark, output), sigma if noisy else 0.0
     settings = AutoSettings(origin, horizon, windows, metric, candidates, time_limit, seed, TreeSettings(trees, depth))
