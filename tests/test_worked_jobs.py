@@ -31,7 +31,7 @@ FIRST = {month(2): 2.0, month(8): 4.0, month(9): 6.0, month(10): 12.0, month(12)
 # The delivered lines and their flaws are made up for the tests.
 DELIVERED = {
     ("sales", "sell_in"): [
-        "﻿tn product_id periodo customer_id plan_precios_cuidados cust_request_qty cust_request_tn",
+        "\ufefftn product_id periodo customer_id plan_precios_cuidados cust_request_qty cust_request_tn",
         "1.5e1 7 201903  0 2 -3\r",
         "5 7 201904 1 1 1 5",
         "1,5 7 201902 1 0 1 1",

@@ -47,7 +47,8 @@ class BandedTrees:
         histogram = examples.groupBy(_unsteadiness().alias("kind"), residual.alias("residual")).count()
         levels = F.percentile("residual", [percent / 100 for percent in range(101)], F.col("count"))
         classes = histogram.rollup("kind").agg(levels, F.sum("count")).collect()
-        return BandedTrees(model, step, {kind: own for kind, own, n in classes if kind is None or n >= _SMALLEST_CLASS})
+        percentiles = {kind: sorted(own) for kind, own, n in classes if kind is None or n >= _SMALLEST_CLASS}
+        return BandedTrees(model, step, percentiles)
 
     def applied_to(self, examples: DataFrame, levels: Sequence[int]) -> DataFrame:
         """Add the prediction in tonnes as ``mean_tn``, and the ``quantiles`` at the percent ``levels``."""
