@@ -82,6 +82,23 @@ def test_misleading_names_lose_no_text_and_foreign_ones_hide_no_comments(spark,
     assert extracted(spark, tree, pages) == [ARTICLE] * len(pages)
 
 
+def test_slight_articles_and_long_discussions(spark, tree):
+    one, two, three = prose(4, 12), prose(5, 18), prose(6, 9)
+    title, rest, remarks = "<h1>A headline</h1>", f"<p>{one}</p><p>{two}</p><p>{three}</p>", f"<p>{REMARK}</p>" * 2
+    articles = [
+        title + rest,
+        f"<div class=entry-content>{title}{rest}</div>",
+        f"<main>{title}{rest}</main><ol class=comment-list>{f'<li><b>Kim</b>{remarks}' * 12}</ol>",
+        f"<article><header>{title}<p>{one}</p></header><div><p>{two}</p><p>{three}</p></div></article>",
+        f"<article>{title}<p>{one}</p><section id=social-impact><p>{two}</p><p>{three}</p></section></article>",
+        f"<article>{title}<div><p>{one}</p></div><blockquote><p>{two}</p></blockquote><ul><li>{three}</ul></article>",
+        f"<article>{title}{rest}<footer>Filed under news</footer></article><aside><article>{remarks}</article></aside>",
+        f"<div id=cookie-notice>{remarks}</div><article>{title}{rest}<form>{remarks}</form></article>",
+    ]
+    pages = [f"<header><h1>Site</h1>{LINKS}</header>{article}<footer>{REMARK}</footer>" for article in articles]
+    assert extracted(spark, tree, pages) == [f"A headline {one} {two} {three}"] * len(pages)
+
+
 def test_counts_decide_and_suffice_where_names_and_structural_tags_are_scrambled(spark, tree):
     assert tree.featureImportances.toArray()[: len(COUNTS)].sum() > 0.75
     nameless = F.regexp_replace("html", '(class|id)="[^"]*"', 'class="x7"')

@@ -56,7 +56,8 @@ COUNTS = tuple(
     "outer_share outer_links share_before_outer outer_opening_words".split()
 )
 
-# What the tags and names say. ``named_share`` is that of the nearest element with a side name, and 2 without one.
+# What the tags and names say. ``named_share`` is 2 outside any element with a side name. Inside one it is that
+# element's share if it holds a title, as a misnamed wrapper of the article would, and else 0.
 MARKUP = ("heading", "is_prose", "in_side_tag", "named_share", "in_article", "article_share")
 
 
@@ -190,6 +191,7 @@ def text_blocks(html: str) -> list[tuple]:
 
     words = [0, *accumulate(n_words for _, n_words, _, _ in page.blocks)]
     plain = [0, *accumulate(n_words * (1 - density) for _, n_words, density, _ in page.blocks)]
+    titles = [0, *accumulate(element.tag in ("h1", "h2") for *_, element in page.blocks)]
     family_words, family_plain, family_size = Counter(), Counter(), Counter()
     for _, n_words, density, element in page.blocks:
         family_words[element.holder] += n_words
@@ -217,6 +219,8 @@ def text_blocks(html: str) -> list[tuple]:
     for place, (text, _, _, element) in enumerate(page.blocks):
         counts = near[place] + near[place - 1] + near[place + 1] + near[place - 2] + near[place + 2]
         kind = _HEADING_RANKS.get(element.tag, 0), element.tag in _PROSE
-        setting = element.in_side_tag, share(element.named) if element.named else 2, element.in_article, article_share
+        named = element.named
+        named_share = share(named) * (titles[named.end] > titles[named.first]) if named else 2
+        setting = element.in_side_tag, named_share, element.in_article, article_share
         described.append((text, *counts, *neighbourhoods[element.holder], *kind, *setting))
     return described
