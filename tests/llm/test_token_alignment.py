@@ -84,7 +84,8 @@ def test_remembered_stretches_give_the_groups_of_whole_texts(files, tmp_path, sp
     files = str(tmp_path / "a.json"), files[1]
     a.save(files[0])
     aligner = TokenAligner(*files)
-    marks = [" ", " ", "  ", "\n", "\r", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "'s", "word", "é", ".", "12"]
+    marks = [" ", " ", "  ", "\n", "\r", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
+    marks += ["'s", "word", "é", ".", "12"]
     parts = st.text(max_size=3) | st.sampled_from(marks) | st.sampled_from([*marks, "<|endoftext|>", "<s>", "▁"])
 
     @settings(deadline=None, max_examples=400)

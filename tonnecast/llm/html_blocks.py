@@ -4,7 +4,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from html import unescape
 from itertools import accumulate
 
@@ -82,7 +81,6 @@ class _Element:
         return self.named is self or self.tag not in _INLINE
 
 
-@lru_cache(maxsize=10_000)
 def _is_side_name(name: str, inline: bool) -> bool:
     """Whether the whole name says so, as "cookie-banner" does and "binary-search" does not."""
     words = set(map(str.lower, _NAME_PART.findall(name))) - _FILLER_WORDS

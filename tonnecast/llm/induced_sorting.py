@@ -25,8 +25,6 @@ LONGEST_TEXT = 2**31 - 2
 _LOW_HALF = 2**32 - 1
 _OPEN = -1
 _COMPARED_AT_ONCE = np.arange(12)
-# Inside a block each generation of induced suffixes costs a pass, so the few remote ones get passes of their own.
-_NEAR_GENERATIONS = 3
 
 # Positions of suffixes in the order of a scan, and the common prefix of each with the one scanned before.
 Suffixes = tuple[np.ndarray, np.ndarray]
@@ -37,8 +35,8 @@ class _Sameness:
 
     limit = 1
 
-    def of_symbols(self, positions: np.ndarray) -> np.ndarray:
-        return np.zeros_like(positions)
+    def between(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        return np.zeros_like(earlier)
 
     def compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.zeros_like(left)
@@ -55,8 +53,8 @@ class _SharedBytes:
     def located(self, positions: np.ndarray) -> np.ndarray:
         return positions if self.places is None else self.places[positions].astype(np.int64)
 
-    def of_symbols(self, positions: np.ndarray) -> np.ndarray:
-        return self.located(positions + 1) - self.located(positions)
+    def between(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        return self.located(later) - self.located(earlier)
 
     def compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Read the text itself, as is needed for the first suffix of a bucket."""
@@ -86,13 +84,22 @@ def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     return minima
 
 
-def _chain_order(keys: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """The order of nodes by their keys, then by those of the nodes that follow them, down to a unique key."""
-    while True:
-        distinct, ranks = np.unique(keys, return_inverse=True)
-        if len(distinct) == len(keys):
-            return ranks.argsort()
+def _chain_order(keys: np.ndarray, following: np.ndarray, n_roots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order nodes by their keys, then by those of the nodes that follow them, down to a root, whose key is unique.
+
+    The roots come first in ``keys``, and are left out of the order. For each node and the one before it, the
+    second result has the two nodes at which their chains part.
+    """
+    levels = []
+    while (ranks := np.unique(keys, return_inverse=True)[1]).max(initial=0) + 1 < len(keys):
+        levels.append((ranks, following))
         keys, following = ranks * len(keys) + ranks[following], following[following]
+    order = ranks[n_roots:].argsort() + n_roots
+    parting = np.array([np.roll(order, 1), order])
+    for ranks, following in reversed(levels):
+        alike = np.flatnonzero(np.equal(*ranks[parting[:, 1:]])) + 1
+        parting[:, alike] = following[parting[:, alike]]
+    return order, parting
 
 
 class _Scan:
@@ -123,7 +130,10 @@ class _Scan:
         self._queue.push(((self._buckets(positions) + 1) << 32 | times)[::-1], (positions << 32 | common)[::-1])
 
     def _induced_within(self, keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """In order, the suffixes that a popped block induces ahead of all that is queued, and which are remote."""
+        """In order, the suffixes that a popped block induces ahead of all that is still queued.
+
+        Also, for each and the one before it, the two suffixes at which they part, numbered through the block and on.
+        """
         horizon, buckets, generations = self._queue.next_key >> 32, keys >> 32, []
         while len(positions):
             induced = self._buckets(positions - 1)
@@ -134,12 +144,13 @@ class _Scan:
         firsts = np.cumsum([len(roots), *map(len, positions)])
         following = [np.arange(len(roots))] * 2 + [first + own for first, own in zip(firsts, parents)]
         node_keys = np.concatenate([keys[roots], np.concatenate(buckets) << 32 | _LOW_HALF])
-        order = _chain_order(node_keys, np.concatenate(following)) - len(roots)
-        order = order[order >= 0]
-        return np.concatenate(positions)[order], order >= sum(map(len, positions[:_NEAR_GENERATIONS]))
+        order, parting = _chain_order(node_keys, np.concatenate(following), len(roots))
+        numbers = np.append(roots, order)
+        numbers[order] = len(keys) + np.arange(len(order))
+        return np.concatenate(positions)[order - len(roots)], numbers[parting]
 
     def _induce(
-        self, buckets: np.ndarray, positions: np.ndarray, common: np.ndarray, within: np.ndarray, remote: np.ndarray
+        self, buckets: np.ndarray, positions: np.ndarray, common: np.ndarray, within: np.ndarray, parting: np.ndarray
     ) -> np.ndarray:
         """Queue what a block induces, and return its common prefixes with the open ones at ``within`` filled in."""
         induced = self._buckets(positions - 1)
@@ -148,29 +159,26 @@ class _Scan:
         symbols, times = keys >> 33, keys & _LOW_HALF
         children = positions[times - self._time] - 1
 
+        # A child shares some bytes with the one before it, and then the least of what is known from first to last.
         known = np.concatenate([self._lows, common], dtype=self._lows.dtype, casting="unsafe")
         shift = len(self._lows) - self._time
-        last = times + shift
-        first = np.roll(last, 1) + 1
-        opening = run_starts(symbols)
+        last, alike = times + shift, self._prefixes.between(children, children + 1)
+        first, opening = np.roll(last, 1) + 1, run_starts(symbols)
         first[opening] = self._low_times.searchsorted(self._last_induced[symbols[opening]], "right")
         self._last_induced[symbols[opening - 1]] = times[opening - 1]
+        skipping = np.flatnonzero(parting[1] != within)
+        first[skipping], last[skipping] = parting[:, skipping] + len(self._lows) + [[1], [0]]
+        alike[skipping] = self._prefixes.between(children[skipping], positions[parting[1, skipping]])
 
         def shared(which: np.ndarray | slice) -> np.ndarray:
-            total = self._prefixes.of_symbols(children[which]) + _range_minima(known, first[which], last[which])
-            return np.minimum(total, self._prefixes.limit)
-
-        def lowers(which: np.ndarray) -> bool:
-            slots = within[which] + len(self._lows)
-            before, known[slots] = known[slots], shared(which)
-            return (known[slots] < before).any()
+            return np.minimum(alike[which] + _range_minima(known, first[which], last[which]), self._prefixes.limit)
 
         # Those within the block depend on one another. They start at the limit and fall until all agree.
         inner = np.flatnonzero(common[within] == _OPEN)
-        known[within[inner] + len(self._lows)], deep = self._prefixes.limit, inner[remote[inner]]
-        while lowers(inner):
-            while len(deep) and lowers(deep):
-                pass
+        slots = within[inner] + len(self._lows)
+        known[slots] = self._prefixes.limit
+        while ((lowered := shared(inner)) < known[slots]).any():
+            known[slots] = lowered
         later = slice(len(within), None)
         self._queue.push(keys[later], children[later] << 32 | shared(later))
 
@@ -186,18 +194,19 @@ class _Scan:
             buckets, positions, carried = keys >> 32, values >> 32, values & _LOW_HALF
             # A seed carries the common prefix with its neighbour in the opposite scan, who comes next in this one.
             common = np.where(buckets & 1, np.append(self._previous[2], carried[:-1]), carried)
-            added, remote = self._induced_within(keys, positions)
-            slots = buckets.searchsorted(self._buckets(added), "right")
-            within = slots + np.arange(len(slots))
+            added, parting = self._induced_within(keys, positions)
+            within = added
             if len(added):
-                merged = np.insert(np.arange(len(keys)), slots, len(keys) + np.arange(len(added)))
                 parts = (buckets, self._buckets(added)), (positions, added), (common, np.full_like(added, _OPEN))
+                merged, slots = np.concatenate(parts[0]).argsort(kind="stable"), np.empty(len(keys) + len(added), int)
                 buckets, positions, common = (np.concatenate(part).take(merged) for part in parts)
+                slots[merged] = np.arange(len(merged))
+                within, parting = slots[len(keys) :], slots[parting]
 
             compared = np.flatnonzero(np.diff(buckets, prepend=self._previous[0]) != 0)
             before = np.where(compared > 0, positions[compared - 1], self._previous[1])
             common[compared] = self._prefixes.compare(before, positions[compared]) * (compared + self._time > 1)
-            common = self._induce(buckets, positions, common, within, remote)
+            common = self._induce(buckets, positions, common, within, parting)
             self._time, self._previous = self._time + len(positions), (buckets[-1], positions[-1], carried[-1])
             yield positions, common, (buckets & 1) == 0
 
