@@ -69,7 +69,8 @@ def data(tmp_path_factory):
 
 def test_sums_by_product_month_and_year(spark, data):
     panel = [*((1, period, tn) for period, tn in FIRST.items()), (2, month(12), 0.0)]
-    assert_same_rows(maintenance.monthly_panel(spark, data), [(*row, n) for row, n in zip(panel, [1, 1, 1, 1, 3, 1, 2])])
+    counted = [(*row, n) for row, n in zip(panel, [1, 1, 1, 1, 3, 1, 2])]
+    assert_same_rows(maintenance.monthly_panel(spark, data), counted)
     assert_same_rows(exploration.panel_head(spark, data), [(n, *row) for n, row in enumerate(panel, 1)])
     assert_same_rows(exploration.monthly_totals(spark, data), (FIRST | {month(12): 17.0}).items())
     assert_same_rows(exploration.yearly_totals(spark, data), [(2019, 41.0), (2020, 3.0)])
@@ -117,7 +118,8 @@ def test_delivered_lines_are_bound_by_their_headers(spark, data):
     accepted = [("sales", 2, 201903, None, 7, 0, 2, -3.0, 15.0), ("sales", 3, 201904, 1, 7, 1, 1, 5.0, 5.0)]
     assert_same_rows(ingestion.parse_sales_files(spark, data), accepted)
     assert_same_rows(ingestion.parse_target_files(spark, data), [(7, 3, 2), (-2, 1, 1)])
-    assert_same_rows(ingestion.parse_catalog_files(spark, data), [("items", 2, 7, "A", None, "Tea", 'x;"y"', None, "d")])
+    described = [("items", 2, 7, "A", None, "Tea", 'x;"y"', None, "d")]
+    assert_same_rows(ingestion.parse_catalog_files(spark, data), described)
     assert_same_rows(ingestion.parse_stock_files(spark, data), [("stock", 2, 201901, 7, -0.5)])
     assert_same_rows(baselines.files_to_forecast_job(spark, data), [(7, 10.0)])
 

@@ -147,7 +147,8 @@ def arima_forecasts(
     check_max_orders(max_orders)
     if seasonal:
         series = series.where(F.size("history") >= SHORTEST_SEASONAL)
-    model = partial(likelihood_arima if exact else auto_arima, horizon=horizon, seasonal=seasonal, max_orders=max_orders)
+    search = likelihood_arima if exact else auto_arima
+    model = partial(search, horizon=horizon, seasonal=seasonal, max_orders=max_orders)
     fitted = fit_batches(series, model, "arima_order array<int>, forecast array<double>")
     return fitted.withColumn("tn", clip_non_negative(F.get("forecast", horizon - 1))).drop("forecast")
 

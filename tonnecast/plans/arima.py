@@ -26,7 +26,7 @@ from tonnecast.plans import inputs
 from tonnecast.plans.passes import Run, run_passes
 from tonnecast.session import materialize
 from tonnecast.sources.experiment import Experiment
-from tonnecast.sources.progress import IMPORTED, ForecastCheckpoint
+from tonnecast.sources.progress import IMPORTED
 from tonnecast.sources.tables import read_table
 
 # Noise and seed of successive ideal runs: a first one, the same again, another seed, and no noise.
