@@ -41,9 +41,9 @@ def _log_f_tail(unexplained: str, half_freedom: str) -> str:
 def diagnostic_tests(train: DataFrame, fits: DataFrame, by: str) -> DataFrame:
     """Each ``statistic`` with ``value``, ``p_value`` and ``log10_p``, for each stored, unique and imperfect fit."""
     usable = fits.where("ssr > 0")
-    residuals = lookup_join(train, usable.select(by, "coefs"), [by], "product_id")
-    residual = F.col(LABEL) - prediction()
-    moments = residuals.groupBy(by).agg(F.skewness(residual).alias("skew"), F.kurtosis(residual).alias("excess"))
+    with_models = lookup_join(train, usable.select(by, "coefs"), [by], "product_id")
+    residuals = with_models.select(by, (F.col(LABEL) - prediction()).alias("residual"))
+    moments = residuals.groupBy(by).agg(F.skewness("residual").alias("skew"), F.kurtosis("residual").alias("excess"))
     figures = moments.join(usable, by).withColumn("n", F.col("n_train").cast("double"))
     for step in _NORMAL_SCORES:
         figures = figures.withColumns({name: F.expr(sql) for name, sql in step.items()})
