@@ -31,7 +31,7 @@ _PARAMETERS = np.array([2 + _TREND_PARAMETERS[trend] + SEASON * (season != "none
 
 _NEWTON_STEPS = 2
 _STEP_LENGTHS = np.array([0.0, 1.0, 0.4])[:, None]
-_NUDGE = 1e-6
+_NUDGE = 1e-4
 
 
 @dataclass(frozen=True)
