@@ -8,7 +8,7 @@ distance lies within what the probes are proven to cover.
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,14 +88,30 @@ def occupied_keys(index: DataFrame, segments: list[Segment]) -> list[DataFrame]:
     return levels[:-1]
 
 
+def _open_segments(radius: int, searches: DataFrame, segments: list[Segment]) -> DataFrame:
+    """Each segment of a query in which a key at this radius could still improve the answer."""
+    keys = _by_segment(searches.select("query", "bound"), "query", segments)
+    keys = keys.where(len(segments) * radius + F.col("segment") <= F.col("bound"))
+    return keys.repartition(shuffle_partitions(searches.sparkSession), "query", "segment")
+
+
+def _all_keys_at(radius: int, searches: DataFrame, segments: list[Segment]) -> DataFrame:
+    """Every key at exactly ``radius`` bits from an open segment, occupied or not."""
+    widths = F.lit([segment.width for segment in segments])
+    probes = _open_segments(radius, searches, segments).withColumn("width", widths[F.col("segment")])
+    for _ in range(radius):
+        # Each further flip lies below the one before, so every set of bits comes up once.
+        probes = probes.where("width > 0").withColumn("width", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+        probes = probes.withColumn("key", F.expr("key ^ shiftleft(1L, width)"))
+    return probes.drop("width")
+
+
 def probes_at(radius: int, searches: DataFrame, trie: list[DataFrame], segments: list[Segment]) -> DataFrame:
-    """The occupied keys at exactly ``radius`` bits from each segment of a query that could still improve it.
+    """The occupied keys at exactly ``radius`` bits from an open segment.
 
     Keys are built digit by digit along the trie, so at no radius has a query more probes than there are keys.
     """
-    probes = _by_segment(searches.select("query", "bound"), "query", segments)
-    probes = probes.where(len(segments) * radius + F.col("segment") <= F.col("bound"))
-    probes = probes.repartition(shuffle_partitions(searches.sparkSession), "query", "segment")
+    probes = _open_segments(radius, searches, segments)
     probes = probes.withColumns({"own": F.col("key"), "key": F.lit(0).cast("long"), "spare": F.lit(radius)})
     for depth, nodes in enumerate(trie):
         on, bits_below = ["segment", "key"], _DIGIT_BITS * (len(trie) - 1 - depth)
@@ -136,16 +152,22 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, n_bits: int, k: int = 10)
         materialize(side.select(F.col("id").cast("long"), "code").where("code IS NOT NULL")) for side in (rows, queries)
     )
     distinct = materialize(_smallest(rows, "code", F.struct(F.isnull("id").alias("nameless"), "id"), k, "members"))
-    segments, needed = segments_for(n_bits, distinct.count()), min(k, rows.count())
+    n_codes = distinct.count()
+    segments, needed = segments_for(n_bits, n_codes), min(k, rows.count())
     index = materialize(_by_segment(distinct, "code", segments))
-    trie = occupied_keys(index, segments)
+    trie, widest = cache(lambda: occupied_keys(index, segments)), max(segment.width for segment in segments)
 
     searches = queries.select(F.col("code").alias("query")).distinct()
     searches = searches.withColumns({"best": F.array().cast(_NEIGHBOURS), "bound": F.lit(n_bits)})
     kth_distance = F.coalesce(F.get("best", needed - 1)["distance"], F.lit(n_bits if needed else 0))
     answers = []
     for radius in count():
-        found = _verified(index, probes_at(radius, searches, trie, segments), segments, radius)
+        # Flipping bits needs no join, and serves as long as it gives no more keys than there are codes.
+        if math.comb(widest, radius) <= max(n_codes, 1):
+            probes = _all_keys_at(radius, searches, segments)
+        else:
+            probes = probes_at(radius, searches, trie(), segments)
+        found = _verified(index, probes, segments, radius)
         news = _smallest(found, "query", F.struct("distance", "nameless", "id"), k, "news")
         best = F.slice(F.sort_array(F.concat("best", F.coalesce("news", F.array().cast(_NEIGHBOURS)))), 1, k)
         merged = searches.join(news, "query", "left").select("query", best.alias("best"))
