@@ -1,5 +1,6 @@
 """SQL scripts over the loaded tables, and models that they call."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support import assert_same_rows, sale, sales_of, snapshot, write_tabl
 from tonnecast import cli
 from tonnecast.plans import inputs, scripts
 from tonnecast.sources.experiment import Experiment
+from tonnecast.sources.tables import SCHEMAS
 from tonnecast.sql.scripts import statements
 
 
@@ -110,3 +112,36 @@ def test_a_script_file_runs_from_the_command_line(spark, data, tmp_path):
     named = ["--parameters", "label=it's", "month=202001", "--models", "line=tonnecast.models.drift:drift_forecast"]
     cli.main(["run_sql", data, *options, *named])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [("it's", date(2020, 1, 1), 0.0)])
+
+
+def test_a_delivered_file_is_parsed_again_only_when_it_has_changed(spark, tmp_path):
+    prices, output = tmp_path / "prices.txt", tmp_path / "out"
+    script = "SELECT sum(price) FROM prices WHERE array_contains(:ids, product_id)"
+
+    def total(name: str = "Prices") -> float:
+        named = {"parameters": ["ids=[1, 3]"], "delivered": [f"{name}={prices}"]}
+        return scripts.run_sql(spark, str(tmp_path), output, script, **named).first()[0]
+
+    prices.write_text("price;product_id\n1.5;1\n20;2\n3;3\n")
+    assert total() == 4.5
+    staged = snapshot(output / "delivered_prices")
+    assert total() == 4.5 and snapshot(output / "delivered_prices") == staged
+    prices.write_text("product_id|price\n3|0.25\n")
+    assert total() == 0.25
+    with pytest.raises(ValueError, match="not a table name"):
+        total("x/../../prices")
+
+
+def test_the_naive_script_goes_from_delivered_files_to_three_forecast_files(spark, data, tmp_path):
+    sales = [sale(201806, 1, 90.0), sale(201807, 1, 2.0), sale(201906, 1, 3.0), sale(201906, 1, 3.0)]
+    sales += [sale(201907, 1, 90.0), sale(201901, 2, 5.0), sale(201806, 3, 7.0), sale(201906, 4, 8.0)]
+    lines = ("\t".join(map(str, row[::-1])) for row in [SCHEMAS["sell_in"].names, *sales])
+    (tmp_path / "sales.txt.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    delivered = [f"sell_in={tmp_path / 'sales.txt.gz'}"]
+    found = scripts.sql_naive_job(spark, data, tmp_path / "out", origin=201906, horizon=1, delivered=delivered)
+    assert_same_rows(found, [(1, 6.0, 4.0, 2.0), (2, None, 5.0, 5.0)])
+    experiment = Experiment(spark, tmp_path / "out")
+    assert_same_rows(experiment.read_forecast("naive_last"), [(1, 6.0)])
+    assert_same_rows(experiment.read_forecast("naive_mean"), [(1, 4.0), (2, 5.0)])
+    assert_same_rows(experiment.read_forecast("naive_same_month"), [(1, 2.0), (2, 5.0)])
+    assert experiment.read_report("series_rows") == {"before": 6, "after": 5}

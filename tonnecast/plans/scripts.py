@@ -1,17 +1,19 @@
-"""Jobs that are written in SQL: a script of the caller's, and two standing ones that show how."""
+"""Jobs that are written in SQL: a script of the caller's, and standing ones that show how."""
 
 import json
 import pkgutil
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonnecast.defaults import HORIZON, ORIGIN
-from tonnecast.functions.periods import LAST_MONTH
+from tonnecast.defaults import HORIZON, ORIGIN, SEASON
+from tonnecast.functions.periods import LAST_MONTH, shift_month
 from tonnecast.models.drift import drift_forecast
 from tonnecast.operators.joins import stack
 from tonnecast.plans import inputs
 from tonnecast.sources import files
+from tonnecast.sources.delimited import Delivery, read_delimited
 from tonnecast.sources.experiment import Experiment
 from tonnecast.sources.tables import SCHEMAS, has_table, read_table
 from tonnecast.sql.models import SeriesModel
@@ -64,6 +66,21 @@ COPY (SELECT product_id, tn FROM forecasts WHERE step = :horizon) TO 'sql_foreca
 SELECT * FROM forecasts;
 """
 
+NAIVE_FORECASTS = f"""{TARGET_SERIES}
+CREATE OR REPLACE TABLE naive AS
+SELECT product_id,
+       max(tn) FILTER (WHERE periodo = :through) AS tn_last,
+       avg(tn) AS tn_mean,
+       coalesce(max(tn) FILTER (WHERE periodo = :same_month), avg(tn)) AS tn_same_month
+FROM monthly_sales
+WHERE periodo >= :first
+GROUP BY product_id;
+
+COPY (SELECT product_id, tn_last AS tn FROM naive WHERE tn_last IS NOT NULL) TO 'naive_last.csv';
+COPY (SELECT product_id, tn_mean AS tn FROM naive) TO 'naive_mean.csv';
+COPY (SELECT product_id, tn_same_month AS tn FROM naive) TO 'naive_same_month.csv';
+"""
+
 # The standing report's parameters. The last category shows that a value cannot change the statement.
 CATEGORY_RUNS = (
     {"category": "Mayonesa", "first": 201901, "last": 201912},
@@ -72,15 +89,41 @@ CATEGORY_RUNS = (
 )
 
 
-def sql_session(experiment: Experiment, data_dir: str, models: Mapping[str, SeriesModel] | None = None) -> SqlSession:
-    """A session that knows each input table of ``data_dir`` by its name, and a stored panel as ``monthly_panel``."""
+def _staged(experiment: Experiment, name: str, path: str) -> DataFrame:
+    """A delivered file as a table in the experiment's folder. It is parsed again only if it has changed."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a table name")
+    table, notes = experiment.table(f"delivered_{name}"), {"source": files.fingerprint(experiment.spark, path)}
+    if table.notes() != notes:
+        table.replace(read_delimited(experiment.spark, Delivery(path, SCHEMAS.get(name))), notes)
+    return table.read()
+
+
+def sql_session(
+    experiment: Experiment,
+    data_dir: str,
+    models: Mapping[str, SeriesModel] | None = None,
+    delivered: Mapping[str, str] | None = None,
+) -> SqlSession:
+    """A session that knows each input table of ``data_dir`` by its name, and a stored panel as ``monthly_panel``.
+
+    ``delivered`` gives names to delimited files, plain or gzipped. One named after an input table takes its place and
+    must have its columns; of any other, the types are detected.
+    """
     spark = experiment.spark
     tables = {name: read_table(spark, data_dir, name) for name in SCHEMAS if has_table(spark, data_dir, name)}
     if isinstance(data_dir, inputs.WithPanel):
         tables["monthly_panel"] = inputs.product_panel(spark, data_dir)
+    for name, path in (delivered or {}).items():
+        tables[name.lower()] = _staged(experiment, name.lower(), str(path))
     return SqlSession(experiment, tables, models)
 
 
+def _report_series_rows(experiment: Experiment, session: SqlSession) -> None:
+    before, after = (made["rows"] for made in session.made if made["table"] == "monthly_sales")
+    experiment.report("series_rows", before=before, after=after)
+
+
 def _named(assignments: Sequence[str]) -> dict[str, str]:
     if not all("=" in each for each in assignments):
         raise ValueError(f"expected NAME=VALUE, got {list(assignments)}")
@@ -102,17 +145,19 @@ def run_sql(
     script_file: str | None = None,
     parameters: Sequence[str] = (),
     models: Sequence[str] = (),
+    delivered: Sequence[str] = (),
 ) -> DataFrame:
     """Run a SQL ``script``, or the one in ``script_file``, over the input tables; return its last statement's rows.
 
     ``parameters`` are NAME=VALUE, where a value is JSON or else plain text. ``models`` are NAME=MODULE:FUNCTION,
-    for functions of a series and a horizon that the script calls by that name.
+    for functions of a series and a horizon that the script calls by that name. ``delivered`` are NAME=PATH, for
+    delimited files that it reads as tables.
     """
     if (script is None) == (script_file is None):
         raise ValueError("give either script or script_file")
     functions = {name: pkgutil.resolve_name(place) for name, place in _named(models).items()}
     values = {name: _value(text) for name, text in _named(parameters).items()}
-    session = sql_session(Experiment(spark, output), data_dir, functions)
+    session = sql_session(Experiment(spark, output), data_dir, functions, _named(delivered))
     return session.run(files.read_text(spark, script_file) if script_file else script, values)
 
 
@@ -149,9 +194,31 @@ def sql_forecast_job(
     experiment = Experiment(spark, output)
     session = sql_session(experiment, data_dir, {"series_model": model})
     session.run(FORECAST_BY_MODEL, {"through": origin, "horizon": horizon})
-    before, after = (made["rows"] for made in session.made if made["table"] == "monthly_sales")
-    experiment.report("series_rows", before=before, after=after)
+    _report_series_rows(experiment, session)
     forecasts = spark.table(f"{session.database}.forecasts")
     failures = forecasts.where("step = 1 AND status = 'failed'").select("error")
     experiment.report_failures("sql_forecast_failures", failures)
     return forecasts
+
+
+def sql_naive_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    origin: int = ORIGIN,
+    horizon: int = HORIZON,
+    delivered: Sequence[str] = (),
+) -> DataFrame:
+    """Write the last-value, mean and same-month forecast files by one script, which reads the sales once.
+
+    Returns them side by side, for the targets that sold in the twelve months through ``origin``. ``delivered`` may
+    give ``sell_in=PATH`` and ``forecast_targets=PATH``, to start from text files.
+    """
+    if horizon < 1:
+        raise ValueError(f"the horizon must be a positive number of steps, got {horizon!r}")
+    first, same_month = shift_month(origin, 1 - SEASON), shift_month(origin, horizon - SEASON)
+    experiment = Experiment(spark, output)
+    session = sql_session(experiment, data_dir, delivered=_named(delivered))
+    session.run(NAIVE_FORECASTS, {"first": first, "through": origin, "same_month": same_month})
+    _report_series_rows(experiment, session)
+    return spark.table(f"{session.database}.naive")

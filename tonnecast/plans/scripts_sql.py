@@ -28,3 +28,12 @@ SELECT product_id, step, n_obs, IF(n_obs > 1, 'ok', 'failed') AS status,
        IF(n_obs = 1, 'ValueError: a line needs two values, got 1', NULL) AS error
 FROM ends, (VALUES (1), (2)) steps(step)
 """
+
+NAIVE_FORECASTS = f"""
+WITH {SERIES},
+means AS (SELECT product_id, avg(tn) AS tn FROM series WHERE year(period) = 2019 GROUP BY product_id)
+SELECT product_id, december.tn AS tn_last, means.tn AS tn_mean, coalesce(february.tn, means.tn) AS tn_same_month
+FROM means
+LEFT JOIN (FROM series WHERE period = DATE '2019-12-01') december USING (product_id)
+LEFT JOIN (FROM series WHERE period = DATE '2019-02-01') february USING (product_id)
+"""
