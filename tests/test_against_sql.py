@@ -22,6 +22,8 @@ from tonnecast.plans import (
     regression_sql,
     scripts,
     scripts_sql,
+    stored_panel,
+    stored_panel_sql,
     submissions,
     submissions_sql,
     validation,
@@ -45,6 +47,8 @@ JOBS = [
     (maintenance.load_checkpoint, maintenance_sql.WORK_LISTS),
     (scripts.sql_exploration_job, scripts_sql.CATEGORY_SHARES),
     (scripts.sql_forecast_job, scripts_sql.DRIFT_FORECASTS),
+    (scripts.sql_naive_job, scripts_sql.NAIVE_FORECASTS),
+    (stored_panel.refreshed_panel_job, stored_panel_sql.CURRENT_PANEL),
     (exploration.exploration_job, exploration_sql.EXPLORATION_REPORT),
     (exploration.monthly_totals, exploration_sql.MONTHLY_TOTALS),
     (exploration.yearly_totals, exploration_sql.YEARLY_TOTALS),

@@ -1,16 +1,18 @@
 """Named, bucketed tables, and the forecast jobs that start from one."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame
 
 from tests import awkward
-from tests.support import assert_same_rows, snapshot, target_series, write_tables
+from tests.support import assert_same_rows, sales_of, snapshot, target_series, write_tables
 from tests.test_regression import forecasts
 from tonnecast import cli
 from tonnecast.operators.lags import with_lags
 from tonnecast.operators.panel import histories, restrict_to
 from tonnecast.plans import arima, automatic, baselines, inputs
-from tonnecast.plans.stored_panel import store_panel, stored_panel_job
+from tonnecast.plans.stored_panel import refresh_panel, store_panel, stored_panel_job
 from tonnecast.sources.catalog import Clustering, attach_table, save_table, table_folder, unused_name
 from tonnecast.sources.experiment import Experiment
 
@@ -80,3 +82,29 @@ def test_the_command_line_finds_a_panel_by_its_folder(spark, awkward_data, witho
     cli.main(["naive_mean_job", without_sales, "--panel", table_folder(spark, panel), "--output", str(tmp_path)])
     written = Experiment(spark, tmp_path).read_forecast("naive_mean")
     assert_same_rows(written, baselines.naive_mean_job(spark, awkward_data))
+
+
+def test_a_refresh_replaces_the_open_months_and_keeps_the_settled_ones_and_the_layout(spark, tmp_path):
+    earlier = write_tables(tmp_path / "earlier", sell_in=sales_of(1, [1, 2, 3]) + sales_of(2, [4]))
+    later = write_tables(tmp_path / "later", sell_in=sales_of(1, [10, 20, 30, 40, 50], 202002) + sales_of(3, [6]))
+    name, output = unused_name("panel"), tmp_path / "our panel"
+    before = store_panel(spark, earlier, output, name, buckets=3)
+    refreshed = refresh_panel(spark, later, output, through=202001)
+    months = [date(2019, 10, 1), date(2019, 11, 1), date(2019, 12, 1), date(2020, 1, 1)]
+    expected = [*((1, month, tn) for month, tn in zip(months, [1.0, 20.0, 30.0, 40.0])), (3, months[2], 6.0)]
+    assert_same_rows(spark.table(name), expected)
+    assert shuffles(with_lags(refreshed)) == 0 and before.count() == 4
+
+    # Another application knows only the folder.
+    spark.sql(f"DROP TABLE {name}")
+    cli.main(["refresh_panel", later, "--output", str(output), "--open-months", "0"])
+    assert_same_rows(spark.table(name), [*expected, (1, date(2020, 2, 1), 50.0)])
+    assert Experiment(spark, output).read_report("stored_panel")["summed_from"] == 202002
+
+
+def test_a_refresh_fills_an_empty_panel_and_takes_no_other_tables_name(spark, empty_data, awkward_data, tmp_path):
+    store_panel(spark, empty_data, tmp_path, name := unused_name("panel"))
+    assert_same_rows(refresh_panel(spark, awkward_data, tmp_path), inputs.product_panel(spark, awkward_data))
+    save_table(spark.range(1), name, str(tmp_path / "elsewhere"), replace=True)
+    with pytest.raises(ValueError, match="not the panel"):
+        refresh_panel(spark, awkward_data, tmp_path)

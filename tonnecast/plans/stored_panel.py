@@ -9,12 +9,14 @@ from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonnecast.defaults import COHORT, HORIZON, ORIGIN
+from tonnecast.functions.periods import FIRST_MONTH, LAST_MONTH, date_to_month, first_day, shift_month
 from tonnecast.plans import baselines, inputs, regression
 from tonnecast.session import shared_folder, side_by_side
 from tonnecast.sources import files
-from tonnecast.sources.catalog import Clustering, save_table, table_folder, unused_name
+from tonnecast.sources.catalog import Clustering, attach_table, clustering_of, save_table, table_folder, unused_name
 from tonnecast.sources.experiment import Experiment
 
 
@@ -40,17 +42,64 @@ def store_panel(
     name: str = "monthly_panel",
     replace: bool = False,
     buckets: int = 0,
+    through: int = LAST_MONTH,
 ) -> DataFrame:
     """Store every product's monthly tonnes as the table ``name``, which jobs and SQL in the session then find.
 
-    ``reports/stored_panel.json`` gives its folder, by which other applications can use it.
+    Months after ``through`` are left out. ``reports/stored_panel.json`` gives the table's folder, by which other
+    applications can use it.
     """
     experiment, clustering = Experiment(spark, output), Clustering(["product_id"], ["period"], buckets)
-    panel = save_table(inputs.product_panel(spark, data_dir), name, experiment.path("tables"), clustering, replace)
+    rows = inputs.product_panel(spark, data_dir, last=through)
+    panel = save_table(rows, name, experiment.path("tables"), clustering, replace)
     experiment.report("stored_panel", table=name, folder=table_folder(spark, name))
     return panel
 
 
+def refresh_panel(
+    spark: SparkSession, data_dir: str, output: str | None = None, open_months: int = 2, through: int = LAST_MONTH
+) -> DataFrame:
+    """Bring the panel that was stored in ``output`` up to date, reading only the sales that can have changed it.
+
+    Those are the sales of its latest ``open_months``, which may still be restated, and of later months up to
+    ``through``. These months are replaced whole, so a withdrawn sale goes too; all others stay as stored. The table
+    keeps its name and buckets and gets a new folder, so a run that stops leaves it as it was.
+    """
+    if output is None:
+        raise ValueError("give as output the folder in which the panel was stored")
+    if open_months < 0:
+        raise ValueError(f"open_months must not be negative, got {open_months}")
+    experiment, sales_dir = Experiment(spark, output), str(data_dir)
+    record = experiment.read_report("stored_panel")
+    name, folder = record["table"], record["folder"]
+    if spark.catalog.tableExists(name) and not _lies_in(experiment, name):
+        raise ValueError(f"the table {name} is not the panel that was stored in {output}")
+    stored = attach_table(spark, name, folder, replace=True)
+    latest = stored.agg(date_to_month(F.max("period"))).first()[0]
+    first = FIRST_MONTH if latest is None else shift_month(min(latest, through), 1 - open_months)
+    settled = stored.where(~F.col("period").between(first_day(first), first_day(through)))
+    rows = settled.unionByName(inputs.product_panel(spark, sales_dir, first, through))
+    panel = save_table(rows, name, experiment.path("tables"), clustering_of(spark, folder), replace=True)
+    experiment.report("stored_panel", table=name, folder=table_folder(spark, name), summed_from=first)
+    return panel
+
+
+def _lies_in(experiment: Experiment, name: str) -> bool:
+    spark = experiment.spark
+    own = files.absolute(spark, experiment.path("tables"))
+    is_external = spark.catalog.getTable(name).tableType == "EXTERNAL"
+    return is_external and files.absolute(spark, table_folder(spark, name)).startswith(f"{own}/")
+
+
+def refreshed_panel_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, origin: int = ORIGIN, open_months: int = 2
+) -> DataFrame:
+    """Store the panel through ``origin`` under a name that is still free, then refresh it with the later sales."""
+    folder = Experiment(spark, output).folder
+    store_panel(spark, data_dir, folder, unused_name("monthly_panel"), through=origin)
+    return refresh_panel(spark, data_dir, folder, open_months)
+
+
 def stored_panel_job(
     spark: SparkSession,
     data_dir: str,

@@ -86,6 +86,12 @@ def attach_table(spark: SparkSession, name: str, folder: str, replace: bool = Fa
     return _take_name(spark, draft, name)
 
 
+def clustering_of(spark: SparkSession, folder: str) -> Clustering | None:
+    """The layout with which the table in ``folder`` was saved."""
+    clustering = files.read_json(spark, files.join(folder, _DESCRIPTION))["clustering"]
+    return clustering and Clustering(**clustering)
+
+
 def table_folder(spark: SparkSession, name: str) -> str:
     """Where a table's files now lie."""
     return spark.sql(f"DESCRIBE EXTENDED {_quoted(name)}").where("col_name = 'Location'").collect()[-1].data_type
