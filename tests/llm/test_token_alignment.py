@@ -99,13 +99,23 @@ def test_remembered_stretches_give_the_groups_of_whole_texts(files, tmp_path, sp
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("broadcast_pairs", [0, 30])
 def test_odd_rows_equal_brute_force_however_many_pairs_are_broadcast(spark, files, broadcast_pairs):
-    rows = [*odd_rows(), (20, "a sign ▁ that B reads as a space"), (21, " <s> <0x41>  <unk> ")]
+    periodic = [(18, "x" + "pc" * 100), (19, f"x{'jk' * 40} and x{'jk' * 40} x{'pc' * 7}")]
+    rows = [*odd_rows(), *periodic, (20, "a sign ▁ that B reads as a space"), (21, " <s> <0x41>  <unk> ")]
     figures, pairs = by_brute_force(rows, files)
     assert figures[-2] == (20, 0, 0, 0, 0, 0, 0, "")
     assert_same_rows(align_documents(documents(spark, rows), *files, broadcast_pairs=broadcast_pairs), figures)
     assert_same_rows(linked_pairs(documents(spark, rows), *files), pairs)
 
 
+@pytest.mark.parametrize("broadcast_pairs", [0, 30])
+def test_a_group_with_billions_of_links_is_counted_without_listing_them(spark, files, broadcast_pairs):
+    text = "x" + "pc" * 100_000
+    n_links = sum(len(a_ids) * len(b_ids) for a_ids, b_ids in groups_of(text, files))
+    assert n_links > 10**10
+    aligned = align_documents(documents(spark, [(1, text), (2, text)]), *files, broadcast_pairs=broadcast_pairs)
+    assert_same_rows(aligned.select("n_links", "n_best", "count_sum"), [(n_links, n_links, 2 * n_links)] * 2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_tokens(spark, files, rows):
     assert_same_rows(align_documents(documents(spark, rows), *files), by_brute_force(rows, files)[0])

@@ -62,18 +62,21 @@ def _judge_links(docs: DataFrame, aligner: Broadcast, commonest: Broadcast) -> D
     def judge(batch: pa.RecordBatch) -> pa.RecordBatch:
         aligned, known = aligner.value(batch["text"]), commonest.value
         links = aligned.stretches.field("links")
-        bounds = links.offsets.to_numpy()
+        bounds, repeats = links.offsets.to_numpy(), aligned.stretches.field("repeats").values.to_numpy()
         slots = pc.index_in(links.values, known["pair"].cast(links.values.type)).fill_null(-1).to_numpy()
-        per_stretch = {name: aligned.stretches.field(name).to_numpy() for name in _SIZES} | {"n_links": np.diff(bounds)}
+        per_stretch = {name: aligned.stretches.field(name).to_numpy() for name in _SIZES}
+        per_stretch["n_links"] = np.diff(offsets_of(repeats)[bounds])
         for name, column in (("n_best", "is_best"), ("count_sum", "n_documents")):
-            per_stretch[name] = np.diff(offsets_of(np.append(known[column], 0)[slots])[bounds])
-        rare = pa.ListArray.from_arrays(offsets_of(slots < 0)[bounds], links.values.filter(slots < 0).cast(pa.int64()))
+            per_stretch[name] = np.diff(offsets_of(np.append(known[column], 0)[slots] * repeats)[bounds])
+        counted = pa.StructArray.from_arrays([links.values.cast(pa.int64()), repeats], ["pair", "repeats"])
+        rare = pa.ListArray.from_arrays(offsets_of(slots < 0)[bounds], counted.filter(slots < 0))
         figures = {name: aligned.totals(values) for name, values in per_stretch.items()}
         details = {"groups": aligned.groups(), "rare": aligned.gathered(rare)}
         return pa.record_batch({"doc_id": batch["doc_id"], **figures, **details})
 
     figures = ", ".join(f"{name} long" for name in _FIGURES)
-    return map_texts(_texts(docs), judge, f"doc_id long, {figures}, groups string, rare array<long>")
+    details = "groups string, rare array<struct<pair: long, repeats: long>>"
+    return map_texts(_texts(docs), judge, f"doc_id long, {figures}, {details}")
 
 
 def align_documents(
@@ -91,7 +94,8 @@ def align_documents(
     looked up in the tasks and all others by a join, which therefore has no hot key.
 
     A text that is null, empty or not spelled exactly by both tokenizers has zeros and no groups. The strings of
-    special tokens are plain text. Repeated rows each count and come back, and other columns are ignored.
+    special tokens are plain text. Repeated rows each count and come back, and other columns are ignored. A very
+    long group, as in periodic text, has its links counted by distinct ids and not listed one by one.
     """
     spark, aligner = docs.sparkSession, TokenAligner(a_file, b_file)
     shared = per_worker(spark, aligner)
@@ -100,7 +104,8 @@ def align_documents(
     judged = _judge_links(docs, shared, commonest).withColumn("groups", keep_groups_as(F.col("groups")))
     judged = materialize(judged.withColumn("row", F.monotonically_increasing_id()))
 
-    rare_links = judged.select("row", F.explode("rare").alias("pair")).join(pairs.hint("merge"), "pair")
-    rest = rare_links.groupBy("row").agg(F.count_if("is_best").alias("more_best"), F.sum("n_documents").alias("more"))
+    rare_links = judged.select("row", F.inline("rare")).join(pairs.hint("merge"), "pair")
+    more = F.expr("sum(IF(is_best, repeats, 0)) AS more_best"), F.expr("sum(n_documents * repeats) AS more")
+    rest = rare_links.groupBy("row").agg(*more)
     totals = {"n_best": F.expr("n_best + zeroifnull(more_best)"), "count_sum": F.expr("count_sum + zeroifnull(more)")}
     return judged.join(rest, "row", "left").withColumns(totals).select("doc_id", *_FIGURES, "groups")

@@ -45,6 +45,15 @@ def expand_overlaps(a_groups: np.ndarray, b_groups: np.ndarray) -> tuple[np.ndar
     return a_tokens, offsets_of(b_counts)[a_groups[a_tokens]] + within
 
 
+def _tally(groups: np.ndarray, ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct group and id, in order, with its number of tokens.
+
+    In periodic text the tokenizers may never cut at the same place. Such a group is long, but has few distinct ids.
+    """
+    distinct, counts = np.unique(groups * n_ids + ids, return_counts=True)
+    return *np.divmod(distinct, n_ids), counts
+
+
 def _layout(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Where each of the strings begins and the last one ends, and the bytes that those places count in."""
     _, offsets, content = strings.buffers()
@@ -92,6 +101,8 @@ class AlignedTexts:
 class TokenAligner:
     """Aligns batches of texts. A link between two ids is the number ``a_id * n_b_ids + b_id``.
 
+    A group lists each of its ``links`` once, with the number of token pairs that it stands for in ``repeats``.
+
     Where both tokenizers are known to start afresh at the space before a word, the stretches between those
     spaces are aligned once each and remembered. Otherwise a stretch is a whole text. The result is the same.
     """
@@ -158,8 +169,10 @@ class TokenAligner:
         sizes = [pc.binary_length(spellings).to_numpy()[ids] for spellings, ids in zip(self._spellings, (a_ids, b_ids))]
         ends, sides = np.concatenate([own.cumsum() for own in sizes]), np.repeat([False, True], [*map(len, sizes)])
         groups = coalesce_intervals(ends - np.concatenate(sizes), ends, sides)
-        a_tokens, b_tokens = expand_overlaps(groups[~sides], groups[sides])
-        links = (a_ids[a_tokens] * self.n_b_ids + b_ids[b_tokens]).astype(self._link_type)
+        a_groups, a_distinct, a_counts = _tally(groups[~sides], a_ids, len(self._spellings[0]))
+        b_groups, b_distinct, b_counts = _tally(groups[sides], b_ids, self.n_b_ids)
+        from_a, from_b = expand_overlaps(a_groups, b_groups)
+        links = (a_distinct[from_a] * self.n_b_ids + b_distinct[from_b]).astype(self._link_type)
 
         order = groups.argsort(kind="stable")
         marks = np.where(np.diff(sides[order], append=False), 1 + sides[order], 0)
@@ -168,13 +181,16 @@ class TokenAligner:
 
         bounds = offsets_of(pc.binary_length(stretches).to_numpy() * faithful)
         a_bounds, b_bounds = (ends[side].searchsorted(bounds, "right") for side in (~sides, sides))
+        group_bounds = np.append(0, groups[~sides] + 1)[a_bounds]
+        link_bounds = a_groups[from_a].searchsorted(group_bounds)
         fields = {
             "faithful": faithful,
             "n_a": np.diff(a_bounds).astype(np.int32),
             "n_b": np.diff(b_bounds).astype(np.int32),
-            "n_groups": np.diff(np.append(0, groups[~sides] + 1)[a_bounds]).astype(np.int32),
+            "n_groups": np.diff(group_bounds).astype(np.int32),
             "groups": _joined(written, np.diff(a_bounds + b_bounds)),
-            "links": pa.ListArray.from_arrays(a_tokens.searchsorted(a_bounds), links),
+            "links": pa.ListArray.from_arrays(link_bounds, links),
+            "repeats": pa.ListArray.from_arrays(link_bounds, a_counts[from_a] * b_counts[from_b]),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
