@@ -1,5 +1,6 @@
 """The statistical models on series whose continuation is known."""
 
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 
@@ -132,3 +133,15 @@ def test_spreads_are_calibrated_on_wandering_series(model):
     fitted = run(model, *series[:, :72], horizon=3)
     enclosed = np.abs(fitted["forecast"] - series[:, 72:]) <= 1.2816 * fitted["spread"]
     assert enclosed.mean(axis=0) == pytest.approx([0.8] * 3, abs=0.1)
+
+
+@pytest.mark.parametrize("error", smoothing.ERRORS)
+def test_a_smoothing_grid_is_scored_without_copying_its_paths(error):
+    batch, expected = np.full((36, 100), 3.0), np.full((36, 80, 100), 2.0)
+    batch[5] = np.nan
+    tracemalloc.start()
+    try:
+        losses, (_, peak) = smoothing._losses(batch, expected, error), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert losses == pytest.approx(35) and peak < expected.nbytes / 2
