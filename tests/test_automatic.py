@@ -69,6 +69,19 @@ def test_a_training_example_looks_like_a_history_that_ends_at_its_anchor(spark,
     assert examples.count_examples(table([len(history)]), step) == len(lengths)
 
 
+def test_a_path_looks_like_a_history_that_ends_with_its_months(spark):
+    history, paths, cutoff = [4.0, None, -2.0, 9.0, None], [(1.0, -3.0), (-7.0, 0.5), (0.0, 2.0)], first_day(201912)
+    ddl = "cutoff date, history array<double>"
+    stems = spark.createDataFrame([(cutoff, history, *zip(*paths))], f"{ddl}, near array<double>, far array<double>")
+    whole = spark.createDataFrame([(cutoff, [*history, *own], n) for n, own in enumerate(paths)], f"{ddl}, path int")
+    inputs = ["path", "anchor", "unit", "level", examples.recent_mean(24), *map(examples.deviation, (0, -1, -2))]
+    assert_same_rows(
+        examples.branched_examples(stems, ["near", "far"]).selectExpr(*inputs),
+        examples.latest_examples(whole, 2).selectExpr(*inputs),
+        tolerance=0,
+    )
+
+
 def test_saved_trees_are_reused_until_a_parameter_changes(spark, awkward_data, tmp_path, monkeypatch):
     direct = automatic.forecast_direct_trees(spark, awkward_data, tmp_path).collect()
 

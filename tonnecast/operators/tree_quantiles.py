@@ -11,13 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonnecast.operators.examples import deviation, latest_examples, training_examples
+from tonnecast.operators.examples import branched_examples, deviation, latest_examples, training_examples
 from tonnecast.operators.trees import Trees, predicted
 from tonnecast.session import materialize
 
 _RECENT_MONTHS = 6
 _STEADY = 1 / 256
 _SMALLEST_CLASS = 50
+_ALL_PARTITIONS = 2**31 - 1
 
 # The middles of ten equally likely slices of a distribution, in percent: the paths that a recursive model follows.
 _PATHS = tuple(range(5, 100, 10))
@@ -31,6 +32,16 @@ def _unsteadiness() -> Column:
     return F.expr(f"IF(n_sold < 3 OR {count} = 0, 1, int(floor(log2({distance}))))")
 
 
+def _apart(rows: DataFrame) -> DataFrame:
+    """Merge no partitions, but part the code that Spark generates: in one piece it is too long to be optimized."""
+    return rows.coalesce(_ALL_PARTITIONS)
+
+
+def _classed(examples: DataFrame, model: Trees, step: int) -> DataFrame:
+    """Add each example's ``kind`` of unsteadiness and the model's ``prediction``."""
+    return predicted(_apart(examples.withColumn("kind", _unsteadiness())), model, step)
+
+
 @dataclass(frozen=True)
 class BandedTrees:
     """A model of one step, with the percentiles 0 to 100 of its residuals by class; None holds those of all."""
@@ -42,9 +53,9 @@ class BandedTrees:
     @staticmethod
     def of(model: Trees, series: DataFrame, step: int) -> "BandedTrees":
         """Residuals are counted at three decimals, so a class is a short histogram however many examples it has."""
-        examples = predicted(training_examples(series, step), model, step)
+        examples = _classed(training_examples(series, step), model, step)
         residual = F.rint(1000 * (F.asinh(F.expr(deviation(step))) - F.col("prediction"))) / 1000
-        histogram = examples.groupBy(_unsteadiness().alias("kind"), residual.alias("residual")).count()
+        histogram = examples.groupBy("kind", residual.alias("residual")).count()
         levels = F.percentile("residual", [percent / 100 for percent in range(101)], F.col("count"))
         classes = histogram.rollup("kind").agg(levels, F.sum("count")).collect()
         percentiles = {kind: sorted(own) for kind, own, n in classes if kind is None or n >= _SMALLEST_CLASS}
@@ -59,7 +70,7 @@ class BandedTrees:
         by_class = F.expr(at_levels(None))
         for kind in self.percentiles.keys() - {None}:
             by_class = F.when(F.col("kind") == kind, F.expr(at_levels(kind))).otherwise(by_class)
-        classed = predicted(examples, self.model, self.step).withColumn("kind", _unsteadiness())
+        classed = _classed(examples, self.model, self.step)
         quantiles = F.expr("transform(residuals, residual -> (level + sinh(prediction + residual)) * unit)")
         tonnes = {"mean_tn": F.expr("(level + sinh(prediction)) * unit"), "quantiles": quantiles}
         return classed.withColumn("residuals", by_class).withColumns(tonnes)
@@ -84,16 +95,16 @@ def recursive_quantiles(series: DataFrame, model: BandedTrees, horizon: int, lev
     """
     keys, steps = series.drop("history").columns, direct_quantiles(series, model, levels)
     first = model.applied_to(latest_examples(series), _PATHS)
-    branches = F.posexplode(F.array_prepend("quantiles", F.col("mean_tn"))).alias("path", "next")
-    paths = first.select(*series.columns, branches)
+    paths = first.select(*series.columns, F.array_prepend("quantiles", F.col("mean_tn")).alias("month_1"))
     for step in range(2, horizon + 1):
-        paths = materialize(paths.select(*keys, "path", F.array_append("history", F.col("next")).alias("history")))
-        onward = model.applied_to(latest_examples(paths, step - 1), _PATHS).groupBy(*keys)
+        paths, months = materialize(paths), [f"month_{earlier}" for earlier in range(1, step)]
+        onward = model.applied_to(_apart(branched_examples(paths, months)), _PATHS).groupBy(*keys)
         pooled = onward.agg(
             F.expr("max(IF(path = 0, mean_tn, NULL)) AS mean_tn"),
             F.expr("sort_array(flatten(collect_list(IF(path > 0, quantiles, NULL)))) AS outcomes"),
         )
         wanted, followed = (_order_statistics("outcomes", len(_PATHS) ** 2, own) for own in (levels, _PATHS))
         steps = steps.union(pooled.select(*keys, F.lit(step), "mean_tn", wanted))
-        paths = paths.join(pooled, keys).withColumn("next", F.array_prepend(followed, F.col("mean_tn"))[F.col("path")])
+        branches = F.array_prepend(followed, F.col("mean_tn")).alias(f"month_{step}")
+        paths = paths.join(pooled.select(*keys, branches), keys)
     return steps
