@@ -72,6 +72,30 @@ def test_quantiles_and_medians(table, rows):
     )
 
 
+def test_a_median_sorts_only_the_values_near_it(spark, monkeypatch):
+    in_blocks, sorted_rows = ranking._in_blocks, []
+
+    def counting(frame, order):
+        sorted_rows.append(frame.count())
+        return in_blocks(frame, order)
+
+    monkeypatch.setattr(ranking, "_in_blocks", counting)
+    values = spark.range(20_000).selectExpr("id % 2 AS team", "id / 8 AS tn")
+    assert_same_rows(ranking.exact_medians(values, "tn", ["team"]), [(0, 9_999 / 8), (1, 10_000 / 8)], tolerance=0)
+    assert sum(sorted_rows) < 1_000
+
+
+def test_quantiles_of_extreme_and_of_crowded_values(spark):
+    pools = {
+        "wide": [-math.inf, -1e308, -2.0, -5e-324, 0.0, 5e-324, 0.5, 1e308, math.inf, math.nan],
+        "crowded": [1 + step * 1e-12 for step in range(10)],
+    }
+    listed = [(team, tn) for team, pool in pools.items() for tn in [None, *reversed(pool)]]
+    levels, table = range(10, 101, 10), spark.createDataFrame(listed, "team string, tn double")
+    expected = [(team, *pair) for team, pool in pools.items() for pair in zip(levels, pool)]
+    assert_same_rows(ranking.exact_quantiles(table, "tn", levels, ["team"]), expected, tolerance=0)
+
+
 def test_squared_steps_cross_block_bounds(table, rows):
     values = [tn for team, key, tn in rows if team == "a" and key is not None]
     steps = ranking.squared_steps(table.where("team = 'a' AND id IS NOT NULL"), "tn", "id")
