@@ -55,3 +55,8 @@ def test_a_draw_larger_than_expected_gets_more_bins(spark):
 def test_constant_series_give_trees_without_splits(series):
     constant = series.withColumn("history", F.array_repeat(F.lit(4.0), 5))
     assert trees.fit_trees(constant, 1, settings=trees.TreeSettings(2, 3)).totalNumNodes == 2
+
+
+def test_a_pass_has_a_task_per_core_until_each_holds_millions_of_examples(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    assert [boosting.boosting_tasks(spark, count) for count in (10**5, 10**6, 10**7, 10**8)] == [1, 4, 12, 36]
