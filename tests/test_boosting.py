@@ -4,11 +4,14 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows
 from tonnecast.defaults import SEED
 from tonnecast.operators import boosting, examples, trees
+from tonnecast.operators.per_series import by_step
 from tonnecast.session import materialize, small_table
 from tonnecast.sources.model_store import AS_TREES, ModelStore
 
@@ -60,3 +63,44 @@ def test_constant_series_give_trees_without_splits(series):
 def test_a_pass_has_a_task_per_core_until_each_holds_millions_of_examples(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
     assert [boosting.boosting_tasks(spark, count) for count in (10**5, 10**6, 10**7, 10**8)] == [1, 4, 12, 36]
+
+
+@pytest.fixture(scope="module")
+def odd_series(spark, series):
+    histories = [[3.0], [0.0] * 14, [2.0, *[None] * 30], [5.0, -5.0, None, 0.0, -1.5], [1.0, *[None] * 70, 4.0, 9.0]]
+    rows = [(1000 + number, date(2019, number + 1, 1), history) for number, history in enumerate(histories)]
+    return series.union(spark.createDataFrame(rows, series.schema))
+
+
+@pytest.mark.parametrize("step", [1, 2, 12, 13])
+def test_tasks_make_the_examples_that_the_rows_hold(odd_series, step):
+    rows = examples.training_examples(odd_series, step).selectExpr(*trees._inputs(step), examples.deviation(step))
+    *inputs, deviations = (column.to_numpy() for column in rows.toArrow().columns)
+    chunks = odd_series.select("history", F.month("cutoff").alias("month")).toArrow().to_batches()
+    made = np.hstack([part for chunk in chunks for part in trees._training_arrays(step, chunk)])
+    assert sorted(zip(*made)) == sorted(zip(*inputs, np.arcsinh(deviations)))
+
+
+def test_tasks_describe_a_historys_end_as_the_rows_do(odd_series):
+    listed = [f"array({', '.join(trees._inputs(step))})" for step in (1, 2)]
+    expected = examples.latest_examples(odd_series, 3).selectExpr("product_id", "unit", "level", *listed)
+    found = trees._latest_inputs(odd_series, [1, 2], 3).select("product_id", "unit", "level", "inputs_1", "inputs_2")
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_examples_are_not_cached_anew_for_every_tree(spark, monkeypatch):
+    rows = spark.range(2_000, numPartitions=2).selectExpr("sin(id) a", "cos(3 * id) b", "id % 7D c", "a * b + c label")
+    regressor, cachings, persist = GBTRegressor(maxIter=7, maxDepth=2), [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: cachings.append(level) or persist(blocks, level))
+    model = boosting.boosted_trees(rows, 2_000, rows, regressor)
+    assert len(cachings) == 2
+    monkeypatch.setattr(boosting, "_TREES_PER_CACHING", 1)
+    monkeypatch.setattr(boosting, "_COUNTED_AT_ONCE", 70)
+    assert boosting.boosted_trees(rows, 2_000, rows, regressor).toDebugString == model.toDebugString
+
+
+def test_spreading_a_forecast_over_its_steps_computes_it_once(spark):
+    forecast = F.expr("IF(id < 3, array_repeat(sinh(id), int(id)), NULL) AS forecast")
+    steps = by_step(spark.range(4).select("id", F.lit(date(2019, 12, 1)).alias("cutoff"), forecast))
+    assert steps._jdf.queryExecution().optimizedPlan().toString().count("SINH") == 1
+    assert_same_rows(steps.select("id", "step"), [(1, 1), (2, 1), (2, 2)])
