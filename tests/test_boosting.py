@@ -1,5 +1,6 @@
 """Boosting over packed examples grows the trees that MLlib grows, in far fewer tasks."""
 
+import pickle
 from datetime import date
 
 import numpy as np
@@ -104,3 +105,13 @@ def test_spreading_a_forecast_over_its_steps_computes_it_once(spark):
     steps = by_step(spark.range(4).select("id", F.lit(date(2019, 12, 1)).alias("cutoff"), forecast))
     assert steps._jdf.queryExecution().optimizedPlan().toString().count("SINH") == 1
     assert_same_rows(steps.select("id", "step"), [(1, 1), (2, 1), (2, 2)])
+
+
+def test_a_task_reports_small_counts_and_only_the_sums_of_filled_bins():
+    dice = np.random.default_rng(3)
+    counts = dice.integers(0, 20_000, (8, 14, 33)) * (dice.random((8, 14, 33)) < 0.6)
+    histograms = np.stack([counts, counts * dice.integers(-64, 64, counts.shape) / 64], axis=1)
+    (report,) = boosting._report([histograms, histograms])
+    assert len(pickle.dumps(report)) < histograms.nbytes / 2
+    assert np.array_equal(boosting._reported(boosting._merged(report, report)), 4 * histograms)
+    assert boosting._report([]) == []
