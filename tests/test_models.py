@@ -145,3 +145,33 @@ def test_a_smoothing_grid_is_scored_without_copying_its_paths(error):
     finally:
         tracemalloc.stop()
     assert losses == pytest.approx(35) and peak < expected.nbytes / 2
+
+
+def ragged_batch(count: int) -> np.ndarray:
+    """Seasonal series with gaps and late starts, of which every tenth has returns."""
+    dice = np.random.default_rng(5)
+    batch = (2 + WAVE[:36, None] / 20) * dice.lognormal(0, 0.4, (36, count)) - 2 * (np.arange(count) % 10 == 0)
+    batch[(dice.random(batch.shape) < 0.05) | (MONTHS[:36, None] < dice.integers(0, 8, count))] = np.nan
+    return batch
+
+
+@pytest.mark.parametrize("season", smoothing.SEASONS)
+def test_a_running_grid_has_the_losses_of_its_paths(season):
+    batch = ragged_batch(40)
+    with np.errstate(all="ignore"):
+        grid = smoothing._grid(batch, "damped", season)
+        paths = smoothing._expected(batch, grid, season, 2)
+        expected = [smoothing._losses(batch, paths, error) for error in smoothing.ERRORS]
+        np.testing.assert_allclose(smoothing._grid_losses(batch, grid, season, 2), expected, rtol=1e-12)
+
+
+@pytest.mark.parametrize("model", [auto_smoothing, dynamic_theta])
+def test_a_wide_batch_is_searched_in_parts_with_the_same_forecasts(model):
+    series = ragged_batch(2_000).T
+    tracemalloc.start()
+    try:
+        together, (_, peak) = run(model, *series), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 80 * series.nbytes
+    assert together["forecast"][::97] == pytest.approx(run(model, *series[::97])["forecast"])
