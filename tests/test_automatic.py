@@ -214,6 +214,25 @@ def test_the_monthly_cycle_trains_once_and_never_revises_a_forecast(spark, tmp_p
     assert_same_rows(again, history, tolerance=0)
 
 
+def test_earlier_fits_of_the_same_series_are_taken_over_with_their_failures(spark, tmp_path, monkeypatch):
+    rows = sales_of(1, range(1, 15)) + sales_of(2, [5, 7, None])
+    panel = inputs.target_panel(spark, write_tables(tmp_path, sell_in=rows, forecast_targets=[(1,), (2,)]))
+    monkeypatch.setattr(per_series, "dynamic_theta", lambda batch, horizon: {"forecast": batch[-horizon:].T})
+    fitted = candidate_forecasts(panel, AutoSettings(windows=1, candidates=["smoothing", "theta"]))
+    monkeypatch.setattr(per_series, "fit_together", lambda *_: pytest.fail("fitted again"))
+    again = candidate_forecasts(panel, AutoSettings(windows=0, candidates=["smoothing", "theta"]), fitted=fitted)
+    expected = sorted(fitted.where("cutoff = '2019-12-01'").collect())
+    assert sorted(again.collect()) == expected and [len(row.fallbacks) for row in expected] == [0, 0, 1, 1]
+
+
+def test_the_monthly_cycle_fits_each_series_once_in_the_month_of_its_training(spark, tmp_path, monkeypatch):
+    data = write_tables(tmp_path / "data", sell_in=[sale(201912, 1, 4.0)], forecast_targets=[(1,)])
+    monkeypatch.setattr(per_series, "fit_together", Mock(wraps=per_series.fit_together))
+    history = cycle.monthly_forecast_cycle_job(spark, data, tmp_path, months=1).collect()
+    assert [row.tn for row in history] == pytest.approx([4.0, 4.0])
+    assert per_series.fit_together.call_count == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_leaderboard_scores_the_stored_validation_forecasts(spark, sample_data, tmp_path):
     board = {row.model: row for row in automatic.auto_leaderboard(spark, sample_data, tmp_path).collect()}

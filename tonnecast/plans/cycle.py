@@ -24,13 +24,15 @@ def _model_folder(experiment: Experiment) -> Experiment:
     return Experiment(experiment.spark, experiment.path("cycle_model"))
 
 
-def _saved_ensemble_forecasts(models: Experiment, panel: DataFrame, origin: int) -> DataFrame:
+def _saved_ensemble_forecasts(models: Experiment, panel: DataFrame, origin: int, fitted: DataFrame | None) -> DataFrame:
     """Shared models and weights are loaded; smoothing and theta follow each series through ``origin``."""
     store = blend_store(models, _METRIC)
     blend = Blend(**store.load())
     horizon = store.parameters()["horizon"]
     settings = AutoSettings(origin, horizon, windows=0, candidates=list(blend.weights))
-    forecasts = candidate_forecasts(panel, settings, keep=lambda name, *_: shared_model_store(models, name).load())
+    forecasts = candidate_forecasts(
+        panel, settings, keep=lambda name, *_: shared_model_store(models, name).load(), fitted=fitted
+    )
     coming = Ensemble(forecasts, blend).from_origin(origin)
     return coming.selectExpr("cutoff AS origin", "product_id", "step", "period", "mean_tn AS tn", "actual")
 
@@ -41,9 +43,13 @@ def close_month(spark: SparkSession, data_dir: str, output: str | None = None, o
     Forecasts that the table ``forecast_history`` has already are never changed, except that they get
     their ``actual`` once its month has closed. So closing a month again doubles nothing.
     """
-    experiment = Experiment(spark, output)
-    panel = materialize(inputs.target_panel(spark, data_dir, last=origin))
-    forecasts = _saved_ensemble_forecasts(_model_folder(experiment), panel, origin)
+    return _close(Experiment(spark, output), data_dir, origin)
+
+
+def _close(experiment: Experiment, data_dir: str, origin: int, fitted: DataFrame | None = None) -> DataFrame:
+    """``fitted`` holds the candidates' forecasts if they have just been trained at ``origin``, on the same sales."""
+    panel = materialize(inputs.target_panel(experiment.spark, data_dir, last=origin))
+    forecasts = _saved_ensemble_forecasts(_model_folder(experiment), panel, origin, fitted)
     table = experiment.table("forecast_history", ["origin"])
     table.create(forecasts.schema)
 
@@ -73,8 +79,9 @@ def monthly_forecast_cycle_job(
     models = _model_folder(experiment)
     settings = AutoSettings(origins[0], horizon, metric=_METRIC, seed=seed)
     with passing_panel(experiment, data_dir, origin) as summed:
+        fitted = {}
         if not blend_store(models, _METRIC).matches(asdict(settings) | {"sigma": 0.0}):
-            train_ensemble(models, summed, settings)
+            fitted[settings.origin] = train_ensemble(models, summed, settings).forecasts
         for month in origins:
-            history = close_month(spark, summed, experiment.folder, month)
+            history = _close(experiment, summed, month, fitted.get(month))
     return history
