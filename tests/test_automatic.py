@@ -119,6 +119,15 @@ def test_shared_models_are_fitted_at_every_cutoff(spark, awkward_data):
     assert sorted(learned_at) == [201908, 201910, 201912]
 
 
+def test_candidates_are_gathered_without_a_sorted_aggregation_or_rereading_a_history(spark, tmp_path):
+    rows = sales_of(1, [1, None, 4, 2]) + sales_of(2, [5])
+    panel = inputs.target_panel(spark, write_tables(tmp_path, sell_in=rows, forecast_targets=[(1,), (2,)]))
+    gathered = candidate_forecasts(panel, AutoSettings(horizon=1, windows=0, candidates=["theta"]))
+    assert_same_rows(gathered.select("product_id", "usual_change"), [(1, 2.5), (2, None)])
+    plan = gathered._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and plan.count("filter(history") == 1
+
+
 def test_trees_learn_a_tenfold_february_and_have_the_size_asked_for(spark, tmp_path):
     shape = np.tile([10, 100, *[10] * 10], 3)
     noise = np.random.default_rng(0).uniform(0.95, 1.05, (200, 36))

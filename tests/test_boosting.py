@@ -6,12 +6,14 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tonnecast.defaults import SEED
 from tonnecast.operators import boosting, examples, trees
+from tonnecast.operators.automatic import AutoSettings, Candidates
 from tonnecast.operators.per_series import by_step
 from tonnecast.session import materialize, small_table
 from tonnecast.sources.model_store import AS_TREES, ModelStore
@@ -115,3 +117,43 @@ def test_a_task_reports_small_counts_and_only_the_sums_of_filled_bins():
     assert len(pickle.dumps(report)) < histograms.nbytes / 2
     assert np.array_equal(boosting._reported(boosting._merged(report, report)), 4 * histograms)
     assert boosting._report([]) == []
+
+
+def test_fits_that_run_side_by_side_share_the_cores(spark, series, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    monkeypatch.setattr(boosting, "_FEWEST_PER_TASK", 100)
+    monkeypatch.setattr(trees, "boosted_trees", lambda rows, *_: tasks.append(rows.rdd.getNumPartitions()))
+    both = series.union(series.withColumn("cutoff", F.lit(date(2019, 10, 1))))
+    Candidates(both, [201910, 201912], AutoSettings()).forecasts("direct_trees")
+    assert tasks == [3] * 4
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_only_the_first_pass_counts_all_examples(spark, monkeypatch, depth):
+    rows = spark.range(2_000, numPartitions=2).selectExpr("sin(id) a", "cos(3 * id) b", "id % 7D c", "a * b + c label")
+    regressor, reports, merge = GBTRegressor(maxIter=4, maxDepth=depth, minInstancesPerNode=200), [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *given: reports.append(merge(*given)) or reports[-1])
+    found = boosting.boosted_trees(rows, 2_000, rows, regressor)
+    first, *later = (counts[:, 0].sum() for counts, _ in reports)
+    assert first == 2_000 and max(later) <= 1_000
+
+    training = rows.select(array_to_vector(F.array("a", "b", "c")).alias("features"), "label")
+    models = (found, regressor.fit(training))
+    own, theirs = (np.ravel(model.transform(training).select("prediction").collect()) for model in models)
+    assert own == pytest.approx(theirs, abs=1e-9)
+
+
+@pytest.mark.parametrize("depth", [0, 4, 10])
+def test_examples_reach_the_leaves_of_a_walk_down_the_tree(depth):
+    dice = np.random.default_rng(depth)
+    bins = dice.integers(0, 32, (5, 300), np.uint8)
+    splits = {node: (int(dice.integers(5)), int(dice.integers(32))) for node in range(1, 2**depth)}
+    leaves = dice.permutation(range(2**depth, 2 ** (depth + 1)))[::2].tolist()
+
+    def place(example, node=1) -> int:
+        while node in splits:
+            node = 2 * node + int(example[splits[node][0]] > splits[node][1])
+        return leaves.index(node) + 1 if node in leaves else 0
+
+    assert boosting._places(bins, splits, leaves).tolist() == list(map(place, bins.T))

@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, sql_rows
 from tonnecast.operators.ensemble import best_blend, same_names
@@ -51,6 +52,17 @@ def test_the_best_blend_is_found(spark, name, metric):
     assert blend.error == pytest.approx(assert_best(list(blend.weights.values()), errors, metric), abs=1e-6)
 
 
+def test_the_search_for_weights_makes_no_row_per_case_and_probe(spark, monkeypatch):
+    errors = hard_errors()["five models"]
+    rows = [(*row, 0.0) for row in errors.tolist()] + [(None, *[1.0] * 5)]
+    cases = spark.createDataFrame(rows, [*"abcde", "actual"]).repartition(4, F.col("a") > 1)
+    plans, collect = [], type(cases).collect
+    monkeypatch.setattr(type(cases), "collect", lambda rows: plans.append(rows._jdf.queryExecution()) or collect(rows))
+    blend = best_blend(cases, same_names("abcde"), "mae")
+    assert blend.error == pytest.approx(assert_best(list(blend.weights.values()), errors, "mae"))
+    assert plans and not any("Generate" in plan.optimizedPlan().toString() for plan in plans)
+
+
 def test_baseline_blends(spark, any_data):
     cases = np.array(sql_rows(any_data, validation_sql.VALIDATION_CASES)).reshape(-1, 4)
     errors = cases[:, :3] - cases[:, 3:]
